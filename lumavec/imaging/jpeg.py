@@ -1,0 +1,109 @@
+"""A reader of baseline JPEG (ITU-T T.81) for executors that have no Pillow."""
+
+import re
+import struct
+
+import numpy as np
+
+from lumavec.imaging.formats import check_size, require
+
+# Segment markers.
+_SEQUENTIAL_FRAMES, _HUFFMAN, _SCAN, _QUANTISATION, _RESTART = (0xC0, 0xC1), 0xC4, 0xDA, 0xDB, 0xDD
+_OTHER_FRAMES = set(range(0xC2, 0xD0)) - {_HUFFMAN}
+_NEXT_MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+_RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
+
+_ROW, _COLUMN = np.divmod(np.arange(64), 8)
+_FROM_ZIGZAG = np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN)).argsort()
+_COSINES = (np.cos((2 * _ROW + 1) * _COLUMN * np.pi / 16) / np.where(_COLUMN, 2, 8**0.5)).reshape(8, 8)
+_YCC_TO_RGB = np.array([[1, 1, 1], [0, -0.344136, 1.772], [1.402, -0.714136, 0]])
+
+Codes = list[tuple[int, int]]
+
+
+def read_jpeg(data: bytes) -> np.ndarray:
+    frame, scan, scales, codes, interval, coded = _segments(data)
+    depth, height, width, count = struct.unpack_from(">BHHB", frame)
+    require(depth == 8 and count in (1, 3) and scan[0] == count, "needs_pillow")
+    check_size(width, height)
+    sampling = [divmod(factors, 16) for factors in frame[7::3]] if count > 1 else [(1, 1)]
+    unit_width, unit_height = (8 * max(factors) for factors in zip(*sampling))
+    columns, rows = -(-width // unit_width), -(-height // unit_height)
+    owners = np.repeat(np.arange(count), [across * down for across, down in sampling])
+    choices = [divmod(tables, 16) for tables in scan[2::2]]
+    unit = [(owner, codes[choices[owner][0]], codes[16 + choices[owner][1]]) for owner in owners.tolist()]
+    blocks = _coefficients(coded, unit, rows * columns, interval or rows * columns)
+
+    planes = []
+    for owner, (across, down) in enumerate(sampling):
+        spectra = (blocks[:, owners == owner] * scales[frame[8 + 3 * owner]])[:, :, _FROM_ZIGZAG]
+        tiles = _COSINES @ spectra.reshape(rows, columns, down, across, 8, 8) @ _COSINES.T
+        plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(rows * down * 8, -1)
+        plane = plane.repeat(unit_height // (8 * down), axis=0).repeat(unit_width // (8 * across), axis=1)
+        planes.append(plane[:height, :width])
+    samples = np.floor(np.dstack(planes) + 0.5).clip(-128, 127)
+    colours = samples if frame[6::3] == b"RGB" else samples @ _YCC_TO_RGB[:count]
+    return (colours + 128.5).clip(0, 255).astype(np.uint8)
+
+
+def _segments(data: bytes) -> tuple[bytes, bytes, dict[int, np.ndarray], dict[int, Codes], int, bytes]:
+    """The frame and scan headers, quantisation and Huffman tables, restart interval and coded data."""
+    frame, scales, codes, interval, offset, marker = b"", {}, {}, 0, 2, None
+    while marker != _SCAN:
+        found = _NEXT_MARKER.search(data, offset)
+        require(found is not None)
+        marker, length = struct.unpack_from(">BH", data, found.start() + 1)
+        offset = found.end() + length
+        body = data[found.end() + 2 : offset]
+        require(marker not in _OTHER_FRAMES, "needs_pillow")
+        if marker in _SEQUENTIAL_FRAMES:
+            frame = body
+        elif marker == _RESTART:
+            interval = int.from_bytes(body, "big")
+        while marker == _QUANTISATION and body:
+            table = scales[body[0] & 15] = np.frombuffer(body, ">u2" if body[0] >> 4 else "u1", 64, 1)
+            body = body[1 + table.nbytes :]
+        while marker == _HUFFMAN and body:
+            lengths = [bits for bits in range(1, 17) for _ in range(body[bits])]
+            codes[body[0]] = _code_table(lengths, body[17:])
+            body = body[17 + len(lengths) :]
+    require(data.find(b"\xff\xd9", offset) >= 0)
+    return frame, body, scales, codes, interval, data[offset : _NEXT_MARKER.search(data, offset).start()]
+
+
+def _code_table(lengths: list[int], symbols: bytes) -> Codes:
+    """The code length and symbol for every bit pattern that is as long as the longest code."""
+    longest, table = max(lengths, default=0), []
+    require(sum(1 << (longest - bits) for bits in lengths) <= 1 << longest)
+    for bits, symbol in zip(lengths, symbols):
+        table += [(bits, symbol)] * (1 << (longest - bits))
+    return table + [(0, 0)] * ((1 << longest) - len(table))
+
+
+def _coefficients(coded: bytes, unit: list[tuple[int, Codes, Codes]], units: int, interval: int) -> np.ndarray:
+    """The 64 quantised coefficients of every block of every unit, in zigzag order."""
+    require(units * len(unit) <= 4 * len(coded))
+    blocks = np.zeros((units, len(unit), 64), np.int32)
+    pieces = _RESTART_MARKER.split(coded)
+    for number in range(units):
+        if number % interval == 0:
+            piece = pieces[number // interval].replace(b"\xff\x00", b"\xff")
+            padded, bit, levels = piece + bytes(5), 0, [0, 0, 0]
+        for block, (owner, first_codes, later_codes) in zip(blocks[number], unit):
+            place = 0
+            while place < 64:
+                window = int.from_bytes(padded[bit >> 3 : (bit >> 3) + 5], "big") >> (8 - bit % 8) & 0xFFFFFFFF
+                table = later_codes if place else first_codes
+                length, symbol = table[window * len(table) >> 32]
+                size = symbol & 15
+                bit += length + size
+                require(length > 0 and bit <= 8 * len(piece))
+                if place and not symbol:
+                    break
+                place += symbol >> 4
+                if size:
+                    value = (window >> (32 - length - size)) % (1 << size)
+                    block[place] = value if value >> (size - 1) else value + 1 - (1 << size)
+                place += 1
+            levels[owner] = block[0] = levels[owner] + block[0]
+    return blocks

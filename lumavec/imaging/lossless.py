@@ -1,0 +1,99 @@
+"""PNG and BMP readers for executors that have no Pillow."""
+
+import struct
+import zlib
+
+import numpy as np
+
+from lumavec.imaging.formats import check_size, require, unpack_samples
+
+# Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
+_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_PALETTE = 3
+# The PNG line filters.
+_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# First column, first row, column step and row step of the seven passes of an interlaced PNG.
+_PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+def read_png(data: bytes) -> np.ndarray:
+    chunks = _chunks(data)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    check_size(width, height)
+    require(depth in (1, 2, 4, 8, 16))
+    channels = _CHANNELS[colour]
+    samples = np.empty((height, width, channels), np.uint8)
+    stream = zlib.decompressobj().decompress(chunks[b"IDAT"], 2 * samples.size + 8 * height)
+    offset = 0
+    for left, top, across, down in _PASSES if interlaced else ((0, 0, 1, 1),):
+        part = samples[top::down, left::across]
+        if part.size:
+            line_bytes = 1 + (part[0].size * depth + 7) // 8
+            lines = np.frombuffer(stream, np.uint8, len(part) * line_bytes, offset).reshape(-1, line_bytes)
+            offset += lines.size
+            lines = _unfilter(lines, max(1, channels * depth // 8))
+            lines = lines[:, ::2] if depth == 16 else unpack_samples(lines, depth)
+            part[:] = lines[:, : part[0].size].reshape(part.shape)
+    if colour == _PALETTE:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
+    if channels > 2:
+        return samples[:, :, :3]
+    return (samples[:, :, :1] * (255 // (2 ** min(depth, 8) - 1))).repeat(3, axis=2)
+
+
+def _chunks(data: bytes) -> dict[bytes, bytearray]:
+    chunks, offset = {}, 8
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", data, offset)
+        end = offset + 8 + length
+        require(struct.unpack_from(">I", data, end)[0] == zlib.crc32(data[offset + 4 : end]))
+        chunks.setdefault(kind, bytearray()).extend(data[offset + 8 : end])
+        offset = end + 4
+    return chunks
+
+
+def _unfilter(filtered: np.ndarray, step: int) -> np.ndarray:
+    kinds, lines = filtered[:, 0], filtered[:, 1:].copy()
+    require(kinds.max() <= _PAETH)
+    if (kinds == _UP).all():
+        return lines.cumsum(axis=0, dtype=np.uint8)
+    pixels = lines.reshape(len(lines), -1, step)
+    pixels[kinds == _SUB] = pixels[kinds == _SUB].cumsum(axis=1, dtype=np.uint8)
+    for row in np.flatnonzero(kinds >= _UP).tolist():
+        above = lines[row - 1] if row else np.zeros_like(lines[0])
+        if kinds[row] == _UP:
+            lines[row] += above
+        else:
+            lines[row] = _add_predictions(lines[row].tolist(), above.tolist(), step, bool(kinds[row] == _AVERAGE))
+    return lines
+
+
+def _add_predictions(line: list[int], above: list[int], step: int, average: bool) -> list[int]:
+    restored = [0] * step
+    for difference, up, corner in zip(line, above, [0] * step + above):
+        left = restored[-step]
+        if average:
+            guess = (left + up) >> 1
+        elif up == corner:
+            guess = left
+        else:
+            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            guess = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
+        restored.append((difference + guess) & 255)
+    return restored[step:]
+
+
+def read_bmp(data: bytes) -> np.ndarray:
+    offset, header, width, height, planes, depth, compression = struct.unpack_from("<IIiiHHI", data, 10)
+    require(planes == 1 and header >= 40)
+    require(compression == 0 and depth in (1, 4, 8, 24, 32), "needs_pillow")
+    check_size(width, abs(height))
+    line_bytes = (width * depth + 31) // 32 * 4
+    lines = np.frombuffer(data, np.uint8, abs(height) * line_bytes, offset).reshape(-1, line_bytes)
+    if depth > 8:
+        pixels = lines[:, : width * depth // 8].reshape(len(lines), width, -1)
+    else:
+        palette = np.frombuffer(data[14 + header : offset], np.uint8).reshape(-1, 4)
+        pixels = palette[unpack_samples(lines, depth)[:, :width]]
+    # Lines run upwards unless the height is negative, and blue comes first.
+    return pixels[:: -1 if height > 0 else 1, :, 2::-1]
