@@ -6,7 +6,7 @@ must hold, and a null value meets none.
 
 import operator
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -30,6 +30,12 @@ def filter_predicate(filters: Mapping[str, Any], columns: Collection[str]) -> Co
     return predicate
 
 
+def one_of(column: str, integers: Iterable[int]) -> Column:
+    """``isin`` for long lists, which would otherwise be sent to the JVM value by value."""
+    listed = ", ".join(f"{value:d}L" for value in integers)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def filter_conditions(filters_json: ColumnOrName, columns: Collection[str]) -> Column:
     """Each row's own JSON filter on integer ``columns``, as ``array<struct<column, low, high>>``.
 

@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumavec.functions.filters import one_of
 from lumavec.limits import HOT_KEY_ROWS
 from lumavec.operators.sizing import is_small
 from lumavec.workspace import materialize
@@ -15,6 +16,14 @@ from lumavec.workspace import materialize
 LISTED_KEYS = 1000
 
 
+def only_keys(frame: DataFrame, column: str, keys: pa.Array | pa.ChunkedArray) -> DataFrame:
+    """Keep the rows with one of a bounded number of keys. Integer keys let the scan skip files and row groups."""
+    keys = pc.unique(keys).drop_null()
+    if pa.types.is_integer(keys.type):
+        return frame.where(one_of(column, keys.to_pylist()))
+    return frame.join(F.broadcast(frame.sparkSession.createDataFrame(pa.table({column: keys}))), column, "left_semi")
+
+
 def lookup(wanted: DataFrame, records: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``records`` to the ``wanted`` rows, in which any key may come very often.
 
@@ -27,8 +36,8 @@ def lookup(wanted: DataFrame, records: DataFrame, key: str, how: str = "inner")
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     demand = wanted.groupBy(key).agg(F.count("*").alias("_rows"))
     busiest = demand.orderBy(F.desc("_rows")).limit(LISTED_KEYS + 1).toArrow()
-    if busiest.num_rows <= LISTED_KEYS:
-        records = records.where(F.col(key).isin(busiest[key].drop_null().to_pylist()))
+    if busiest.num_rows <= LISTED_KEYS and pa.types.is_integer(busiest[key].type):
+        records = only_keys(records, key, busiest[key])
     elif is_small(demand.select(key)):
         records = records.join(F.broadcast(demand.select(key)), key, "left_semi")
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from lumavec.limits import TILE_BYTES
 from lumavec.operators.batches import contiguous
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.joins import LISTED_KEYS, lookup
+from lumavec.operators.joins import LISTED_KEYS, lookup, only_keys
 from lumavec.operators.scoring import Block, places_by_value
 from lumavec.operators.sizing import fetch_if_small
 
@@ -65,8 +65,7 @@ class BlockJob:
         if not queries:
             return spark.createDataFrame([], self._schema)
         if within:
-            named = pc.unique(pc.list_flatten(queries["groups"])).drop_null()
-            candidates = candidates.where(F.col(within).isin(named.to_pylist()))
+            candidates = only_keys(candidates, within, pc.list_flatten(queries["groups"]))
         shared = spark.sparkContext.broadcast(queries)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +136,7 @@ def tiles(
         block_rows, tasks = _share_out(known, block_rows, spark.sparkContext.defaultParallelism)
         sizes = spark.createDataFrame(known, sizes.schema)
         if known.num_rows <= LISTED_KEYS:
-            candidates = candidates.where(F.col("_group").isin(known["_group"].to_pylist()))
+            candidates = only_keys(candidates, "_group", known["_group"])
     layout = sizes.select(
         "_group",
         F.ceil(F.col("queries") / block_rows).alias("_query_blocks"),

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumavec.operators.changes import snapshot_diff
 from lumavec.sources.change_feed import ChangeFeed
 from lumavec.sources.tables import SCHEMAS
 from lumavec.workspace import materialize
@@ -50,7 +49,7 @@ def overwrite_tracked_table(frame: DataFrame, table: str, key: Sequence[str]) ->
         if dict(spark.table(table).dtypes) != dict(frame.dtypes):
             raise ValueError(f"indexes may follow {table}, so its columns cannot change; write another table")
         frame = materialize(frame)
-        feed.append(snapshot_diff(spark.table(table), frame, key))
+        feed.append_difference(spark.table(table), frame, key)
     overwrite_table(frame, table)
     details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
     location = details.where("col_name = 'Location'").collect()[-1]["data_type"]

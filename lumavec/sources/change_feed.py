@@ -1,9 +1,12 @@
 """A table's row changes as an append-only folder with one subfolder per commit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lumavec.operators.changes import snapshot_diff
 from lumavec.sources.filesystem import Location
 from lumavec.sources.streams import stream_parquet
 
@@ -22,6 +25,10 @@ class ChangeFeed:
         Location(self._spark, f"{self.path}/commit-{version:012d}").create_parquet(changes.withColumns(stamps))
         return version
 
+    def append_difference(self, old: DataFrame, new: DataFrame, key: Sequence[str]) -> int:
+        """Commit the changes that turn one snapshot of the table into the next."""
+        return self.append(snapshot_diff(old, new, key))
+
     def read(self) -> DataFrame:
         if not Location(self._spark, self.path).exists():
             return self._spark.createDataFrame([], self.schema)

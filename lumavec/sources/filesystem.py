@@ -43,11 +43,14 @@ class Location:
             stream.close()
 
     def create_json(self, value: Any) -> None:
+        self.create_file(json.dumps(value, indent=2).encode())
+
+    def create_file(self, content: bytes) -> None:
         """Create the file so that readers see all of it or none. It must not exist yet."""
         draft = self._draft()
         stream = self._files.create(draft._handle, False)
         try:
-            stream.write(json.dumps(value, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         self._adopt(draft)
