@@ -24,7 +24,7 @@ def filter_predicate(filters: Mapping[str, Any], columns: Collection[str]) -> Co
     predicate = F.lit(True)
     for key, value in filters.items():
         column, _, comparison = key.partition(" ")
-        if column not in columns or comparison not in COMPARISONS:
+        if column not in columns or comparison not in COMPARISONS or key.endswith(" "):
             raise ValueError(f"cannot filter on {key!r}; the columns are {', '.join(columns)}")
         predicate &= COMPARISONS[comparison](F.col(column), F.lit(value))
     return predicate

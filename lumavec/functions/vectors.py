@@ -22,6 +22,11 @@ def check_metric(metric: str) -> str:
     return metric
 
 
+def rounded_score(score: ColumnOrName) -> Column:
+    """A score as it is compared. This is how NumPy rounds, and much faster than Spark's decimal ``round``."""
+    return F.rint(as_column(score) * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS
+
+
 def _finite(value: Column) -> Column:
     # Spark orders NaN above infinity, so one comparison rules out both.
     return F.when(F.abs(value) < math.inf, value)

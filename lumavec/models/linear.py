@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumavec.functions.binding import ColumnOrName
 from lumavec.imaging.preprocessing import Preprocessing, centre_square, nearest_positions
 from lumavec.models.files import short_digest
 from lumavec.operators.batches import to_matrix
@@ -48,10 +47,10 @@ class WordAverage:
 
         return encode
 
-    def known_words(self, text: ColumnOrName) -> Column:
-        """How many of a text's words the model knows, repeats included."""
-        vocabulary = self._shared.value[0]
-        known = F.filter(F.regexp_extract_all(text, F.lit(WORD), 0), lambda word: F.lower(word).isin(vocabulary))
+    def known_words(self, text: str) -> Column:
+        """How many words of the column ``text`` the model knows, repeats included."""
+        listed = ", ".join(f"'{word}'" for word in self._shared.value[0] if re.fullmatch(WORD, word)) or "NULL"
+        known = F.expr(f"filter(regexp_extract_all(`{text}`, '{WORD}', 0), word -> lower(word) IN ({listed}))")
         return F.zeroifnull(F.array_size(known))
 
 

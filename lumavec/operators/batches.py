@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BatchFunction = Callable[[pa.RecordBatch], Sequence[pa.Array]]
@@ -12,6 +13,12 @@ BatchFunction = Callable[[pa.RecordBatch], Sequence[pa.Array]]
 ELEMENT_TYPES = {"float": np.float32, "double": np.float64}
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that Spark knows to be empty, and so runs no task for."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+
+
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
@@ -50,7 +57,7 @@ def derive_columns(
     columns: str,
     *,
     consumed: Sequence[str] = (),
-    batch_size: int = 2048,
+    batch_size: int = 512,
 ) -> DataFrame:
     """Add ``columns`` (a DDL string) that Python computes batch by batch, and drop the ``consumed`` ones.
 

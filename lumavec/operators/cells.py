@@ -8,18 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumavec.operators.batches import derive_columns, to_lists, to_matrix, unit_rows
+from lumavec.operators.batches import derive_columns, no_rows, to_lists, to_matrix, unit_rows
 from lumavec.operators.clustering import Centroids, TrainingSet, nearest_centroid
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.nearest import Anchors, with_best_anchor
 from lumavec.operators.numbering import positions
 from lumavec.operators.scoring import places_by_value
-from lumavec.operators.sizing import broadcast_if_small, fetch_model, model_rows
+from lumavec.operators.sizing import broadcast_if_small, fetch_model, in_long_tasks
 from lumavec.operators.totals import group_centroids
 from lumavec.workspace import materialize
 
 # Cells only steer a search. Beyond a few iterations their recall hardly improves.
 CELL_ITERATIONS = 3
+# Every task holds all centroids. Beyond a billion vectors the cells grow instead of their number.
+MOST_CELLS = 1 << 15
 CENTROID_SCHEMA = "cell int, centroid array<double>, n_vectors bigint, inertia double"
 
 CellCount = int | Callable[[int], int]
@@ -27,17 +29,13 @@ CellCount = int | Callable[[int], int]
 
 def square_root_cells(vectors: int) -> int:
     """The usual number of cells: choosing among them then costs as much as reading one."""
-    return math.isqrt(vectors - 1) + 1
+    return min(MOST_CELLS, math.isqrt(vectors - 1) + 1)
 
 
 def learn_centroids(corpus: Corpus, cells: CellCount = square_root_cells) -> np.ndarray:
-    """At most ``cells`` centroids of unit length, and no more than a task can hold.
-
-    ``cells`` is a number, or a function of the number of vectors.
-    """
-    most = model_rows(corpus.source.sparkSession, corpus.dimension)
+    """At most ``cells`` centroids of unit length. ``cells`` is a number, or a function of the number of vectors."""
     with TrainingSet(corpus) as vectors:
-        counts = {group: min(most, cells(size) if callable(cells) else cells) for group, size in vectors.sizes.items()}
+        counts = {group: cells(size) if callable(cells) else cells for group, size in vectors.sizes.items()}
         learned = vectors.fit(vectors.seeds(counts), CELL_ITERATIONS)
     return unit_rows(learned.get(0, np.empty((0, corpus.dimension))))
 
@@ -58,9 +56,10 @@ def train_centroids(corpus: Corpus, cells: int, iterations: int) -> DataFrame:
     Gives one row per cell, with the size and inertia of a last assignment.
     """
     spark = corpus.source.sparkSession
-    first = fetch_model(corpus.rows.select(*corpus.key, corpus.vector).orderBy(*corpus.key).limit(cells), corpus.dimension)
+    lowest = in_long_tasks(corpus.rows.select(*corpus.key, corpus.vector)).orderBy(*corpus.key).limit(cells)
+    first = fetch_model(lowest, corpus.dimension)
     if not first:
-        return spark.createDataFrame([], CENTROID_SCHEMA)
+        return no_rows(spark, CENTROID_SCHEMA)
     seeds = unit_rows(to_matrix(first.sort_by([(name, "ascending") for name in corpus.key])[corpus.vector]))
     with TrainingSet(corpus, dtype=np.float64) as vectors:
         centroids = vectors.fit({0: seeds}, iterations)
@@ -88,11 +87,16 @@ def balanced_cells(corpus: Corpus, label: str = "label", *, parts: int = 100, sm
     with TrainingSet(large, group=F.col("_group")) as vectors:
         counts = {number: 2 * math.ceil(row["count"] / limit) for number, row in enumerate(oversized)}
         centroids = vectors.fit(vectors.seeds(counts), CELL_ITERATIONS)
-    pieces = _cut_into_runs(materialize(_clustered(large, centroids)), corpus.key, limit)
+    pieces, used = _cut_into_runs(materialize(_clustered(large, centroids)), corpus.key, limit)
 
-    placed = rows.join(broadcast_if_small(pieces), list(corpus.key), "left")
-    cell = F.xxhash64(F.to_json(F.struct(label, "_cluster", "_run")))
-    return placed.select(*corpus.rows.columns, cell.alias("cell"))
+    # In a struct, a null label joins like any other.
+    small = sizes.where(F.col("count") <= limit).select(F.struct(label).alias("_label"))
+    placed = (
+        corpus.rows.withColumn("_label", F.struct(label))
+        .join(broadcast_if_small(positions(small, "_label", "_whole", start=used)), "_label", "left")
+        .join(broadcast_if_small(pieces), list(corpus.key), "left")
+    )
+    return placed.select(*corpus.rows.columns, F.coalesce("_piece", "_whole").alias("cell"))
 
 
 def _clustered(corpus: Corpus, centroids: Centroids) -> DataFrame:
@@ -108,12 +112,15 @@ def _clustered(corpus: Corpus, centroids: Centroids) -> DataFrame:
     return derive_columns(corpus.rows, lambda: cluster, "_cluster bigint, _distance double", consumed=[vector])
 
 
-def _cut_into_runs(clustered: DataFrame, key: tuple[str, ...], limit: int) -> DataFrame:
-    """Each key's cluster and run. One sort in ranges orders all clusters, so none is ranked by a single task."""
+def _cut_into_runs(clustered: DataFrame, key: tuple[str, ...], limit: int) -> tuple[DataFrame, int]:
+    """Each key's ``_piece``, and the number of pieces. One sort in ranges orders all clusters, however large."""
     order = clustered.select(F.struct("_group", "_cluster", "_distance", *key).alias("_order"))
     ordered = positions(order, "_order", "_place").select("_order.*", "_place")
     # One row per centroid.
     spans = ordered.groupBy("_group", "_cluster").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
-    run_length = F.ceil(F.col("_size") / F.ceil(F.col("_size") / limit))
-    run = F.floor((F.col("_place") - F.col("_first")) / run_length)
-    return ordered.join(F.broadcast(spans), ["_group", "_cluster"]).select(*key, "_cluster", run.alias("_run"))
+    spans = spans.toArrow().sort_by("_first")
+    runs = -(-spans["_size"].to_numpy() // limit)
+    spans = spans.append_column("_runs", [runs]).append_column("_earlier_runs", [runs.cumsum() - runs])
+    placed = ordered.join(F.broadcast(clustered.sparkSession.createDataFrame(spans)), ["_group", "_cluster"])
+    piece = F.expr("_earlier_runs + (_place - _first) * _runs div _size")
+    return placed.select(*key, piece.alias("_piece")), int(runs.sum())

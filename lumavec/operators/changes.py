@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumavec.functions.vectors import fingerprint
+from lumavec.functions.vectors import fingerprint, is_usable
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.sizing import broadcast_if_small
 
@@ -26,7 +26,9 @@ def _recency() -> Column:
 def deciding_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's last change. Every task keeps only its own last one, so a hot key shuffles little."""
     effective = changes.where(F.col("change_type").isin(*EFFECT_ORDER))
-    return effective.groupBy(*key).agg(F.max_by(F.struct("*"), _recency()).alias("last")).select("last.*")
+    values = F.struct(*(name for name in changes.columns if name not in key))
+    last = effective.groupBy(*key).agg(F.max_by(values, _recency()).alias("_last"))
+    return last.select(*key, "_last.*").select(*changes.columns)
 
 
 def current_state(snapshot: DataFrame, changes: DataFrame, key: Sequence[str], keep_deletes: bool = False) -> DataFrame:
@@ -66,22 +68,26 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
     return sides.where(~before.eqNullSafe(after)).select(*key, F.inline(found)).select(*key, "change_type", "row.*")
 
 
-def index_coverage(entries: Corpus, source: Corpus, columns: Sequence[str] = ()) -> DataFrame:
-    """One row that counts an index's missing, stale and orphaned entries, and says whether it is ``ready``.
+def digests(corpus: Corpus, columns: Sequence[str] = ()) -> DataFrame:
+    """All rows with a short ``digest`` in place of their vector and ``columns``; null if the vector is unusable."""
+    contents = F.struct(fingerprint(F.col(corpus.vector).cast("array<double>")).alias("vector"), *columns)
+    digest = F.when(is_usable(corpus.vector, corpus.dimension), contents)
+    return corpus.source.withColumn("digest", digest).drop(corpus.vector, *columns)
 
-    An entry is stale if its vector or one of ``columns`` differs. Only digests of vectors are shuffled.
-    """
 
-    def digests(side: Corpus, name: str) -> DataFrame:
-        vector = fingerprint(F.col(side.vector).cast("array<double>")).alias("vector")
-        return side.rows.select(*side.key, F.struct(vector, *columns).alias(name))
+def index_coverage(entries: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Compare the ``digests`` of an index and of its source table, so that no vector is shuffled.
 
-    both = digests(source, "source").join(digests(entries, "entry"), list(entries.key), "full")
+    The one row counts missing, stale and orphaned entries. The index is ``ready`` if there are none.
+    """
+    both = source.select(*key, F.col("digest").alias("source")).join(
+        entries.select(*key, F.col("digest").alias("entry")), list(key), "full"
+    )
     counts = both.agg(
         F.count("source").alias("n_source"),
         F.count("entry").alias("n_indexed"),
-        F.count_if(F.isnull("entry")).alias("n_missing"),
+        F.count_if(F.isnull("entry") & F.isnotnull("source")).alias("n_missing"),
         F.count_if(F.col("source") != F.col("entry")).alias("n_stale"),
-        F.count_if(F.isnull("source")).alias("n_orphaned"),
+        F.count_if(F.isnull("source") & F.isnotnull("entry")).alias("n_orphaned"),
     )
     return counts.withColumn("ready", F.expr("n_missing + n_stale + n_orphaned = 0"))

@@ -22,7 +22,7 @@ from lumavec.operators.totals import accumulate
 
 # Squared distances are compared at this many decimals, so that equal vectors always share a cell.
 DISTANCE_DECIMALS = 9
-_BLOCK_ROWS = 1024
+_BLOCK_ROWS = 512
 
 Centroids = dict[int, np.ndarray]
 
@@ -60,14 +60,12 @@ class TrainingSet:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                units = unit_rows(to_matrix(batch[1])).astype(dtype)
-                blocks = [
-                    {"group": owner * slices + position, "size": len(part), "packed": part.tobytes()}
-                    for owner, places in places_by_value(batch[0]).items()
-                    for start in range(0, len(places), _BLOCK_ROWS)
-                    for position, part in enumerate(np.hsplit(units[places[start : start + _BLOCK_ROWS]], slices))
-                ]
-                yield pa.RecordBatch.from_pylist(blocks)
+                for owner, places in places_by_value(batch[0]).items():
+                    for start in range(0, len(places), _BLOCK_ROWS):
+                        units = unit_rows(to_matrix(batch[1].take(places[start : start + _BLOCK_ROWS]))).astype(dtype)
+                        packed = [part.tobytes() for part in np.hsplit(units, slices)]
+                        groups = owner * slices + np.arange(slices)
+                        yield pa.record_batch({"group": groups, "size": [len(units)] * slices, "packed": packed})
 
         rows = corpus.rows.select(F.lit(0) if group is None else group, corpus.vector)
         self._blocks = rows.mapInArrow(pack, "group bigint, size bigint, packed binary")

@@ -6,12 +6,13 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumavec.functions.vectors import is_usable, vector_status
 from lumavec.operators.batches import to_matrix
-from lumavec.operators.sizing import broadcast_if_small
+from lumavec.operators.joins import semi_join
+from lumavec.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -53,13 +54,20 @@ class Corpus:
 
     def limited_to(self, records: DataFrame) -> "Corpus":
         """Only the rows whose key is in ``records``, of which nothing else is read."""
-        keys = broadcast_if_small(records.select(*self.key))
-        return self.with_rows(self.rows.join(keys, list(self.key), "left_semi"))
+        return replace(self, source=semi_join(self.source, records, self.key))
 
-    def as_queries(self, *columns: str) -> DataFrame:
-        """Every row as a query whose ``query_id`` is a struct of its key and ``columns``."""
-        query_id = F.struct(*self.key, *columns)
-        return self.rows.select(query_id.alias("query_id"), F.col(self.vector).alias("query_vector"))
+    def stored(self, *columns: str) -> "Corpus":
+        """The key, vector and ``columns`` as a checkpoint, for a job that reads them many times."""
+        return self.with_rows(materialize(self.rows.select(*dict.fromkeys([*self.key, self.vector, *columns]))))
+
+    @property
+    def row_id(self) -> Column:
+        """The key as a single value."""
+        return F.struct(*self.key) if len(self.key) > 1 else F.col(self.key[0])
+
+    def as_queries(self, *columns: Column) -> DataFrame:
+        """Every row as a query that is named by its ``row_id``."""
+        return self.rows.select(self.row_id.alias("query_id"), F.col(self.vector).alias("query_vector"), *columns)
 
 
 def combine(corpora: Mapping[str, Corpus]) -> Corpus:

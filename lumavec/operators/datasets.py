@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lumavec.functions.vectors import is_usable
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.joins import lookup
+from lumavec.workspace import materialize
 
 
 def select_split(records: DataFrame, edition: str, split: str) -> DataFrame:
@@ -36,7 +37,7 @@ def verify_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     altered = F.expr("actual_bytes IS NULL OR actual_bytes != expected_bytes OR actual_sum != expected_sum")
     status = F.when(F.isnull("listed"), "extra").when(altered, "altered").otherwise("ok")
-    compared = lookup(distinct_records(measured), listings, "path", "left")
+    compared = lookup(materialize(distinct_records(measured)), listings, "path", "left")
     return compared.select("record_no", "path", status.alias("status"), "expected_bytes", "actual_bytes")
 
 

@@ -1,6 +1,6 @@
 """Fetching bulky records, such as images, for rows that name them by key."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumavec.functions.filters import one_of
 from lumavec.limits import HOT_KEY_ROWS
-from lumavec.operators.sizing import is_small
+from lumavec.operators.sizing import broadcast_if_small, is_small
 from lumavec.workspace import materialize
 
 # The most keys that are written into a scan's filter, and the most that are treated as hot.
@@ -18,12 +18,24 @@ LISTED_KEYS = 1000
 
 def only_keys(frame: DataFrame, column: str, keys: pa.Array | pa.ChunkedArray) -> DataFrame:
     """Keep the rows with one of a bounded number of keys. Integer keys let the scan skip files and row groups."""
-    keys = pc.unique(keys).drop_null()
+    keys = keys.drop_null()
     if pa.types.is_integer(keys.type):
         return frame.where(one_of(column, keys.to_pylist()))
     return frame.join(F.broadcast(frame.sparkSession.createDataFrame(pa.table({column: keys}))), column, "left_semi")
 
 
+def semi_join(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a bulky frame whose key is in ``other``.
+
+    They are shuffled only if neither the keys to keep nor the keys to drop can be broadcast.
+    """
+    key, kept = list(key), other.select(*key)
+    if is_small(kept):
+        return frame.join(F.broadcast(kept), key, "left_semi")
+    dropped = materialize(frame.select(*key).join(kept, key, "left_anti"))
+    return frame.dropna(subset=key).join(broadcast_if_small(dropped), key, "left_anti")
+
+
 def lookup(wanted: DataFrame, records: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``records`` to the ``wanted`` rows, in which any key may come very often.
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumavec.limits import MODEL_BYTES
 from lumavec.operators.batches import derive_columns, ragged_lists, to_lists
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.scoring import Block, best_places, rounded, score_block
@@ -14,7 +15,7 @@ from lumavec.operators.sizing import fetch_if_small
 # Anchors are rows of ``anchor bigint, vector array<double>``: a frame, or a table known to be small.
 Anchors = DataFrame | pa.Table
 
-_SCORES_PER_BATCH = 1 << 21
+_SCORES_PER_BATCH = 1 << 22
 
 
 def numbered_anchors(vectors: np.ndarray) -> pa.Table:
@@ -24,11 +25,11 @@ def numbered_anchors(vectors: np.ndarray) -> pa.Table:
 def with_nearest(corpus: Corpus, anchors: Anchors, count: int | Column = 1, *, keep_vector: bool = True) -> DataFrame:
     """Add the arrays ``nearest`` and ``cosines``: each row's ``count`` anchors of highest cosine, best first.
 
-    Ties go to the lowest anchor. Anchors within the broadcast limit cost no shuffle; more of them
+    Ties go to the lowest anchor. Anchors that every task may hold cost no shuffle; more of them
     are searched in tiles and joined back.
     """
     rows = corpus.rows.withColumn("_count", F.lit(count))
-    table = anchors if isinstance(anchors, pa.Table) else fetch_if_small(anchors, 8 * corpus.dimension)
+    table = anchors if isinstance(anchors, pa.Table) else fetch_if_small(anchors, 8 * corpus.dimension, MODEL_BYTES)
     consumed = ["_count"] if keep_vector else ["_count", corpus.vector]
     if table is None:
         return _by_search(corpus.with_rows(rows), anchors).drop(*consumed)
@@ -51,19 +52,18 @@ def with_nearest(corpus: Corpus, anchors: Anchors, count: int | Column = 1, *, k
 
         return match
 
-    batch_size = max(16, _SCORES_PER_BATCH // max(table.num_rows, dimension))
+    batch_size = min(512, max(16, _SCORES_PER_BATCH // max(1, table.num_rows)))
     columns = "nearest array<bigint>, cosines array<double>"
     return derive_columns(rows, load, columns, consumed=consumed, batch_size=batch_size)
 
 
 def _by_search(corpus: Corpus, anchors: DataFrame) -> DataFrame:
-    queries = corpus.as_queries("_count").withColumn("num_results", F.col("query_id._count"))
+    queries = corpus.as_queries(F.col("_count").alias("num_results"))
     searched = Corpus(anchors, ("anchor",), "vector", corpus.dimension, checked=True)
-    hits = top_k(queries, searched, metric="cosine", many_queries=True)
-    lists = hits.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("rank", "anchor", SCORE))).alias("_best"))
-    lists = lists.select(*(f"query_id.{name}" for name in corpus.key), "_best")
+    hits = top_k(queries, searched, metric="cosine", many_queries=True).withColumnRenamed("query_id", "_row")
+    lists = hits.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("rank", "anchor", SCORE))).alias("_best"))
     found = {"nearest": F.coalesce("_best.anchor", F.array()), "cosines": F.coalesce(f"_best.{SCORE}", F.array())}
-    return corpus.rows.join(lists, list(corpus.key), "left").withColumns(found).drop("_best")
+    return corpus.rows.join(lists, corpus.row_id == F.col("_row"), "left").withColumns(found).drop("_row", "_best")
 
 
 def with_best_anchor(corpus: Corpus, anchors: Anchors, output: str, *, keep_vector: bool = True) -> DataFrame:

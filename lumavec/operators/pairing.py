@@ -1,36 +1,31 @@
 """Bringing queries and candidates together in blocks, so that no pair ever becomes a row.
 
 Few queries are broadcast and the candidates are scanned where they lie. Otherwise both sides are
-cut into blocks of bounded size, and each *tile* of one query block and one candidate block goes to
-a task. A group that holds most of the rows just has more tiles than the others.
+shuffled into ``tiles``.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lumavec.limits import TILE_BYTES
-from lumavec.operators.batches import contiguous
+from lumavec.operators.batches import contiguous, no_rows
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.joins import LISTED_KEYS, lookup, only_keys
+from lumavec.operators.joins import only_keys
 from lumavec.operators.scoring import Block, places_by_value
-from lumavec.operators.sizing import fetch_if_small
+from lumavec.operators.sizing import fetch_if_small, in_long_tasks
+from lumavec.operators.tiles import GROUP, cogroup_in_tiles, group_sizes
 
-# One matrix product covers at most this many queries and candidates: 16 MiB of scores.
-QUERY_SLICE, CANDIDATE_SLICE = 512, 4096
-# Tiles are made smaller to keep all cores busy, but not smaller than this many rows a side.
-SMALLEST_TILE = 1024
-MOST_TILE_TASKS = 1 << 18
-# Each scanning task sends its own results on. Limiting the tasks bounds what one query's merge receives.
-MOST_SCAN_TASKS = 1 << 15
+# One matrix product covers at most this many queries and candidates, so that it stays in the processor's cache.
+QUERY_SLICE, CANDIDATE_SLICE = 384, 1000
 
 BlockPairs = Iterator[tuple[Block, Block]]
 Work = Callable[[BlockPairs], Iterable[pa.Table]]
@@ -42,14 +37,23 @@ class BlockJob:
     Queries have ``query_id`` and ``query_vector``; in ``work`` they also have ``_slot``, which
     numbers them within one call. Candidates have their key and ``columns``, and arrive in key order
     within a block. With ``within``, a query meets only the candidates whose value in that column is
-    in the query's array ``groups``.
+    in the query's array ``groups``. With ``per``, no candidate block mixes values of that column.
     """
 
-    def __init__(self, corpus: Corpus, columns: Sequence[str], work: Work, schema: StructType, within: str | None = None):
+    def __init__(
+        self,
+        corpus: Corpus,
+        columns: Sequence[str],
+        work: Work,
+        schema: StructType,
+        within: str | None = None,
+        per: str | None = None,
+    ):
         self._corpus, self._work, self._schema, self._within = corpus, work, schema, within
-        needed = dict.fromkeys(filter(None, [*corpus.key, *columns, within]))
+        grouping = [name for name in (within, per) if name]
+        needed = dict.fromkeys([*corpus.key, *columns, *grouping])
         self._candidates = corpus.rows.select(*needed, F.col(corpus.vector).alias("_vector"))
-        self._read_block = partial(_candidate_block, key=corpus.key, decode=corpus.decode)
+        self._cut = partial(_candidate_blocks, key=corpus.key, grouping=grouping, decode=corpus.decode)
 
     def run(self, queries: DataFrame) -> DataFrame:
         few = self.fetch_queries(queries)
@@ -60,112 +64,55 @@ class BlockJob:
 
     def by_broadcast(self, queries: pa.Table) -> DataFrame:
         """Scan the candidates once, without a shuffle, reading only the groups that some query names."""
-        candidates, work, within, read_block = self._candidates, self._work, self._within, self._read_block
+        candidates, work, within, cut = self._candidates, self._work, self._within, self._cut
         spark = candidates.sparkSession
         if not queries:
-            return spark.createDataFrame([], self._schema)
+            return no_rows(spark, self._schema)
         if within:
-            candidates = only_keys(candidates, within, pc.list_flatten(queries["groups"]))
+            candidates = only_keys(candidates, within, pc.unique(pc.list_flatten(queries["groups"])))
         shared = spark.sparkContext.broadcast(queries)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked = _query_block(shared.value)
-            blocks = (read_block(pa.table(batch)) for batch in batches)
-            pairs = _by_group(asked, blocks, within) if within else ((asked, block) for block in blocks)
-            for table in work(_sliced(pairs)):
+            blocks = (block for batch in batches for block in cut(pa.table(batch)))
+            for table in work(_pairs(shared.value, blocks, within)):
                 yield from table.to_batches()
 
-        return candidates.coalesce(MOST_SCAN_TASKS).mapInArrow(scan, self._schema)
+        return in_long_tasks(candidates).mapInArrow(scan, self._schema)
 
     def in_tiles(self, queries: DataFrame) -> DataFrame:
         """Shuffle both sides into tiles. Each side is read twice: once to be counted, once to be scored."""
-        work, read_block, no_rows = self._work, self._read_block, to_arrow_schema(self._schema).empty_table()
-        queries = queries.withColumn("_group", F.explode("groups") if self._within else F.lit(0)).drop("groups")
-        candidates = self._candidates.withColumn("_group", F.col(self._within) if self._within else F.lit(0))
+        corpus, work, cut, nothing = self._corpus, self._work, self._cut, to_arrow_schema(self._schema).empty_table()
 
         def work_on_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-            pairs = [(_query_block(asked), read_block(offered))] if asked and offered else []
-            return pa.concat_tables(list(work(_sliced(pairs))) or [no_rows])
-
-        block_rows = max(1, TILE_BYTES.of(queries.sparkSession) // (8 * self._corpus.dimension))
-        return tiles(queries, candidates, self._corpus.key, block_rows).applyInArrow(work_on_tile, self._schema)
-
-
-def _candidate_block(table: pa.Table, key: Sequence[str], decode: Callable) -> Block:
-    return Block.of(table.sort_by([(name, "ascending") for name in key]), "_vector", decode)
-
-
-def _by_group(queries: Block, blocks: Iterable[Block], within: str) -> BlockPairs:
-    groups = contiguous(queries.rows["groups"])
-    owners = pc.list_parent_indices(groups).to_numpy()
-    askers = {group: owners[places] for group, places in places_by_value(groups.flatten()).items()}
-    for block in blocks:
-        for group, places in places_by_value(block.rows[within]).items():
-            yield queries.take(askers[group]), block.take(places)
-
-
-def _query_block(table: pa.Table) -> Block:
-    return Block.of(table.append_column("_slot", pa.arange(0, table.num_rows)), "query_vector")
-
-
-def _sliced(pairs: Iterable[tuple[Block, Block]]) -> BlockPairs:
-    for queries, candidates in pairs:
-        for offered in candidates.slices(CANDIDATE_SLICE):
-            for asked in queries.slices(QUERY_SLICE):
-                yield asked, offered
-
-
-def tiles(
-    queries: DataFrame, candidates: DataFrame, key: tuple[str, ...], block_rows: int, split_candidates: bool = True
-) -> PandasCogroupedOps:
-    """Cogroup two frames so that, per ``_group``, every query block meets every candidate block once.
-
-    Rows fall into blocks of about ``block_rows`` by a hash of their key, so a task that is run
-    again fills the same blocks.
-    """
-    spark = queries.sparkSession
-    sides = queries.select("_group", F.lit(True).alias("asks")).union(candidates.select("_group", F.lit(False)))
-    sizes = (
-        sides.groupBy("_group")
-        .agg(F.count_if("asks").alias("queries"), F.count_if(~F.col("asks")).alias("candidates"))
-        .where("_group IS NOT NULL AND queries > 0 AND candidates > 0")
-    )
-    known = fetch_if_small(sizes, row_bytes=64)
-    tasks = None
-    if known is not None:
-        block_rows, tasks = _share_out(known, block_rows, spark.sparkContext.defaultParallelism)
-        sizes = spark.createDataFrame(known, sizes.schema)
-        if known.num_rows <= LISTED_KEYS:
-            candidates = only_keys(candidates, "_group", known["_group"])
-    layout = sizes.select(
-        "_group",
-        F.ceil(F.col("queries") / block_rows).alias("_query_blocks"),
-        F.ceil(F.col("candidates") / block_rows if split_candidates else F.lit(1)).alias("_candidate_blocks"),
-    )
-    tile = ("_group", "_query_block", "_candidate_block")
-
-    def placed(side: DataFrame, query_block: Column, candidate_block: Column):
-        side = lookup(side, layout, "_group") if known is None else side.join(F.broadcast(layout), "_group")
-        side = side.select("*", query_block.alias(tile[1]), candidate_block.alias(tile[2]))
-        side = side.drop("_query_blocks", "_candidate_blocks")
-        return (side.repartition(tasks, *tile) if tasks else side).groupBy(*tile)
-
-    asking = placed(queries, _own_block(("query_id",), "_query_blocks"), _every_block("_candidate_blocks"))
-    return asking.cogroup(placed(candidates, _every_block("_query_blocks"), _own_block(key, "_candidate_blocks")))
-
-
-def _own_block(key: tuple[str, ...], blocks: str) -> Column:
-    return F.pmod(F.xxhash64(*key), blocks)
-
-
-def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-
-def _share_out(sizes: pa.Table, block_rows: int, cores: int) -> tuple[int, int]:
-    """The block size and the number of tasks that give every core work and no task more than a full tile's."""
-    queries, candidates = (sizes[side].to_numpy().astype(float) for side in ("queries", "candidates"))
-    pairs = queries @ candidates
-    block_rows = min(block_rows, max(SMALLEST_TILE, math.ceil(math.sqrt(pairs / (4 * cores)))))
-    full_tiles = max(pairs / block_rows**2, (queries.sum() + candidates.sum()) / (2 * block_rows))
-    return block_rows, min(MOST_TILE_TASKS, max(1, math.ceil(full_tiles)))
+            results = list(work(_pairs(asked, cut(offered)))) if asked and offered else []
+            return pa.concat_tables(results or [nothing])
+
+        visited, own = (F.explode("groups"), F.col(self._within)) if self._within else (F.lit(0), F.lit(0))
+        queries, candidates = queries.withColumn(GROUP, visited).drop("groups"), self._candidates.withColumn(GROUP, own)
+        # Counting the unusable rows as well does no harm, and spares reading the vectors.
+        sizes = group_sizes(queries, corpus.source.withColumn(GROUP, own))
+        block_rows = max(1, TILE_BYTES.of(queries.sparkSession) // (8 * corpus.dimension))
+        tiles = cogroup_in_tiles(queries, candidates, corpus.key, sizes, block_rows)
+        return tiles.applyInArrow(work_on_tile, self._schema)
+
+
+def _candidate_blocks(table: pa.Table, key: Sequence[str], grouping: Sequence[str], decode: Callable) -> Iterator[Block]:
+    table = table.combine_chunks()
+    groups = [pc.sort_indices(table, [(name, "ascending") for name in key]).to_numpy()]
+    for name in grouping:
+        groups = [group[places] for group in groups for places in places_by_value(table[name].take(group)).values()]
+    for group in groups:
+        for places in np.array_split(group, math.ceil(len(group) / CANDIDATE_SLICE)):
+            yield Block.of(table.take(places), "_vector", decode)
+
+
+def _pairs(queries: pa.Table, blocks: Iterable[Block], within: str | None = None) -> BlockPairs:
+    asked = Block.of(queries.append_column("_slot", pa.arange(0, queries.num_rows)), "query_vector")
+    if within:
+        groups = contiguous(queries["groups"])
+        owners = pc.list_parent_indices(groups).to_numpy()
+        askers = {group: np.unique(owners[places]) for group, places in places_by_value(groups.flatten()).items()}
+    for offered in blocks:
+        interested = asked.take(askers[offered.rows[within][0].as_py()]) if within else asked
+        for part in interested.slices(QUERY_SLICE):
+            yield part, offered

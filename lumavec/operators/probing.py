@@ -4,6 +4,7 @@ This is the inverted file of Jégou, Douze and Schmid, "Product Quantization for
 Search" (2011), as a join on the cell. Scores of returned hits are always exact.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -18,7 +19,7 @@ from lumavec.operators.cells import learn_centroids, square_root_cells, with_cel
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.filtered import filtered_top_k
 from lumavec.operators.nearest import Anchors, numbered_anchors, with_nearest
-from lumavec.operators.search import DEFAULT_RESULTS, top_k, with_options
+from lumavec.operators.search import DEFAULT_RESULTS, are_many, top_k, with_options
 from lumavec.workspace import materialize
 
 # A filtered query trusts its probed cells only if they hold this many times the matches that it asks for.
@@ -26,6 +27,9 @@ FILTER_MARGIN = 8
 # With many queries each is copied to every cell that it probes. Cells this large make that worth the cost.
 BATCH_CELL_ROWS = 1024
 TUNING_QUERIES = 256
+DEFAULT_RECALL = 0.955
+
+logger = logging.getLogger(__name__)
 
 
 def batch_cells(vectors: int) -> int:
@@ -48,6 +52,7 @@ def probe_search(
     k: int = DEFAULT_RESULTS,
     *,
     columns: Sequence[str] = (),
+    many_queries: bool = False,
 ) -> DataFrame:
     """Approximate ``top_k`` over a corpus with a ``cell`` column. Every query still gets a full list.
 
@@ -58,17 +63,18 @@ def probe_search(
     queries = materialize(with_probes(with_options(queries, k), centroids, n_probe, cells.dimension))
     margin = F.when(F.size("conditions") > 0, FILTER_MARGIN).otherwise(1) if "conditions" in queries.columns else 1
     needed = F.col("num_results").cast("bigint") * margin
-    tagged = F.struct("query_id", "num_results", needed.alias("needed"))
-    first_pass = queries.withColumns({"query_id": tagged, "num_results": needed})
-    hits = materialize(top_k(first_pass, cells, columns=columns, within="cell"))
-
-    satisfied = hits.where("rank = query_id.needed").select("query_id.query_id")
-    hits = hits.where("rank <= query_id.num_results").withColumn("query_id", F.col("query_id.query_id"))
-    short = materialize(queries.select("query_id").join(satisfied, "query_id", "left_anti"))
+    first_pass = queries.withColumn("num_results", needed)
+    many = many_queries or are_many(queries, cells.dimension)
+    hits = materialize(top_k(first_pass, cells, columns=columns, within="cell", many_queries=many))
+
+    last_ranks = queries.select("query_id", "num_results", needed.alias("rank"))
+    short = materialize(last_ranks.join(hits, ["query_id", "rank"], "left_anti").select("query_id"))
+    if "conditions" in queries.columns:
+        hits = hits.join(last_ranks.drop("rank"), "query_id").where("rank <= num_results").drop("num_results")
     if short.isEmpty():
         return hits
-    redone = filtered_top_k(queries.drop("groups").join(short, "query_id", "left_semi"), cells, columns=columns)
-    return hits.join(short, "query_id", "left_anti").unionByName(redone)
+    again = materialize(queries.drop("groups").join(short, "query_id", "left_semi"))
+    return hits.join(short, "query_id", "left_anti").unionByName(filtered_top_k(again, cells, columns=columns))
 
 
 def tune_probes(queries: DataFrame, cells: Corpus, centroids: pa.Table, recall: float, k: int = DEFAULT_RESULTS) -> int:
@@ -80,8 +86,9 @@ def tune_probes(queries: DataFrame, cells: Corpus, centroids: pa.Table, recall:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
     if centroids.num_rows < 2 or recall == 1:
         return max(1, centroids.num_rows)
-    picked = with_options(queries, k).drop("conditions").orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES)
-    picked = picked.where(is_well_formed("query_vector", cells.dimension)).drop("query_id").toArrow()
+    names = queries.select("query_id").orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES)
+    picked = with_options(queries.join(F.broadcast(names), "query_id"), k).drop("query_id", "conditions")
+    picked = picked.where(is_well_formed("query_vector", cells.dimension)).toArrow()
     numbered = picked.append_column("query_id", pa.arange(0, picked.num_rows))
     hits = top_k(queries.sparkSession.createDataFrame(numbered), cells, columns=["cell"])
     # At most one row per picked query and cell.
@@ -94,13 +101,17 @@ def tune_probes(queries: DataFrame, cells: Corpus, centroids: pa.Table, recall:
     return int(np.searchsorted(by_turn.cumsum(), recall * by_turn.sum())) + 1
 
 
-def approximate_top_k(queries: DataFrame, corpus: Corpus, k: int = DEFAULT_RESULTS, recall: float = 0.96) -> DataFrame:
+def approximate_top_k(
+    queries: DataFrame, corpus: Corpus, k: int = DEFAULT_RESULTS, recall: float = DEFAULT_RECALL
+) -> DataFrame:
     """``top_k`` for two large tables: learn cells, measure how many to probe for ``recall``, and probe them.
 
-    ``queries`` is read twice.
+    Both are read twice.
     """
     centroids = numbered_anchors(learn_centroids(corpus, batch_cells))
     if centroids.num_rows < 2:
-        return top_k(queries, corpus, k)
-    cells = corpus.with_rows(materialize(with_cells(corpus, centroids).rows))
-    return probe_search(queries, cells, centroids, tune_probes(queries, cells, centroids, recall, k), k)
+        return top_k(queries, corpus, k, many_queries=True)
+    cells = with_cells(corpus, centroids).stored("cell", *corpus.filterable)
+    n_probe = tune_probes(queries, cells, centroids, recall, k)
+    logger.info("probing %d of %d cells for a recall of %.3f", n_probe, centroids.num_rows, recall)
+    return probe_search(queries, cells, centroids, n_probe, k, many_queries=True)

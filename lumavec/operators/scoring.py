@@ -13,6 +13,8 @@ from lumavec.operators.batches import contiguous, row_norms, to_matrix
 
 # The score of a pair that must not be returned.
 EXCLUDED = -np.inf
+# A task merges the hits of its blocks once it holds this many hits, or the hits of this many blocks.
+_SMALLEST_MERGE, _MOST_PIECES = 1 << 16, 1 << 10
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,8 @@ def places_by_value(column: pa.Array | pa.ChunkedArray) -> dict[Any, np.ndarray]
 
 
 def rounded(scores: np.ndarray) -> np.ndarray:
-    """Scores as they are compared: rounded half away from zero, like Spark's ``round``."""
-    scale = 10.0**SCORE_DECIMALS
-    return np.trunc(scores * scale + np.copysign(0.5, scores)) / scale
+    """Scores as they are compared; the counterpart of ``functions.vectors.rounded_score``."""
+    return scores.round(SCORE_DECIMALS)
 
 
 def score_block(queries: Block, candidates: Block, metric: str) -> np.ndarray:
@@ -87,29 +88,73 @@ def exclude_unmatched(scores: np.ndarray, conditions: pa.ChunkedArray, candidate
             np.putmask(scores[row], absent | (values < low) | (values > high), EXCLUDED)
 
 
-def best_places(scores: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of each row's ``counts`` best scores, unordered. Ties go to the lower column."""
-    height, width = scores.shape
-    counts = np.broadcast_to(counts, height)
-    cuts = np.full(height, EXCLUDED)
-    for count in np.unique(counts[counts < width]):
-        chosen = scores[counts == count]
-        chosen.partition(width - count, axis=1)
-        cuts[counts == count] = chosen[:, width - count]
+def best_places(
+    scores: np.ndarray, counts: np.ndarray, floors: np.ndarray | float = EXCLUDED
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``counts`` best scores, unordered. Ties go to the lower column.
 
-    # A score just below a cut may still tie with it once both are rounded.
-    keep = scores > (cuts - 2 * 10.0**-SCORE_DECIMALS)[:, None]
+    Scores below a row's floor are passed over, which spares most rows the selection altogether.
+    """
+    width = scores.shape[1]
+    # A score just below the floor may still tie with it once both are rounded.
+    keep = scores > np.reshape(floors - 2 * 10.0**-SCORE_DECIMALS, (-1, 1))
     crowded = np.flatnonzero(np.count_nonzero(keep, axis=1) > counts)
-    for row in crowded:
-        near = np.flatnonzero(keep[row])
-        keep[row, near[np.argsort(-rounded(scores[row, near]), kind="stable")[counts[row] :]]] = False
+    for count in np.unique(counts[crowded]):
+        rows = crowded[counts[crowded] == count]
+        values = rounded(scores[rows])
+        cuts = np.partition(values, width - count, axis=1)[:, [width - count]]
+        chosen = values >= cuts
+        surplus = np.count_nonzero(chosen, axis=1) - count
+        for row in np.flatnonzero(surplus):
+            chosen[row, np.flatnonzero(values[row] == cuts[row])[-surplus[row] :]] = False
+        keep[rows] = chosen
     return np.divmod(np.flatnonzero(keep), width)
 
 
-def first_of_each(table: pa.Table, groups: np.ndarray, order: Sequence[tuple[str, str]], count: str) -> pa.Table:
-    """The first rows of each group in ``order``, as many as the column ``count`` says."""
-    places = table.append_column("_group", pa.array(groups))
-    places = pc.sort_indices(places, [("_group", "ascending"), *order]).to_numpy()
-    ordered = groups[places]
-    within_group = np.arange(len(places)) - np.searchsorted(ordered, ordered)
-    return table.take(places[within_group < table[count].to_numpy()[places]])
+class BestHits:
+    """The best hits of each query among all the candidate blocks that one task has seen."""
+
+    def __init__(self, key: Sequence[str], columns: Sequence[str], score: str):
+        self._columns, self._score = list(columns), score
+        self._order = [("_slot", "ascending"), ("_rounded", "descending"), *((name, "ascending") for name in key)]
+        # Per query, a score that it is known to have enough hits at or above.
+        self._floors = np.empty(0)
+        self._pieces: list[pa.Table] = []
+        self._merged_rows = self.rows = 0
+
+    def add(self, queries: Block, candidates: Block, scores: np.ndarray) -> None:
+        slots = queries.rows["_slot"].to_numpy()
+        if slots.max() >= len(self._floors):
+            self._floors = np.pad(self._floors, (0, slots.max() + 1), constant_values=EXCLUDED)
+        rows, places = best_places(scores, queries.rows["num_results"].to_numpy(), self._floors[slots])
+        of_query, best = ["_slot", "query_id", "num_results"], scores[rows, places]
+        values = queries.rows.select(of_query).take(rows).columns
+        values += [*candidates.rows.select(self._columns).take(places).columns, best, rounded(best)]
+        self._keep(pa.table(values, names=[*of_query, *self._columns, self._score, "_rounded"]))
+        if self.rows > max(_SMALLEST_MERGE, 3 * self._merged_rows) or len(self._pieces) > _MOST_PIECES:
+            self._keep(self._merged())
+            self._merged_rows = self.rows
+
+    def drain(self) -> Iterator[pa.Table]:
+        """Hand over the hits that are held."""
+        if self._pieces:
+            yield self._merged().drop_columns(["_slot", "_rounded"])
+
+    def _keep(self, hits: pa.Table) -> None:
+        self._pieces.append(hits)
+        self.rows += hits.num_rows
+        slots = hits["_slot"].to_numpy()
+        firsts = np.flatnonzero(np.diff(slots, prepend=-1))
+        full = np.diff(firsts, append=len(slots)) == hits["num_results"].to_numpy()[firsts]
+        lowest = np.minimum.reduceat(hits[self._score].to_numpy(), firsts)
+        np.maximum.at(self._floors, slots[firsts][full], lowest[full])
+
+    def _merged(self) -> pa.Table:
+        hits = pa.concat_tables(self._pieces).combine_chunks()
+        single, self._pieces, self.rows = len(self._pieces) == 1, [], 0
+        if single:
+            return hits
+        places = pc.sort_indices(hits, self._order).to_numpy()
+        slots = hits["_slot"].to_numpy()[places]
+        turns = np.arange(len(places)) - np.searchsorted(slots, slots)
+        return hits.take(places[turns < hits["num_results"].to_numpy()[places]])

@@ -9,41 +9,31 @@ Hits are ranked by their score rounded to six decimals, then by the corpus key.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lumavec.functions.filters import filter_predicate
-from lumavec.functions.vectors import SCORE_DECIMALS, check_metric, fingerprint, is_well_formed
-from lumavec.limits import REPEATED_QUERY_ROWS
-from lumavec.operators.batches import contiguous
+from lumavec.functions.vectors import check_metric, fingerprint, is_well_formed, rounded_score
+from lumavec.limits import BROADCAST_BYTES, REPEATED_QUERY_ROWS
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.joins import LISTED_KEYS, lookup
 from lumavec.operators.pairing import BlockJob, BlockPairs
-from lumavec.operators.scoring import (
-    EXCLUDED,
-    Block,
-    best_places,
-    exclude_unmatched,
-    first_of_each,
-    places_by_value,
-    rounded,
-    score_block,
-)
+from lumavec.operators.scoring import EXCLUDED, BestHits, Block, exclude_unmatched, places_by_value, rounded, score_block
 from lumavec.workspace import materialize
 
 SCORE = "similarity_score"
 DEFAULT_RESULTS = 10
 QUERY_OPTIONS = ("num_results", "metric", "conditions", "groups")
-# A task merges its hits whenever this many have piled up.
-BUFFERED_HITS = 1 << 19
+# Very long result lists don't shrink by merging. A task hands this many hits over to Spark, which can spill.
+BUFFERED_HITS = 1 << 20
 
 
 def top_k(
@@ -67,7 +57,7 @@ def top_k(
     shown = _distinct(*corpus.key, *columns, per)
     schema = _hit_schema(queries.select("query_id", "num_results"), corpus, shown, [SCORE])
     work = partial(_local_best, key=corpus.key, shown=shown, per=per)
-    job = BlockJob(corpus, shown + _filtered_columns(queries, corpus), work, schema, within)
+    job = BlockJob(corpus, shown + _filtered_columns(queries, corpus), work, schema, within, per)
 
     def ranked(hits: DataFrame) -> DataFrame:
         best = with_rank(hits, corpus.key, _distinct("query_id", per)).where("rank <= num_results")
@@ -81,6 +71,11 @@ def top_k(
     return _answer_repeats_once(queries, lambda distinct: ranked(job.in_tiles(distinct)))
 
 
+def are_many(queries: DataFrame, dimension: int) -> bool:
+    """Whether stored queries exceed the broadcast limit. Counting them is cheaper than trying to fetch them."""
+    return queries.count() * 8 * dimension > BROADCAST_BYTES.of(queries.sparkSession)
+
+
 def with_options(queries: DataFrame, k: int, metric: str = "projection") -> DataFrame:
     """Only the columns that a search reads, with defaults filled in, for the queries that can find anything."""
     if k < 1:
@@ -94,7 +89,7 @@ def with_options(queries: DataFrame, k: int, metric: str = "projection") -> Data
 
 def with_rank(hits: DataFrame, key: Sequence[str], lists: Sequence[str] = ("query_id",)) -> DataFrame:
     """Number the hits of each list from 1."""
-    order = Window.partitionBy(*lists).orderBy(F.round(SCORE, SCORE_DECIMALS).desc(), *key)
+    order = Window.partitionBy(*lists).orderBy(rounded_score(SCORE).desc(), *key)
     return hits.withColumn("rank", F.row_number().over(order))
 
 
@@ -178,68 +173,37 @@ def _allowed_scores(queries: Block, candidates: Block, metric: str) -> np.ndarra
     return scores
 
 
-def _split(block: Block, column: str | None) -> list[tuple[Any, Block]]:
-    groups = places_by_value(block.rows[column]) if column else {None: None}
-    return [(value, block.take(places) if len(groups) > 1 else block) for value, places in groups.items()]
-
-
 def _local_best(pairs: BlockPairs, key: Sequence[str], shown: list[str], per: str | None) -> Iterator[pa.Table]:
     """The best hits among all the pairs that one task sees."""
-    of_query = ["_slot", "query_id", "num_results"]
-    order = [("_rounded", "descending"), *((name, "ascending") for name in key)]
-
-    def best_of_block(asked: Block, offered: Block, metric: str) -> pa.Table:
-        scores = _allowed_scores(asked, offered, metric)
-        rows, places = best_places(scores, asked.rows["num_results"].to_numpy())
-        best = scores[rows, places]
-        values = asked.rows.select(of_query).take(rows).columns + offered.rows.select(shown).take(places).columns
-        return pa.table([*values, best, rounded(best)], names=[*of_query, *shown, SCORE, "_rounded"])
-
-    def merged(pieces: list[pa.Table]) -> pa.Table:
-        hits = pa.concat_tables(pieces)
-        if len(pieces) == 1 or not hits:
-            return hits
-        lists = hits["_slot"].to_numpy()
-        if per:
-            codes = pc.dictionary_encode(contiguous(hits[per]), null_encoding="encode").indices.to_numpy()
-            lists = lists * (codes.max() + 1) + codes
-        return first_of_each(hits, lists, order, "num_results")
-
-    pieces, held = [], 0
-    for queries, candidates in pairs:
-        for metric, asked in _split(queries, "metric"):
-            for _, offered in _split(candidates, per):
-                pieces.append(best_of_block(asked, offered, metric))
-                held += pieces[-1].num_rows
+    rankings = defaultdict(lambda: BestHits(key, shown, SCORE))
+    held = 0
+    for queries, offered in pairs:
+        best = rankings[offered.rows[per][0].as_py() if per else None]
+        held -= best.rows
+        for metric, places in places_by_value(queries.rows["metric"]).items():
+            asked = queries if len(places) == len(queries) else queries.take(places)
+            best.add(asked, offered, _allowed_scores(asked, offered, metric))
+        held += best.rows
         if held > BUFFERED_HITS:
-            pieces = [merged(pieces)]
-            # Very long result lists don't shrink by merging. Spark, which can spill, takes those over.
-            if pieces[0].num_rows > BUFFERED_HITS // 2:
-                yield pieces.pop().drop_columns(["_slot", "_rounded"])
-            held = sum(map(len, pieces))
-    if pieces:
-        yield merged(pieces).drop_columns(["_slot", "_rounded"])
+            yield from (hits for ranking in rankings.values() for hits in ranking.drain())
+            rankings.clear()
+            held = 0
+    yield from (hits for ranking in rankings.values() for hits in ranking.drain())
 
 
 def _answer_repeats_once(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Search for one leader of each often repeated query, and copy its hits to the others."""
-    marked = queries.withColumn("_print", fingerprint(*(name for name in queries.columns if name != "query_id")))
-    repeated = (
-        marked.groupBy("_print")
-        .agg(F.count("*").alias("copies"), F.min("query_id").alias("_leader"))
-        .where(F.col("copies") > REPEATED_QUERY_ROWS.of(queries.sparkSession))
-        .orderBy(F.desc("copies"))
-        .limit(LISTED_KEYS)
-        .drop("copies")
-    )
-    leaders = repeated.toArrow()
-    if not leaders:
+    spark, digest = queries.sparkSession, ["first", "second"]
+    contents = fingerprint(*(name for name in queries.columns if name != "query_id"))
+    marked = queries.select("*", *(contents[half].alias(half) for half in digest))
+    copies = marked.groupBy(*digest).count().where(F.col("count") > REPEATED_QUERY_ROWS.of(spark))
+    repeated = copies.orderBy(F.desc("count")).limit(LISTED_KEYS).toArrow()
+    if not repeated:
         return search(queries)
 
-    leaders = F.broadcast(queries.sparkSession.createDataFrame(leaders, repeated.schema))
-    led = marked.join(leaders, "_print", "left")
-    follows = F.coalesce(F.col("_leader") != F.col("query_id"), F.lit(False))
-    hits = materialize(search(led.where(~follows).select(*queries.columns)))
-    followers = materialize(led.where(follows).select("query_id", "_leader"))
-    copies = lookup(followers, hits.withColumnRenamed("query_id", "_leader"), "_leader")
-    return hits.unionByName(copies.drop("_leader"))
+    members = materialize(marked.join(F.broadcast(spark.createDataFrame(repeated)), digest).select("query_id", *digest))
+    leaders = F.broadcast(materialize(members.groupBy(*digest).agg(F.min("query_id").alias("_leader"))))
+    distinct = marked.join(leaders, digest, "left").where("_leader IS NULL OR _leader = query_id")
+    hits = materialize(search(distinct.select(*queries.columns)))
+    followers = members.join(leaders, digest).where("_leader != query_id").select("query_id", "_leader")
+    return hits.unionByName(lookup(followers, hits.withColumnRenamed("query_id", "_leader"), "_leader").drop("_leader"))

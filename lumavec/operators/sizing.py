@@ -1,13 +1,14 @@
-"""Size checks that stand before every broadcast of data that can grow."""
+"""Size checks that stand before every broadcast of data that can grow, and the sizing of tasks."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from lumavec.limits import BROADCAST_BYTES, MODEL_BYTES
+from lumavec.limits import BROADCAST_BYTES, MODEL_BYTES, Limit
 
 _FIELD_BYTES = 16
+_MOST_SUMMARIZING_TASKS = 1 << 15
 
 
 def fetch_at_most(frame: DataFrame, rows: int) -> pa.Table | None:
@@ -16,11 +17,11 @@ def fetch_at_most(frame: DataFrame, rows: int) -> pa.Table | None:
     return fetched.combine_chunks() if fetched.num_rows <= rows else None
 
 
-def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
-    """The whole frame if it is within the broadcast limit, else None."""
-    limit = BROADCAST_BYTES.of(frame.sparkSession)
-    fetched = fetch_at_most(frame, limit // row_bytes)
-    return fetched if fetched is not None and fetched.nbytes <= limit else None
+def fetch_if_small(frame: DataFrame, row_bytes: int, limit: Limit = BROADCAST_BYTES) -> pa.Table | None:
+    """The whole frame if its rows, of about ``row_bytes`` each, are within the limit, else None."""
+    most_bytes = limit.of(frame.sparkSession)
+    fetched = fetch_at_most(frame, most_bytes // row_bytes)
+    return fetched if fetched is not None and fetched.nbytes <= most_bytes else None
 
 
 def model_rows(spark: SparkSession, dimension: int) -> int:
@@ -49,6 +50,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
+def in_long_tasks(frame: DataFrame) -> DataFrame:
+    """Limit the number of tasks that each boil their rows down to a summary, and so what merging those costs."""
+    return frame.coalesce(_MOST_SUMMARIZING_TASKS)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table that is stored in few pieces, ahead of costly per-row work.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lumavec.operators.batches import to_lists, to_matrix, unit_rows
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.scoring import places_by_value
+from lumavec.operators.sizing import in_long_tasks
 
 # A total is summed in pieces of this many values, so that many tasks share the work on a large one.
 _PIECE = 4096
@@ -35,7 +36,7 @@ def accumulate(frame: DataFrame, size: int, add: Callable[[np.ndarray, pa.Record
         used = np.flatnonzero(totals.any(axis=1))
         yield pa.record_batch({"piece": used, "totals": to_lists(totals[used])})
 
-    partial = frame.mapInArrow(task_totals, "piece bigint, totals array<double>")
+    partial = in_long_tasks(frame).mapInArrow(task_totals, "piece bigint, totals array<double>")
     summed = partial.groupBy("piece").agg(_vector_sum("totals").alias("totals")).toArrow()
     result = np.zeros((pieces, _PIECE))
     result[summed["piece"].to_numpy()] = to_matrix(summed["totals"]).reshape(-1, _PIECE)

@@ -7,8 +7,8 @@ from lumavec.functions.vectors import is_usable
 from lumavec.models.encoders import ImageEncoder, TextEncoder
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.embedding import BATCH_SIZE, embed_images, embed_texts
-from lumavec.operators.joins import attach_records
-from lumavec.operators.sizing import broadcast_if_small, spread
+from lumavec.operators.joins import attach_records, semi_join
+from lumavec.operators.sizing import spread
 from lumavec.plans.outcome import Outcome
 from lumavec.sources.catalog import overwrite_table, overwrite_tracked_table, quarantine
 from lumavec.sources.tables import read_as
@@ -81,6 +81,5 @@ def import_vector_files(
 
 def publish_vectors(spark: SparkSession, vector_table: str, image_table: str, target: str) -> DataFrame:
     """Overwrite the tracked table ``target`` (index, image_embeddings) with the vectors that have an image."""
-    pictured = broadcast_if_small(spark.table(image_table).select("id"))
-    vectors = spark.table(vector_table).join(pictured, "id", "left_semi")
+    vectors = semi_join(spark.table(vector_table), spark.table(image_table), ["id"])
     return overwrite_tracked_table(vectors.select(F.col("id").alias("index"), "image_embeddings"), target, ["index"])

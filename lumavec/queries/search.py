@@ -25,6 +25,7 @@ from lumavec.queries.inputs import (
     saved_text_queries,
     saved_vector_queries,
     scratch_table,
+    spread_image_corpus,
     spread_table,
     text_model,
     with_image_md5,
@@ -132,7 +133,7 @@ def best_hits_per_label(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 
 def related_images_within_label(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Every image's most similar images of the same class."""
-    related = exact_neighbours(image_corpus(spark, data_dir), k, within="label")
+    related = exact_neighbours(spread_image_corpus(spark, data_dir), k, within="label")
     return related.select("id", "rank", "label", "neighbour_id", SCORE)
 
 

@@ -8,8 +8,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Rows hold whole images or vectors, so the usual 4,096 rows per batch take too much memory.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Rows hold whole images or vectors. Batches of the usual sizes take much memory and keep Python waiting.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording a Python call site for each column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

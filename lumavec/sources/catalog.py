@@ -44,20 +44,22 @@ def overwrite_tracked_table(frame: DataFrame, table: str, key: Sequence[str]) ->
     again, which does a follower no harm.
     """
     spark = frame.sparkSession
-    feed = change_feed(spark, table)
-    if feed:
-        if dict(spark.table(table).dtypes) != dict(frame.dtypes):
-            raise ValueError(f"indexes may follow {table}, so its columns cannot change; write another table")
+    if spark.catalog.tableExists(table) and dict(spark.table(table).dtypes) == dict(frame.dtypes):
         frame = materialize(frame)
-        feed.append_difference(spark.table(table), frame, key)
+        ChangeFeed(spark, _feed_path(spark, table), frame.schema).append_difference(spark.table(table), frame, key)
+    elif change_feed(spark, table):
+        raise ValueError(f"indexes may follow {table}, so its columns cannot change; write another table")
     overwrite_table(frame, table)
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table})
-    location = details.where("col_name = 'Location'").collect()[-1]["data_type"]
     statement = f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ('{TRACKED}' = 'true', '{FEED}' = :feed)"
-    spark.sql(statement, {"table": table, "feed": f"{location}.changes"})
+    spark.sql(statement, {"table": table, "feed": _feed_path(spark, table)})
     return spark.table(table)
 
 
+def _feed_path(spark: SparkSession, table: str) -> str:
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table}).select("col_name", "data_type")
+    return dict(details.collect())["Location"] + ".changes"
+
+
 def change_feed(spark: SparkSession, table: str) -> ChangeFeed | None:
     """The feed of a tracked table; None if the table is absent or not tracked."""
     if not spark.catalog.tableExists(table):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lumavec.operators.batches import no_rows
 from lumavec.operators.changes import snapshot_diff
 from lumavec.sources.filesystem import Location
 from lumavec.sources.streams import stream_parquet
@@ -31,7 +32,7 @@ class ChangeFeed:
 
     def read(self) -> DataFrame:
         if not Location(self._spark, self.path).exists():
-            return self._spark.createDataFrame([], self.schema)
+            return no_rows(self._spark, self.schema)
         return self._spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ deleted, so earlier readers go on undisturbed. There must be one writer at a tim
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import starmap
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,19 +26,31 @@ MOST_BATCHES = 32
 COMPACTION_SHARE = 0.25
 
 
+class Folder(NamedTuple):
+    """The result of one write. ``name`` is relative to the table's path."""
+
+    name: str
+    rows: int
+    bytes: int
+    last_commit: int | None
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
     key: list[str]
     schema: str
     partition_by: list[str]
-    snapshot: str
-    snapshot_bytes: int
+    properties: dict[str, Any]
+    snapshot: Folder
+    batches: tuple[Folder, ...] = ()
     # Whether the snapshot has absorbed changes, and so holds their versions and the deleted keys.
     compacted: bool = False
-    batches: list[str] = field(default_factory=list)
-    batch_bytes: int = 0
-    properties: dict[str, Any] = field(default_factory=dict)
+
+    def as_changes(self, rows: DataFrame, change_type: str) -> DataFrame:
+        """Rows as changes that are newer than all that this version has seen."""
+        newest = max(folder.last_commit or 0 for folder in (self.snapshot, *self.batches))
+        return rows.withColumns({"change_type": F.lit(change_type), "commit_version": F.lit(newest + 1).cast("bigint")})
 
 
 class VersionedTable:
@@ -47,30 +60,39 @@ class VersionedTable:
     def latest(self) -> Version | None:
         """The newest complete version; None before the first."""
         name = self._at("versions/*.json").last_match()
-        return Version(**self._at(f"versions/{name}").read_json()) if name else None
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The current rows. ``commit_version`` is that of a row's last change, or null if it has had none."""
-        return without_deletes(self._state(version or self._required())).drop("change_type")
-
-    def overwrite(self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> Version:
-        """Replace all rows."""
-        return self.publish(self.prepare(rows, key, partition_by))
-
-    def prepare(self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> Version:
-        """Write a new snapshot that readers won't see until it is published."""
+        if name is None:
+            return None
+        stored = Version(**self._at(f"versions/{name}").read_json())
+        return replace(stored, snapshot=Folder(*stored.snapshot), batches=tuple(starmap(Folder, stored.batches)))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_version(self._required()).drop("commit_version")
+
+    def read_version(self, version: Version) -> DataFrame:
+        """A version's rows, each with the ``commit_version`` of its last change; null if it has had none."""
+        return without_deletes(self._state(version)).drop("change_type")
+
+    def overwrite(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        properties: Mapping[str, Any] | None = None,
+    ) -> Version:
+        """Replace all rows. ``properties`` are kept with the version for the caller."""
         previous = self.latest()
-        folder = self._write(rows, "snapshot", partition_by)
         columns = [*rows.dtypes, *zip(CHANGE_COLUMNS, ("string", "bigint"))]
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns)
-        number = previous.number if previous else 0
-        return Version(number, list(key), schema, list(partition_by), folder, self._at(folder).size())
-
-    def publish(self, version: Version, properties: Mapping[str, Any] | None = None) -> Version:
-        """Make a changed or prepared version the next one. Fails if another writer published in the meantime."""
-        version = replace(version, number=version.number + 1, properties={**version.properties, **(properties or {})})
-        self._at(f"versions/{version.number:012d}.json").create_json(asdict(version))
-        return version
+        return self._publish(
+            Version(
+                number=previous.number + 1 if previous else 1,
+                key=list(key),
+                schema=", ".join(f"`{name}` {kind}" for name, kind in columns),
+                partition_by=list(partition_by),
+                properties=dict(properties or {}),
+                snapshot=self._write(rows, "snapshot", partition_by),
+            )
+        )
 
     def apply(self, changes: DataFrame) -> Version:
         """Add a batch of a change feed, at a cost that depends on the batch alone.
@@ -78,50 +100,64 @@ class VersionedTable:
         Each key's greatest ``commit_version`` wins, so batches may come late, out of order or twice.
         """
         version = self._required()
-        folder = self._write(deciding_changes(changes.to(StructType.fromDDL(version.schema)), version.key), "changes")
-        size = version.batch_bytes + self._at(folder).size()
-        return self.publish(self._tidied(replace(version, batches=[*version.batches, folder], batch_bytes=size)))
+        batch = self._write(deciding_changes(changes.to(StructType.fromDDL(version.schema)), version.key), "changes")
+        changed = replace(version, number=version.number + 1, batches=(*version.batches, batch))
+        return self._publish(self._tidied(changed))
 
     def upsert(self, rows: DataFrame) -> Version:
         """Set rows by key."""
-        return self.apply(self.as_changes(rows, POSTIMAGE))
+        return self.apply(self._required().as_changes(rows, POSTIMAGE))
 
-    def as_changes(self, rows: DataFrame, change_type: str) -> DataFrame:
-        """Rows as changes for a table that follows no change feed: the table's own versions put them in order."""
-        number = F.lit(self._required().number).cast("bigint")
-        return rows.withColumns({"change_type": F.lit(change_type), "commit_version": number})
+    def rewrite(
+        self, rearrange: Callable[[DataFrame], DataFrame], partition_by: Sequence[str], properties: Mapping[str, Any]
+    ) -> Version:
+        """Store all rows anew through ``rearrange``, keeping what the table knows of versions and deleted keys."""
+        version = self._required()
+        version = replace(version, number=version.number + 1, properties={**version.properties, **properties})
+        return self._publish(self._compacted(version, rearrange(self._state(version)), partition_by))
 
-    def new_folder(self, kind: str) -> str:
-        """An unused folder name, relative to the table's path."""
-        return f"{kind}/{uuid.uuid4().hex}"
+    def attach(self, rows: DataFrame, kind: str) -> Folder:
+        """Store side data, such as an index's centroids, for the properties of a later version to name."""
+        return self._write(rows, kind)
+
+    def _publish(self, version: Version) -> Version:
+        self._at(f"versions/{version.number:012d}.json").create_json(asdict(version))
+        return version
 
     def _tidied(self, version: Version) -> Version:
-        if version.batch_bytes > max(COMPACTION_BYTES.of(self.spark), COMPACTION_SHARE * version.snapshot_bytes):
-            folder = self._write(self._state(version), "snapshot", version.partition_by)
-            size = self._at(folder).size()
-            return replace(version, snapshot=folder, compacted=True, batches=[], snapshot_bytes=size, batch_bytes=0)
+        pending = sum(batch.bytes for batch in version.batches)
+        if pending > max(COMPACTION_BYTES.of(self.spark), COMPACTION_SHARE * version.snapshot.bytes):
+            return self._compacted(version, self._state(version), version.partition_by)
         if len(version.batches) > MOST_BATCHES:
-            folder = self._write(deciding_changes(self._read(version, version.batches), version.key), "changes")
-            return replace(version, batches=[folder], batch_bytes=self._at(folder).size())
+            folded = deciding_changes(self._read(version, *version.batches), version.key)
+            return replace(version, batches=(self._write(folded, "changes"),))
         return version
 
+    def _compacted(self, version: Version, state: DataFrame, partition_by: Sequence[str]) -> Version:
+        snapshot = self._write(state, "snapshot", partition_by)
+        return replace(version, snapshot=snapshot, partition_by=list(partition_by), batches=(), compacted=True)
+
     def _state(self, version: Version) -> DataFrame:
-        snapshot = self._read(version, [version.snapshot])
+        snapshot = self._read(version, version.snapshot)
         if not version.batches:
             return snapshot
+        changes = self._read(version, *version.batches)
+        if not version.snapshot.rows:
+            return deciding_changes(changes, version.key)
         base = snapshot if version.compacted else snapshot.drop(*CHANGE_COLUMNS)
-        state = current_state(base, self._read(version, version.batches), version.key, keep_deletes=True)
-        return state.select(*snapshot.columns)
+        return current_state(base, changes, version.key, keep_deletes=True).select(*snapshot.columns)
 
-    def _read(self, version: Version, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _read(self, version: Version, *folders: Folder) -> DataFrame:
+        return self.spark.read.schema(version.schema).parquet(*(f"{self.path}/{folder.name}" for folder in folders))
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> str:
-        folder = self.new_folder(kind)
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> Folder:
+        name, written = f"{kind}/{uuid.uuid4().hex}", Observation()
         # Rebalancing gives each partition few files, and splits one that is too large for a task.
         rows = rows.hint("rebalance", *partition_by) if partition_by else rows
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by))
-        return folder
+        commit = F.col("commit_version") if "commit_version" in rows.columns else F.lit(None).cast("bigint")
+        counted = rows.observe(written, F.count("*").alias("rows"), F.max(commit).alias("last_commit"))
+        counted.write.parquet(f"{self.path}/{name}", partitionBy=list(partition_by))
+        return Folder(name, bytes=self._at(name).size(), **written.get)
 
     def _required(self) -> Version:
         version = self.latest()

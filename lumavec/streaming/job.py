@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lumavec.operators.batches import no_rows
 from lumavec.sources.filesystem import Location
 
 # No row is too late for these jobs, so their state is never dropped and must not live on the heap.
@@ -88,5 +89,5 @@ class BatchOutput:
 
     def read(self, schema: StructType | str) -> DataFrame:
         if not Location(self._spark, self._folder).exists():
-            return self._spark.createDataFrame([], schema)
+            return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(self._folder, recursiveFileLookup=True)

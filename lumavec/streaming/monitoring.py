@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lumavec.operators.batches import no_rows
 from lumavec.operators.changes import PREIMAGE
 from lumavec.sources.versioned import VersionedTable
 from lumavec.streaming.job import StreamingJob
@@ -20,7 +21,7 @@ class ChangeCounts(StreamingJob):
         self._counts = VersionedTable(self.spark, f"{self.folder}/counts")
 
     def counts(self) -> DataFrame:
-        return self._counts.read().drop("commit_version").withColumnRenamed("kind", "change_type")
+        return self._counts.read().withColumnRenamed("kind", "change_type")
 
     def _writer(self) -> DataStreamWriter:
         micros = F.unix_micros("committed_at")
@@ -42,7 +43,7 @@ class ChangeCounts(StreamingJob):
             )
         )
         if self._counts.latest() is None:
-            self._counts.overwrite(self.spark.createDataFrame([], counts.schema), _KEY)
+            self._counts.overwrite(no_rows(self.spark, counts.schema), _KEY)
         return counts.writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, _batch_id: int) -> None:

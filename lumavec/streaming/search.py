@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lumavec.indexes.text_index import TextIndex
+from lumavec.operators.batches import no_rows
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.embedding import embed_texts
 from lumavec.operators.messages import BY_TEXT, decode_requests, refusal
@@ -63,11 +64,11 @@ class StandingQueries(StreamingJob):
         self._best = VersionedTable(self.spark, f"{self.folder}/hits")
 
     def hits(self) -> DataFrame:
-        return self._best.read().drop("commit_version")
+        return self._best.read()
 
     def _writer(self) -> DataStreamWriter:
         if self._best.latest() is None:
-            self._publish(self._search(self.spark.createDataFrame([], self.source.schema)))
+            self._publish(self._search(no_rows(self.spark, self.source.schema)))
         return self.source.writeStream.foreachBatch(self._merge)
 
     def _search(self, vectors: DataFrame) -> DataFrame:
