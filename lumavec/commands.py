@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from lumavec.indexes.vector_index import VectorIndex
 from lumavec.models.registry import ModelSpec, load_model
 from lumavec.operators import library
-from lumavec.operators.cells import square_root_cells
+from lumavec.operators.cells import repeatable_centroids, square_root_cells
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.embedding import BATCH_SIZE
 from lumavec.operators.images import mean_colours
+from lumavec.operators.joins import fetch_records
+from lumavec.operators.nearest import as_anchors
 from lumavec.operators.search import DEFAULT_RESULTS
 from lumavec.plans import image_search, indexing, ingest, vector_tables
 from lumavec.plans.dataset_search import DatasetSearch
-from lumavec.sources.catalog import change_feed, register_table
+from lumavec.sources.catalog import change_feed, overwrite_table, register_table
 from lumavec.sources.folders import read_folder
 from lumavec.sources.tables import read_as
 from lumavec.streaming.index_sync import IndexSync
 from lumavec.workspace import scratch_database
 
 
-def _input(spark: SparkSession, source: str, like: str) -> DataFrame:
-    return read_as(spark, like, source) if "/" in source else spark.table(source)
+def _input(spark: SparkSession, source: str, like: str | None = None) -> DataFrame:
+    if "/" not in source:
+        return spark.table(source)
+    return read_as(spark, like, source) if like else spark.read.parquet(source)
 
 
 def _library(spark: SparkSession, root: str, files: str | None, with_content: bool = True) -> DataFrame:
@@ -67,6 +71,11 @@ def append_split(spark: SparkSession, records: str, table: str, split: str, edit
     return {"rows": ingest.append_split(_input(spark, records, "dataset_records"), edition, split, table).count()}
 
 
+def lookup_images(spark: SparkSession, images: str, ids: str) -> DataFrame:
+    """Fetch the images with some ids, given as numbers between commas."""
+    return fetch_records(_input(spark, images, "images"), map(int, ids.split(",")))
+
+
 def list_folder(spark: SparkSession, root: str, folder: str, files: str | None = None) -> DataFrame:
     """List one class folder of a library: the real folder tree at --root, or the table --files that mirrors it."""
     return library.list_folder(_library(spark, root, files, with_content=False), root, folder).orderBy("name")
@@ -103,25 +112,48 @@ def embed_texts(
     return {"rows": vector_tables.embed_text_table(texts, text, target, encoder, batch_size).count()}
 
 
-def import_vectors(spark: SparkSession, path: str, target: str, dimension: int = 512, file_format: str = "parquet") -> dict:
+def import_vectors(
+    spark: SparkSession, path: str, target: str, dimension: int = 512, file_format: str = "parquet"
+) -> dict:
     """Overwrite a vector table with the usable vectors of Parquet or JSON lines files."""
     return vector_tables.import_vector_files(spark, path, target, dimension, file_format).report()
 
 
+def train_centroids(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    cells: int = 16,
+    iterations: int = 10,
+    key: str = "index",
+    vector: str = "image_embeddings",
+    dimension: int = 512,
+) -> DataFrame:
+    """Overwrite a table with repeatably trained centroids, for build-index --centroids."""
+    corpus = Corpus(_input(spark, source), (key,), vector, dimension)
+    return overwrite_table(repeatable_centroids(corpus, cells, iterations), target).orderBy("cell")
+
+
 def build_index(
     spark: SparkSession,
     source: str,
     index_root: str,
     index: str,
     cells: int | None = None,
+    centroids: str | None = None,
     key: str = "index",
     vector: str = "image_embeddings",
     dimension: int = 512,
 ) -> dict:
-    """Build a named index of a vector table. By default it has about the square root of the rows as cells."""
-    corpus = Corpus(_input(spark, source, "image_vectors"), (key,), vector, dimension)
+    """Build a named index of a vector table.
+
+    It uses the table --centroids, or else learns --cells cells; by default the square root of the rows.
+    """
+    layout = square_root_cells if cells is None else cells
+    if centroids:
+        layout = as_anchors(_input(spark, centroids), "cell", "centroid")
     stored = VectorIndex(spark, index_root, index)
-    indexing.index_vectors(corpus, stored, square_root_cells if cells is None else cells)
+    indexing.index_vectors(Corpus(_input(spark, source), (key,), vector, dimension), stored, layout)
     return stored.describe()
 
 
@@ -201,6 +233,7 @@ COMMANDS = (
     verify_dataset,
     ingest_dataset,
     append_split,
+    lookup_images,
     list_folder,
     decode_library,
     ingest_library,
@@ -208,6 +241,7 @@ COMMANDS = (
     embed_images,
     embed_texts,
     import_vectors,
+    train_centroids,
     build_index,
     describe_index,
     sync_index,

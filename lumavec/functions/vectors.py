@@ -23,7 +23,7 @@ def check_metric(metric: str) -> str:
 
 
 def rounded_score(score: ColumnOrName) -> Column:
-    """A score as it is compared. This is how NumPy rounds, and much faster than Spark's decimal ``round``."""
+    """A score as it is compared. It agrees with NumPy, and is much faster than Spark's decimal rounding."""
     return F.rint(as_column(score) * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS
 
 

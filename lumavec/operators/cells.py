@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lumavec.operators.batches import derive_columns, no_rows, to_lists, to_matrix, unit_rows
 from lumavec.operators.clustering import Centroids, TrainingSet, nearest_centroid
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.nearest import Anchors, with_best_anchor
+from lumavec.operators.nearest import Anchors, as_anchors, with_best_anchor
 from lumavec.operators.numbering import positions
 from lumavec.operators.scoring import places_by_value
 from lumavec.operators.sizing import broadcast_if_small, fetch_model, in_long_tasks
@@ -42,7 +42,7 @@ def learn_centroids(corpus: Corpus, cells: CellCount = square_root_cells) -> np.
 
 def label_centroids(corpus: Corpus, label: str = "label") -> DataFrame:
     """Anchors that need no training: one for each label, in the direction of its vectors."""
-    return group_centroids(corpus, label).select(F.col(label).alias("anchor"), F.col("centroid").alias("vector"))
+    return as_anchors(group_centroids(corpus, label), label, "centroid")
 
 
 def with_cells(corpus: Corpus, centroids: Anchors) -> Corpus:
@@ -50,7 +50,7 @@ def with_cells(corpus: Corpus, centroids: Anchors) -> Corpus:
     return corpus.with_rows(with_best_anchor(corpus, centroids, "cell").drop("cosine"))
 
 
-def train_centroids(corpus: Corpus, cells: int, iterations: int) -> DataFrame:
+def repeatable_centroids(corpus: Corpus, cells: int, iterations: int) -> DataFrame:
     """Repeatable k-means in double precision, started from the vectors with the lowest keys.
 
     Gives one row per cell, with the size and inertia of a last assignment.
@@ -61,7 +61,7 @@ def train_centroids(corpus: Corpus, cells: int, iterations: int) -> DataFrame:
     if not first:
         return no_rows(spark, CENTROID_SCHEMA)
     seeds = unit_rows(to_matrix(first.sort_by([(name, "ascending") for name in corpus.key])[corpus.vector]))
-    with TrainingSet(corpus, dtype=np.float64) as vectors:
+    with TrainingSet(corpus, repeatable=True) as vectors:
         centroids = vectors.fit({0: seeds}, iterations)
         totals = vectors.assign(centroids)[0]
     columns = [np.arange(len(seeds)), to_lists(centroids[0]), totals.sizes.astype(np.int64), totals.inertia]

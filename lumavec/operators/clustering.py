@@ -20,7 +20,7 @@ from lumavec.operators.scoring import places_by_value
 from lumavec.operators.sizing import model_rows
 from lumavec.operators.totals import accumulate
 
-# Squared distances are compared at this many decimals, so that equal vectors always share a cell.
+# Repeatable training compares squared distances at this many decimals, so the order of summation cannot matter.
 DISTANCE_DECIMALS = 9
 _BLOCK_ROWS = 512
 
@@ -35,14 +35,14 @@ class CellTotals(NamedTuple):
     sums: np.ndarray
 
 
-def nearest_centroid(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest centroid, the lowest among equals, and the squared distance to it."""
+def nearest_centroid(
+    vectors: np.ndarray, centroids: np.ndarray, decimals: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centroid and the squared distance to it. Ties, at ``decimals``, go to the lowest."""
     lengths = np.einsum("ij,ij->i", vectors, vectors)
-    gaps = vectors @ (-2 * centroids.T)
+    gaps = (-2 * vectors) @ centroids.T
     gaps += np.einsum("ij,ij->i", centroids, centroids)
-    # Single precision holds fewer digits than are compared, so there is nothing to round.
-    compared = (gaps + lengths[:, None]).round(DISTANCE_DECIMALS) if gaps.dtype == np.float64 else gaps
-    cells = compared.argmin(axis=1)
+    cells = (gaps if decimals is None else (gaps + lengths[:, None]).round(decimals)).argmin(axis=1)
     return cells, np.maximum(gaps[np.arange(len(cells)), cells] + lengths, 0)
 
 
@@ -51,11 +51,13 @@ class TrainingSet:
 
     Use it in a ``with`` statement. ``group`` assigns rows to independent models; ``slices`` instead
     makes each of that many equal parts of the vector a group. Lost blocks are recomputed.
+    ``repeatable`` gives up the speed of single precision for the same centroids on any cluster.
     """
 
-    def __init__(self, corpus: Corpus, *, group: Column | None = None, slices: int = 1, dtype: type = np.float32):
+    def __init__(self, corpus: Corpus, *, group: Column | None = None, slices: int = 1, repeatable: bool = False):
         if slices < 1 or corpus.dimension % slices:
             raise ValueError(f"{corpus.dimension} values cannot be cut into {slices} equal slices")
+        dtype, self._decimals = (np.float64, DISTANCE_DECIMALS) if repeatable else (np.float32, None)
         self._width, self._dtype = corpus.dimension // slices, dtype
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +125,7 @@ class TrainingSet:
         """One pass that assigns every vector to its nearest centroid and adds up each cell."""
         if not centroids:
             return {}
-        width, dtype = self._width, self._dtype
+        width, dtype, decimals = self._width, self._dtype, self._decimals
         ends = np.cumsum([len(cells) for cells in centroids.values()])
         spans = {group: slice(end - len(centroids[group]), end) for group, end in zip(centroids, ends)}
         context = self._blocks.sparkSession.sparkContext
@@ -131,7 +133,7 @@ class TrainingSet:
 
         def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
             for group, vectors in _unpack(batch, width, dtype):
-                cells, distances = nearest_centroid(vectors, shared.value[group])
+                cells, distances = nearest_centroid(vectors, shared.value[group], decimals)
                 used, cells = np.unique(cells, return_inverse=True)
                 terms = np.column_stack([np.ones(len(cells)), distances, vectors])
                 slots = cells[:, None] * (width + 2) + np.arange(width + 2)

@@ -83,7 +83,7 @@ def compressed_top_k(
     (key,) = corpus.key
     if short_list is None:
         rows = codes.count()
-        short_list = max(100, min(rows // 100, 4 * math.isqrt(rows)))
+        short_list = max(100, min(rows // 100, 2 * math.isqrt(rows)))
     shared = _shared_codebooks(codebooks, corpus.dimension)
 
     def restore(column: pa.ChunkedArray) -> np.ndarray:

@@ -52,6 +52,9 @@ class Corpus:
         filterable = tuple(name for name in self.filterable if name in rows.columns)
         return replace(self, source=rows, filterable=filterable, checked=True)
 
+    def with_column(self, name: str, value: Column) -> "Corpus":
+        return replace(self, source=self.source.withColumn(name, value))
+
     def limited_to(self, records: DataFrame) -> "Corpus":
         """Only the rows whose key is in ``records``, of which nothing else is read."""
         return replace(self, source=semi_join(self.source, records, self.key))

@@ -69,8 +69,9 @@ def _salted_join(
         return frame.join(F.broadcast(shares), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
 
     count = F.coalesce("_shares", F.lit(1))
-    # The salt follows from the row's own values, so a task that is run again sends it to the same place.
-    salted = with_shares(wanted).select(*wanted.columns, F.pmod(F.xxhash64(*wanted.columns), count).alias("_salt"))
+    # Serial numbers tell even equal rows apart. They are checkpointed, so a task that is run again salts alike.
+    numbered = materialize(wanted.withColumn("_serial", F.monotonically_increasing_id()))
+    salted = with_shares(numbered).select(*wanted.columns, F.pmod(F.xxhash64("_serial"), count).alias("_salt"))
     copies = with_shares(records).select(*records.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 

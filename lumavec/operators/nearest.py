@@ -18,6 +18,10 @@ Anchors = DataFrame | pa.Table
 _SCORES_PER_BATCH = 1 << 22
 
 
+def as_anchors(frame: DataFrame, name: str, vector: str) -> DataFrame:
+    return frame.select(F.col(name).cast("bigint").alias("anchor"), F.col(vector).cast("array<double>").alias("vector"))
+
+
 def numbered_anchors(vectors: np.ndarray) -> pa.Table:
     return pa.table({"anchor": np.arange(len(vectors)), "vector": to_lists(vectors.astype(np.float64))})
 

@@ -96,7 +96,8 @@ class BlockJob:
         return tiles.applyInArrow(work_on_tile, self._schema)
 
 
-def _candidate_blocks(table: pa.Table, key: Sequence[str], grouping: Sequence[str], decode: Callable) -> Iterator[Block]:
+def _candidate_blocks(table: pa.Table, key: Sequence[str], grouping: list[str], decode: Callable) -> Iterator[Block]:
+    """Blocks in key order, each with a single value in every ``grouping`` column."""
     table = table.combine_chunks()
     groups = [pc.sort_indices(table, [(name, "ascending") for name in key]).to_numpy()]
     for name in grouping:

@@ -13,28 +13,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumavec.functions.filters import meets_conditions
 from lumavec.functions.vectors import is_well_formed
 from lumavec.operators.batches import to_matrix
 from lumavec.operators.cells import learn_centroids, square_root_cells, with_cells
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.filtered import filtered_top_k
+from lumavec.operators.joins import semi_join
 from lumavec.operators.nearest import Anchors, numbered_anchors, with_nearest
-from lumavec.operators.search import DEFAULT_RESULTS, are_many, top_k, with_options
+from lumavec.operators.search import DEFAULT_RESULTS, SCORE, broadcast_queries, top_k, with_options, with_rank
 from lumavec.workspace import materialize
 
-# A filtered query trusts its probed cells only if they hold this many times the matches that it asks for.
-FILTER_MARGIN = 8
+# A filtered query looks for its hits among this many times as many unfiltered ones.
+FILTER_DEPTH = 8
 # With many queries each is copied to every cell that it probes. Cells this large make that worth the cost.
-BATCH_CELL_ROWS = 1024
+BATCH_CELL_ROWS = 2048
 TUNING_QUERIES = 256
-DEFAULT_RECALL = 0.955
+DEFAULT_RECALL = 0.96
 
 logger = logging.getLogger(__name__)
 
 
 def batch_cells(vectors: int) -> int:
-    """The number of cells that suits a search with very many queries."""
-    return min(square_root_cells(vectors), math.ceil(vectors / BATCH_CELL_ROWS))
+    """The number of cells that suits a search with very many queries. A small corpus gets smaller cells."""
+    large_cells = vectors / BATCH_CELL_ROWS
+    return min(square_root_cells(vectors), math.ceil(max(large_cells, min(2 * large_cells, 64))))
 
 
 def with_probes(queries: DataFrame, centroids: Anchors, n_probe: int | Column, dimension: int) -> DataFrame:
@@ -56,29 +59,39 @@ def probe_search(
 ) -> DataFrame:
     """Approximate ``top_k`` over a corpus with a ``cell`` column. Every query still gets a full list.
 
-    A query whose cells hold too few matching rows is answered by exact search instead.
+    Probing only knows a query's own neighbourhood. A query that finds too few matching rows there,
+    as under a narrow filter, is answered by exact search of the rows that its filter allows.
     """
     if n_probe < 1:
         raise ValueError(f"n_probe must be at least 1, not {n_probe}")
     queries = materialize(with_probes(with_options(queries, k), centroids, n_probe, cells.dimension))
-    margin = F.when(F.size("conditions") > 0, FILTER_MARGIN).otherwise(1) if "conditions" in queries.columns else 1
-    needed = F.col("num_results").cast("bigint") * margin
-    first_pass = queries.withColumn("num_results", needed)
-    many = many_queries or are_many(queries, cells.dimension)
-    hits = materialize(top_k(first_pass, cells, columns=columns, within="cell", many_queries=many))
-
-    last_ranks = queries.select("query_id", "num_results", needed.alias("rank"))
+    many = many_queries or queries.count() > broadcast_queries(cells)
+    filtered = "conditions" in queries.columns
+    needed = [*columns, *cells.filterable] if filtered else columns
+    hits = top_k(_unfiltered(queries), cells, columns=needed, within="cell", many_queries=many)
+    if filtered:
+        hits = hits.join(queries.select("query_id", "num_results", "conditions"), "query_id")
+        hits = with_rank(hits.where(meets_conditions("conditions", cells.filterable)), cells.key)
+        hits = hits.where("rank <= num_results")
+    hits = materialize(hits.select("query_id", "rank", *dict.fromkeys([*cells.key, *columns]), SCORE))
+
+    last_ranks = queries.select("query_id", F.col("num_results").alias("rank"))
     short = materialize(last_ranks.join(hits, ["query_id", "rank"], "left_anti").select("query_id"))
-    if "conditions" in queries.columns:
-        hits = hits.join(last_ranks.drop("rank"), "query_id").where("rank <= num_results").drop("num_results")
     if short.isEmpty():
         return hits
-    again = materialize(queries.drop("groups").join(short, "query_id", "left_semi"))
+    again = materialize(semi_join(queries.drop("groups"), short, ["query_id"]))
     return hits.join(short, "query_id", "left_anti").unionByName(filtered_top_k(again, cells, columns=columns))
 
 
+def _unfiltered(queries: DataFrame) -> DataFrame:
+    if "conditions" not in queries.columns:
+        return queries
+    depth = F.when(F.size("conditions") > 0, FILTER_DEPTH).otherwise(1).cast("bigint")
+    return queries.withColumn("num_results", F.col("num_results") * depth).drop("conditions")
+
+
 def tune_probes(queries: DataFrame, cells: Corpus, centroids: pa.Table, recall: float, k: int = DEFAULT_RESULTS) -> int:
-    """The fewest probes that find a share ``recall`` of the true hits.
+    """The fewest probes of the numbered ``centroids`` that find a share ``recall`` of the true hits.
 
     It is measured by one exact search of the whole corpus for some queries picked by hash.
     """
@@ -87,7 +100,7 @@ def tune_probes(queries: DataFrame, cells: Corpus, centroids: pa.Table, recall:
     if centroids.num_rows < 2 or recall == 1:
         return max(1, centroids.num_rows)
     names = queries.select("query_id").orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES)
-    picked = with_options(queries.join(F.broadcast(names), "query_id"), k).drop("query_id", "conditions")
+    picked = _unfiltered(with_options(queries.join(F.broadcast(names), "query_id"), k)).drop("query_id")
     picked = picked.where(is_well_formed("query_vector", cells.dimension)).toArrow()
     numbered = picked.append_column("query_id", pa.arange(0, picked.num_rows))
     hits = top_k(queries.sparkSession.createDataFrame(numbered), cells, columns=["cell"])

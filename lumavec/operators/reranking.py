@@ -1,6 +1,5 @@
 """Searches that go on from a first list of hits. Each query's list has a fixed length, so one task can hold it."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -13,8 +13,8 @@ from lumavec.operators.batches import contiguous, row_norms, to_matrix
 
 # The score of a pair that must not be returned.
 EXCLUDED = -np.inf
-# A task merges the hits of its blocks once it holds this many hits, or the hits of this many blocks.
-_SMALLEST_MERGE, _MOST_PIECES = 1 << 16, 1 << 10
+# A task merges the hits of its blocks once it holds this many bytes of them, or those of this many blocks.
+_SMALLEST_MERGE, _MOST_PIECES = 1 << 21, 1 << 10
 
 
 @dataclass(frozen=True)
@@ -82,10 +82,13 @@ def exclude_unmatched(scores: np.ndarray, conditions: pa.ChunkedArray, candidate
     conditions = contiguous(conditions)
     owners, ranges = pc.list_parent_indices(conditions).to_numpy(), conditions.flatten()
     for column, places in places_by_value(ranges.field("column")).items():
+        rows, firsts = np.unique(owners[places], return_index=True)
+        lows = np.maximum.reduceat(ranges.field("low").to_numpy()[places], firsts)[:, None]
+        highs = np.minimum.reduceat(ranges.field("high").to_numpy()[places], firsts)[:, None]
         values, absent = candidates[column].fill_null(0).to_numpy(), candidates[column].is_null().to_numpy()
-        lows, highs = (ranges.field(end).to_numpy()[places] for end in ("low", "high"))
-        for row, low, high in zip(owners[places], lows, highs):
-            np.putmask(scores[row], absent | (values < low) | (values > high), EXCLUDED)
+        outside = np.zeros(scores.shape, bool)
+        outside[rows] = absent | (values < lows) | (values > highs)
+        np.putmask(scores, outside, EXCLUDED)
 
 
 def best_places(
@@ -120,7 +123,7 @@ class BestHits:
         # Per query, a score that it is known to have enough hits at or above.
         self._floors = np.empty(0)
         self._pieces: list[pa.Table] = []
-        self._merged_rows = self.rows = 0
+        self._merged_bytes = self.bytes = 0
 
     def add(self, queries: Block, candidates: Block, scores: np.ndarray) -> None:
         slots = queries.rows["_slot"].to_numpy()
@@ -131,9 +134,9 @@ class BestHits:
         values = queries.rows.select(of_query).take(rows).columns
         values += [*candidates.rows.select(self._columns).take(places).columns, best, rounded(best)]
         self._keep(pa.table(values, names=[*of_query, *self._columns, self._score, "_rounded"]))
-        if self.rows > max(_SMALLEST_MERGE, 3 * self._merged_rows) or len(self._pieces) > _MOST_PIECES:
+        if self.bytes > max(_SMALLEST_MERGE, 3 * self._merged_bytes) or len(self._pieces) > _MOST_PIECES:
             self._keep(self._merged())
-            self._merged_rows = self.rows
+            self._merged_bytes = self.bytes
 
     def drain(self) -> Iterator[pa.Table]:
         """Hand over the hits that are held."""
@@ -142,7 +145,7 @@ class BestHits:
 
     def _keep(self, hits: pa.Table) -> None:
         self._pieces.append(hits)
-        self.rows += hits.num_rows
+        self.bytes += hits.get_total_buffer_size()
         slots = hits["_slot"].to_numpy()
         firsts = np.flatnonzero(np.diff(slots, prepend=-1))
         full = np.diff(firsts, append=len(slots)) == hits["num_results"].to_numpy()[firsts]
@@ -151,7 +154,7 @@ class BestHits:
 
     def _merged(self) -> pa.Table:
         hits = pa.concat_tables(self._pieces).combine_chunks()
-        single, self._pieces, self.rows = len(self._pieces) == 1, [], 0
+        single, self._pieces, self.bytes = len(self._pieces) == 1, [], 0
         if single:
             return hits
         places = pc.sort_indices(hits, self._order).to_numpy()

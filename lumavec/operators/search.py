@@ -26,14 +26,22 @@ from lumavec.limits import BROADCAST_BYTES, REPEATED_QUERY_ROWS
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.joins import LISTED_KEYS, lookup
 from lumavec.operators.pairing import BlockJob, BlockPairs
-from lumavec.operators.scoring import EXCLUDED, BestHits, Block, exclude_unmatched, places_by_value, rounded, score_block
+from lumavec.operators.scoring import (
+    EXCLUDED,
+    BestHits,
+    Block,
+    exclude_unmatched,
+    places_by_value,
+    rounded,
+    score_block,
+)
 from lumavec.workspace import materialize
 
 SCORE = "similarity_score"
 DEFAULT_RESULTS = 10
 QUERY_OPTIONS = ("num_results", "metric", "conditions", "groups")
-# Very long result lists don't shrink by merging. A task hands this many hits over to Spark, which can spill.
-BUFFERED_HITS = 1 << 20
+# Very long result lists don't shrink by merging. Beyond this size a task hands them to Spark, which can spill.
+BUFFERED_BYTES = 1 << 27
 
 
 def top_k(
@@ -71,9 +79,9 @@ def top_k(
     return _answer_repeats_once(queries, lambda distinct: ranked(job.in_tiles(distinct)))
 
 
-def are_many(queries: DataFrame, dimension: int) -> bool:
-    """Whether stored queries exceed the broadcast limit. Counting them is cheaper than trying to fetch them."""
-    return queries.count() * 8 * dimension > BROADCAST_BYTES.of(queries.sparkSession)
+def broadcast_queries(corpus: Corpus) -> int:
+    """The most queries that are broadcast. For stored queries, counting is cheaper than trying to fetch them."""
+    return BROADCAST_BYTES.of(corpus.source.sparkSession) // (8 * corpus.dimension)
 
 
 def with_options(queries: DataFrame, k: int, metric: str = "projection") -> DataFrame:
@@ -158,8 +166,8 @@ def _hit_schema(of_query: DataFrame, corpus: Corpus, shown: list[str], scores: l
     unknown = set(shown) - set(stored.names)
     if unknown:
         raise ValueError(f"the vector table has no column {', '.join(sorted(unknown))}")
-    fields = [*of_query.schema, *(stored[name] for name in shown), *(StructField(name, DoubleType()) for name in scores)]
-    return StructType([StructField(field.name, field.dataType) for field in fields])
+    types = {field.name: field.dataType for field in (*of_query.schema, *(stored[name] for name in shown))}
+    return StructType([StructField(*column) for column in (types | dict.fromkeys(scores, DoubleType())).items()])
 
 
 def _filtered_columns(queries: DataFrame, corpus: Corpus) -> list[str]:
@@ -179,12 +187,12 @@ def _local_best(pairs: BlockPairs, key: Sequence[str], shown: list[str], per: st
     held = 0
     for queries, offered in pairs:
         best = rankings[offered.rows[per][0].as_py() if per else None]
-        held -= best.rows
+        held -= best.bytes
         for metric, places in places_by_value(queries.rows["metric"]).items():
             asked = queries if len(places) == len(queries) else queries.take(places)
             best.add(asked, offered, _allowed_scores(asked, offered, metric))
-        held += best.rows
-        if held > BUFFERED_HITS:
+        held += best.bytes
+        if held > BUFFERED_BYTES:
             yield from (hits for ranking in rankings.values() for hits in ranking.drain())
             rankings.clear()
             held = 0

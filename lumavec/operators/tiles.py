@@ -8,6 +8,7 @@ tiles than the others, and those are spread over the cluster.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
@@ -19,18 +20,19 @@ from lumavec.workspace import materialize
 
 GROUP = "_group"
 _TILE = (GROUP, "_query_block", "_candidate_block")
-_SIZES, _SIZE_BYTES = ("_query_rows", "_candidate_rows"), 64
+_LAYOUT_ROW_BYTES = 64
 # Tiles are made smaller to keep all cores busy, but not smaller than this many rows a side.
-_SMALLEST_BLOCK = 1024
-_TILES_PER_CORE = 2
+_TILES_PER_CORE, _SMALLEST_BLOCK = 3, 1024
+# Bringing a row to a task takes about as long as scoring this many pairs.
+_PAIRS_PER_ROW = 2000
 _MOST_TASKS = 1 << 18
 
 
 def group_sizes(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The numbers of queries and candidates in each group that has both."""
+    """The numbers of ``queries`` and ``candidates`` in each group that has both."""
     sides = queries.select(GROUP, F.lit(True).alias("asks")).union(candidates.select(GROUP, F.lit(False)))
-    counts = F.count_if("asks").alias("_query_rows"), F.count_if(~F.col("asks")).alias("_candidate_rows")
-    return sides.dropna().groupBy(GROUP).agg(*counts).where("_query_rows > 0 AND _candidate_rows > 0")
+    counts = F.count_if("asks").alias("queries"), F.count_if(~F.col("asks")).alias("candidates")
+    return sides.dropna().groupBy(GROUP).agg(*counts).where("queries > 0 AND candidates > 0")
 
 
 def cogroup_in_tiles(
@@ -39,33 +41,63 @@ def cogroup_in_tiles(
     """Cogroup two frames so that, per group, every query block meets every candidate block once.
 
     Rows fall into blocks of about ``block_rows`` at most by a hash of ``query_id`` or ``key``, so a
-    task that is run again fills the same blocks.
+    task that is run again fills the same blocks. Tiles are dealt out so that all tasks have equal
+    work. With more groups than can be broadcast, hashing the tiles does that well enough.
     """
     spark = queries.sparkSession
-    known, tasks = fetch_at_most(sizes, max(1, BROADCAST_BYTES.of(spark) // _SIZE_BYTES)), None
+    known = fetch_at_most(sizes, max(1, BROADCAST_BYTES.of(spark) // _LAYOUT_ROW_BYTES))
+    query_blocks = _own_block(["query_id"], "_query_blocks"), _every_block("_candidate_blocks")
+    candidate_blocks = _every_block("_query_blocks"), _own_block(key, "_candidate_blocks")
+
     if known is None:
-        sizes = materialize(sizes)
+        counts = (F.ceil(F.col(side) / block_rows) for side in ("queries", "candidates"))
+        layout = materialize(sizes.select(GROUP, *counts).toDF(GROUP, "_query_blocks", "_candidate_blocks"))
+
+        def grouped(side: DataFrame, blocks: Sequence[Column]) -> GroupedData:
+            return _with_tile(lookup(side, layout, GROUP), blocks).drop(*layout.columns[1:]).groupBy(*_TILE)
+
     else:
-        block_rows, tasks = _share_out(known, block_rows, spark.sparkContext.defaultParallelism)
-    blocks = {f"_{side}_blocks": F.ceil(F.col(f"_{side}_rows") / block_rows) for side in ("query", "candidate")}
+        layout, tasks = _deal_out(known, block_rows, spark.sparkContext.defaultParallelism)
+        task = F.expr("int(_first_task + (_query_block * _candidate_blocks + _candidate_block + 0.5D) * _tile_share)")
+
+        def grouped(side: DataFrame, blocks: Sequence[Column]) -> GroupedData:
+            tiled = _with_tile(_with_layout(side, layout), blocks).withColumn("_task", task)
+            return tiled.drop(*layout.column_names[1:]).repartitionById(tasks, "_task").groupBy("_task", *_TILE)
+
+    return grouped(queries, query_blocks).cogroup(grouped(candidates, candidate_blocks))
 
-    def placed(side: DataFrame, query_block: Column, candidate_block: Column) -> GroupedData:
-        counted = (lookup(side, sizes, GROUP) if known is None else _with_sizes(side, known)).withColumns(blocks)
-        tile = (part.alias(name) for part, name in zip((F.col(GROUP), query_block, candidate_block), _TILE))
-        side = counted.select(*side.drop(GROUP).columns, *tile)
-        # Tiles cost far more to compute than to read, so their tasks must not be merged by size.
-        return (side.repartition(tasks, *_TILE) if tasks else side).groupBy(*_TILE)
 
-    asking = placed(queries, _own_block(["query_id"], "_query_blocks"), _every_block("_candidate_blocks"))
-    return asking.cogroup(placed(candidates, _every_block("_query_blocks"), _own_block(key, "_candidate_blocks")))
+def _deal_out(sizes: pa.Table, block_rows: int, cores: int) -> tuple[pa.Table, int]:
+    """Each group's numbers of blocks and its place among the tasks, and the number of tasks."""
+    queries, candidates = (sizes[side].to_numpy().astype(float) for side in ("queries", "candidates"))
+    block_rows = min(block_rows, max(_SMALLEST_BLOCK, math.sqrt(queries @ candidates / (_TILES_PER_CORE * cores))))
+    query_blocks, candidate_blocks = (np.ceil(rows / block_rows).astype(int) for rows in (queries, candidates))
+    work = queries * candidates + _PAIRS_PER_ROW * (queries * candidate_blocks + candidates * query_blocks)
+    full_tile = block_rows * (block_rows + 2 * _PAIRS_PER_ROW)
+    tasks = min(_MOST_TASKS, cores * max(1, round(work.sum() / (full_tile * cores))))
+    shares = work * tasks / max(work.sum(), 1)
+    layout = {
+        GROUP: sizes[GROUP],
+        "_query_blocks": query_blocks,
+        "_candidate_blocks": candidate_blocks,
+        "_first_task": shares.cumsum() - shares,
+        "_tile_share": shares / (query_blocks * candidate_blocks),
+    }
+    return pa.table(layout), tasks
 
 
-def _with_sizes(side: DataFrame, sizes: pa.Table) -> DataFrame:
-    if sizes.num_rows <= LISTED_KEYS:
-        side = only_keys(side, GROUP, sizes[GROUP])
-    if sizes.num_rows == 1:
-        return side.withColumns({name: F.lit(sizes[name][0].as_py()) for name in _SIZES})
-    return side.join(F.broadcast(side.sparkSession.createDataFrame(sizes)), GROUP)
+def _with_layout(side: DataFrame, layout: pa.Table) -> DataFrame:
+    if layout.num_rows <= LISTED_KEYS:
+        side = only_keys(side, GROUP, layout[GROUP])
+    if layout.num_rows == 1:
+        return side.withColumns({name: F.lit(layout[name][0].as_py()) for name in layout.column_names[1:]})
+    return side.join(F.broadcast(side.sparkSession.createDataFrame(layout)), GROUP)
+
+
+def _with_tile(side: DataFrame, blocks: Sequence[Column]) -> DataFrame:
+    # Even the group gets a new alias, or Spark could not tell the two sides of a self-join apart.
+    tile = (part.alias(name) for part, name in zip((F.col(GROUP), *blocks), _TILE))
+    return side.select(*side.drop(GROUP).columns, *tile)
 
 
 def _own_block(key: Sequence[str], blocks: str) -> Column:
@@ -73,13 +105,4 @@ def _own_block(key: Sequence[str], blocks: str) -> Column:
 
 
 def _every_block(blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-
-
-def _share_out(sizes: pa.Table, block_rows: int, cores: int) -> tuple[int, int]:
-    """The block size and the number of tasks that give every core work, and each task about one full tile's."""
-    queries, candidates = (sizes[side].to_numpy().astype(float) for side in _SIZES)
-    pairs = queries @ candidates
-    block_rows = min(block_rows, max(_SMALLEST_BLOCK, math.ceil(math.sqrt(pairs / (_TILES_PER_CORE * cores)))))
-    full_tiles = max(pairs / block_rows**2, (queries.sum() + candidates.sum()) / (2 * block_rows))
-    return block_rows, min(_MOST_TASKS, max(cores, math.ceil(full_tiles)))
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))

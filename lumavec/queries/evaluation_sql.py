@@ -12,7 +12,8 @@ from lumavec.queries.inputs_sql import (
 
 TEXT_SEARCH_PRECISION = f"""WITH {IMAGE_CORPUS}, {TEXT_QUERIES},
 asked AS (
-    SELECT query_id, q, wanted_label FROM text_queries JOIN saved_queries USING (query_id) WHERE wanted_label IS NOT NULL),
+    SELECT query_id, q, wanted_label FROM text_queries JOIN saved_queries USING (query_id)
+    WHERE wanted_label IS NOT NULL),
 relevant AS (SELECT query_id, rank FROM {best("asked, image_corpus", "rank")} WHERE label = wanted_label)
 SELECT query_id, count(rank) AS n_relevant, count(*) FILTER (rank <= 5) / 5 AS precision_at_5,
     min(rank)::BIGINT AS first_relevant_rank
@@ -30,6 +31,8 @@ _CLASS_PROMPTS = "(SELECT label AS predicted_label, 'a photo of a ' || class_nam
 
 ZERO_SHOT_LABELS = f"""WITH {IMAGE_CORPUS},
 prompts AS {text_embeddings(_CLASS_PROMPTS, "predicted_label", "prompt", "q")},
-named AS (SELECT id, predicted_label, similarity_score FROM {best("prompts, image_corpus", 1, "id", "predicted_label", COSINE)})
+named AS (
+    SELECT id, predicted_label, similarity_score
+    FROM {best("prompts, image_corpus", 1, "id", "predicted_label", COSINE)})
 SELECT id, label, predicted_label, similarity_score AS cosine, label = predicted_label AS agrees
 FROM image_corpus LEFT JOIN named USING (id)"""

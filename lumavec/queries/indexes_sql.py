@@ -13,11 +13,13 @@ from lumavec.queries.inputs_sql import (
 )
 
 _CURRENT_CORPUS = f"""{CURRENT_STATE},
-current_corpus AS (SELECT id, label, image_embeddings::DOUBLE[] AS v FROM current_state WHERE {usable("image_embeddings")})"""
+current_corpus AS (
+    SELECT id, label, image_embeddings::DOUBLE[] AS v FROM current_state WHERE {usable("image_embeddings")})"""
 
 READY_INDEX_SEARCH = f"""WITH {IMAGE_CORPUS}, {PROMPT_QUERY},
 pictured AS (SELECT * FROM image_corpus SEMI JOIN images USING (id))
-SELECT rank, id, image_embeddings, similarity_score FROM {best("prompt_query, pictured", 5)} JOIN image_vectors USING (id)"""
+SELECT rank, id, image_embeddings, similarity_score
+FROM {best("prompt_query, pictured", 5)} JOIN image_vectors USING (id)"""
 
 MANAGED_TEXT_INDEX_SEARCH = f"""WITH {CAPTION_CORPUS}, {TEXT_QUERIES},
 asked AS (SELECT query_id, q, coalesce(num_results, 10) AS k FROM text_queries JOIN saved_queries USING (query_id))

@@ -42,7 +42,8 @@ def text_embeddings(table: str, key: str, text: str, output: str) -> str:
 def best(pairs: str, k: int | str, lists: str = "query_id", ties: str = "id", score: str = PROJECTION) -> str:
     """The best ``k`` rows of each list in ``pairs``, with ``similarity_score`` and ``rank`` in place of the vectors."""
     return f"""(
-        SELECT *, (row_number() OVER (PARTITION BY {lists} ORDER BY round(similarity_score, 6) DESC, {ties}))::INT AS rank
+        SELECT *,
+            (row_number() OVER (PARTITION BY {lists} ORDER BY round(similarity_score, 6) DESC, {ties}))::INT AS rank
         FROM (SELECT * EXCLUDE (q, v), {score} AS similarity_score FROM {pairs})
         QUALIFY rank <= {k})"""
 
@@ -53,8 +54,10 @@ def conditions(filters_json: str) -> str:
     value = f"""json_extract({document}, '$."' || name || '"')"""
     valid = f"regexp_full_match(name, '(id|label)( [<>]=?)?') AND regexp_full_match({value}::VARCHAR, '-?[0-9]+')"
     return f"""
-        CASE WHEN json_type({document}) = 'OBJECT' AND len(list_filter(json_keys({document}), lambda name: NOT ({valid}))) = 0
-        THEN list_transform(json_keys({document}), lambda name: {{'key': name, 'bound': {value}::VARCHAR::HUGEINT}}) END"""
+        CASE WHEN json_type({document}) = 'OBJECT'
+            AND len(list_filter(json_keys({document}), lambda name: NOT ({valid}))) = 0
+        THEN list_transform(json_keys({document}), lambda name: {{'key': name, 'bound': {value}::VARCHAR::HUGEINT}})
+        END"""
 
 
 MEETS_CONDITIONS = """len(conditions) = len(list_filter(conditions, lambda c: CASE c.key
@@ -92,7 +95,8 @@ LABEL_CELLS = f"""centroids AS (
     SELECT label AS cell, v FROM {mean_vectors("image_corpus", "label", "v", "v", NORM.format("v"))}
     WHERE label IS NOT NULL),
 cells AS (SELECT id, cell FROM {best("(SELECT id, v AS q FROM image_corpus), centroids", 1, "id", "cell", COSINE)}),
-probes AS (SELECT query_id, cell, rank AS turn FROM {best("vector_queries, centroids", 16, ties="cell", score=COSINE)})"""
+probes AS (
+    SELECT query_id, cell, rank AS turn FROM {best("vector_queries, centroids", 16, ties="cell", score=COSINE)})"""
 
 LIBRARY = f"""library AS (
     SELECT *, regexp_extract(path, '^/library/([^/]*)/', 1) AS folder,

@@ -72,7 +72,8 @@ SELECT vec_id, rank, neighbour_id, similarity_score FROM {best("pairs", 10, "vec
 
 EXPORT_HIT_IMAGES = f"""WITH {IMAGE_CORPUS}, {VECTOR_QUERIES}
 SELECT query_id, rank, id,
-    printf('%d/%02d_%d.%s', query_id, rank, id, if(starts_with(hex(image), '89504E470D0A1A0A'), 'png', 'bin')) AS file_name,
+    printf('%d/%02d_%d.%s', query_id, rank, id, if(starts_with(hex(image), '89504E470D0A1A0A'), 'png', 'bin'))
+        AS file_name,
     octet_length(image) AS size_bytes, md5(image) AS image_md5
 FROM {best("vector_queries, image_corpus", 10)} JOIN images USING (id) WHERE octet_length(image) > 0"""
 

@@ -21,11 +21,13 @@ NORMALIZE_VECTORS = f"""WITH measured AS (
     SELECT *, CASE WHEN {_ALL_FINITE}
         THEN sqrt(coalesce(list_sum(list_transform(image_embeddings, lambda x: x::DOUBLE * x)), 0)) END AS norm
     FROM image_vectors)
-SELECT id, norm, CASE WHEN norm > 0 THEN list_transform(image_embeddings, lambda x: (x / norm)::FLOAT) END AS unit_vector
+SELECT id, norm,
+    CASE WHEN norm > 0 THEN list_transform(image_embeddings, lambda x: (x / norm)::FLOAT) END AS unit_vector
 FROM measured"""
 
 TRANSPOSE_VECTOR_BLOCKS = f"""WITH {IMAGE_CORPUS},
-blocks AS (SELECT *, {NORM.format("v")} AS norm, (row_number() OVER (ORDER BY id) - 1) // 1024 AS block_no FROM image_corpus),
+blocks AS (
+    SELECT *, {NORM.format("v")} AS norm, (row_number() OVER (ORDER BY id) - 1) // 1024 AS block_no FROM image_corpus),
 elements AS (SELECT block_no, id, unnest(v) / norm AS x, (generate_subscripts(v, 1) - 1)::INT AS dimension FROM blocks)
 SELECT block_no, dimension, min(id) AS first_id, max(id) AS last_id, list(x::FLOAT ORDER BY id) AS components
 FROM elements GROUP BY ALL"""

@@ -100,7 +100,7 @@ class VersionedTable:
         Each key's greatest ``commit_version`` wins, so batches may come late, out of order or twice.
         """
         version = self._required()
-        batch = self._write(deciding_changes(changes.to(StructType.fromDDL(version.schema)), version.key), "changes")
+        batch = self._write(changes.to(StructType.fromDDL(version.schema)), "changes")
         changed = replace(version, number=version.number + 1, batches=(*version.batches, batch))
         return self._publish(self._tidied(changed))
 

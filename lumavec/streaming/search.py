@@ -1,12 +1,13 @@
 """Searching as a stream: arriving requests against a stored index, or stored queries against arriving vectors."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lumavec.indexes.text_index import TextIndex
+from lumavec.indexes.text_index import ModelMismatch, TextIndex
 from lumavec.operators.batches import no_rows
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.embedding import embed_texts
@@ -35,19 +36,20 @@ class RequestAnswering(StreamingJob):
         return self._quarantine.read("request_id bigint, reason string, request_body string")
 
     def _writer(self) -> DataStreamWriter:
+        encoder = self._index.encoder(self._index.vectors.open())
         first_deliveries = self.source.select("request_id", "request_body").dropDuplicates(["request_id"])
-        return first_deliveries.writeStream.foreachBatch(self._answer)
-
-    def _answer(self, requests: DataFrame, batch_id: int) -> None:
-        index = self._index.vectors.open()
-        encoder = self._index.encoder(index)
-        decoded = decode_requests(requests, encoder.dimension, ()).select(
+        decoded = decode_requests(first_deliveries, encoder.dimension, ()).select(
             "request_id", "request_body", "query_text", "num_results", refusal(BY_TEXT, filtered=False).alias("reason")
         )
         embedded = embed_texts(decoded, encoder, "query_text", "query_vector", element="double")
         reason = F.coalesce("reason", F.when(F.isnull("query_vector"), "no_embedding"))
-        requests = materialize(embedded.withColumn("reason", reason))
+        return embedded.withColumn("reason", reason).writeStream.foreachBatch(partial(self._answer, encoder.model_id))
 
+    def _answer(self, model_id: str, requests: DataFrame, batch_id: int) -> None:
+        index = self._index.vectors.open()
+        if index.settings["model_id"] != model_id:
+            raise ModelMismatch("the index was rebuilt with another model; start this job again")
+        requests = materialize(requests)
         hits = index.search(requests.where("reason IS NULL").withColumnRenamed("request_id", "query_id"))
         self._hits.add(hits.withColumnRenamed("query_id", "request_id"), batch_id)
         refused = requests.where("reason IS NOT NULL").select("request_id", "reason", "request_body")

@@ -76,7 +76,8 @@ def spread(groups):
 def checked_recall(rows, exact, queries, candidates, query_column="query_id", key_column="id"):
     """Check that approximate lists are full, truly scored and in order, and return the share of good hits."""
     lists, good = grouped(rows, query_column), 0
-    assert {name: len(found) for name, found in lists.items()} == {name: len(best) for name, best in exact.items() if best}
+    full_lengths = {name: len(best) for name, best in exact.items() if best}
+    assert {name: len(found) for name, found in lists.items()} == full_lengths
     for name, found in lists.items():
         found.sort(key=lambda row: (-round(row["similarity_score"], 6), row[key_column]))
         assert [row["rank"] for row in found] == list(range(1, len(found) + 1))

@@ -18,11 +18,10 @@ def png_file(samples, colour=RGB, depth=8, filters=(0, 1, 2, 3, 4), interlaced=F
     height, width, channels = samples.shape
     passes = np.tile([list(map(int, row)) for row in INTERLACING], (height // 8 + 1, width // 8 + 1))[:height, :width]
     masks = [passes == number for number in range(1, 8)] if interlaced else [passes > 0]
-    stream = b"".join(
-        _filtered([_packed(line[chosen].ravel(), depth) for line, chosen in zip(samples, mask) if chosen.any()],
-                  max(1, channels * depth // 8), filters)
-        for mask in masks
-    )
+    stream = b""
+    for mask in masks:
+        lines = [_packed(line[chosen].ravel(), depth) for line, chosen in zip(samples, mask) if chosen.any()]
+        stream += _filtered(lines, max(1, channels * depth // 8), filters)
     compressed = zlib.compress(stream)
     chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, depth, colour, 0, 0, interlaced))]
     chunks += [] if palette is None else [(b"PLTE", palette.astype(np.uint8).tobytes())]

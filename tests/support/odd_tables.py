@@ -84,8 +84,10 @@ def write_odd_tables(folder, models_from):
         "images": [(row[0], files[place % len(files)], row[2]) for place, row in enumerate(vectors) if place % 11]
         + [(5000 + place, content, None) for place, content in enumerate(files)],
         "vector_changes": _changes(vector, vectors),
-        "captions": [(90 - place, (3, 3, 12, None, 77777, 900)[place % 6], None if place % 4 else "Tïtle %s", text)
-                     for place, text in enumerate(TEXTS * 4)],
+        "captions": [
+            (90 - place, (3, 3, 12, None, 77777, 900)[place % 6], None if place % 4 else "Tïtle %s", text)
+            for place, text in enumerate(TEXTS * 4)
+        ],
         "saved_queries": _saved_queries(vector, vectors, files),
         "search_log": _search_log(vector),
         "dataset_records": records,
@@ -99,7 +101,8 @@ def write_odd_tables(folder, models_from):
 
 
 def _unusable(good):
-    return [None, [], [0.0] * 512, good[:511], [*good, 1.0], [None, *good[1:]], [math.nan, *good[1:]], [-math.inf] * 512]
+    not_finite = [[None, *good[1:]], [math.nan, *good[1:]], [-math.inf] * 512]
+    return [None, [], [0.0] * 512, good[:511], [*good, 1.0], *not_finite]
 
 
 def _vectors(vector):
@@ -183,7 +186,8 @@ def _search_log(vector):
     by_vector += [body(query_vector=good, filters_json={"id": 3}), body(query_vector=good) + " x"]
     by_vector += [body(query_vector=good)[:-1], None, "", "[]", "null", "7", "{'columns': ['id']}"]
     by_text = [body(query_text=text, num_results=3) for text in (*TEXTS, 5, ["dog"], "dog", "dog", "dog")]
-    by_text += [body(query_text="car", filters_json="?"), body(query_text="car", query_vector=good), '{"query_text": "do']
+    by_text += [body(query_text="car", filters_json="?"), body(query_text="car", query_vector=good)]
+    by_text += ['{"query_text": "do']
     calls = [("image_index", text) for text in by_vector] + [("caption_index", text) for text in by_text]
     calls += [(name, by_vector[0]) for name in ("Image_Index", None)]
 
@@ -192,7 +196,8 @@ def _search_log(vector):
         f'[[6], 1], [{HUGE_ID}, 1e-3], [{2**53 + 1}, "0.5"], [{2**63}, 1], [-9, 2, [1]], [3, 0.25]'
     )
     listed = f'{{"result": {{"data_array": [{entries}]}}}}'
-    answers = [(200, listed)] * 3 + [(200, text) for text in (listed[:-1], "{}", '{"result": {"data_array": []}}', None)]
+    answers = [(200, listed)] * 3
+    answers += [(200, text) for text in (listed[:-1], "{}", '{"result": {"data_array": []}}', None)]
     answers += [(200, '{"result": {"data_array": 5}}'), (500, listed), (503, "<html>busy</html>"), (None, None)]
     log = [(place, START, "app", *call, *answers[place % len(answers)]) for place, call in enumerate(calls)]
     return log + log[::4]
@@ -201,8 +206,9 @@ def _search_log(vector):
 def _records(files):
     splits = ("train", "train", "validation", "train", "Train", None, "", "a/b=c%", "train")
     paths = [None if place % 15 == 14 else f"p/{place % 40}.png" for place in range(60)]
+    editions = ("thumbnail", *["full_size"] * 6)
     records = [
-        (5 * place, "full_size" if place % 7 else "thumbnail", splits[place % 9], path, files[place % 17], place % 3 or None)
+        (5 * place, editions[place % 7], splits[place % 9], path, files[place % 17], place % 3 or None)
         for place, path in enumerate(paths)
     ]
     return records + records[::5] + [records[1]] * 30

@@ -28,7 +28,8 @@ def decode():
 
 @pytest.fixture(scope="module")
 def files(spark):
-    return [png_file(random_pixels(0)), bmp_file(random_pixels(0)), converted(spark, png_file(GRADIENT[:9, :9]), "jpeg")]
+    jpeg = converted(spark, png_file(GRADIENT[:9, :9]), "jpeg")
+    return [png_file(random_pixels(0)), bmp_file(random_pixels(0)), jpeg]
 
 
 @pytest.mark.parametrize("interlaced", [False, True])

@@ -1,4 +1,7 @@
-"""What the batch jobs leave in storage, and what running them again does."""
+"""What the batch jobs leave in storage, and what running them again does.
+
+The damaged and altered files here are made up for the tests.
+"""
 
 import hashlib
 import json
@@ -41,7 +44,8 @@ def records(spark):
 
 @pytest.fixture
 def manifest(spark):
-    return frame(spark, [("a", len(PNG), hashlib.sha256(PNG).hexdigest()), ("b", None, None)], SCHEMAS["dataset_manifest"])
+    listings = [("a", len(PNG), hashlib.sha256(PNG).hexdigest()), ("b", None, None)]
+    return frame(spark, listings, SCHEMAS["dataset_manifest"])
 
 
 @pytest.fixture(scope="module")
@@ -115,7 +119,8 @@ def test_overwriting_a_tracked_table_feeds_its_changes(spark, database):
 
 
 def test_unreadable_images_are_quarantined(spark, patches, database):
-    overwrite_table(frame(spark, [(1, PNG, 0), (2, PNG[:50], 0), (3, None, 0)], SCHEMAS["images"]), f"{database}.images")
+    images = frame(spark, [(1, PNG, 0), (2, PNG[:50], 0), (3, None, 0)], SCHEMAS["images"])
+    overwrite_table(images, f"{database}.images")
     outcome = vector_tables.embed_image_table(spark, f"{database}.images", f"{database}.vectors", patches)
     assert tuples_of(outcome.quarantined) == [(2, "damaged"), (3, "empty")]
     assert outcome.report() == {"read": 3, "written": 1, "quarantined": 2}
@@ -175,13 +180,15 @@ def test_refused_saved_searches_are_reported(spark, patches, database):
         (4, [1, 0], None, '{"size": 1}', ["id"]),
         (5, [1, 0], None, None, ["image"]),
     ]
-    schema = "query_id bigint, query_vector array<float>, num_results int, filters_json string, result_columns array<string>"
+    options = "num_results int, filters_json string, result_columns array<string>"
+    schema = f"query_id bigint, query_vector array<float>, {options}"
     corpus, table = corpus_of(spark, [(7, [1, 1], 0)]), f"{database}.refused"
     assert saved_searches.run_vector_searches(frame(spark, saved, schema), corpus, table).count() == 1
     assert tuples_of(spark.table(table)) == [(2, "wrong_size"), (3, "bad_count"), (4, "bad_filter"), (5, "bad_columns")]
 
     pictures = frame(spark, [(1, PNG), (2, b"junk"), (3, None)], "query_id bigint, query_image binary")
-    assert saved_searches.run_image_searches(pictures, patches, corpus_of(spark, [(7, [1] * 512, 0)], 512), table).count() == 1
+    corpus = corpus_of(spark, [(7, [1] * 512, 0)], 512)
+    assert saved_searches.run_image_searches(pictures, patches, corpus, table).count() == 1
     assert tuples_of(spark.table(table)) == [(2, "not_an_image")]
 
 

@@ -28,7 +28,7 @@ def test_fetch_one_key_a_list_or_a_table(spark, images, either_path):
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key):
     key = F.when(F.col("row") < 8000, hot_key).otherwise(F.col("row"))
-    wanted = spark.range(10_000).toDF("row").withColumn("id", key)
+    wanted = spark.range(10_000).toDF("row").select(key.alias("id"))
     with applied(spark, {**FIXED_PARTITIONS, HOT_KEY_ROWS.setting: 100}):
         joined = lookup(wanted, spark.range(10_000).withColumn("value", -F.col("id")), "id", "left")
         sizes = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("value").eqNullSafe(-F.col("id"))))

@@ -2,6 +2,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from lumavec.functions.filters import filter_conditions
 from lumavec.functions.vectors import METRICS, similarity
 from lumavec.limits import MODEL_BYTES
-from lumavec.operators import pairing, scoring, search
-from lumavec.operators.filtered import filtered_top_k
+from lumavec.operators import filtered, pairing, scoring, search
 from lumavec.operators.nearest import with_nearest
 from lumavec.operators.pending import top_k_with_changes
 from lumavec.operators.search import SCORE, score_pairs, search_vector, top_k
@@ -85,8 +85,8 @@ def test_selection_equals_a_stable_sort(scores, counts):
 def test_hits_do_not_depend_on_how_the_work_is_cut(spark, either_path, monkeypatch, partitions):
     monkeypatch.setattr(pairing, "CANDIDATE_SLICE", 11)
     monkeypatch.setattr(pairing, "QUERY_SLICE", 4)
-    monkeypatch.setattr(scoring, "_SMALLEST_MERGE", 30)
-    monkeypatch.setattr(search, "BUFFERED_HITS", 150)
+    monkeypatch.setattr(scoring, "_SMALLEST_MERGE", 1000)
+    monkeypatch.setattr(search, "BUFFERED_BYTES", 6000)
     # Few distinct values make for many ties.
     values = np.random.default_rng(1).integers(1, 4, (300, 3)).tolist()
     rows = [(1000 - 3 * key, vector, None) for key, vector in enumerate(values)]
@@ -100,13 +100,15 @@ def test_a_hot_group_is_cut_into_bounded_tiles_that_cover_every_pair_once(spark,
     rows = spark.range(3000).withColumn(GROUP, F.when(F.col("id") < 1000, 0).otherwise(F.col("id") % 50 + 1))
     queries = rows.withColumnRenamed("id", "query_id")
     tiles = cogroup_in_tiles(queries, rows, ["id"], group_sizes(queries, rows), block_rows=100)
-    shapes = tiles.applyInPandas(lambda left, right: left.assign(n=len(left), m=len(right))[["n", "m"]][:1], "n int, m int")
+    shapes = tiles.applyInArrow(lambda left, right: pa.table({"n": [len(left)], "m": [len(right)]}), "n long, m long")
     largest, pairs = shapes.agg(F.max(F.greatest("n", "m")), F.sum(F.col("n") * F.col("m"))).first()
     assert largest < 140
     assert pairs == 1000**2 + 50 * 40**2
 
 
-def test_zones_do_not_change_filtered_hits(spark, either_path):
+def test_zones_do_not_change_filtered_hits(spark, either_path, monkeypatch):
+    monkeypatch.setattr(filtered, "ZONE_ROWS", 50)
+    monkeypatch.setattr(filtered, "FEWEST_QUERIES", 1)
     rows = [(key, vector, None if key % 9 == 0 else max(0, label - 4)) for key, vector, label in clustered_rows(400)]
     filters = [None, '{"label": 0}', '{"label >": 5}', '{"id": 17}', '{"id >": 100, "id <=": 130, "label <": 3}']
     filters += ['{"id <": 0}', '{"id >": 9, "id <": 3}', '{"label >=": -7}', "invalid"]
@@ -116,7 +118,7 @@ def test_zones_do_not_change_filtered_hits(spark, either_path):
         "query_id bigint, query_vector array<float>, filter string",
     ).withColumn("conditions", filter_conditions("filter", ["id", "label"]))
     corpus = corpus_of(spark, rows, 16)
-    zoned = rows_of(filtered_top_k(queries, corpus, zone_rows=50))
+    zoned = rows_of(filtered.filtered_top_k(queries, corpus))
     assert_same_rows(zoned, rows_of(top_k(queries, corpus)))
     assert {row["query_id"] for row in zoned} == {0, 1, 2, 3, 4, 7}
 

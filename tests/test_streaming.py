@@ -1,4 +1,7 @@
-"""Each job is stopped after it wrote a batch but before Spark noted that, and then resumed with more data."""
+"""Each job is stopped after it wrote a batch but before Spark noted that, and then resumed with more data.
+
+The cut-off files and requests here are made up for the tests.
+"""
 
 import json
 import os
@@ -146,7 +149,8 @@ def test_standing_queries(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ROW)
 
     def job():
-        return StandingQueries(Corpus(inbox.stream(), vector="v", dimension=2), queries_of(spark, [[1, 0]]), tmp_path, 3)
+        arriving = Corpus(inbox.stream(), vector="v", dimension=2)
+        return StandingQueries(arriving, queries_of(spark, [[1, 0]]), tmp_path, 3)
 
     inbox.deliver((5, [1, 0], 0), (6, [1, 1], 0), (7, [0, 1], 0))
     assert ranked_ids(run_and_crash(job(), tmp_path).hits()) == [5, 6, 7]
