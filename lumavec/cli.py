@@ -17,7 +17,15 @@ from lumavec.indexes.vector_index import IndexNotFound, IndexNotReady
 from lumavec.models.registry import ModelSpec
 from lumavec.session import build_session
 
-_OPTION_TYPES = {int: int, int | None: int, ModelSpec: json.loads}
+
+def _json_object(text: str) -> dict:
+    value = json.loads(text)
+    if not isinstance(value, dict):
+        raise argparse.ArgumentTypeError(f"{text} is not a JSON object")
+    return value
+
+
+_OPTION_TYPES = {int: int, int | None: int, ModelSpec: _json_object, dict | None: _json_object}
 
 
 def build_parser() -> argparse.ArgumentParser:

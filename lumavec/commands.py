@@ -180,10 +180,16 @@ def search(
     index: str,
     images: str,
     num_results: int = DEFAULT_RESULTS,
+    filters: dict | None = None,
+    n_probe: int | None = None,
 ) -> DataFrame:
-    """Search an index with a prompt, and show the hits with their images."""
+    """Search an index with a prompt, and show the hits with their images.
+
+    --filters is JSON, such as '{"index <": 500}'. With --n-probe, only that many cells are read.
+    """
     stored, pictures = VectorIndex(spark, index_root, index), _input(spark, images, "images")
-    return image_search.find_images(prompt, load_model(spark, model), stored, pictures, num_results).orderBy("rank")
+    encoder, options = load_model(spark, model), {"filters": filters, "n_probe": n_probe}
+    return image_search.find_images(prompt, encoder, stored, pictures, num_results, **options).orderBy("rank")
 
 
 def sample_search(

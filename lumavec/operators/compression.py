@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def quantize(corpus: Corpus) -> DataFrame:
     return steps.select(*corpus.key, "step", codes.alias("codes"))
 
 
-def train_codebooks(corpus: Corpus, slices: int = 64, iterations: int = 5) -> DataFrame:
+def train_codebooks(corpus: Corpus, slices: int = 64, iterations: int = 3) -> DataFrame:
     """Product quantisation: up to 256 codewords for each of ``slices`` equal parts of the unit vectors."""
     with TrainingSet(corpus, slices=slices) as parts:
         books = parts.fit(parts.seeds(dict.fromkeys(parts.sizes, CODEWORDS)), iterations)
@@ -42,7 +43,7 @@ def train_codebooks(corpus: Corpus, slices: int = 64, iterations: int = 5) -> Da
     return corpus.source.sparkSession.createDataFrame(pa.concat_tables(tables) if tables else [], CODEBOOK_SCHEMA)
 
 
-def _shared_codebooks(codebooks: DataFrame, dimension: int):
+def _shared_codebooks(codebooks: DataFrame, dimension: int) -> Broadcast:
     table = fetch_model(codebooks, dimension).sort_by([("slice", "ascending"), ("code", "ascending")])
     codewords = to_matrix(table["codeword"])
     books = [codewords[places] for places in places_by_value(table["slice"]).values()]

@@ -1,5 +1,7 @@
 """Running a model over a column of texts or images. Each task loads the model once and feeds it batches."""
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,12 +12,12 @@ from lumavec.functions.vectors import is_usable
 from lumavec.imaging.decode import load_decoder
 from lumavec.models.encoders import ImageEncoder, TextEncoder
 from lumavec.models.tokenizer import Tokenizer
-from lumavec.operators.batches import ELEMENT_TYPES, derive_columns, row_norms, to_lists, to_matrix
+from lumavec.operators.batches import ELEMENT_TYPES, BatchFunction, derive_columns, row_norms, to_lists, to_matrix
 
 BATCH_SIZE = 16
 
 
-def _embed_present(encode, inputs: list, dimension: int, element: str) -> pa.ListArray:
+def _embed_present(encode: Callable[[list], np.ndarray], inputs: Sequence, dimension: int, element: str) -> pa.Array:
     """One vector per input; null for a missing input, or where the model gives no finite vector."""
     present = np.array([value is not None for value in inputs])
     given = [value for value in inputs if value is not None]
@@ -39,7 +41,7 @@ def embed_texts(
 ) -> DataFrame:
     """Replace ``text`` with its embedding, an array of ``element``; null if the text has none."""
 
-    def load():
+    def load() -> BatchFunction:
         encode = encoder.load()
         return lambda batch: [_embed_present(encode, batch[text].to_pylist(), encoder.dimension, element)]
 
@@ -61,14 +63,14 @@ def embed_images(
     Decoding, preprocessing and the model run in one step, so pixels never leave the task.
     """
 
-    def load():
+    def load() -> BatchFunction:
         decode, encode = load_decoder(), encoder.load()
 
         def embed(batch: pa.RecordBatch) -> list[pa.Array]:
             pixels, problems = zip(*map(decode, batch[image].to_pylist()))
             vectors = _embed_present(encode, pixels, encoder.dimension, element)
             failed = vectors.is_null().to_pylist()
-            reasons = [problem or "no_embedding" if null else None for problem, null in zip(problems, failed)]
+            reasons = [(problem or "no_embedding") if null else None for problem, null in zip(problems, failed)]
             return [vectors, pa.array(reasons, pa.string())]
 
         return embed
@@ -84,7 +86,7 @@ def score_texts(pairs: DataFrame, encoder: TextEncoder, text: str, vector: str)
     never leave the task.
     """
 
-    def load():
+    def load() -> BatchFunction:
         encode = encoder.load()
 
         def score(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -138,7 +140,7 @@ def tokenize(frame: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Data
     ``n_tokens`` counts the whole text, and ``truncated`` says whether that exceeds the model's context.
     """
 
-    def load():
+    def load() -> BatchFunction:
         split = tokenizer.load()
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:

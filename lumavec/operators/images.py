@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lumavec.imaging.decode import load_decoder
 from lumavec.imaging.preprocessing import Preprocessing
-from lumavec.operators.batches import derive_columns
+from lumavec.operators.batches import BatchFunction, derive_columns
 
 CHANNELS = ("red", "green", "blue")
 # Pixels are many times larger than their files, so few images are held at once.
@@ -27,7 +27,7 @@ def map_images(frame: DataFrame, image: str, describe: Callable[[np.ndarray], Se
     columns = f"problem string, {columns}"
     types = to_arrow_schema(StructType.fromDDL(columns)).types
 
-    def load():
+    def load() -> BatchFunction:
         decode, nothing = load_decoder(), [None] * (len(types) - 1)
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumavec.limits import MODEL_BYTES
-from lumavec.operators.batches import derive_columns, ragged_lists, to_lists
+from lumavec.operators.batches import BatchFunction, derive_columns, ragged_lists, to_lists, to_matrix, unit_rows
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.scoring import Block, best_places, rounded, score_block
+from lumavec.operators.scoring import best_places, rounded
 from lumavec.operators.search import SCORE, top_k
 from lumavec.operators.sizing import fetch_if_small
 
@@ -26,46 +26,43 @@ def numbered_anchors(vectors: np.ndarray) -> pa.Table:
     return pa.table({"anchor": np.arange(len(vectors)), "vector": to_lists(vectors.astype(np.float64))})
 
 
-def with_nearest(corpus: Corpus, anchors: Anchors, count: int | Column = 1, *, keep_vector: bool = True) -> DataFrame:
+def with_nearest(corpus: Corpus, anchors: Anchors, count: int = 1, *, keep_vector: bool = True) -> DataFrame:
     """Add the arrays ``nearest`` and ``cosines``: each row's ``count`` anchors of highest cosine, best first.
 
     Ties go to the lowest anchor. Anchors that every task may hold cost no shuffle; more of them
     are searched in tiles and joined back.
     """
-    rows = corpus.rows.withColumn("_count", F.lit(count))
-    table = anchors if isinstance(anchors, pa.Table) else fetch_if_small(anchors, 8 * corpus.dimension, MODEL_BYTES)
-    consumed = ["_count"] if keep_vector else ["_count", corpus.vector]
-    if table is None:
-        return _by_search(corpus.with_rows(rows), anchors).drop(*consumed)
-
-    shared = rows.sparkSession.sparkContext.broadcast(table.sort_by("anchor"))
     vector, dimension = corpus.vector, corpus.dimension
+    table = anchors if isinstance(anchors, pa.Table) else fetch_if_small(anchors, 8 * dimension, MODEL_BYTES)
+    consumed = [] if keep_vector else [vector]
+    if table is None:
+        return _by_search(corpus, anchors, count).drop(*consumed)
+    shared = corpus.source.sparkSession.sparkContext.broadcast(table.sort_by("anchor"))
 
-    def load():
-        held = Block.of(shared.value, "vector")
-        held = Block(held.rows, held.vectors.reshape(-1, dimension), held.norms)
+    def load() -> BatchFunction:
+        names = shared.value["anchor"].to_numpy()
+        directions = unit_rows(to_matrix(shared.value["vector"])).reshape(-1, dimension)
 
         def match(batch: pa.RecordBatch) -> list[pa.Array]:
-            scores = score_block(Block.of(pa.table(batch.select([vector])), vector), held, "cosine")
-            owners, places = best_places(scores, batch["_count"].to_numpy())
+            scores = unit_rows(to_matrix(batch[vector])) @ directions.T
+            owners, places = best_places(scores, np.full(batch.num_rows, count))
             cosines = scores[owners, places]
             order = np.lexsort((places, -rounded(cosines), owners))
             lengths = np.bincount(owners, minlength=batch.num_rows)
-            names = held.rows["anchor"].to_numpy()[places]
-            return [ragged_lists(names[order], lengths), ragged_lists(cosines[order], lengths)]
+            return [ragged_lists(names[places[order]], lengths), ragged_lists(cosines[order], lengths)]
 
         return match
 
     batch_size = min(512, max(16, _SCORES_PER_BATCH // max(1, table.num_rows)))
     columns = "nearest array<bigint>, cosines array<double>"
-    return derive_columns(rows, load, columns, consumed=consumed, batch_size=batch_size)
+    return derive_columns(corpus.rows, load, columns, consumed=consumed, batch_size=batch_size)
 
 
-def _by_search(corpus: Corpus, anchors: DataFrame) -> DataFrame:
-    queries = corpus.as_queries(F.col("_count").alias("num_results"))
+def _by_search(corpus: Corpus, anchors: DataFrame, count: int) -> DataFrame:
     searched = Corpus(anchors, ("anchor",), "vector", corpus.dimension, checked=True)
-    hits = top_k(queries, searched, metric="cosine", many_queries=True).withColumnRenamed("query_id", "_row")
-    lists = hits.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("rank", "anchor", SCORE))).alias("_best"))
+    hits = top_k(corpus.as_queries(), searched, count, metric="cosine", many_queries=True)
+    best = F.array_sort(F.collect_list(F.struct("rank", "anchor", SCORE)))
+    lists = hits.groupBy(F.col("query_id").alias("_row")).agg(best.alias("_best"))
     found = {"nearest": F.coalesce("_best.anchor", F.array()), "cosines": F.coalesce(f"_best.{SCORE}", F.array())}
     return corpus.rows.join(lists, corpus.row_id == F.col("_row"), "left").withColumns(found).drop("_row", "_best")
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumavec.functions.filters import meets_conditions
@@ -40,7 +40,7 @@ def batch_cells(vectors: int) -> int:
     return min(square_root_cells(vectors), math.ceil(max(large_cells, min(2 * large_cells, 64))))
 
 
-def with_probes(queries: DataFrame, centroids: Anchors, n_probe: int | Column, dimension: int) -> DataFrame:
+def with_probes(queries: DataFrame, centroids: Anchors, n_probe: int, dimension: int) -> DataFrame:
     """Add ``groups``: each query's ``n_probe`` nearest cells, nearest first."""
     formed = queries.where(is_well_formed("query_vector", dimension))
     probing = with_nearest(Corpus(formed, ("query_id",), "query_vector", dimension, checked=True), centroids, n_probe)
@@ -108,23 +108,27 @@ def tune_probes(queries: DataFrame, cells: Corpus, centroids: pa.Table, recall:
     found = hits.groupBy("query_id", "cell").count().toArrow()
     if not found:
         return 1
+    # A hit is found once probing has reached its cell: the turn of that cell for its query.
     closeness = to_matrix(picked["query_vector"]) @ to_matrix(centroids["vector"]).T
     turn = (-closeness).argsort(axis=1, kind="stable").argsort(axis=1)
     by_turn = np.bincount(turn[found["query_id"].to_numpy(), found["cell"].to_numpy()], found["count"].to_numpy())
     return int(np.searchsorted(by_turn.cumsum(), recall * by_turn.sum())) + 1
 
 
-def approximate_top_k(
-    queries: DataFrame, corpus: Corpus, k: int = DEFAULT_RESULTS, recall: float = DEFAULT_RECALL
-) -> DataFrame:
-    """``top_k`` for two large tables: learn cells, measure how many to probe for ``recall``, and probe them.
+class CellSearch:
+    """A corpus divided into learned cells, to be searched by another large table."""
 
-    Both are read twice.
-    """
-    centroids = numbered_anchors(learn_centroids(corpus, batch_cells))
-    if centroids.num_rows < 2:
-        return top_k(queries, corpus, k, many_queries=True)
-    cells = with_cells(corpus, centroids).stored("cell", *corpus.filterable)
-    n_probe = tune_probes(queries, cells, centroids, recall, k)
-    logger.info("probing %d of %d cells for a recall of %.3f", n_probe, centroids.num_rows, recall)
-    return probe_search(queries, cells, centroids, n_probe, k, many_queries=True)
+    def __init__(self, corpus: Corpus):
+        self.centroids = numbered_anchors(learn_centroids(corpus, batch_cells))
+        self.cells = with_cells(corpus, self.centroids).stored("cell", *corpus.filterable)
+
+    def top_k(self, queries: DataFrame, k: int = DEFAULT_RESULTS, recall: float = DEFAULT_RECALL) -> DataFrame:
+        """Measure how many cells these queries must probe for ``recall``, and probe them.
+
+        ``queries`` is read several times.
+        """
+        n_probe = tune_probes(queries, self.cells, self.centroids, recall, k)
+        logger.info("probing %d of %d cells for a recall of %.3f", n_probe, self.centroids.num_rows, recall)
+        if n_probe >= self.centroids.num_rows:
+            return top_k(queries, self.cells, k, many_queries=True)
+        return probe_search(queries, self.cells, self.centroids, n_probe, k, many_queries=True)

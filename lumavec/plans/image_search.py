@@ -1,5 +1,7 @@
 """Jobs that end with the images that match a query."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +17,25 @@ from lumavec.sources.folders import read_folder, write_files
 
 
 def find_images(
-    prompt: str, encoder: TextEncoder, vectors: VectorIndex | Corpus, images: DataFrame, k: int = DEFAULT_RESULTS
+    prompt: str,
+    encoder: TextEncoder,
+    vectors: VectorIndex | Corpus,
+    images: DataFrame,
+    k: int = DEFAULT_RESULTS,
+    **options: Any,
 ) -> DataFrame:
     """The best ``k`` hits for a prompt in a stored index or a vector table, with all columns of their images.
 
-    Images are fetched only after ranking. A hit whose image is gone is dropped, and its rank stays empty.
+    ``options``, such as ``filters``, go to ``search_vector``. Images are fetched only after ranking.
+    A hit whose image is gone is dropped, and its rank stays empty.
     """
     query = embed_prompt(prompt, encoder)
     if isinstance(vectors, VectorIndex):
         index = vectors.open()
-        hits, (key,) = index.search_vector(query, k), index.version.key
+        hits, key = index.search_vector(query, k, **options), index.version.key
     else:
-        hits, (key,) = search_vector(vectors, query, k), vectors.key
-    return attach_records(hits.withColumnRenamed(key, "id"), images)
+        hits, key = search_vector(vectors, query, k, **options), vectors.key
+    return attach_records(hits.withColumnRenamed(*key, "id"), images)
 
 
 def search_sample(

@@ -8,7 +8,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumavec.operators.batches import derive_columns
+from lumavec.operators.batches import BatchFunction, derive_columns
 from lumavec.sources.filesystem import Location, task_filesystem
 from lumavec.workspace import materialize
 
@@ -38,7 +38,7 @@ def read_folder(spark: SparkSession, root: str, *, with_content: bool = True) ->
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
 
-    def load_reader():
+    def load_reader() -> BatchFunction:
         storage, top = task_filesystem(base)
         return lambda batch: [pa.array((_read(storage, top + name) for name in batch["name"].to_pylist()), pa.binary())]
 

@@ -23,7 +23,7 @@ from lumavec.sources.filesystem import Location
 MOST_BATCHES = 32
 # The snapshot is rewritten once the changes reach this share of its size, so rewriting costs a
 # constant amount per changed byte.
-COMPACTION_SHARE = 0.25
+COMPACTION_SHARE = 0.1
 
 
 class Folder(NamedTuple):
@@ -105,7 +105,7 @@ class VersionedTable:
         return self._publish(self._tidied(changed))
 
     def upsert(self, rows: DataFrame) -> Version:
-        """Set rows by key."""
+        """Set rows by key. Each key may come only once."""
         return self.apply(self._required().as_changes(rows, POSTIMAGE))
 
     def rewrite(

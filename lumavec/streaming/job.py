@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from lumavec.operators.batches import no_rows
 from lumavec.sources.filesystem import Location
+from lumavec.workspace import is_single_machine
 
 # No row is too late for these jobs, so their state is never dropped and must not live on the heap.
 STATE_ON_DISK = {
@@ -32,7 +33,11 @@ class StreamingJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, STATE_ON_DISK):
+        settings = dict(STATE_ON_DISK)
+        if is_single_machine(self.spark):
+            # Every batch opens and commits a store per partition, and state partitions are never merged.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:

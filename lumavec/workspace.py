@@ -4,6 +4,7 @@ Intermediate results go there, never to an executor's disk, so that losing an ex
 """
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -12,20 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = configured or _single_machine_folder(context.master)
+        folder = configured or _single_machine_folder(spark)
         context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach")
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _single_machine_folder(spark: SparkSession) -> str:
+    if not is_single_machine(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="lumavec-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
@@ -39,11 +46,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/lumavec-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/lumavec-{uuid.uuid4().hex}"
+    logger.info("scratch folder %s", folder)
+    return folder
 
 
 def scratch_database(spark: SparkSession) -> str:
     """Create an empty database whose tables lie in a scratch folder, and return its name."""
     name = f"lumavec_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION :folder", {"folder": scratch_folder(spark)})
+    logger.info("scratch database %s", name)
     return name

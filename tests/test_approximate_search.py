@@ -46,7 +46,7 @@ def test_narrow_filters_still_get_full_lists(spark, either_path):
         key: rankings({key: query}, by_key(row for row in rows if row[2] == key % 13), 10)[key]
         for key, query in asked.items()
     }
-    found = rows_of(probing.approximate_top_k(queries, corpus_of(spark, rows, 16)))
+    found = rows_of(probing.CellSearch(corpus_of(spark, rows, 16)).top_k(queries))
     assert all(rows[hit["id"]][2] == hit["query_id"] % 13 for hit in found)
     assert checked_recall(found, exact, asked, vectors) >= 0.95
 

@@ -76,6 +76,15 @@ def test_jpeg_agrees_with_the_jvm(spark, decode, tmp_path):
         assert difference.mean() < 1.5 and difference.max() <= 8
 
 
+def test_jpeg_with_restart_markers(spark, decode):
+    halves = [converted(spark, png_file(random_pixels(seed, 8, 8, 1), image_files.GREY), "jpeg") for seed in (1, 2)]
+    scan, size = halves[0].index(b"\xff\xda"), halves[0].index(b"\xff\xc0") + 5
+    header = halves[0][:size] + struct.pack(">HH", 8, 16) + halves[0][size + 4 : scan]
+    restart_after_each_block = b"\xff\xdd" + struct.pack(">HH", 4, 1)
+    joined = header + restart_after_each_block + halves[0][scan:-2] + b"\xff\xd0" + halves[1][scan + 10 :]
+    assert np.array_equal(decode(joined).pixels, np.hstack([decode(half).pixels for half in halves]))
+
+
 def test_progressive_jpeg_is_reported_not_misread(spark, decode):
     assert decode(converted(spark, png_file(GRADIENT), "jpeg", progressive=True)) == (None, "needs_pillow")
 
