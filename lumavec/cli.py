@@ -10,6 +10,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lumavec import commands
@@ -31,6 +32,7 @@ _OPTION_TYPES = {int: int, int | None: int, ModelSpec: _json_object, dict | None
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lumavec", description=commands.__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of a result to print")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in commands.COMMANDS:
@@ -54,13 +56,15 @@ def _add_command(subparsers, command: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, print its result, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     command, rows = options.pop("command"), options.pop("show")
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("lumavec").setLevel(logging.INFO)
     try:
-        result = command(build_session(options.pop("master")), **options)
-    except (ValueError, FileNotFoundError, IndexNotFound, IndexNotReady) as refusal:
+        result = command(build_session(options.pop("master"), settings), **options)
+    except (ValueError, FileNotFoundError, AnalysisException, IndexNotFound, IndexNotReady) as refusal:
         print(f"lumavec: {refusal}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):

@@ -17,6 +17,7 @@ SCORE_DECIMALS = 6
 
 
 def check_metric(metric: str) -> str:
+    """The metric itself if it is one of ``METRICS``; an error otherwise."""
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; choose one of {', '.join(METRICS)}")
     return metric
@@ -77,6 +78,7 @@ def _all_finite(vector: ColumnOrName) -> Column:
 
 
 def largest_magnitude(vector: ColumnOrName) -> Column:
+    """The greatest absolute value among a vector's elements."""
     return F.greatest(F.array_max(vector), -F.array_min(vector))
 
 

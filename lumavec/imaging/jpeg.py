@@ -22,6 +22,7 @@ Codes = list[tuple[int, int]]
 
 
 def read_jpeg(data: bytes) -> np.ndarray:
+    """RGB pixels of shape (height, width, 3). Subsampled colour is repeated, not interpolated."""
     frame, scan, scales, codes, interval, coded = _segments(data)
     depth, height, width, count = struct.unpack_from(">BHHB", frame)
     require(depth == 8 and count in (1, 3) and scan[0] == count, "needs_pillow")

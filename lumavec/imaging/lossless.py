@@ -17,6 +17,7 @@ _PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4),
 
 
 def read_png(data: bytes) -> np.ndarray:
+    """RGB pixels of shape (height, width, 3), for any colour type and bit depth."""
     chunks = _chunks(data)
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
     check_size(width, height)
@@ -84,6 +85,7 @@ def _add_predictions(line: list[int], above: list[int], step: int, average: bool
 
 
 def read_bmp(data: bytes) -> np.ndarray:
+    """RGB pixels of shape (height, width, 3), for an uncompressed file."""
     offset, header, width, height, planes, depth, compression = struct.unpack_from("<IIiiHHI", data, 10)
     require(planes == 1 and header >= 40)
     require(compression == 0 and depth in (1, 4, 8, 24, 32), "needs_pillow")

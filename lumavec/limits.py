@@ -8,6 +8,8 @@ MIB = 1 << 20
 
 
 class Limit(NamedTuple):
+    """The name of a Spark setting that holds a whole number, and its value where it is unset."""
+
     setting: str
     default: int
 

@@ -7,6 +7,8 @@ import numpy as np
 
 
 class TextEncoder(Protocol):
+    """A model that embeds texts."""
+
     # Changes whenever the model's output would, so that an index can refuse vectors of another model.
     model_id: str
     dimension: int
@@ -16,6 +18,8 @@ class TextEncoder(Protocol):
 
 
 class ImageEncoder(Protocol):
+    """A model that embeds images, with whatever preprocessing it needs."""
+
     model_id: str
     dimension: int
 

@@ -4,6 +4,7 @@ For example ``{"kind": "word_average", "path": "models/words.parquet"}``, or
 ``{"kind": "onnx_image", "path": "models/vision.onnx", "resample": "bicubic", "mean": [0.48, 0.46, 0.41]}``.
 """
 
+import inspect
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -49,8 +50,13 @@ LOADERS: dict[str, Callable[..., TextEncoder | ImageEncoder]] = {
 
 
 def load_model(spark: SparkSession, spec: ModelSpec) -> TextEncoder | ImageEncoder:
+    """Load a model by its ``kind``. The other entries of ``spec`` are the arguments of that kind's loader."""
     arguments = dict(spec)
     kind = arguments.pop("kind", None)
     if kind not in LOADERS:
         raise ValueError(f"unknown kind of model {kind!r}; choose one of {', '.join(LOADERS)}")
+    try:
+        inspect.signature(LOADERS[kind]).bind(spark, **arguments)
+    except TypeError as error:
+        raise ValueError(f"the {kind} model is described wrongly: {error}") from error
     return LOADERS[kind](spark, **arguments)

@@ -37,6 +37,7 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListAr
 
 
 def ragged_lists(values: np.ndarray | pa.Array, lengths: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
+    """Consecutive runs of ``values``, of the given lengths, as lists."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values, mask=nulls)
 

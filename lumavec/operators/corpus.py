@@ -40,6 +40,7 @@ class Corpus:
 
     @cached_property
     def rows(self) -> DataFrame:
+        """The rows with a usable vector."""
         return self.source if self.checked else self.source.where(is_usable(self.vector, self.dimension))
 
     def rejected(self) -> DataFrame:

@@ -14,6 +14,7 @@ def select_split(records: DataFrame, edition: str, split: str) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
+    """Each record once. Rows with the same ``record_no`` are copies."""
     return records.dropDuplicates(["record_no"])
 
 

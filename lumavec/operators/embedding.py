@@ -14,6 +14,7 @@ from lumavec.models.encoders import ImageEncoder, TextEncoder
 from lumavec.models.tokenizer import Tokenizer
 from lumavec.operators.batches import ELEMENT_TYPES, BatchFunction, derive_columns, row_norms, to_lists, to_matrix
 
+# How many texts or images a model is given at a time, unless the caller says otherwise.
 BATCH_SIZE = 16
 
 

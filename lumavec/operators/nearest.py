@@ -19,10 +19,12 @@ _SCORES_PER_BATCH = 1 << 22
 
 
 def as_anchors(frame: DataFrame, name: str, vector: str) -> DataFrame:
+    """A frame of vectors that the integer column ``name`` identifies, as anchors."""
     return frame.select(F.col(name).cast("bigint").alias("anchor"), F.col(vector).cast("array<double>").alias("vector"))
 
 
 def numbered_anchors(vectors: np.ndarray) -> pa.Table:
+    """The rows of a matrix as anchors numbered from 0."""
     return pa.table({"anchor": np.arange(len(vectors)), "vector": to_lists(vectors.astype(np.float64))})
 
 

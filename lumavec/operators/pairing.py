@@ -56,10 +56,12 @@ class BlockJob:
         self._cut = partial(_candidate_blocks, key=corpus.key, grouping=grouping, decode=corpus.decode)
 
     def run(self, queries: DataFrame) -> DataFrame:
+        """Broadcast the queries if they are few enough, and use tiles if not."""
         few = self.fetch_queries(queries)
         return self.in_tiles(queries) if few is None else self.by_broadcast(few)
 
     def fetch_queries(self, queries: DataFrame) -> pa.Table | None:
+        """The queries if they are within the broadcast limit, else None."""
         return fetch_if_small(queries, 8 * self._corpus.dimension)
 
     def by_broadcast(self, queries: pa.Table) -> DataFrame:

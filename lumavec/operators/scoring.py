@@ -126,6 +126,7 @@ class BestHits:
         self._merged_bytes = self.bytes = 0
 
     def add(self, queries: Block, candidates: Block, scores: np.ndarray) -> None:
+        """Take in one block's scores."""
         slots = queries.rows["_slot"].to_numpy()
         if slots.max() >= len(self._floors):
             self._floors = np.pad(self._floors, (0, slots.max() + 1), constant_values=EXCLUDED)

@@ -38,6 +38,7 @@ from lumavec.operators.scoring import (
 from lumavec.workspace import materialize
 
 SCORE = "similarity_score"
+# The number of hits for a query that asks for no other.
 DEFAULT_RESULTS = 10
 QUERY_OPTIONS = ("num_results", "metric", "conditions", "groups")
 # Very long result lists don't shrink by merging. Beyond this size a task hands them to Spark, which can spill.
@@ -125,6 +126,7 @@ def single_query(spark: SparkSession, vector: Sequence[float], dimension: int) -
 
 
 def narrowed(corpus: Corpus, filters: Mapping[str, Any] | None) -> Corpus:
+    """The part of a corpus that passes ``filters``."""
     return corpus.with_rows(corpus.rows.where(filter_predicate(filters, corpus.source.columns))) if filters else corpus
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from lumavec.limits import BROADCAST_BYTES, MODEL_BYTES, Limit
+from lumavec.workspace import materialize
 
 _FIELD_BYTES = 16
 _MOST_SUMMARIZING_TASKS = 1 << 15
@@ -47,6 +48,7 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """The frame marked for broadcast if its measured size allows it; otherwise a join shuffles it."""
     return F.broadcast(frame) if is_small(frame) else frame
 
 
@@ -55,10 +57,14 @@ def in_long_tasks(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_MOST_SUMMARIZING_TASKS)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, *, reused: bool = False) -> DataFrame:
     """Give every core a share of a table that is stored in few pieces, ahead of costly per-row work.
 
-    A table with enough pieces is left alone, so large tables are never shuffled for this.
+    If it is ``reused``, the shares are checkpointed so that it is dealt out only once. A table with
+    enough pieces is left alone, so large tables are never shuffled or copied for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    shares = scan.repartition(cores, key)
+    return materialize(shares) if reused else shares

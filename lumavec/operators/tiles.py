@@ -7,6 +7,7 @@ tiles than the others, and those are spread over the cluster.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,25 +47,27 @@ def cogroup_in_tiles(
     """
     spark = queries.sparkSession
     known = fetch_at_most(sizes, max(1, BROADCAST_BYTES.of(spark) // _LAYOUT_ROW_BYTES))
-    query_blocks = _own_block(["query_id"], "_query_blocks"), _every_block("_candidate_blocks")
-    candidate_blocks = _every_block("_query_blocks"), _own_block(key, "_candidate_blocks")
-
     if known is None:
         counts = (F.ceil(F.col(side) / block_rows) for side in ("queries", "candidates"))
-        layout = materialize(sizes.select(GROUP, *counts).toDF(GROUP, "_query_blocks", "_candidate_blocks"))
+        layout = sizes.select(GROUP, *counts).toDF(GROUP, "_query_blocks", "_candidate_blocks")
+        by_tile = partial(_hashed_tiles, materialize(layout))
+    else:
+        by_tile = partial(_dealt_tiles, *_deal_out(known, block_rows, spark.sparkContext.defaultParallelism))
 
-        def grouped(side: DataFrame, blocks: Sequence[Column]) -> GroupedData:
-            return _with_tile(lookup(side, layout, GROUP), blocks).drop(*layout.columns[1:]).groupBy(*_TILE)
+    asking = by_tile(queries, _own_block(["query_id"], "_query_blocks"), _every_block("_candidate_blocks"))
+    offering = by_tile(candidates, _every_block("_query_blocks"), _own_block(key, "_candidate_blocks"))
+    return asking.cogroup(offering)
 
-    else:
-        layout, tasks = _deal_out(known, block_rows, spark.sparkContext.defaultParallelism)
-        task = F.expr("int(_first_task + (_query_block * _candidate_blocks + _candidate_block + 0.5D) * _tile_share)")
 
-        def grouped(side: DataFrame, blocks: Sequence[Column]) -> GroupedData:
-            tiled = _with_tile(_with_layout(side, layout), blocks).withColumn("_task", task)
-            return tiled.drop(*layout.column_names[1:]).repartitionById(tasks, "_task").groupBy("_task", *_TILE)
+def _hashed_tiles(layout: DataFrame, side: DataFrame, *blocks: Column) -> GroupedData:
+    return _with_tile(lookup(side, layout, GROUP), blocks).drop(*layout.columns[1:]).groupBy(*_TILE)
+
 
-    return grouped(queries, query_blocks).cogroup(grouped(candidates, candidate_blocks))
+def _dealt_tiles(layout: pa.Table, tasks: int, side: DataFrame, *blocks: Column) -> GroupedData:
+    # All tiles lie side by side on a line that is `tasks` long. The middle of each names its task.
+    task = F.expr("int(_first_task + (_query_block * _candidate_blocks + _candidate_block + 0.5D) * _tile_share)")
+    tiled = _with_tile(_with_layout(side, layout), blocks).withColumn("_task", task)
+    return tiled.drop(*layout.column_names[1:]).repartitionById(tasks, "_task").groupBy("_task", *_TILE)
 
 
 def _deal_out(sizes: pa.Table, block_rows: int, cores: int) -> tuple[pa.Table, int]:

@@ -7,15 +7,22 @@ from lumavec.operators.cells import label_centroids
 from lumavec.operators.classification import classify, prompt_prototypes
 from lumavec.operators.evaluation import label_precision, recall_curve, score_quantiles
 from lumavec.plans.training import train_classifier
-from lumavec.queries.inputs import image_corpus, saved_text_queries, saved_vector_queries, scratch_table, text_model
+from lumavec.queries.inputs import (
+    image_corpus,
+    saved_text_queries,
+    saved_vector_queries,
+    scratch_table,
+    spread_image_corpus,
+    text_model,
+)
 from lumavec.sources.tables import read_table
 from lumavec.workspace import materialize
 
 
 def text_search_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each saved text's five best images are of the class it wants, and where the first one ranks."""
-    judged = label_precision(saved_text_queries(spark, data_dir, "wanted_label"), image_corpus(spark, data_dir), k=5)
-    return judged.withColumnRenamed("precision", "precision_at_5")
+    queries, corpus = saved_text_queries(spark, data_dir, "wanted_label"), spread_image_corpus(spark, data_dir)
+    return label_precision(queries, corpus, k=5).withColumnRenamed("precision", "precision_at_5")
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +32,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probe_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recall and the share of vectors scored as more of the per-class cells are probed."""
-    corpus = image_corpus(spark, data_dir)
+    corpus = spread_image_corpus(spark, data_dir)
     centroids = materialize(label_centroids(corpus))
     return recall_curve(saved_vector_queries(spark, data_dir), corpus, centroids, (1, 2, 4, 8, 16))
 
@@ -39,5 +46,5 @@ def zero_shot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that a model trained on labelled vectors gives to the held-out and the unlabelled ones."""
-    predictions, _ = train_classifier(image_corpus(spark, data_dir), scratch_table(spark, "predictions"))
+    predictions, _ = train_classifier(spread_image_corpus(spark, data_dir), scratch_table(spark, "predictions"))
     return predictions.drop("cosine")

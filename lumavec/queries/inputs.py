@@ -19,6 +19,7 @@ IMAGE_INDEX, CAPTION_INDEX = "image_index", "caption_index"
 
 
 def scratch_table(spark: SparkSession, name: str) -> str:
+    """The full name of a table in a new scratch database."""
     return f"{scratch_database(spark)}.{name}"
 
 
@@ -49,7 +50,8 @@ def spread_table(spark: SparkSession, data_dir: str, name: str, key: str, *colum
 
 
 def spread_image_corpus(spark: SparkSession, data_dir: str) -> Corpus:
-    vectors = spread_table(spark, data_dir, "image_vectors", "id", "image_embeddings", "label")
+    """The image vectors for a job that passes over them several times or does costly work on each."""
+    vectors = spread(read_table(spark, data_dir, "image_vectors"), "id", reused=True)
     return Corpus(vectors, dimension=DIMENSION, filterable=FILTERABLE)
 
 
@@ -65,10 +67,12 @@ def saved_queries(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
 
 
 def saved_vector_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved queries that have a usable vector."""
     return saved_queries(spark, data_dir, "query_vector").where(is_usable("query_vector", DIMENSION))
 
 
 def saved_text_queries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The saved queries whose text has an embedding, with that as their vector."""
     return text_queries(saved_queries(spark, data_dir, "query_text", *columns), text_model(spark, data_dir))
 
 

@@ -165,7 +165,7 @@ def format_hit_lines(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def feedback_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved text's hits after it was moved towards its own best images three times."""
-    return feedback_top_k(saved_text_queries(spark, data_dir), image_corpus(spark, data_dir))
+    return feedback_top_k(saved_text_queries(spark, data_dir), spread_image_corpus(spark, data_dir))
 
 
 def diverse_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from lumavec.operators.compression import code_numbers, quantize
 from lumavec.operators.layout import transposed_blocks
 from lumavec.plans.training import store_product_codes, store_reduced_vectors
 from lumavec.plans.vector_tables import import_vector_files, publish_vectors
-from lumavec.queries.inputs import DIMENSION, image_corpus, scratch_table, spread_image_corpus, spread_table
+from lumavec.queries.inputs import DIMENSION, scratch_table, spread_image_corpus, spread_table
 from lumavec.sources.catalog import append_table, overwrite_table, register_table
 from lumavec.sources.tables import read_table, table_path
 from lumavec.workspace import scratch_database
@@ -51,7 +51,7 @@ def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transpose_vector_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit vectors in blocks of 1,024, with one list per dimension."""
-    return transposed_blocks(image_corpus(spark, data_dir))
+    return transposed_blocks(spread_image_corpus(spark, data_dir))
 
 
 def quantize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def train_product_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduce_vector_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit vector along the 64 directions of greatest variance."""
-    return store_reduced_vectors(image_corpus(spark, data_dir), scratch_table(spark, "reduced_vectors"))
+    return store_reduced_vectors(spread_image_corpus(spark, data_dir), scratch_table(spark, "reduced_vectors"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lumavec.sources.change_feed import ChangeFeed
+from lumavec.sources.filesystem import Location
 from lumavec.sources.tables import SCHEMAS
 from lumavec.workspace import materialize
 
@@ -14,8 +15,12 @@ TRACKED, FEED = "lumavec.trackChanges", "lumavec.changeFeed"
 
 def register_table(spark: SparkSession, table: str, path: str, like: str) -> str:
     """Give a name to Parquet files with the schema of the standard table ``like``. The files stay where they are."""
+    files = Location(spark, path)
+    # Spark would read a missing location as an empty table, and look for a relative one in the database's folder.
+    if not files.exists():
+        raise FileNotFoundError(f"there are no files at {path}")
     statement = f"CREATE TABLE IDENTIFIER(:table) ({SCHEMAS[like]}) USING parquet LOCATION :path"
-    spark.sql(statement, {"table": table, "path": path})
+    spark.sql(statement, {"table": table, "path": files.qualified()})
     return table
 
 

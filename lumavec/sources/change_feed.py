@@ -13,6 +13,8 @@ from lumavec.sources.streams import stream_parquet
 
 
 class ChangeFeed:
+    """The feed at ``path`` of a table with rows of ``row_schema``."""
+
     def __init__(self, spark: SparkSession, path: str, row_schema: StructType):
         self._spark, self.path = spark, path
         added = StructType.fromDDL("change_type string, commit_version bigint, committed_at timestamp")
@@ -31,9 +33,11 @@ class ChangeFeed:
         return self.append(snapshot_diff(old, new, key))
 
     def read(self) -> DataFrame:
+        """All changes so far."""
         if not Location(self._spark, self.path).exists():
             return no_rows(self._spark, self.schema)
         return self._spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """All changes so far and to come."""
         return stream_parquet(self._spark, f"{self.path}/commit-*", self.schema, files_per_batch)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,11 +33,8 @@ def read_folder(spark: SparkSession, root: str, *, with_content: bool = True) ->
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, top = task_filesystem(base)
         for folder in (name for batch in batches for name in batch["name"].to_pylist()):
-            entries = [
-                (f"{folder}/{one.base_name}", one.type == fs.FileType.Directory, (one.mtime_ns or 0) // 1000, one.size)
-                for one in storage.get_file_info(fs.FileSelector(top + folder))
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(entries, _ENTRY))
+            for found in batched(storage.get_file_info(fs.FileSelector(top + folder)), _FILES_PER_TASK):
+                yield pa.RecordBatch.from_struct_array(pa.array([_entry(folder, one) for one in found], _ENTRY))
 
     def load_reader() -> BatchFunction:
         storage, top = task_filesystem(base)
@@ -58,6 +56,10 @@ def read_folder(spark: SparkSession, root: str, *, with_content: bool = True) ->
     )
 
 
+def _entry(folder: str, found: fs.FileInfo) -> tuple[str, bool, int, int | None]:
+    return f"{folder}/{found.base_name}", found.type == fs.FileType.Directory, (found.mtime_ns or 0) // 1000, found.size
+
+
 def _read(storage: fs.FileSystem, path: str) -> bytes | None:
     try:
         with storage.open_input_file(path) as file:

@@ -37,6 +37,8 @@ class Folder(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """What one published JSON file says: the folders that make up the table, and how to read them."""
+
     number: int
     key: list[str]
     schema: str
@@ -54,6 +56,8 @@ class Version:
 
 
 class VersionedTable:
+    """The table in the folder ``path``, whether or not it exists yet."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
 

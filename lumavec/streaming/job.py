@@ -23,6 +23,8 @@ STATE_ON_DISK = {
 
 
 class StreamingJob(ABC):
+    """A job that reads the stream ``source`` and keeps all that it needs to resume in ``folder``."""
+
     def __init__(self, source: DataFrame, folder: str):
         self.spark, self.source, self.folder = source.sparkSession, source, str(folder).rstrip("/")
 
@@ -70,9 +72,11 @@ class AppendJob(StreamingJob):
         return writer.option("path", f"{self.folder}/rows")
 
     def accepted(self) -> DataFrame:
+        """The table as of the last committed batch."""
         return self._stored("accepted").drop("reason")
 
     def quarantined(self) -> DataFrame:
+        """The rows that were set aside, with their ``reason``."""
         return self._stored("quarantined")
 
     def _stored(self, outcome: str) -> DataFrame:

@@ -21,6 +21,7 @@ class ChangeCounts(StreamingJob):
         self._counts = VersionedTable(self.spark, f"{self.folder}/counts")
 
     def counts(self) -> DataFrame:
+        """``n_changes``, ``n_ids`` and ``max_version`` per ``hour_start`` and ``change_type``, so far."""
         return self._counts.read().withColumnRenamed("kind", "change_type")
 
     def _writer(self) -> DataStreamWriter:

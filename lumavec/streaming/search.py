@@ -28,11 +28,13 @@ class RequestAnswering(StreamingJob):
         self._quarantine = BatchOutput(self.spark, f"{self.folder}/quarantine")
 
     def hits(self) -> DataFrame:
+        """The ranked hits as of the last finished batch."""
         entries = self._index.vectors.open().entries
         key = entries.rows.select(*entries.key).schema.toDDL()
         return self._hits.read(f"request_id bigint, rank int, {key}, {SCORE} double")
 
     def quarantined(self) -> DataFrame:
+        """The requests that could not be answered, with a ``reason``."""
         return self._quarantine.read("request_id bigint, reason string, request_body string")
 
     def _writer(self) -> DataStreamWriter:
@@ -66,6 +68,7 @@ class StandingQueries(StreamingJob):
         self._best = VersionedTable(self.spark, f"{self.folder}/hits")
 
     def hits(self) -> DataFrame:
+        """The ranked hits as of the last finished batch."""
         return self._best.read()
 
     def _writer(self) -> DataStreamWriter:

@@ -5,6 +5,7 @@ The damaged and altered files here are made up for the tests.
 
 import hashlib
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from lumavec.operators.messages import BY_VECTOR
 from lumavec.plans import dataset_search, image_search, ingest, requests, saved_searches, training, vector_tables
 from lumavec.plans.indexing import store_balanced_cells
 from lumavec.queries.inputs import image_model, text_model
-from lumavec.sources.catalog import change_feed, overwrite_table, overwrite_tracked_table
+from lumavec.sources.catalog import change_feed, overwrite_table, overwrite_tracked_table, register_table
 from lumavec.sources.folders import read_folder, write_files
 from lumavec.sources.splits import load_split, store_splits
 from lumavec.sources.tables import SCHEMAS
@@ -105,6 +106,13 @@ def test_exporting_again_leaves_the_same_files(spark, tmp_path):
         assert written == {"5/01_-2.png": PNG, "5/02_3.bin": b"other", "6/01_-2.png": PNG}
 
 
+def test_files_are_registered_by_a_relative_path_but_not_by_a_missing_one(spark, small_dir, database):
+    path = os.path.relpath(f"{small_dir}/images.parquet")
+    assert spark.table(register_table(spark, f"{database}.images", path, like="images")).count() > 0
+    with pytest.raises(FileNotFoundError):
+        register_table(spark, f"{database}.nothing", f"{path}.gone", like="images")
+
+
 def test_overwriting_a_tracked_table_feeds_its_changes(spark, database):
     table = f"{database}.vectors"
     assert change_feed(spark, table) is None

@@ -71,6 +71,8 @@ def test_bad_models_and_prompts_are_refused(spark):
         embed_prompt("cat", word_model(spark))
     with pytest.raises(ValueError, match="unknown kind"):
         load_model(spark, {"kind": "magic"})
+    with pytest.raises(ValueError, match="described wrongly"):
+        load_model(spark, {"kind": "word_average", "folder": "words"})
 
 
 def test_the_best_device_is_chosen():

@@ -38,6 +38,11 @@ def test_metrics_rank_only_usable_vectors(points, metric, best):
     assert ranked_ids(search_vector(points, [2, 0], 100, metric=metric)) == best
 
 
+def test_scaling_a_query_scales_its_scores_and_keeps_its_order(points):
+    plain, tripled = (tuples_of(search_vector(points, [factor, 2 * factor])) for factor in (1, 3))
+    assert tripled == [(rank, key, pytest.approx(3 * score)) for rank, key, score in plain]
+
+
 def test_filters_apply_before_ranking(points):
     hits = search_vector(points, [2, 0], 1, filters={"label": 1, "id >=": 2}, columns=["label", "v"])
     assert tuples_of(hits) == [(1, 3, 1, [-1, 0], -2)]
