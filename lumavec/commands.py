@@ -4,8 +4,6 @@ An input is a table name, or a path to Parquet files if it has a slash. A model
 such as '{"kind": "word_average", "path": "models/words.parquet"}'.
 """
 
-import importlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lumavec.indexes.vector_index import VectorIndex
@@ -20,6 +18,7 @@ from lumavec.operators.nearest import as_anchors
 from lumavec.operators.search import DEFAULT_RESULTS
 from lumavec.plans import image_search, indexing, ingest, vector_tables
 from lumavec.plans.dataset_search import DatasetSearch
+from lumavec.queries import ready_made_queries
 from lumavec.sources.catalog import change_feed, overwrite_table, register_table
 from lumavec.sources.folders import read_folder
 from lumavec.sources.tables import read_as
@@ -226,13 +225,11 @@ def dataset_search(
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run a ready-made query, such as search.diverse_search, on a folder of standard tables."""
-    module, _, function = name.partition(".")
-    try:
-        run = getattr(importlib.import_module(f"lumavec.queries.{module}"), function)
-    except (ModuleNotFoundError, AttributeError) as error:
-        raise ValueError(f"there is no query {name!r} in lumavec.queries") from error
-    return run(spark, data_dir)
+    """Run a ready-made query, such as diverse_search, on a folder of standard tables."""
+    queries = ready_made_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query {name!r}; choose one of {', '.join(queries)}")
+    return queries[name](spark, data_dir)
 
 
 COMMANDS = (

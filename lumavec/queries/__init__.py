@@ -4,3 +4,24 @@ Every query takes a session and that folder, and returns a DataFrame. What it st
 scratch database or folder of its own. Where SQL can state a query's result, the ``*_sql`` module
 beside it does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("datasets", "embedding", "vectors", "search", "indexes", "approximate", "evaluation", "requests", "streams")
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of the topic modules that return a DataFrame."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }

@@ -5,6 +5,7 @@ import pytest
 from pyspark import cloudpickle
 
 import tests
+from lumavec.queries import ready_made_queries
 from lumavec.session import build_session
 from lumavec.workspace import scratch_database
 from tests.support.odd_tables import write_empty_tables, write_odd_tables
@@ -19,9 +20,9 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "table_set" in metafunc.fixturenames:
+    if "tables" in metafunc.fixturenames:
         chosen = metafunc.config.getoption("tables", None) or ["sf0.01", "odd", "empty"]
-        metafunc.parametrize("table_set", chosen, indirect=True, scope="session")
+        metafunc.parametrize("tables", chosen, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
+        "spark.driver.memory": "3g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.retainedExecutions": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -50,20 +52,16 @@ def small_dir(data_root):
 
 
 @pytest.fixture(scope="session")
-def table_set(request, spark, data_root, tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("tables")
-    writers = {"odd": write_odd_tables, "empty": write_empty_tables}
-    if request.param not in writers:
-        return Tables(spark, data_root / request.param, scratch), {}
-    writers[request.param](scratch, models_from=data_root / "sf0.001")
-    return Tables(spark, scratch, scratch), NOTHING_IS_SMALL if request.param == "odd" else {}
-
-
-@pytest.fixture
-def tables(spark, table_set):
+def tables(request, spark, data_root, tmp_path_factory):
     """Each set of standard tables. The odd ones run with limits so low that every job takes its large-data path."""
-    tables, settings = table_set
-    with applied(spark, settings):
+    scratch, session = tmp_path_factory.mktemp("tables"), spark.newSession()
+    write = {"odd": write_odd_tables, "empty": write_empty_tables}.get(request.param)
+    if write:
+        write(scratch, models_from=data_root / "sf0.001")
+    with applied(session, NOTHING_IS_SMALL if request.param == "odd" else {}):
+        tables = Tables(session, scratch if write else data_root / request.param, scratch)
+        selected = " ".join(test.name for test in request.session.items if "tables" in test.fixturenames)
+        tables.run_ahead(query for name, query in ready_made_queries().items() if name in selected)
         yield tables
 
 

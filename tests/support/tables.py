@@ -1,5 +1,6 @@
 """A folder of standard tables, as seen by Spark, by DuckDB and by plain Python."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache, cached_property
 
 import duckdb
@@ -16,8 +17,17 @@ class Tables:
     def __init__(self, spark, folder, scratch):
         self.spark, self.folder, self._scratch = spark, folder, scratch
         self.rows, self.pixels = cache(self._rows), cache(self._pixels)
+        self._finished = {}
+
+    def run_ahead(self, queries):
+        """Run queries side by side, since one alone leaves most cores idle. Each failure waits for its own test."""
+        with ThreadPoolExecutor(4) as pool:
+            self._finished = {query: pool.submit(self._run, query) for query in queries}
 
     def run(self, query):
+        return self._finished.pop(query).result() if query in self._finished else self._run(query)
+
+    def _run(self, query):
         return rows_of(query(self.spark, str(self.folder)))
 
     def sql(self, statement):
