@@ -13,7 +13,10 @@ HIT_LINE = "id: %s  title: %s text: '%s' score: %.3f"
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
-    """Lower-case A to Z and leave every other character alone."""
+    """Lower-case A to Z and leave every other character alone.
+
+    Unlike Spark's ``lower``, it doesn't spend seconds loading Unicode tables on first use.
+    """
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 

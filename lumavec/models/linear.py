@@ -1,6 +1,7 @@
 """Two small models whose weights come from tables. Both compute in double precision."""
 
 import re
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -50,7 +51,8 @@ class WordAverage:
     def known_words(self, text: str) -> Column:
         """How many words of the column ``text`` the model knows, repeats included."""
         listed = ", ".join(f"'{word}'" for word in self._shared.value[0] if re.fullmatch(WORD, word)) or "NULL"
-        known = F.expr(f"filter(regexp_extract_all(`{text}`, '{WORD}', 0), word -> lower(word) IN ({listed}))")
+        lowered = f"translate(`{text}`, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+        known = F.expr(f"filter(regexp_extract_all({lowered}, '{WORD}', 0), word -> word IN ({listed}))")
         return F.zeroifnull(F.array_size(known))
 
 

@@ -14,7 +14,7 @@ from lumavec.operators.nearest import Anchors, as_anchors, with_best_anchor
 from lumavec.operators.sizing import fetch_model, in_long_tasks
 from lumavec.operators.totals import group_centroids
 
-# Cells only steer a search. Beyond a few iterations their recall hardly improves.
+# Cells only steer a search. On clustered vectors their recall hardly improves beyond a few iterations.
 CELL_ITERATIONS = 3
 # Every task holds all centroids. Beyond a billion vectors the cells grow instead of their number.
 MOST_CELLS = 1 << 15
@@ -28,11 +28,13 @@ def square_root_cells(vectors: int) -> int:
     return min(MOST_CELLS, math.isqrt(vectors - 1) + 1)
 
 
-def learn_centroids(corpus: Corpus, cells: CellCount = square_root_cells) -> np.ndarray:
+def learn_centroids(
+    corpus: Corpus, cells: CellCount = square_root_cells, iterations: int = CELL_ITERATIONS
+) -> np.ndarray:
     """At most ``cells`` centroids of unit length. ``cells`` is a number, or a function of the number of vectors."""
     with TrainingSet(corpus) as vectors:
         counts = {group: cells(size) if callable(cells) else cells for group, size in vectors.sizes.items()}
-        learned = vectors.fit(vectors.seeds(counts), CELL_ITERATIONS)
+        learned = vectors.fit(vectors.seeds(counts), iterations)
     return unit_rows(learned.get(0, np.empty((0, corpus.dimension))))
 
 

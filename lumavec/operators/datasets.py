@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumavec.functions.text import ascii_lower
 from lumavec.functions.vectors import is_usable
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.joins import lookup
@@ -33,7 +34,7 @@ def verify_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
     listings = manifest.select(
         "path",
         F.col("size_bytes").alias("expected_bytes"),
-        F.lower("sha256").alias("expected_sum"),
+        ascii_lower("sha256").alias("expected_sum"),
         F.lit(True).alias("listed"),
     )
     altered = F.expr("actual_bytes IS NULL OR actual_bytes != expected_bytes OR actual_sum != expected_sum")

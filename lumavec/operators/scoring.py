@@ -100,7 +100,8 @@ def best_places(
     """
     width = scores.shape[1]
     # A score just below the floor may still tie with it once both are rounded.
-    keep = scores > np.reshape(floors - 2 * 10.0**-SCORE_DECIMALS, (-1, 1))
+    lowest = np.maximum(floors - 2 * 10.0**-SCORE_DECIMALS, np.nextafter(EXCLUDED, 0))
+    keep = scores >= np.reshape(lowest, (-1, 1))
     crowded = np.flatnonzero(np.count_nonzero(keep, axis=1) > counts)
     for count in np.unique(counts[crowded]):
         rows = crowded[counts[crowded] == count]

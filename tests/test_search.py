@@ -86,6 +86,13 @@ def test_selection_equals_a_stable_sort(scores, counts):
         assert sorted(columns[rows == row]) == sorted(order[:count])
 
 
+def test_ties_between_huge_scores_go_to_the_lowest_key_in_any_block(spark):
+    corpus = corpus_of(spark, [(-key, [1, 0], None) for key in range(6)])
+    lowest_last = corpus.with_rows(corpus.rows.repartition(1).sortWithinPartitions(F.desc("id")))
+    with applied(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        assert ranked_ids(search_vector(lowest_last, [3e38, 0], 2)) == [-5, -4]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_hits_do_not_depend_on_how_the_work_is_cut(spark, either_path, monkeypatch, partitions):
     monkeypatch.setattr(pairing, "CANDIDATE_SLICE", 11)
