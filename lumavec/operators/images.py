@@ -79,9 +79,8 @@ def tensor_summaries(frame: DataFrame, preprocessing: Preprocessing, image: str
 
     def describe(pixels: np.ndarray) -> tuple:
         samples = preprocessing.resize(pixels)
-        values = preprocessing.standardize(samples, np.float64).ravel()
-        digest = md5(samples.tobytes(), usedforsecurity=False).hexdigest()
-        return samples.shape, digest, values.min(), values.max(), values @ values / len(values)
+        digest = md5(np.ascontiguousarray(samples), usedforsecurity=False).hexdigest()
+        return samples.shape, digest, *preprocessing.value_summary(samples)
 
     columns = "shape array<int>, resized_md5 string, min_value double, max_value double, mean_square double"
     return map_images(frame, image, describe, columns)

@@ -126,6 +126,13 @@ def test_default_tensor(size):
     np.testing.assert_allclose(Preprocessing().tensor(pixels), brute_force.tensor(pixels), atol=1e-6)
 
 
+def test_the_value_summary_is_that_of_the_tensor():
+    preprocessing = Preprocessing(300, mean=(0.1, 0.5, 0.7), deviation=(0.2, 1, 3))
+    samples = preprocessing.resize(random_pixels(9).astype(np.uint8))
+    tensor = preprocessing.standardize(samples, np.float64)
+    assert preprocessing.value_summary(samples) == pytest.approx((tensor.min(), tensor.max(), (tensor**2).mean()))
+
+
 def test_bicubic_resizing_keeps_a_gradient_and_averages_fine_detail():
     bicubic = Preprocessing(size=8, resample="bicubic")
     ramp = np.tile(np.arange(0, 256, 4, dtype=np.uint8)[None, :, None], (64, 1, 3))
