@@ -73,7 +73,7 @@ def embedding_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_images(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """The first images beside their vectors, with sizes in place of the bulky values."""
+    """A quick look at the first images: their labels, their sizes and the lengths of their vectors."""
     return preview(read_table(spark, data_dir, "images"), image_corpus(spark, data_dir), rows)
 
 

@@ -112,7 +112,7 @@ def score_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_threshold_search(spark: SparkSession, data_dir: str, threshold: float = 0.4) -> DataFrame:
-    """All images whose cosine with a saved text reaches the threshold, however many there are."""
+    """All images whose cosine with a saved text reaches the threshold, with no limit on their number."""
     queries, corpus = saved_text_queries(spark, data_dir), image_corpus(spark, data_dir)
     return score_pairs(queries, corpus, {"cosine": "cosine"}, columns=["label"], at_least=threshold)
 
@@ -164,10 +164,10 @@ def format_hit_lines(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def feedback_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved text's hits after it was moved towards its own best images three times."""
+    """Each saved text's hits after three steps of learning from its earlier hits."""
     return feedback_top_k(saved_text_queries(spark, data_dir), spread_image_corpus(spark, data_dir))
 
 
 def diverse_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten hits per saved query vector that are relevant but unlike one another."""
+    """Ten good hits per saved query vector, chosen so that near copies give way to something new."""
     return diverse_top_k(saved_vector_queries(spark, data_dir), image_corpus(spark, data_dir))

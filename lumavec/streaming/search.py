@@ -59,12 +59,19 @@ class RequestAnswering(StreamingJob):
 
 
 class StandingQueries(StreamingJob):
-    """Keeps each query's best ``k`` hits current. A batch is searched alone and merged with the hits so far."""
+    """Keeps each query's best ``k`` hits current. A batch is searched alone and merged with the hits so far.
+
+    It refuses to resume with other queries, which would have missed the earlier batches.
+    """
 
     def __init__(self, arriving: Corpus, queries: DataFrame, folder: str, k: int = DEFAULT_RESULTS):
         super().__init__(arriving.source, folder)
         self._arriving, self._k = arriving, k
         self._queries = materialize(queries.select("query_id", "query_vector"))
+        # Embedding the same texts again may change the last bits of a double.
+        coarse = F.col("query_vector").cast("array<float>")
+        digest = self._queries.agg(F.bit_xor(F.xxhash64("query_id", coarse))).first()[0]
+        self._asked = {"queries": digest, "k": k}
         self._best = VersionedTable(self.spark, f"{self.folder}/hits")
 
     def hits(self) -> DataFrame:
@@ -72,8 +79,11 @@ class StandingQueries(StreamingJob):
         return self._best.read()
 
     def _writer(self) -> DataStreamWriter:
-        if self._best.latest() is None:
+        published = self._best.latest()
+        if published is None:
             self._publish(self._search(no_rows(self.spark, self.source.schema)))
+        elif published.properties != self._asked:
+            raise ValueError(f"{self.folder} holds the hits of other queries; start these in a new folder")
         return self.source.writeStream.foreachBatch(self._merge)
 
     def _search(self, vectors: DataFrame) -> DataFrame:
@@ -86,4 +96,4 @@ class StandingQueries(StreamingJob):
         self._publish(with_rank(known.dropDuplicates(["query_id", *key]), key).where(F.col("rank") <= self._k))
 
     def _publish(self, hits: DataFrame) -> None:
-        self._best.overwrite(hits, ["query_id", "rank"])
+        self._best.overwrite(hits, ["query_id", "rank"], properties=self._asked)

@@ -13,10 +13,11 @@ from lumavec.indexes.text_index import ModelMismatch, TextIndex
 from lumavec.indexes.vector_index import VectorIndex
 from lumavec.operators.corpus import Corpus
 from lumavec.queries.inputs import image_model
+from lumavec.sources.filesystem import Location
 from lumavec.sources.streams import stream_backlog, stream_folder, stream_parquet
 from lumavec.streaming.images import image_embedding, library_ingest
 from lumavec.streaming.index_sync import IndexSync, TextIndexSync
-from lumavec.streaming.job import STATE_ON_DISK
+from lumavec.streaming.job import STATE_ON_DISK, BatchOutput
 from lumavec.streaming.monitoring import ChangeCounts
 from lumavec.streaming.search import RequestAnswering, StandingQueries
 from tests.support.compare import rows_of, tuples_of
@@ -76,6 +77,16 @@ def test_a_backlog_comes_in_several_batches(spark, tmp_path):
         assert os.path.exists(f"{table}-pieces") == (files == 1)
 
 
+def test_a_batch_that_was_written_but_not_published_is_not_read(spark, tmp_path, monkeypatch):
+    output = BatchOutput(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "_adopt", lambda *_: None)
+        output.add(spark.range(5), 0)
+    assert output.read("id bigint").isEmpty()
+    output.add(spark.range(5), 0)
+    assert output.read("id bigint").count() == 5
+
+
 def test_library_ingest_from_a_real_folder(spark, tmp_path):
     root, classes = tmp_path / "my library", frame(spark, [(4, "car")], "label bigint, class_name string")
     (root / "Car/50%+").mkdir(parents=True)
@@ -148,13 +159,15 @@ def test_each_request_is_answered_once(spark, tmp_path, word_model):
 def test_standing_queries(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ROW)
 
-    def job():
+    def job(query=(1, 0)):
         arriving = Corpus(inbox.stream(), vector="v", dimension=2)
-        return StandingQueries(arriving, queries_of(spark, [[1, 0]]), tmp_path, 3)
+        return StandingQueries(arriving, queries_of(spark, [query]), tmp_path, 3)
 
     inbox.deliver((5, [1, 0], 0), (6, [1, 1], 0), (7, [0, 1], 0))
     assert ranked_ids(run_and_crash(job(), tmp_path).hits()) == [5, 6, 7]
     inbox.deliver((1, [3, 3], 0), (2, None, 0))
+    with pytest.raises(ValueError, match="other queries"):
+        job((0, 1)).catch_up()
     assert ranked_ids(resumed(job()).hits()) == [5, 1, 6]
 
 
