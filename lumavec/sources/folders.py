@@ -1,5 +1,6 @@
 """Folders of ordinary files, read and written by the executors."""
 
+import os
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
@@ -33,7 +34,7 @@ def read_folder(spark: SparkSession, root: str, *, with_content: bool = True) ->
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, top = task_filesystem(base)
         for folder in (name for batch in batches for name in batch["name"].to_pylist()):
-            for found in batched(storage.get_file_info(fs.FileSelector(top + folder)), _FILES_PER_TASK):
+            for found in batched(_children(storage, top + folder), _FILES_PER_TASK):
                 yield pa.RecordBatch.from_struct_array(pa.array([_entry(folder, one) for one in found], _ENTRY))
 
     def load_reader() -> BatchFunction:
@@ -56,6 +57,15 @@ def read_folder(spark: SparkSession, root: str, *, with_content: bool = True) ->
     )
 
 
+def _children(storage: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A folder's entries. Arrow lists a folder all at once; on mounted storage they can come one by one."""
+    if isinstance(storage, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (storage.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from storage.get_file_info(fs.FileSelector(folder))
+
+
 def _entry(folder: str, found: fs.FileInfo) -> tuple[str, bool, int, int | None]:
     return f"{folder}/{found.base_name}", found.type == fs.FileType.Directory, (found.mtime_ns or 0) // 1000, found.size
 

@@ -1,5 +1,6 @@
 """The properties of the plans that decide whether they hold up on a large cluster."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -86,3 +87,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_a_single_machine_gets_a_folder_of_its_own():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert workspace.shared_folder(session) == workspace.shared_folder(session) == folders[1]
+    assert os.path.isdir(folders[1])
