@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumavec.functions.filters import one_of
@@ -12,8 +12,10 @@ from lumavec.limits import HOT_KEY_ROWS
 from lumavec.operators.sizing import broadcast_if_small, is_small
 from lumavec.workspace import materialize
 
-# The most keys that are written into a scan's filter, and the most that are treated as hot.
+# The most keys that are written into a scan's filter.
 LISTED_KEYS = 1000
+# A key with less than this share of the rows cannot hold up a stage. It bounds the broadcast list of hot keys.
+_LEAST_HOT_SHARE = 1e-6
 
 
 def only_keys(frame: DataFrame, column: str, keys: pa.Array | pa.ChunkedArray) -> DataFrame:
@@ -40,8 +42,7 @@ def lookup(wanted: DataFrame, records: DataFrame, key: str, how: str = "inner")
     """Join ``records`` to the ``wanted`` rows, in which any key may come very often.
 
     The records are narrowed to the wanted keys before they move: by a filter in the scan if the
-    keys are few, by a broadcast of the keys if those are small enough. Hot keys are salted, because
-    adaptive execution judges skew by bytes and misses narrow rows that each fetch a large record.
+    keys are few, else by their range and, if they are small enough, a broadcast of the keys.
     ``wanted`` is read more than once. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
@@ -50,30 +51,49 @@ def lookup(wanted: DataFrame, records: DataFrame, key: str, how: str = "inner")
     busiest = demand.orderBy(F.desc("_rows")).limit(LISTED_KEYS + 1).toArrow()
     if busiest.num_rows <= LISTED_KEYS and pa.types.is_integer(busiest[key].type):
         records = only_keys(records, key, busiest[key])
-    elif is_small(demand.select(key)):
-        records = records.join(F.broadcast(demand.select(key)), key, "left_semi")
+    else:
+        records = records.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+        if is_small(demand.select(key)):
+            records = records.join(F.broadcast(demand.select(key)), key, "left_semi")
 
-    rows_per_task = HOT_KEY_ROWS.of(wanted.sparkSession)
-    hot = busiest.filter(pc.field("_rows") > rows_per_task)
-    return _salted_join(wanted, records, key, how, hot, rows_per_task) if hot else wanted.join(records, key, how)
+    if not busiest.filter(pc.field("_rows") > HOT_KEY_ROWS.of(wanted.sparkSession)):
+        return wanted.join(records, key, how)
+    # Serial numbers tell even equal rows apart. They are checkpointed, so a task that is run again salts alike.
+    numbered = materialize(wanted.withColumn("_serial", F.monotonically_increasing_id()))
+    return salted_join(numbered, records, [key], how, salt=F.col("_serial")).drop("_serial")
+
+
+def join_many_to_one(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, *, salt: Column) -> DataFrame:
+    """Join a ``table`` to ``rows`` with skewed keys: by broadcast if its measured size allows, else salted."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, how, salt=salt)
 
 
-def _salted_join(
-    wanted: DataFrame, records: DataFrame, key: str, how: str, hot: pa.Table, rows_per_task: int
-) -> DataFrame:
-    shares = wanted.sparkSession.createDataFrame(hot).select(
-        F.col(key).alias("_hot_key"), F.ceil(F.col("_rows") / rows_per_task).alias("_shares")
+def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, *, salt: Column) -> DataFrame:
+    """An inner or left join that deals the ``rows`` of every hot key to several tasks, by their ``salt``.
+
+    Adaptive execution is not enough: it judges skew by bytes, and so misses narrow rows that each
+    fetch a large record. The keys of ``rows`` are read twice.
+    """
+    key, digest = list(key), F.xxhash64(*key)
+    rows_per_task = HOT_KEY_ROWS.of(rows.sparkSession)
+    demand = rows.groupBy(digest.alias("_hot_key")).agg(F.count("*").alias("_rows"))
+    hot = materialize(demand.where(F.col("_rows") > rows_per_task))
+    hot_rows = hot.agg(F.sum("_rows")).first()[0]
+    if not hot_rows:
+        return rows.join(table, key, how)
+    shares = hot.where(F.col("_rows") >= hot_rows * _LEAST_HOT_SHARE).select(
+        "_hot_key", F.ceil(F.col("_rows") / rows_per_task).alias("_shares")
     )
 
-    def with_shares(frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(shares), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    def salted(frame: DataFrame, value: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(shares), digest == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", value).drop("_hot_key", "_shares")
 
     count = F.coalesce("_shares", F.lit(1))
-    # Serial numbers tell even equal rows apart. They are checkpointed, so a task that is run again salts alike.
-    numbered = materialize(wanted.withColumn("_serial", F.monotonically_increasing_id()))
-    salted = with_shares(numbered).select(*wanted.columns, F.pmod(F.xxhash64("_serial"), count).alias("_salt"))
-    copies = with_shares(records).select(*records.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    copies = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted(rows, F.pmod(F.xxhash64(salt), count)).join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def attach_records(hits: DataFrame, records: DataFrame, key: str = "id") -> DataFrame:

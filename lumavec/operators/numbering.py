@@ -1,8 +1,6 @@
 """Positions without gaps, and the operations that address rows by position."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumavec.operators.joins import lookup
@@ -24,10 +22,9 @@ def positions(frame: DataFrame, key: str, output: str = "index", start: int = 0)
     )
     # One row per partition.
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-    sizes = sizes.toArrow().sort_by("_range")
-    rows, first = sizes["rows"].to_numpy(), sizes["first"].to_numpy()
-    shifts = pa.table({"_range": sizes["_range"], "_shift": start + np.cumsum(rows) - rows - first})
-    shifted = ranges.join(F.broadcast(frame.sparkSession.createDataFrame(shifts)), "_range")
+    before = F.sum("rows").over(Window.orderBy("_range")) - F.col("rows")
+    shifts = sizes.select("_range", (before - F.col("first") + start).alias("_shift"))
+    shifted = ranges.join(F.broadcast(shifts), "_range")
     return shifted.select(key, (F.col("_serial") + F.col("_shift")).alias(output))
 
 

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from lumavec.limits import BROADCAST_BYTES, MODEL_BYTES, Limit
 from lumavec.workspace import materialize
@@ -39,11 +39,13 @@ def fetch_model(frame: DataFrame, dimension: int) -> pa.Table:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame of scalar columns is within the broadcast limit, by measuring it."""
+    """Whether a frame is within the broadcast limit, by measuring it."""
     size = F.lit(_FIELD_BYTES * len(frame.columns))
     for field in frame.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     return (frame.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES.of(frame.sparkSession)
 
 

@@ -44,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table: it is compressed, and later reads skip unused columns."""
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
     folder = f"{shared_folder(spark)}/lumavec-{uuid.uuid4().hex}"
