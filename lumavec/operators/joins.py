@@ -63,22 +63,26 @@ def lookup(wanted: DataFrame, records: DataFrame, key: str, how: str = "inner")
     return salted_join(numbered, records, [key], how, salt=F.col("_serial")).drop("_serial")
 
 
-def join_many_to_one(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, *, salt: Column) -> DataFrame:
+def join_many_to_one(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, *, salt: Column, counts: str | None = None
+) -> DataFrame:
     """Join a ``table`` to ``rows`` with skewed keys: by broadcast if its measured size allows, else salted."""
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), how)
-    return salted_join(rows, table, key, how, salt=salt)
+    return salted_join(rows, table, key, how, salt=salt, counts=counts)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, *, salt: Column) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, *, salt: Column, counts: str | None = None
+) -> DataFrame:
     """An inner or left join that deals the ``rows`` of every hot key to several tasks, by their ``salt``.
 
     Adaptive execution is not enough: it judges skew by bytes, and so misses narrow rows that each
-    fetch a large record. The keys of ``rows`` are read twice.
+    fetch a large record. The rows of each key are counted first, unless the table has ``counts``.
     """
     key, digest = list(key), F.xxhash64(*key)
     rows_per_task = HOT_KEY_ROWS.of(rows.sparkSession)
-    demand = rows.groupBy(digest.alias("_hot_key")).agg(F.count("*").alias("_rows"))
+    demand = (table.select(digest, counts) if counts else rows.groupBy(digest).count()).toDF("_hot_key", "_rows")
     hot = materialize(demand.where(F.col("_rows") > rows_per_task))
     hot_rows = hot.agg(F.sum("_rows")).first()[0]
     if not hot_rows:
