@@ -1,65 +1,56 @@
 """Image bytes to 8-bit RGB pixels: grey repeated, palette looked up, alpha dropped.
 
-Pillow does the work where it is installed. Otherwise small NumPy readers cover PNG, uncompressed
-BMP and baseline JPEG, and report other variants of these formats as ``needs_pillow``.
+Pillow does the work. On an executor without it, the Java runtime's codecs do.
 """
 
 import io
-import struct
-import zlib
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from lumavec.imaging.formats import SIGNATURES, UnreadableImage, check_size
-from lumavec.imaging.jpeg import read_jpeg
-from lumavec.imaging.lossless import read_bmp, read_png
-
-# What reading past the end of a file, or by its wrong header values, raises.
-_DAMAGE = (ArithmeticError, EOFError, LookupError, OSError, SyntaxError, ValueError, struct.error, zlib.error)
+from lumavec.imaging.formats import format_of, is_complete
+from lumavec.imaging.java_codecs import read_with_java
 
 
 class Decoded(NamedTuple):
-    """Either ``pixels`` (height, width, 3) or the ``problem`` that kept them from being read."""
+    """Either ``pixels`` (height, width, 3) or the ``problem`` that kept them from being read.
+
+    That is ``empty``, ``not_an_image``, ``damaged``, or ``out_of_memory`` if the machine cannot hold the one image.
+    """
 
     pixels: np.ndarray | None
     problem: str | None
 
 
 def load_decoder() -> Callable[[bytes | None], Decoded]:
-    """The best decoder on this machine. It never raises for bad bytes."""
-    readers = _readers()
+    """A decoder for every complete PNG, JPEG and BMP file. It never raises for bad bytes."""
+    read = _reader()
 
     def decode(data: bytes | None) -> Decoded:
         if not data:
             return Decoded(None, "empty")
-        name = next((name for name, start in SIGNATURES.items() if data.startswith(start)), None)
-        if name is None:
+        if format_of(data) is None:
             return Decoded(None, "not_an_image")
         try:
-            return Decoded(readers[name](data), None)
-        except UnreadableImage as problem:
-            return Decoded(None, str(problem))
-        except _DAMAGE:
+            return Decoded(read(data), None) if is_complete(data) else Decoded(None, "damaged")
+        except MemoryError:
+            return Decoded(None, "out_of_memory")
+        except (EOFError, OSError, SyntaxError, ValueError):
             return Decoded(None, "damaged")
 
     return decode
 
 
-def _readers() -> dict[str, Callable[[bytes], np.ndarray]]:
+def _reader() -> Callable[[bytes], np.ndarray]:
     try:
         from PIL import Image
     except ImportError:
-        return {"png": read_png, "jpeg": read_jpeg, "bmp": read_bmp}
+        return read_with_java
+    Image.MAX_IMAGE_PIXELS = None
 
     def read(data: bytes) -> np.ndarray:
-        try:
-            Image.open(io.BytesIO(data)).verify()
-        except Image.DecompressionBombError as error:
-            raise UnreadableImage("too_large") from error
         with Image.open(io.BytesIO(data)) as image:
-            check_size(*image.size)
             return np.asarray(image.convert("RGB"))
 
-    return dict.fromkeys(SIGNATURES, read)
+    return read

@@ -1,32 +1,34 @@
-"""The image formats that the library knows, and what their readers share."""
+"""The image formats that the library knows."""
 
-import numpy as np
+import struct
+import zlib
 
 # Each format's leading bytes and usual file extensions.
 SIGNATURES = {"png": b"\x89PNG\r\n\x1a\n", "jpeg": b"\xff\xd8\xff", "bmp": b"BM"}
 EXTENSIONS = {"png": ("png",), "jpeg": ("jpg", "jpeg"), "bmp": ("bmp",)}
 
-# A few bytes can declare an image that fills a worker's memory.
-MAX_PIXELS = 1 << 27
-
-
-class UnreadableImage(Exception):
-    """The message is the reason: ``empty``, ``not_an_image``, ``damaged``, ``too_large`` or ``needs_pillow``."""
-
-
-def require(condition: bool, reason: str = "damaged") -> None:
-    if not condition:
-        raise UnreadableImage(reason)
-
-
-def check_size(width: int, height: int) -> None:
-    require(width > 0 and height > 0)
-    require(width * height <= MAX_PIXELS, "too_large")
-
-
-def unpack_samples(lines: np.ndarray, depth: int) -> np.ndarray:
-    """Split lines of bytes into samples of 1, 2, 4 or 8 bits."""
-    if depth == 8:
-        return lines
-    shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
-    return ((lines[:, :, None] >> shifts) & ((1 << depth) - 1)).reshape(len(lines), -1)
+# The JPEG markers that start a scan and end the image.
+_START_OF_SCAN, _END_OF_IMAGE = b"\xff\xda", b"\xff\xd9"
+
+
+def format_of(data: bytes) -> str | None:
+    return next((name for name, start in SIGNATURES.items() if data.startswith(start)), None)
+
+
+def is_complete(data: bytes) -> bool:
+    """Whether an image file runs to its end. Codecs forgive a missing end, each in its own way."""
+    match format_of(data):
+        case "jpeg":
+            return data.find(_END_OF_IMAGE, data.find(_START_OF_SCAN)) >= 0
+        case "bmp":
+            return len(data) >= int.from_bytes(data[2:6], "little")
+    start = len(SIGNATURES["png"])
+    while start + 12 <= len(data):
+        length, kind = struct.unpack_from(">I4s", data, start)
+        end = start + 8 + length
+        if data[end : end + 4] != zlib.crc32(data[start + 4 : end]).to_bytes(4):
+            return False
+        if kind == b"IEND":
+            return True
+        start = end + 4
+    return False

@@ -1,14 +1,12 @@
 """Two small models whose weights come from tables. Both compute in double precision."""
 
 import re
-import string
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lumavec.imaging.preprocessing import Preprocessing, centre_square, nearest_positions
 from lumavec.models.files import short_digest
@@ -35,26 +33,24 @@ class WordAverage:
         self._shared = word_weights.sparkSession.sparkContext.broadcast((words, weights))
 
     def load(self) -> Callable[[list[str]], np.ndarray]:
+        encode = self.load_counting()
+        return lambda texts: encode(texts)[1]
+
+    def load_counting(self) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+        """Like ``load``, but the embeddings come after the number of known words in each text, repeats included."""
         words, weights = self._shared.value
         numbers, find_words = {word: number for number, word in enumerate(words)}, re.compile(WORD).findall
 
-        def encode(texts: list[str]) -> np.ndarray:
+        def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             known = [[numbers[word] for word in map(str.lower, find_words(text)) if word in numbers] for text in texts]
             lengths = np.array([len(found) for found in known])
             used, columns = np.unique(np.concatenate(known).astype(int), return_inverse=True)
             counts = np.zeros((len(texts), len(used)))
             np.add.at(counts, (np.repeat(np.arange(len(texts)), lengths), columns), 1)
-            return counts @ weights[used] / np.where(lengths > 0, lengths, np.nan)[:, None]
+            return lengths, counts @ weights[used] / np.where(lengths > 0, lengths, np.nan)[:, None]
 
         return encode
 
-    def known_words(self, text: str) -> Column:
-        """How many words of the column ``text`` the model knows, repeats included."""
-        listed = ", ".join(f"'{word}'" for word in self._shared.value[0] if re.fullmatch(WORD, word)) or "NULL"
-        lowered = f"translate(`{text}`, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-        known = F.expr(f"filter(regexp_extract_all({lowered}, '{WORD}', 0), word -> word IN ({listed}))")
-        return F.zeroifnull(F.array_size(known))
-
 
 class PatchProjection:
     """Embeds an image as a weighted sum of the mean values of a grid of patches of its tensor.
@@ -81,6 +77,8 @@ class PatchProjection:
 
         def features(pixels: np.ndarray) -> np.ndarray:
             square = centre_square(pixels)
+            if len(square) > self.PREPROCESSING.size:
+                square = self.PREPROCESSING.resize(square).transpose(1, 2, 0)
             side = len(square)
             if side not in poolings:
                 poolings[side] = self._pooling(side)

@@ -1,6 +1,6 @@
 """Running a model over a column of texts or images. Each task loads the model once and feeds it batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumavec.functions.vectors import is_usable
-from lumavec.imaging.decode import load_decoder
+from lumavec.imaging.decode import Decoded, load_decoder
 from lumavec.models.encoders import ImageEncoder, TextEncoder
+from lumavec.models.linear import WordAverage
 from lumavec.models.tokenizer import Tokenizer
 from lumavec.operators.batches import ELEMENT_TYPES, BatchFunction, derive_columns, row_norms, to_lists, to_matrix
 
 # How many texts or images a model is given at a time, unless the caller says otherwise.
 BATCH_SIZE = 16
+_PIXEL_BYTES = 1 << 27
 
 
 def _embed_present(encode: Callable[[list], np.ndarray], inputs: Sequence, dimension: int, element: str) -> pa.Array:
@@ -30,6 +32,20 @@ def _embed_present(encode: Callable[[list], np.ndarray], inputs: Sequence, dimen
     return to_lists(vectors[finite].astype(ELEMENT_TYPES[element]), present)
 
 
+def _within_memory(images: Iterator[Decoded]) -> Iterator[list[Decoded]]:
+    """Groups that end early if their pixels grow large, so that huge images are held one at a time."""
+    group, size = [], 0
+    for decoded in images:
+        group.append(decoded)
+        size += 0 if decoded.problem else decoded.pixels.nbytes
+        if size > _PIXEL_BYTES:
+            yield group
+            group.clear()
+            size = 0
+    if group:
+        yield group
+
+
 def embed_texts(
     frame: DataFrame,
     encoder: TextEncoder,
@@ -50,6 +66,22 @@ def embed_texts(
     return derive_columns(frame, load, f"{output} array<{element}>", consumed=consumed, batch_size=batch_size)
 
 
+def embed_known_words(frame: DataFrame, model: WordAverage, text: str = "text") -> DataFrame:
+    """Replace ``text`` with ``n_known``, how many of its words the model knows, and its ``text_embedding``."""
+
+    def load() -> BatchFunction:
+        encode = model.load_counting()
+
+        def embed(batch: pa.RecordBatch) -> list[pa.Array]:
+            counts, vectors = encode(batch[text].fill_null("").to_pylist())
+            return [pa.array(counts, pa.int32()), to_lists(vectors[counts > 0].astype(np.float32), counts > 0)]
+
+        return embed
+
+    columns = "n_known int, text_embedding array<float>"
+    return derive_columns(frame, load, columns, consumed=[text], batch_size=BATCH_SIZE)
+
+
 def embed_images(
     frame: DataFrame,
     encoder: ImageEncoder,
@@ -68,11 +100,12 @@ def embed_images(
         decode, encode = load_decoder(), encoder.load()
 
         def embed(batch: pa.RecordBatch) -> list[pa.Array]:
-            pixels, problems = zip(*map(decode, batch[image].to_pylist()))
-            vectors = _embed_present(encode, pixels, encoder.dimension, element)
-            failed = vectors.is_null().to_pylist()
-            reasons = [(problem or "no_embedding") if null else None for problem, null in zip(problems, failed)]
-            return [vectors, pa.array(reasons, pa.string())]
+            vectors, reasons = [], []
+            for group in _within_memory(map(decode, batch[image].to_pylist())):
+                vectors.append(_embed_present(encode, [one.pixels for one in group], encoder.dimension, element))
+                failed = vectors[-1].is_null().to_pylist()
+                reasons += [(one.problem or "no_embedding") if null else None for one, null in zip(group, failed)]
+            return [pa.concat_arrays(vectors), pa.array(reasons, pa.string())]
 
         return embed
 
@@ -114,6 +147,14 @@ def embed_prompt(prompt: str | None, encoder: TextEncoder) -> np.ndarray:
     return vector
 
 
+def embed_picture(file: bytes, encoder: ImageEncoder) -> np.ndarray:
+    """The embedding of a single image file. An unreadable one is refused."""
+    pixels, problem = load_decoder()(file)
+    if problem:
+        raise ValueError(f"the query image is unreadable: {problem}")
+    return np.asarray(encoder.load()([pixels]), np.float64)[0]
+
+
 def text_queries(queries: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Turn ``query_text`` into ``query_vector``, leaving out the queries that have no embedding."""
     embedded = embed_texts(queries, encoder, "query_text", "query_vector", element="double")

@@ -2,6 +2,7 @@
 
 import struct
 import sys
+import zlib
 from unittest import mock
 
 import numpy as np
@@ -11,7 +12,9 @@ from hypothesis import strategies as st
 
 from lumavec.imaging.decode import load_decoder
 from lumavec.imaging.preprocessing import Preprocessing
+from lumavec.operators.embedding import embed_images
 from lumavec.operators.images import decode_images, image_tensors
+from lumavec.queries.inputs import image_model
 from tests.support import brute_force, image_files
 from tests.support.image_files import bmp_file, converted, decode_with_spark, png_chunk, png_file, random_pixels
 from tests.support.vectors import frame
@@ -85,15 +88,42 @@ def test_jpeg_with_restart_markers(spark, decode):
     assert np.array_equal(decode(joined).pixels, np.hstack([decode(half).pixels for half in halves]))
 
 
-def test_progressive_jpeg_is_reported_not_misread(spark, decode):
-    assert decode(converted(spark, png_file(GRADIENT), "jpeg", progressive=True)) == (None, "needs_pillow")
+def test_progressive_jpeg(spark, decode):
+    jpeg = converted(spark, png_file(GRADIENT), "jpeg", progressive=True)
+    assert np.abs(decode(jpeg).pixels - GRADIENT).mean() < 2
+    assert decode(jpeg[: len(jpeg) // 2]).problem == "damaged"
+
+
+def test_a_cut_jpeg_is_not_saved_by_the_end_of_its_thumbnail(spark, decode, files):
+    jpeg = converted(spark, png_file(random_pixels(1, 40, 40)), "jpeg")
+    with_thumbnail = jpeg[:20] + b"\xff\xfe" + struct.pack(">H", 2 + len(files[2])) + files[2] + jpeg[20:]
+    assert [decode(data).problem for data in (with_thumbnail, with_thumbnail[:-200])] == [None, "damaged"]
+
+
+def test_bit_field_bmp(decode):
+    height, width, _ = GRADIENT.shape
+    body = np.dstack([GRADIENT[::-1], np.zeros((height, width))]).astype(np.uint8).tobytes()
+    header = struct.pack("<IiiHHI20x3I", 40, width, height, 1, 32, 3, 0xFF, 0xFF00, 0xFF0000)
+    file = b"BM" + struct.pack("<III", 66 + len(body), 0, 66) + header + body
+    assert np.array_equal(decode(file).pixels, GRADIENT)
+
+
+def test_a_huge_image_is_embedded_like_a_small_one(spark, small_dir):
+    def white(side):
+        header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 8, image_files.GREY, 0, 0, 0))
+        body = png_chunk(b"IDAT", zlib.compress((b"\0" + b"\xff" * side) * side, 1))
+        return b"\x89PNG\r\n\x1a\n" + header + body + png_chunk(b"IEND", b"")
+
+    images = frame(spark, [(white(3),), (white(11_600),), (b"junk",)], "image binary").coalesce(1)
+    small, huge, junk = embed_images(images, image_model(spark, small_dir)).collect()
+    assert huge.image_embeddings == pytest.approx(small.image_embeddings) and junk.problem == "not_an_image"
 
 
 def test_reasons_for_unreadable_bytes(decode):
     header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", 10**6, 10**6, 8, 2, 0, 0, 0))
-    huge = b"\x89PNG\r\n\x1a\n" + header + png_chunk(b"IEND", b"")
-    problems = [decode(data).problem for data in (None, b"", b"<html>", b"BMW notes", huge)]
-    assert problems == ["empty", "empty", "not_an_image", "damaged", "too_large"]
+    header_only = b"\x89PNG\r\n\x1a\n" + header + png_chunk(b"IEND", b"")
+    problems = [decode(data).problem for data in (None, b"", b"<html>", b"BMW notes", header_only)]
+    assert problems == ["empty", "empty", "not_an_image", "damaged", "damaged"]
 
 
 def test_a_file_cut_anywhere_is_unreadable(decode, files):
@@ -117,7 +147,7 @@ def test_pillow_is_preferred_where_installed():
     image.__enter__.return_value = image
     image.convert.return_value = [[[1, 2, 3]]]
     with mock.patch.dict(sys.modules, PIL=mock.Mock(**{"Image.open.return_value": image})):
-        assert load_decoder()(b"\xff\xd8\xff").pixels.tolist() == [[[1, 2, 3]]]
+        assert load_decoder()(png_file(GRADIENT)).pixels.tolist() == [[[1, 2, 3]]]
 
 
 @pytest.mark.parametrize("size", [(1, 1), (5, 300), (251, 230)])
