@@ -1,14 +1,18 @@
 """Folders of ordinary files, read and written by the executors."""
 
 import os
+import uuid
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
 from lumavec.operators.batches import BatchFunction, derive_columns
 from lumavec.sources.filesystem import Location, task_filesystem
@@ -37,10 +41,6 @@ def read_folder(spark: SparkSession, root: str, *, with_content: bool = True) ->
             for found in batched(_children(storage, top + folder), _FILES_PER_TASK):
                 yield pa.RecordBatch.from_struct_array(pa.array([_entry(folder, one) for one in found], _ENTRY))
 
-    def load_reader() -> BatchFunction:
-        storage, top = task_filesystem(base)
-        return lambda batch: [pa.array((_read(storage, top + name) for name in batch["name"].to_pylist()), pa.binary())]
-
     levels, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
     while count := folders.count():
         levels.append(materialize(folders.repartition(min(count, cores), "name").mapInArrow(list_entries, _ENTRY_DDL)))
@@ -48,12 +48,85 @@ def read_folder(spark: SparkSession, root: str, *, with_content: bool = True) ->
     files = reduce(DataFrame.union, levels).where("NOT is_folder")
     if with_content:
         files = files.repartition(max(cores, files.count() // _FILES_PER_TASK), "name")
-        files = derive_columns(files, load_reader, "content binary", batch_size=_FILES_PER_BATCH)
+        files = _with_content(files, base)
+    return _as_library(files, root)
+
+
+def stream_folder(spark: SparkSession, root: str, ledger: str) -> DataFrame:
+    """Every file that is under ``root`` or arrives there, with the columns of ``read_folder``.
+
+    Spark's file source would skip empty files and names like ``_DSC0001.jpg``. Each listing notes the
+    files that are new in the folder ``ledger``, which belongs to one job like its checkpoint.
+    """
+    notes = Location(spark, ledger)
+    notes.make_folder()
+    base = Location(spark, root).qualified()
+    spark.dataSource.register(_Arrivals)
+    arrivals = spark.readStream.load(format=_Arrivals.name(), root=base, ledger=notes.qualified())
+    return _as_library(_with_content(arrivals, base), root)
+
+
+class _Arrivals(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "lumavec_arrivals"
+
+    def schema(self) -> str:
+        return _ENTRY_DDL
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ArrivalReader(self.options["root"], self.options["ledger"])
+
+
+class _ArrivalReader(DataSourceStreamReader):
+    """An offset counts the pages of the ledger. A page is never changed, so a batch can be replayed."""
+
+    def __init__(self, root: str, ledger: str):
+        self._root, self._ledger = root, ledger
+
+    def initialOffset(self) -> dict:
+        return {"pages": 0}
+
+    def latestOffset(self) -> dict:
+        notes, ledger = task_filesystem(self._ledger)
+        pages = [page.path for page in notes.get_file_info(fs.FileSelector(ledger)) if page.extension == "parquet"]
+        seen = {name for page in pages for name in pq.read_table(page, filesystem=notes)["name"].to_pylist()}
+        fresh = (entry for entry in _walk(*task_filesystem(self._root)) if entry[0] not in seen)
+        for entries in batched(fresh, _FILES_PER_TASK):
+            pages.append(f"{ledger}/{len(pages)}.parquet")
+            draft = f"{ledger}/{uuid.uuid4().hex}.draft"
+            pq.write_table(pa.Table.from_struct_array(pa.array(entries, _ENTRY)), draft, filesystem=notes)
+            notes.move(draft, pages[-1])
+        return {"pages": len(pages)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return list(map(InputPartition, range(start["pages"], end["pages"])))
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        notes, ledger = task_filesystem(self._ledger)
+        yield from pq.read_table(f"{ledger}/{partition.value}.parquet", filesystem=notes).to_batches()
+
+
+def _walk(storage: fs.FileSystem, top: str, folder: str = "") -> Iterator[tuple]:
+    for found in _children(storage, top + folder):
+        entry = name, is_folder, _, _ = _entry(folder, found)
+        yield from _walk(storage, top, name) if is_folder else [entry]
+
+
+def _with_content(files: DataFrame, base: str) -> DataFrame:
+    def load_reader() -> BatchFunction:
+        storage, top = task_filesystem(base)
+        return lambda batch: [pa.array((_read(storage, top + name) for name in batch["name"].to_pylist()), pa.binary())]
+
+    return derive_columns(files, load_reader, "content binary", batch_size=_FILES_PER_BATCH)
+
+
+def _as_library(files: DataFrame, root: str) -> DataFrame:
     return files.select(
         F.concat(F.lit(root.rstrip("/")), "name").alias("path"),
         F.timestamp_micros("micros").alias("modified_at"),
         F.zeroifnull("size_bytes").alias("size_bytes"),
-        *(["content"] if with_content else []),
+        *(["content"] if "content" in files.columns else []),
     )
 
 

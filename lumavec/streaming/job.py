@@ -35,7 +35,8 @@ class StreamingJob(ABC):
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        settings = dict(STATE_ON_DISK)
+        # Otherwise a source written in Python would stop catching up after the one batch that a restart replays.
+        settings = STATE_ON_DISK | {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}
         if is_single_machine(self.spark):
             # Every batch opens and commits a store per partition, and state partitions are never merged.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)

@@ -14,7 +14,8 @@ from lumavec.indexes.vector_index import VectorIndex
 from lumavec.operators.corpus import Corpus
 from lumavec.queries.inputs import image_model
 from lumavec.sources.filesystem import Location
-from lumavec.sources.streams import stream_backlog, stream_folder, stream_parquet
+from lumavec.sources.folders import stream_folder
+from lumavec.sources.streams import stream_backlog, stream_parquet
 from lumavec.streaming.images import image_embedding, library_ingest
 from lumavec.streaming.index_sync import IndexSync, TextIndexSync
 from lumavec.streaming.job import STATE_ON_DISK, BatchOutput
@@ -92,17 +93,21 @@ def test_library_ingest_from_a_real_folder(spark, tmp_path):
     (root / "Car/50%+").mkdir(parents=True)
 
     def job():
-        return library_ingest(stream_folder(spark, str(root)), classes, str(root), tmp_path)
+        return library_ingest(stream_folder(spark, str(root), f"{tmp_path}/ledger"), classes, str(root), tmp_path)
 
     (root / "Car/50%+/a.txt").write_bytes(PNG)
     (root / "Car/notes.png").write_bytes(b"notes")
     run_and_crash(job(), tmp_path)
     (root / "old.png").write_bytes(PNG)
+    (root / "Car/_DSC0001.jpg").write_bytes(PNG)
+    (root / ".empty").touch()
     os.utime(root / "old.png", (10**9, 10**9))
     done = resumed(job())
-    expected = [(f"{root}/Car/50%+/a.txt", 4, PNG), (f"{root}/old.png", None, PNG)]
+    labels = {"Car/50%+/a.txt": 4, "Car/_DSC0001.jpg": 4, "old.png": None}
+    expected = [(f"{root}/{name}", label, PNG) for name, label in labels.items()]
     assert tuples_of(done.accepted().select("path", "label", "image")) == expected
-    assert tuples_of(done.quarantined().select("path", "reason")) == [(f"{root}/Car/notes.png", "not_an_image")]
+    left_out = [(f"{root}/.empty", "empty"), (f"{root}/Car/notes.png", "not_an_image")]
+    assert tuples_of(done.quarantined().select("path", "reason")) == left_out
 
 
 def test_image_embedding(spark, small_dir, tmp_path):
