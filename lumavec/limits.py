@@ -27,5 +27,7 @@ TILE_BYTES = Limit("spark.lumavec.tileBytes", 64 * MIB)
 HOT_KEY_ROWS = Limit("spark.lumavec.hotKeyRows", 20_000)
 # A query that comes more often than this is answered once and its hits are copied.
 REPEATED_QUERY_ROWS = Limit("spark.lumavec.repeatedQueryRows", 1_000)
+# A list of more hits than this is ranked by several tasks.
+LIST_ROWS = Limit("spark.lumavec.listRows", 10_000)
 # A versioned table is not rewritten for fewer bytes of pending changes than this.
 COMPACTION_BYTES = Limit("spark.lumavec.compactionBytes", 256 * MIB)

@@ -16,15 +16,17 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lumavec.functions.filters import filter_predicate
 from lumavec.functions.vectors import check_metric, fingerprint, is_well_formed, rounded_score
-from lumavec.limits import BROADCAST_BYTES, REPEATED_QUERY_ROWS
+from lumavec.limits import BROADCAST_BYTES, LIST_ROWS, REPEATED_QUERY_ROWS
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.joins import LISTED_KEYS, lookup
+from lumavec.operators.joins import LISTED_KEYS, attach_records, lookup
+from lumavec.operators.numbering import positions
 from lumavec.operators.pairing import BlockJob, BlockPairs
 from lumavec.operators.scoring import (
     EXCLUDED,
@@ -35,6 +37,7 @@ from lumavec.operators.scoring import (
     rounded,
     score_block,
 )
+from lumavec.operators.sizing import broadcast_if_small
 from lumavec.workspace import materialize
 
 SCORE = "similarity_score"
@@ -62,22 +65,52 @@ def top_k(
     ``per`` names a corpus column whose every value gets a ranking of its own.
     ``many_queries`` skips the attempt to broadcast the queries, which are then read several times.
     """
+    own_counts = "num_results" in queries.columns
     queries = with_options(queries, k, metric).where(is_well_formed("query_vector", corpus.dimension))
     shown = _distinct(*corpus.key, *columns, per)
-    schema = _hit_schema(queries.select("query_id", "num_results"), corpus, shown, [SCORE])
-    work = partial(_local_best, key=corpus.key, shown=shown, per=per)
-    job = BlockJob(corpus, shown + _filtered_columns(queries, corpus), work, schema, within, per)
-
-    def ranked(hits: DataFrame) -> DataFrame:
-        best = with_rank(hits, corpus.key, _distinct("query_id", per)).where("rank <= num_results")
-        return best.select("query_id", "rank", *shown, SCORE)
-
-    if not many_queries:
-        few = job.fetch_queries(queries)
-        if few is not None:
-            return ranked(job.by_broadcast(few))
-        queries = materialize(queries)
-    return _answer_repeats_once(queries, lambda distinct: ranked(job.in_tiles(distinct)))
+    # Every task sends its own best hits on, so their vectors are fetched only after ranking.
+    late = [corpus.vector] if corpus.vector in shown and len(corpus.key) == 1 else []
+    carried = [name for name in shown if name not in late]
+    schema = _hit_schema(queries.select("query_id", "num_results"), corpus, carried, [SCORE])
+    work = partial(_local_best, key=corpus.key, shown=carried, per=per)
+    job = BlockJob(corpus, carried + _filtered_columns(queries, corpus), work, schema, within, per)
+    ranked = partial(best_of_lists, key=corpus.key, lists=_distinct("query_id", per))
+
+    few = None if many_queries else job.fetch_queries(queries)
+    if few is not None:
+        hits = ranked(job.by_broadcast(few), pc.max(few["num_results"]).as_py() or k)
+    else:
+        queries = queries if many_queries else materialize(queries)
+        longest = longest_list(queries) if own_counts else k
+        hits = _answer_repeats_once(queries, lambda distinct: ranked(job.in_tiles(distinct), longest))
+    if late:
+        hits = attach_records(hits, corpus.rows.select(*corpus.key, *late), *corpus.key)
+    return hits.select("query_id", "rank", *shown, SCORE)
+
+
+def longest_list(queries: DataFrame) -> int:
+    return queries.agg(F.max("num_results")).first()[0] or 1
+
+
+def best_of_lists(hits: DataFrame, longest: int, key: Sequence[str], lists: Sequence[str] = ("query_id",)) -> DataFrame:
+    """The best ``num_results`` hits of each list, with their ``rank``. No list asks for more than ``longest``.
+
+    A very long list is sorted in ranges by many tasks instead of in one window.
+    """
+    limit = LIST_ROWS.of(hits.sparkSession)
+    is_long = F.col("num_results") > limit
+    if longest <= limit:
+        # A literal bound lets Spark cut the lists before the shuffle as well.
+        return with_rank(hits, key, lists).where(F.col("rank") <= longest).where("rank <= num_results")
+
+    hits = materialize(hits)
+    order = F.struct(F.struct(*lists).alias("_list"), -rounded_score(SCORE), F.struct(*key), F.struct("*").alias("hit"))
+    placed = positions(hits.where(is_long).select(order.alias("order")), "order", "_place").select("order.*", "_place")
+    starts = materialize(placed.groupBy("_list").agg(F.min("_place").alias("_start")))
+    rank = F.col("_place") - F.col("_start") + 1
+    placed = placed.join(broadcast_if_small(starts), "_list").where(rank <= F.col("hit.num_results"))
+    short = best_of_lists(hits.where(~is_long), limit, key, lists)
+    return short.unionByName(placed.select("hit.*", rank.cast("int").alias("rank")))
 
 
 def broadcast_queries(corpus: Corpus) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumavec.functions.filters import filter_conditions
+from lumavec.functions.json_values import accept_repeated_names
 from lumavec.functions.vectors import vector_status
 from lumavec.models.encoders import ImageEncoder
 from lumavec.operators.corpus import Corpus
@@ -28,6 +29,7 @@ def run_vector_searches(
     if "num_results" in saved.columns:
         reasons.append(F.when(F.col("num_results") < 1, "bad_count"))
     if "filters_json" in saved.columns:
+        accept_repeated_names(saved.sparkSession)
         saved = saved.withColumn("conditions", filter_conditions("filters_json", corpus.filterable))
         reasons.append(F.when(F.isnull("conditions"), "bad_filter"))
     if "result_columns" in saved.columns:

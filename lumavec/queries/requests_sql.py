@@ -28,7 +28,7 @@ requests AS (
         CASE WHEN json_type(query_text) = 'VARCHAR' THEN query_text ->> '$' END AS text,
         coalesce(list_distinct(column_types) = ['VARCHAR'], false) AS has_columns,
         CASE WHEN num_results IS NULL THEN 10
-            WHEN regexp_full_match(num_results::VARCHAR, '[1-9][0-9]*') THEN TRY_CAST(num_results AS INT) END AS k,
+            WHEN regexp_full_match(num_results::VARCHAR, '[1-9][0-9]*') THEN TRY_CAST(num_results AS HUGEINT) END AS k,
         CASE WHEN filters_json IS NULL OR json_type(filters_json) = 'VARCHAR'
             THEN {conditions("(filters_json ->> '$')")} END AS conditions
     FROM members)"""
@@ -53,9 +53,9 @@ SELECT request_id,
     CASE WHEN NOT is_object THEN 'bad_json'
         WHEN coalesce(index_name, '') NOT IN ('image_index', 'caption_index') THEN 'unknown_index'
         WHEN asks_twice OR if(index_name = 'image_index', q IS NULL, text IS NULL) THEN 'bad_query'
-        WHEN NOT has_columns THEN 'bad_columns' WHEN k IS NULL THEN 'bad_count'
+        WHEN NOT has_columns THEN 'bad_columns' WHEN TRY_CAST(k AS INT) IS NULL THEN 'bad_count'
         WHEN conditions IS NULL THEN 'bad_filter' ELSE 'ok' END AS status,
-    if(status = 'ok', k, NULL) AS num_results, if(status = 'ok', len(conditions)::INT, NULL) AS n_conditions
+    if(status = 'ok', k::INT, NULL) AS num_results, if(status = 'ok', len(conditions)::INT, NULL) AS n_conditions
 FROM requests"""
 
 ANSWER_LOGGED_REQUESTS = f"WITH {_EXACT_HITS} SELECT request_id, rank, id, similarity_score FROM exact_hits"
