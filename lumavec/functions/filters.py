@@ -52,16 +52,6 @@ def filter_conditions(filters_json: ColumnOrName, columns: Collection[str]) -> C
     return let(F.transform(entries, condition), lambda ranges: F.when(F.forall(ranges, F.isnotnull), ranges))
 
 
-def meets_conditions(conditions: ColumnOrName, columns: Collection[str]) -> Column:
-    """Whether a row's own ``columns`` meet the result of ``filter_conditions``."""
-
-    def holds(condition: Column) -> Column:
-        value = F.coalesce(F.lit(None), *(F.when(condition["column"] == name, F.col(name)) for name in columns))
-        return value.between(condition["low"], condition["high"])
-
-    return F.forall(conditions, holds)
-
-
 def _inclusive_range(key: Column, bound: Column) -> Column:
     lowest, highest = F.lit(LOWEST), F.lit(HIGHEST)
     low = F.greatest(lowest, F.when(key.endswith(">"), bound + 1).when(~key.contains("<"), bound))

@@ -16,8 +16,7 @@ from lumavec.operators.totals import group_centroids
 
 # Cells only steer a search. On clustered vectors their recall hardly improves beyond a few iterations.
 CELL_ITERATIONS = 3
-# Every task holds all centroids. Beyond a billion vectors the cells grow instead of their number.
-MOST_CELLS = 1 << 15
+COARSE_ITERATIONS = 1
 CENTROID_SCHEMA = "cell int, centroid array<double>, n_vectors bigint, inertia double"
 
 CellCount = int | Callable[[int], int]
@@ -25,17 +24,23 @@ CellCount = int | Callable[[int], int]
 
 def square_root_cells(vectors: int) -> int:
     """The usual number of cells: choosing among them then costs as much as reading one."""
-    return min(MOST_CELLS, math.isqrt(vectors - 1) + 1)
+    return math.isqrt(vectors - 1) + 1
 
 
 def learn_centroids(
     corpus: Corpus, cells: CellCount = square_root_cells, iterations: int = CELL_ITERATIONS
 ) -> np.ndarray:
-    """At most ``cells`` centroids of unit length. ``cells`` is a number, or a function of the number of vectors."""
+    """At most ``cells`` centroids of unit length. ``cells`` is a number, or a function of the number of vectors.
+
+    All rows are used, in two levels: the square root of that many coarse cells, and then fine cells
+    within each. So a row is compared with few centroids, and no task holds totals for all cells.
+    """
     with TrainingSet(corpus) as vectors:
-        counts = {group: cells(size) if callable(cells) else cells for group, size in vectors.sizes.items()}
-        learned = vectors.fit(vectors.seeds(counts), iterations)
-    return unit_rows(learned.get(0, np.empty((0, corpus.dimension))))
+        if not vectors.sizes:
+            return np.empty((0, corpus.dimension))
+        count = cells(vectors.sizes[0]) if callable(cells) else cells
+        coarse = vectors.fit(vectors.seeds({0: math.isqrt(count)}), COARSE_ITERATIONS)
+        return unit_rows(vectors.subdivide(coarse[0], count, iterations))
 
 
 def label_centroids(corpus: Corpus, label: str = "label") -> DataFrame:

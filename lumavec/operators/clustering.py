@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lumavec.limits import MODEL_BYTES, TILE_BYTES
 from lumavec.operators.batches import to_lists, to_matrix, unit_rows
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.scoring import places_by_value
@@ -23,6 +25,7 @@ from lumavec.operators.totals import accumulate
 # Repeatable training compares squared distances at this many decimals, so the order of summation cannot matter.
 DISTANCE_DECIMALS = 9
 _BLOCK_ROWS = 512
+_PARTS = "cell bigint, part bigint, packed binary"
 
 Centroids = dict[int, np.ndarray]
 
@@ -90,8 +93,7 @@ class TrainingSet:
         They are those with the lowest hash of their values: a random choice that does not depend
         on how the table is stored, and in which a vector with many copies counts once.
         """
-        if sum(counts.values()) > model_rows(self._blocks.sparkSession, self._width):
-            raise ValueError(f"{sum(counts.values())} centroids are more than a task may hold")
+        self._require_room(sum(counts.values()))
         shares = {group: (2 * count + 16) / self.sizes[group] for group, count in counts.items()}
         seeds = {}
         while shares:
@@ -153,6 +155,61 @@ class TrainingSet:
             }
         return centroids
 
+    def subdivide(self, coarse: np.ndarray, count: int, iterations: int) -> np.ndarray:
+        """At most ``count`` centroids, learned within the ``coarse`` cells in proportion to their sizes.
+
+        A cell too large for one task is dealt into parts. Each part is boiled down to weighted
+        centroids, and those are clustered in turn (Guha et al., 2003).
+        """
+        self._require_room(count)
+        width, dtype, sizes = self._width, self._dtype, self.assign({0: coarse})[0].sizes
+        spare = np.floor((count - np.count_nonzero(sizes)) * sizes.cumsum() / sizes.sum())
+        counts = 1 + np.diff(spare, prepend=0).astype(int)
+        part_rows = max(TILE_BYTES.of(self._blocks.sparkSession) // (8 * width), 2 * int(counts.max()))
+        parts = np.ceil(sizes / part_rows).astype(int)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (vectors for batch in batches for _, vectors in _unpack(batch, width, dtype))
+            for turn, vectors in enumerate(blocks, start=hash((TaskContext.get().partitionId(),))):
+                members = places_by_value(pa.array(nearest_centroid(vectors, coarse.astype(dtype))[0]))
+                weighted = np.column_stack([np.ones(len(vectors), dtype), vectors])
+                packed = [weighted[places].tobytes() for places in members.values()]
+                dealt = [turn % int(max(parts[cell], 1)) for cell in members]
+                yield pa.record_batch({"cell": list(members), "part": dealt, "packed": packed})
+
+        def boil_down(part: pa.Table) -> pa.Table:
+            weighted = np.frombuffer(b"".join(part["packed"].to_pylist()), dtype).reshape(-1, 1 + width)
+            centroids = _weighted_kmeans(weighted, counts[part["cell"][0].as_py()], iterations)
+            return part[:1].set_column(2, "packed", pa.array([centroids.astype(dtype).tobytes()]))
+
+        summaries, left, fan_in = self._blocks.mapInArrow(deal, _PARTS), parts.max(), part_rows // int(counts.max())
+        while left > 1:
+            summaries = summaries.groupBy("cell", "part").applyInArrow(boil_down, _PARTS)
+            summaries, left = summaries.withColumn("part", F.expr(f"part div {fan_in}")), -(-left // fan_in)
+        learned = summaries.groupBy("cell").applyInArrow(boil_down, _PARTS).toArrow().sort_by("cell")
+        return np.frombuffer(b"".join(learned["packed"].to_pylist()), dtype).reshape(-1, 1 + width)[:, 1:]
+
+    def _require_room(self, centroids: int) -> None:
+        if centroids > model_rows(self._blocks.sparkSession, self._width):
+            raise ValueError(f"{centroids} centroids are more than {MODEL_BYTES.setting} lets a task hold")
+
+
+def _weighted_kmeans(weighted: np.ndarray, count: int, iterations: int) -> np.ndarray:
+    """Rows of a weight and a vector, summed up by at most ``count`` such rows, from a k-means++ start."""
+    hashes = _uniform_hashes(np.ascontiguousarray(weighted[:, 1:]))
+    _, firsts, copies = np.unique(hashes, return_index=True, return_inverse=True)
+    weights, vectors = np.bincount(copies, weighted[:, 0]), weighted[firsts, 1:]
+    random, seeds, distances = np.random.default_rng(0), [0], nearest_centroid(vectors, vectors[:1])[1]
+    while len(seeds) < min(count, len(vectors)) and (chances := weights * distances).any():
+        seeds.append(random.choice(len(vectors), p=chances / chances.sum()))
+        distances = np.minimum(distances, nearest_centroid(vectors, vectors[seeds[-1:]])[1])
+    centroids = vectors[seeds]
+    for _ in range(max(iterations, 1)):
+        cells = nearest_centroid(vectors, centroids)[0]
+        shares = (np.unique(cells)[:, None] == cells) * weights.astype(vectors.dtype)
+        centroids = shares @ vectors / shares.sum(axis=1, keepdims=True)
+    return np.column_stack([shares.sum(axis=1), centroids])
+
 
 def _unpack(batch: pa.RecordBatch, width: int, dtype: type) -> Iterator[tuple[int, np.ndarray]]:
     for group, packed in zip(batch["group"].to_pylist(), batch["packed"]):

@@ -7,13 +7,13 @@ Search" (2011), as a join on the cell. Scores of returned hits are always exact.
 import logging
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumavec.functions.filters import meets_conditions
 from lumavec.functions.vectors import is_well_formed
 from lumavec.operators.batches import to_matrix
 from lumavec.operators.cells import learn_centroids, square_root_cells, with_cells
@@ -21,13 +21,11 @@ from lumavec.operators.corpus import Corpus
 from lumavec.operators.filtered import filtered_top_k
 from lumavec.operators.joins import semi_join
 from lumavec.operators.nearest import Anchors, numbered_anchors, with_nearest
-from lumavec.operators.search import DEFAULT_RESULTS, SCORE, broadcast_queries, top_k, with_options, with_rank
+from lumavec.operators.search import DEFAULT_RESULTS, SCORE, best_of_lists, broadcast_queries, top_k, with_options
 from lumavec.workspace import materialize
 
-# A filtered query looks for its hits among this many times as many unfiltered ones.
-FILTER_DEPTH = 8
-# With many queries each is copied to every cell that it probes. Cells this large make that worth the cost.
-BATCH_CELL_ROWS = 2048
+# A query that is not settled probes this many times as many cells next.
+WIDENING = 4
 TUNING_QUERIES = 256
 DEFAULT_RECALL = 0.96
 
@@ -35,9 +33,13 @@ logger = logging.getLogger(__name__)
 
 
 def batch_cells(vectors: int) -> int:
-    """The number of cells that suits a search with very many queries. A small corpus gets smaller cells."""
-    large_cells = vectors / BATCH_CELL_ROWS
-    return min(square_root_cells(vectors), math.ceil(max(large_cells, min(2 * large_cells, 64))))
+    """The number of cells for very many queries. Each is copied to every cell that it probes, so cells are larger."""
+    return math.ceil(square_root_cells(vectors) / 2)
+
+
+def usual_probes(cells: int) -> int:
+    """A number of cells to probe that gives high recall on clustered vectors."""
+    return math.ceil(1.5 * math.sqrt(cells))
 
 
 def with_probes(queries: DataFrame, centroids: Anchors, n_probe: int, dimension: int) -> DataFrame:
@@ -55,59 +57,68 @@ def probe_search(
     k: int = DEFAULT_RESULTS,
     *,
     columns: Sequence[str] = (),
-    many_queries: bool = False,
 ) -> DataFrame:
     """Approximate ``top_k`` over a corpus with a ``cell`` column. Every query still gets a full list.
 
-    Probing only knows a query's own neighbourhood. A query that finds too few matching rows there,
-    as under a narrow filter, is answered by exact search of the rows that its filter allows.
+    Filters apply inside the probed cells, and may push a query's hits far away from it. So a query
+    probes further cells until its list is full and, under a filter, all its hits lie in the nearer
+    half of the cells probed.
     """
     if n_probe < 1:
         raise ValueError(f"n_probe must be at least 1, not {n_probe}")
+    all_cells = centroids.num_rows if isinstance(centroids, pa.Table) else centroids.count()
+    shown, probed, settled, found = [*dict.fromkeys([*cells.key, *columns]), SCORE], 0, [], []
     queries = materialize(with_probes(with_options(queries, k), centroids, n_probe, cells.dimension))
-    many = many_queries or queries.count() > broadcast_queries(cells)
-    filtered = "conditions" in queries.columns
-    needed = [*columns, *cells.filterable] if filtered else columns
-    hits = top_k(_unfiltered(queries), cells, columns=needed, within="cell", many_queries=many)
-    if filtered:
-        hits = hits.join(queries.select("query_id", "num_results", "conditions"), "query_id")
-        hits = with_rank(hits.where(meets_conditions("conditions", cells.filterable)), cells.key)
-        hits = hits.where("rank <= num_results")
-    hits = materialize(hits.select("query_id", "rank", *dict.fromkeys([*cells.key, *columns]), SCORE))
-
-    last_ranks = queries.select("query_id", F.col("num_results").alias("rank"))
-    short = materialize(last_ranks.join(hits, ["query_id", "rank"], "left_anti").select("query_id"))
-    if short.isEmpty():
-        return hits
-    again = materialize(semi_join(queries.drop("groups"), short, ["query_id"]))
-    return hits.join(short, "query_id", "left_anti").unionByName(filtered_top_k(again, cells, columns=columns))
-
-
-def _unfiltered(queries: DataFrame) -> DataFrame:
-    if "conditions" not in queries.columns:
-        return queries
-    depth = F.when(F.size("conditions") > 0, FILTER_DEPTH).otherwise(1).cast("bigint")
-    return queries.withColumn("num_results", F.col("num_results") * depth).drop("conditions")
-
-
-def tune_probes(queries: DataFrame, cells: Corpus, centroids: pa.Table, recall: float, k: int = DEFAULT_RESULTS) -> int:
-    """The fewest probes of the numbered ``centroids`` that find a share ``recall`` of the true hits.
-
-    It is measured by one exact search of the whole corpus for some queries picked by hash.
+    count, longest = queries.agg(F.count("*"), F.coalesce(F.max("num_results"), F.lit(k))).first()
+    filtered = F.size("conditions") > 0 if "conditions" in queries.columns else F.lit(False)
+    while True:
+        further = queries.withColumn("groups", F.slice("groups", probed + 1, n_probe))
+        many = count > broadcast_queries(cells)
+        hits = top_k(further, cells, columns=[*columns, "cell"], within="cell", many_queries=many).drop("rank")
+        hits = reduce(DataFrame.unionByName, found, hits).join(queries, "query_id")
+        near = ~filtered | (2 * F.array_position("groups", F.col("cell")) <= n_probe + 1)
+        hits = hits.select(*dict.fromkeys(["query_id", "num_results", "cell", *shown]), near.alias("_near"))
+        hits = materialize(best_of_lists(hits, longest, cells.key))
+
+        done = hits.groupBy("query_id", "num_results").agg(F.count_if("_near").alias("_near"))
+        unsettled = queries.select("query_id").join(done.where("_near = num_results"), "query_id", "left_anti")
+        unsettled = materialize(unsettled.where(F.lit(n_probe < all_cells)))
+        if not (count := unsettled.count()):
+            return reduce(DataFrame.unionByName, settled, hits).select("query_id", "rank", *shown)
+        settled.append(hits.join(unsettled, "query_id", "left_anti"))
+        found = [hits.join(unsettled, "query_id", "left_semi").drop("rank", "num_results", "_near")]
+        probed, n_probe = n_probe, WIDENING * n_probe
+        again = semi_join(queries.drop("groups"), unsettled, ["query_id"])
+        queries = materialize(with_probes(again, centroids, n_probe, cells.dimension))
+
+
+def tune_probes(
+    queries: DataFrame,
+    cells: Corpus,
+    centroids: pa.Table,
+    recall: float,
+    k: int = DEFAULT_RESULTS,
+    tuning_queries: int = TUNING_QUERIES,
+) -> int:
+    """The fewest first probes of the numbered ``centroids`` that find a share ``recall`` of the true hits.
+
+    It is measured by one exact search of the whole corpus for ``tuning_queries`` queries, picked by
+    hash among those without a filter. A filtered query widens its own probes.
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-    if centroids.num_rows < 2 or recall == 1:
+    if recall == 1:
         return max(1, centroids.num_rows)
-    names = queries.select("query_id").orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES)
-    picked = _unfiltered(with_options(queries.join(F.broadcast(names), "query_id"), k)).drop("query_id")
+    plain = queries.where(F.size("conditions") == 0).drop("conditions") if "conditions" in queries.columns else queries
+    names = plain.select("query_id").orderBy(F.xxhash64("query_id")).limit(tuning_queries)
+    picked = with_options(plain.join(F.broadcast(names), "query_id"), k).drop("query_id")
     picked = picked.where(is_well_formed("query_vector", cells.dimension)).toArrow()
     numbered = picked.append_column("query_id", pa.arange(0, picked.num_rows))
     hits = top_k(queries.sparkSession.createDataFrame(numbered), cells, columns=["cell"])
     # At most one row per picked query and cell.
     found = hits.groupBy("query_id", "cell").count().toArrow()
     if not found:
-        return 1
+        return max(1, usual_probes(centroids.num_rows))
     # A hit is found once probing has reached its cell: the turn of that cell for its query.
     closeness = to_matrix(picked["query_vector"]) @ to_matrix(centroids["vector"]).T
     turn = (-closeness).argsort(axis=1, kind="stable").argsort(axis=1)
@@ -122,13 +133,17 @@ class CellSearch:
         self.centroids = numbered_anchors(learn_centroids(corpus, batch_cells))
         self.cells = with_cells(corpus, self.centroids).stored("cell", *corpus.filterable)
 
-    def top_k(self, queries: DataFrame, k: int = DEFAULT_RESULTS, recall: float = DEFAULT_RECALL) -> DataFrame:
+    def top_k(
+        self,
+        queries: DataFrame,
+        k: int = DEFAULT_RESULTS,
+        recall: float = DEFAULT_RECALL,
+        tuning_queries: int = TUNING_QUERIES,
+    ) -> DataFrame:
         """Measure how many cells these queries must probe for ``recall``, and probe them.
 
         ``queries`` is read several times.
         """
-        n_probe = tune_probes(queries, self.cells, self.centroids, recall, k)
+        n_probe = tune_probes(queries, self.cells, self.centroids, recall, k, tuning_queries)
         logger.info("probing %d of %d cells for a recall of %.3f", n_probe, self.centroids.num_rows, recall)
-        if n_probe >= self.centroids.num_rows:
-            return top_k(queries, self.cells, k, many_queries=True)
-        return probe_search(queries, self.cells, self.centroids, n_probe, k, many_queries=True)
+        return probe_search(queries, self.cells, self.centroids, n_probe, k)

@@ -7,23 +7,59 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumavec.functions.filters import filter_conditions
-from lumavec.operators import probing
+from lumavec.limits import TILE_BYTES
+from lumavec.operators import probing, search
 from lumavec.operators.cells import learn_centroids, with_cells
 from lumavec.operators.clustering import TrainingSet
 from lumavec.operators.graph import build_graph, graph_top_k
 from lumavec.operators.nearest import numbered_anchors
 from lumavec.operators.neighbours import approximate_neighbours
+from lumavec.queries import approximate
+from lumavec.queries.inputs import image_corpus
 from tests.support.brute_force import checked_recall, rankings
 from tests.support.compare import rows_of
+from tests.support.settings import applied
 from tests.support.vectors import by_key, clustered_rows, corpus_of, queries_of
 
 
-@pytest.fixture(autouse=True)
-def small_cells(monkeypatch):
-    monkeypatch.setattr(probing, "BATCH_CELL_ROWS", 50)
+@pytest.fixture
+def scored_pairs(spark, monkeypatch):
+    """Counts the pairs of a query and a candidate that any task scores."""
+    counter, score_block = spark.sparkContext.accumulator(0), search.score_block
 
+    def counting(queries, candidates, metric):
+        counter.add(len(queries) * len(candidates))
+        return score_block(queries, candidates, metric)
 
-@pytest.mark.parametrize(("noise", "most_probes"), [(0.15, 5), (50, 25)], ids=["clustered", "unclustered"])
+    monkeypatch.setattr(search, "score_block", counting)
+    return counter
+
+
+@pytest.mark.parametrize(
+    ("query", "tuned"),
+    [
+        (approximate.approx_index_search, False),
+        (approximate.approx_related_images, True),
+        (approximate.approx_caption_to_image_search, True),
+        (approximate.approx_filtered_search, True),
+    ],
+)
+def test_default_settings_score_only_a_share_of_the_pairs(spark, data_root, scored_pairs, monkeypatch, query, tuned):
+    tune_probes, tuning = probing.tune_probes, []
+
+    def measured(*arguments):
+        probes = tune_probes(*arguments)
+        tuning.append(scored_pairs.value)
+        return probes
+
+    monkeypatch.setattr(probing, "tune_probes", measured)
+    queries = query(spark, str(data_root / "sf0.01")).where("rank = 1").count()
+    candidates = image_corpus(spark, str(data_root / "sf0.01")).rows.count()
+    assert len(tuning) == tuned and sum(tuning) <= probing.TUNING_QUERIES * candidates
+    assert 0 < scored_pairs.value - sum(tuning) < 0.6 * queries * candidates
+
+
+@pytest.mark.parametrize(("noise", "most_probes"), [(0.15, 4), (50, 13)], ids=["clustered", "unclustered"])
 def test_neighbours_reach_the_recall_with_as_few_probes_as_the_data_allows(spark, caplog, noise, most_probes):
     rows = clustered_rows(1000, noise=noise)
     rows += [(key, rows[0][1], None) for key in range(1000, 1500)]
@@ -61,6 +97,18 @@ def test_a_cell_too_large_for_a_task_becomes_several_searchable_shards(spark):
     asked = dict(enumerate(np.random.default_rng(1).normal(size=(20, 16))))
     found = rows_of(graph_top_k(queries_of(spark, list(asked.values())), graph, centroids, n_probe=2, beam=24))
     assert checked_recall(found, rankings(asked, vectors, 10), asked, vectors) >= 0.95
+    assert graph_top_k(queries_of(spark, [rows[0][1]]), graph, centroids, n_probe=1, k=1200).count() == 1200
+
+
+def test_cells_learned_in_small_parts_are_as_tight_as_those_learned_whole(spark):
+    rows = clustered_rows(3000, clusters=20)
+    corpus = corpus_of(spark, rows, 16)
+    units = np.array([row[1] / np.linalg.norm(row[1]) for row in rows])
+    whole = learn_centroids(corpus, 60)
+    with applied(spark, {TILE_BYTES.setting: 100 * 16 * 8, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        in_parts = learn_centroids(corpus, 60)
+    spreads = [(1 - (units @ centroids.T).max(axis=1)).sum() for centroids in (whole, in_parts, units[:60])]
+    assert 50 < len(in_parts) <= 60 and spreads[1] < 1.1 * spreads[0] and spreads[0] < spreads[2]
 
 
 def test_seeds_are_distinct_and_ignore_how_rows_are_stored(spark):
