@@ -7,10 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, StructType
 
 from lumavec.functions.vectors import fingerprint, is_usable
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.sizing import broadcast_if_small
+from lumavec.workspace import materialize
 
 INSERT, DELETE, PREIMAGE, POSTIMAGE = "insert", "delete", "update_preimage", "update_postimage"
 CHANGE_COLUMNS = ("change_type", "commit_version")
@@ -18,7 +20,8 @@ CHANGE_COLUMNS = ("change_type", "commit_version")
 EFFECT_ORDER = (DELETE, INSERT, POSTIMAGE)
 
 
-def _recency() -> Column:
+def recency() -> Column:
+    """What orders the changes of one key. It is least for a row that no change has set."""
     step = F.array_position(F.lit(list(EFFECT_ORDER)), F.col("change_type"))
     return F.struct("commit_version", step.alias("step"))
 
@@ -27,25 +30,18 @@ def deciding_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's last change. Every task keeps only its own last one, so a hot key shuffles little."""
     effective = changes.where(F.col("change_type").isin(*EFFECT_ORDER))
     values = F.struct(*(name for name in changes.columns if name not in key))
-    last = effective.groupBy(*key).agg(F.max_by(values, _recency()).alias("_last"))
+    last = effective.groupBy(*key).agg(F.max_by(values, recency()).alias("_last"))
     return last.select(*key, "_last.*").select(*changes.columns)
 
 
-def current_state(snapshot: DataFrame, changes: DataFrame, key: Sequence[str], keep_deletes: bool = False) -> DataFrame:
+def current_state(snapshot: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The snapshot after the changes, in whatever order and however often they came.
 
     A row keeps the type and version of the change that set it; both are null for an untouched row.
-    With ``keep_deletes`` the result can be the snapshot for further changes: it then remembers
-    enough to ignore those that are older than its own.
     """
-    key = list(key)
     winners = deciding_changes(changes, key)
-    if "commit_version" in snapshot.columns:
-        applied = snapshot.where("commit_version IS NOT NULL").select(*key, _recency().alias("_applied"))
-        winners = winners.join(applied, key, "left").where(F.isnull("_applied") | (_recency() > F.col("_applied")))
-    untouched = snapshot.join(broadcast_if_small(winners.select(*key)), key, "left_anti")
-    state = untouched.unionByName(winners.drop("_applied"), allowMissingColumns=True)
-    return state if keep_deletes else without_deletes(state)
+    untouched = snapshot.join(broadcast_if_small(winners.select(*key)), list(key), "left_anti")
+    return without_deletes(untouched.unionByName(winners, allowMissingColumns=True))
 
 
 def without_deletes(state: DataFrame) -> DataFrame:
@@ -53,8 +49,16 @@ def without_deletes(state: DataFrame) -> DataFrame:
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes that turn ``old`` into ``new``. Null equals null, and NaN equals NaN."""
+    """The changes that turn ``old`` into ``new``. Null equals null, and NaN equals NaN.
+
+    The snapshots are compared by digests, and only the rows that differ are fetched.
+    """
     values = [name for name in new.columns if name not in key]
+    row_key, digest = F.struct(*key).alias("_key"), _row_digest(new.select(*values).schema)
+    both = old.select(row_key, digest.alias("old")).join(new.select(row_key, digest.alias("new")), "_key", "full")
+    changed = broadcast_if_small(materialize(both.where("NOT old <=> new").select("_key")))
+    old, new = (side.select("*", row_key).join(changed, "_key", "left_semi") for side in (old, new))
+
     before, after = F.col("_before"), F.col("_after")
     sides = old.select(*key, F.struct(*values).alias("_before")).join(
         new.select(*key, F.struct(*values).alias("_after")), list(key), "full"
@@ -68,6 +72,19 @@ def snapshot_diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFra
     return sides.where(~before.eqNullSafe(after)).select(*key, F.inline(found)).select(*key, "change_type", "row.*")
 
 
+def _row_digest(schema: StructType) -> Column:
+    """A ``fingerprint`` of these columns in which nulls leave a trace, wherever they stand."""
+    parts = []
+    for field in schema:
+        value, kind = F.col(field.name), field.dataType
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, AtomicType):
+            parts += [value, F.array_size(value), F.transform(value, F.isnull)]
+        else:
+            parts.append(value if isinstance(kind, AtomicType) else F.to_json(value))
+        parts.append(value.isNull())
+    return fingerprint(F.lit(0), *parts)
+
+
 def digests(corpus: Corpus, columns: Sequence[str] = ()) -> DataFrame:
     """All rows with a short ``digest`` in place of their vector and ``columns``; null if the vector is unusable."""
     contents = F.struct(fingerprint(F.col(corpus.vector).cast("array<double>")).alias("vector"), *columns)

@@ -81,8 +81,7 @@ def preview(images: DataFrame, vectors: Corpus, rows: int = 20) -> DataFrame:
 
     The ids are chosen first, so that the scans of the bulky columns can skip everything else.
     """
-    ids = images.select("id").orderBy("id").limit(rows).toArrow()["id"].to_pylist()
-    chosen = F.col("id").isin(ids)
-    sizes = images.where(chosen).select("id", "label", F.length("image").cast("bigint").alias("image_bytes"))
-    dimensions = vectors.source.where(chosen).select("id", F.array_size(vectors.vector).alias("dimensions"))
-    return sizes.join(F.broadcast(dimensions), "id", "left")
+    ids = materialize(images.select("id").orderBy("id").limit(rows))
+    sizes = images.select("id", "label", F.length("image").cast("bigint").alias("image_bytes"))
+    dimensions = vectors.source.select("id", F.array_size(vectors.vector).alias("dimensions"))
+    return lookup(ids, sizes, "id").join(lookup(ids, dimensions, "id"), "id", "left")

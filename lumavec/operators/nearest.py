@@ -31,8 +31,8 @@ def numbered_anchors(vectors: np.ndarray) -> pa.Table:
 def with_nearest(corpus: Corpus, anchors: Anchors, count: int = 1, *, keep_vector: bool = True) -> DataFrame:
     """Add the arrays ``nearest`` and ``cosines``: each row's ``count`` anchors of highest cosine, best first.
 
-    Ties go to the lowest anchor. Anchors that every task may hold cost no shuffle; more of them
-    are searched in tiles and joined back.
+    Ties go to the lowest anchor, and a null vector has none. Anchors that every task may hold cost no
+    shuffle; more of them are searched in tiles and joined back.
     """
     vector, dimension = corpus.vector, corpus.dimension
     table = anchors if isinstance(anchors, pa.Table) else fetch_if_small(anchors, 8 * dimension, MODEL_BYTES)
@@ -46,11 +46,12 @@ def with_nearest(corpus: Corpus, anchors: Anchors, count: int = 1, *, keep_vecto
         directions = unit_rows(to_matrix(shared.value["vector"])).reshape(-1, dimension)
 
         def match(batch: pa.RecordBatch) -> list[pa.Array]:
-            scores = unit_rows(to_matrix(batch[vector])) @ directions.T
-            owners, places = best_places(scores, np.full(batch.num_rows, count))
+            present = np.flatnonzero(batch[vector].is_valid())
+            scores = unit_rows(to_matrix(batch[vector].drop_null()).reshape(-1, dimension)) @ directions.T
+            owners, places = best_places(scores, np.full(len(present), count))
             cosines = scores[owners, places]
             order = np.lexsort((places, -rounded(cosines), owners))
-            lengths = np.bincount(owners, minlength=batch.num_rows)
+            lengths = np.bincount(present[owners], minlength=batch.num_rows)
             return [ragged_lists(names[places[order]], lengths), ragged_lists(cosines[order], lengths)]
 
         return match

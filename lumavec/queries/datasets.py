@@ -80,8 +80,7 @@ def preview_images(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFr
 def lookup_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image that each caption refers to."""
     wanted = read_table(spark, data_dir, "captions").select("caption_id", F.col("image_id").alias("id"))
-    # An answer gets all columns of its record. This result shows only digests, so the bytes need not travel.
-    answers = fetch_records(with_image_md5(read_table(spark, data_dir, "images")), wanted)
+    answers = with_image_md5(fetch_records(read_table(spark, data_dir, "images"), wanted))
     return answers.select("caption_id", F.col("id").alias("image_id"), "found", "label", "image_md5")
 
 

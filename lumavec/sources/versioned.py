@@ -1,8 +1,9 @@
 """A keyed Parquet table that takes changes without being rewritten, and never shows a half-done write.
 
 Every write goes to a new folder and then publishes a small numbered JSON file that names the
-current folders: one snapshot and the change batches since. Reading joins those. Nothing is ever
-deleted, so earlier readers go on undisturbed. There must be one writer at a time.
+current folders: one snapshot and the change batches since, each with one row per key. Which row
+of a key is live follows from keys and versions alone. Nothing is ever deleted, so earlier readers
+go on undisturbed. There must be one writer at a time.
 """
 
 import uuid
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumavec.limits import COMPACTION_BYTES
-from lumavec.operators.changes import CHANGE_COLUMNS, POSTIMAGE, current_state, deciding_changes, without_deletes
+from lumavec.operators.changes import CHANGE_COLUMNS, POSTIMAGE, deciding_changes, recency, without_deletes
+from lumavec.operators.sizing import is_small
 from lumavec.sources.filesystem import Location
 
 # More change batches than this are folded into one.
@@ -24,6 +26,8 @@ MOST_BATCHES = 32
 # The snapshot is rewritten once the changes reach this share of its size, so rewriting costs a
 # constant amount per changed byte.
 COMPACTION_SHARE = 0.1
+# The column with the number of the version that added a stored row's batch; 0 for the snapshot.
+BATCH = "_batch"
 
 
 class Folder(NamedTuple):
@@ -77,6 +81,27 @@ class VersionedTable:
         """A version's rows, each with the ``commit_version`` of its last change; null if it has had none."""
         return without_deletes(self._state(version)).drop("change_type")
 
+    def stored_rows(self, version: Version) -> DataFrame:
+        """The rows of a version's snapshot and batches, outdated ones and deletes too, each with its ``BATCH``."""
+        snapshot = self._read(version.schema, version.snapshot).withColumn(BATCH, F.lit(0))
+        return snapshot.unionByName(self._pending(version)) if version.batches else snapshot
+
+    def merges_in_scan(self, version: Version) -> bool:
+        """Whether the changed keys can be broadcast, so that reading the version shuffles none of its rows."""
+        return not version.batches or is_small(self._pending(version).select(*version.key))
+
+    def only_live(self, rows: DataFrame, version: Version, broadcast: bool = False) -> DataFrame:
+        """Of rows that have a key and a ``BATCH``, such as stored rows or hits among them, those not outdated."""
+        rivals = self._pending(version)
+        if version.compacted:
+            rivals = self.stored_rows(version).where("commit_version IS NOT NULL")
+        latest = F.max(F.struct(recency(), (-F.col(BATCH)).alias("first")))
+        changed = rivals.groupBy(F.struct(*version.key).alias("_key"))
+        changed = changed.agg((-latest["first"]).alias("_live"), F.max(BATCH).alias("_last")).where("_last > 0")
+        changed = F.broadcast(changed) if broadcast else changed
+        joined = rows.join(changed, F.struct(*version.key) == F.col("_key"), "left")
+        return joined.where(F.zeroifnull("_live") == F.col(BATCH)).select(*rows.columns).drop(BATCH)
+
     def overwrite(
         self,
         rows: DataFrame,
@@ -104,9 +129,9 @@ class VersionedTable:
         Each key's greatest ``commit_version`` wins, so batches may come late, out of order or twice.
         """
         version = self._required()
-        batch = self._write(changes.to(StructType.fromDDL(version.schema)), "changes")
-        changed = replace(version, number=version.number + 1, batches=(*version.batches, batch))
-        return self._publish(self._tidied(changed))
+        version = replace(version, number=version.number + 1)
+        batch = self._write_batch(version, changes.to(StructType.fromDDL(version.schema)))
+        return self._publish(self._tidied(replace(version, batches=(*version.batches, batch))))
 
     def upsert(self, rows: DataFrame) -> Version:
         """Set rows by key. Each key may come only once."""
@@ -133,8 +158,7 @@ class VersionedTable:
         if pending > max(COMPACTION_BYTES.of(self.spark), COMPACTION_SHARE * version.snapshot.bytes):
             return self._compacted(version, self._state(version), version.partition_by)
         if len(version.batches) > MOST_BATCHES:
-            folded = deciding_changes(self._read(version, *version.batches), version.key)
-            return replace(version, batches=(self._write(folded, "changes"),))
+            return replace(version, batches=(self._write_batch(version, self._pending(version)),))
         return version
 
     def _compacted(self, version: Version, state: DataFrame, partition_by: Sequence[str]) -> Version:
@@ -142,17 +166,21 @@ class VersionedTable:
         return replace(version, snapshot=snapshot, partition_by=list(partition_by), batches=(), compacted=True)
 
     def _state(self, version: Version) -> DataFrame:
-        snapshot = self._read(version, version.snapshot)
-        if not version.batches:
-            return snapshot
-        changes = self._read(version, *version.batches)
-        if not version.snapshot.rows:
-            return deciding_changes(changes, version.key)
-        base = snapshot if version.compacted else snapshot.drop(*CHANGE_COLUMNS)
-        return current_state(base, changes, version.key, keep_deletes=True).select(*snapshot.columns)
-
-    def _read(self, version: Version, *folders: Folder) -> DataFrame:
-        return self.spark.read.schema(version.schema).parquet(*(f"{self.path}/{folder.name}" for folder in folders))
+        rows = self.stored_rows(version)
+        return self.only_live(rows, version, self.merges_in_scan(version)) if version.batches else rows.drop(BATCH)
+
+    def _pending(self, version: Version) -> DataFrame:
+        return self._read(f"{version.schema}, {BATCH} int", *version.batches)
+
+    def _read(self, schema: str, *folders: Folder) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder.name}" for folder in folders))
+
+    def _write_batch(self, version: Version, changes: DataFrame) -> Folder:
+        deciding = deciding_changes(changes, version.key).withColumn(BATCH, F.lit(version.number))
+        if version.partition_by:
+            # Sorting lets a scan skip other partitions' rows, where a folder for each would make many tiny files.
+            deciding = deciding.hint("rebalance", *version.partition_by).sortWithinPartitions(*version.partition_by)
+        return self._write(deciding, "changes")
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> Folder:
         name, written = f"{kind}/{uuid.uuid4().hex}", Observation()

@@ -36,6 +36,20 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, hot_key):
     assert sum(sizes) == 10_000 and max(sizes) < 4000
 
 
+def test_every_one_of_very_many_hot_keys_is_spread(spark):
+    wanted = spark.range(1200 * 40).select((F.col("id") % 1200).alias("id"))
+    with applied(spark, {**FIXED_PARTITIONS, HOT_KEY_ROWS.setting: 2}):
+        joined = lookup(wanted, spark.range(1200), "id").withColumn("task", F.spark_partition_id())
+        keys = joined.groupBy("id").agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+        assert keys.where("rows = 40 AND tasks > 1").count() == 1200
+
+
+def test_a_null_that_moves_is_a_change(spark):
+    old = frame(spark, [(1, [1, None], 0), (2, None, 0), (3, [2, 2], None), (4, [None], 1)], ROW)
+    new = frame(spark, [(1, [None, 1], 0), (2, [], 0), (3, [2, 2], 0), (4, [None], 1)], ROW)
+    assert tuples_of(snapshot_diff(old, new, ["id"]).select("id").distinct()) == [(1,), (2,), (3,)]
+
+
 def test_semi_join(spark, images, either_path):
     others = frame(spark, [(7,), (7,), (None,), (99,), (5,)], "id bigint")
     assert tuples_of(semi_join(images, others, ["id"])) == [(7, None), (99, b"d")]

@@ -5,16 +5,22 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lumavec import workspace
+from lumavec.indexes.vector_index import VectorIndex
 from lumavec.limits import BROADCAST_BYTES
+from lumavec.operators import joins
+from lumavec.operators.changes import snapshot_diff
 from lumavec.operators.search import search_vector, top_k
 from lumavec.operators.sizing import broadcast_if_small
+from lumavec.plans import ingest
 from lumavec.queries import datasets, evaluation, indexes, search
 from lumavec.queries.inputs import image_corpus, saved_vector_queries
+from lumavec.sources.tables import read_table
 from tests.support.compare import plan_of
 from tests.support.settings import NOTHING_IS_SMALL, applied
-from tests.support.vectors import frame
+from tests.support.vectors import ROW, clustered_rows, corpus_of, frame, ranked_ids
 
 
 def lines_with(start, frame_):
@@ -26,6 +32,21 @@ def shuffled_columns(frame_):
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
 
 
+def shuffled_rows(frame_, column):
+    """Run a frame, and count the rows that carry a binary value or the named column through its shuffles."""
+
+    def count(node):
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        below = sum(count(node.children().apply(place)) for place in range(node.children().size()))
+        if node.nodeName() == "Exchange" and re.search(f"{column}:|binary", node.schema().simpleString()):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    frame_.collect()
+    return count(frame_._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_few_queries_never_shuffle_the_corpus(spark, small_dir):
     hits = top_k(saved_vector_queries(spark, small_dir), image_corpus(spark, small_dir))
     assert "similarity_score" in shuffled_columns(hits)
@@ -72,6 +93,54 @@ def test_reports_shuffle_no_vectors(spark, small_dir, query):
         assert "image_embeddings" not in shuffled_columns(query(spark, small_dir))
 
 
+def test_a_lookup_delivers_the_bytes_through_a_salted_join(spark, small_dir):
+    with applied(spark, NOTHING_IS_SMALL):
+        assert {"image", "_salt"} <= shuffled_columns(datasets.lookup_images(spark, small_dir))
+
+
+def test_the_range_of_many_wanted_keys_reaches_the_scan(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "LISTED_KEYS", 5)
+    filters = lines_with("PushedFilters", datasets.first_images(spark, small_dir, 10, 30))
+    assert "GreaterThanOrEqual(id," in filters and "LessThanOrEqual(id," in filters
+
+
+def test_ingest_shuffles_only_the_images_that_came_twice(spark, small_dir, monkeypatch):
+    records = read_table(spark, small_dir, "dataset_records").where("edition = 'full_size' AND split = 'train'")
+    records = records.union(records.where("record_no % 5 = 0"))
+    monkeypatch.setattr(ingest, "overwrite_table", lambda images, _: images)
+    repeats = records.groupBy("record_no").count().where("count > 1").agg(F.sum("count")).first()[0]
+    assert 0 < shuffled_rows(ingest.ingest_unverified(records, "full_size", "train", ""), "image") <= repeats
+
+
+def test_a_snapshot_difference_shuffles_only_the_changed_vectors(spark, small_dir):
+    old = read_table(spark, small_dir, "image_vectors")
+    new = old.withColumn("label", F.expr("if(id % 10 = 0, -7, label)"))
+    changed = old.where("id % 10 = 0").count()
+    assert shuffled_rows(snapshot_diff(old, new, ["id"]), "_before") == changed > 0
+
+
+def test_a_diverse_search_ranks_without_vectors(spark, small_dir):
+    plan = plan_of(search.diverse_search(spark, small_dir))
+    assert "In(id," in plan and "Window" not in plan
+
+
+def test_an_index_with_pending_changes_is_searched_without_shuffling_vectors(spark, tmp_path, monkeypatch):
+    rows, index = clustered_rows(300), VectorIndex(spark, tmp_path, "pictures")
+    index.build(corpus_of(spark, rows[:250], 16), 6)
+    index.upsert(frame(spark, rows[240:], ROW))
+    index.delete(frame(spark, [(0,)], "id bigint"))
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda one: frames.append(one.select("*")) or checkpoint(one))
+    # There is room for the query, but not for the changed keys.
+    with applied(spark, {BROADCAST_BYTES.setting: 500, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not index.open().table.merges_in_scan(index.open().version)
+        hits = index.open().search_vector(rows[0][1], 5, n_probe=2)
+        assert not any(shuffled_columns(one) & {"v", "_vector"} for one in (*frames, hits))
+        assert re.search(r"In\(cell,", " ".join(lines_with("PushedFilters", one) for one in frames))
+    assert ranked_ids(hits) == ranked_ids(search_vector(corpus_of(spark, rows[1:], 16), rows[0][1], 5))
+
+
 def test_a_broadcast_is_decided_by_measured_size(spark):
     names = frame(spark, [(1, "x" * 1000)], "id bigint, name string")
     for limit, broadcast in ((2000, True), (500, False)):
