@@ -7,11 +7,12 @@ such as '{"kind": "word_average", "path": "models/words.parquet"}'.
 from pyspark.sql import DataFrame, SparkSession
 
 from lumavec.indexes.vector_index import VectorIndex
+from lumavec.models.files import share_file
 from lumavec.models.registry import ModelSpec, load_model
 from lumavec.operators import library
 from lumavec.operators.cells import repeatable_centroids, square_root_cells
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.embedding import BATCH_SIZE
+from lumavec.operators.embedding import BATCH_SIZE, embed_picture, embed_prompt
 from lumavec.operators.images import mean_colours
 from lumavec.operators.joins import fetch_records
 from lumavec.operators.nearest import as_anchors
@@ -19,7 +20,7 @@ from lumavec.operators.search import DEFAULT_RESULTS
 from lumavec.plans import image_search, indexing, ingest, vector_tables
 from lumavec.plans.dataset_search import DatasetSearch
 from lumavec.queries import ready_made_queries
-from lumavec.sources.catalog import change_feed, overwrite_table, register_table
+from lumavec.sources.catalog import change_feed, open_table, overwrite_table, register_table
 from lumavec.sources.folders import read_folder
 from lumavec.sources.tables import read_as
 from lumavec.streaming.index_sync import IndexSync
@@ -28,7 +29,7 @@ from lumavec.workspace import scratch_database
 
 def _input(spark: SparkSession, source: str, like: str | None = None) -> DataFrame:
     if "/" not in source:
-        return spark.table(source)
+        return open_table(spark, source)
     return read_as(spark, like, source) if like else spark.read.parquet(source)
 
 
@@ -166,29 +167,46 @@ def sync_index(spark: SparkSession, source: str, index_root: str, index: str) ->
     stored, feed = VectorIndex(spark, index_root, index), change_feed(spark, source)
     if feed is None:
         raise ValueError(f"{source} is not a table whose changes are tracked")
-    snapshot = stored.open().like_entries(spark.table(source))
+    snapshot = stored.open().like_entries(open_table(spark, source))
     IndexSync(feed.stream(), snapshot, stored, f"{stored.path}/sync").catch_up()
     return stored.describe()
 
 
 def search(
     spark: SparkSession,
-    prompt: str,
-    model: ModelSpec,
     index_root: str,
     index: str,
-    images: str,
+    prompt: str | None = None,
+    image: str | None = None,
+    vector: str | None = None,
+    model: dict | None = None,
+    images: str | None = None,
+    columns: str | None = None,
     num_results: int = DEFAULT_RESULTS,
     filters: dict | None = None,
     n_probe: int | None = None,
 ) -> DataFrame:
-    """Search an index with a prompt, and show the hits with their images.
+    """Search an index with a --prompt, the --image in a file, or a --vector of numbers between commas.
 
-    --filters is JSON, such as '{"index <": 500}'. With --n-probe, only that many cells are read.
+    A prompt or an image needs its --model. Hits show the index's --columns, named between commas, and
+    their rows of the table --images. --filters is JSON, such as '{"index <": 500}'. With --n-probe,
+    only that many cells are read.
     """
-    stored, pictures = VectorIndex(spark, index_root, index), _input(spark, images, "images")
-    encoder, options = load_model(spark, model), {"filters": filters, "n_probe": n_probe}
-    return image_search.find_images(prompt, encoder, stored, pictures, num_results, **options).orderBy("rank")
+    if [prompt, image, vector].count(None) != 2 or (model is None) == (vector is None):
+        raise ValueError("give either a --vector, or a --model with a --prompt or an --image")
+    if vector is not None:
+        query = list(map(float, vector.split(",")))
+    elif image is not None:
+        query = embed_picture(share_file(spark, image).content.value, load_model(spark, model))
+    else:
+        query = embed_prompt(prompt, load_model(spark, model))
+
+    stored = VectorIndex(spark, index_root, index)
+    options = {"filters": filters, "n_probe": n_probe, "columns": columns.split(",") if columns else []}
+    if images is None:
+        return stored.open().search_vector(query, num_results, **options).orderBy("rank")
+    pictures = _input(spark, images, "images")
+    return image_search.find_images_by_vector(query, stored, pictures, num_results, **options).orderBy("rank")
 
 
 def sample_search(

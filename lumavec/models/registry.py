@@ -1,10 +1,11 @@
 """Models described as plain data, so that an index can record one and a command line can name one.
 
 For example ``{"kind": "word_average", "path": "models/words.parquet"}``, or
-``{"kind": "onnx_image", "path": "models/vision.onnx", "resample": "bicubic", "mean": [0.48, 0.46, 0.41]}``.
+``{"kind": "onnx_image", "path": "models/vision.onnx", "settings": "models/preprocessor_config.json"}``.
 """
 
 import inspect
+import posixpath
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -15,10 +16,15 @@ from lumavec.models.encoders import ImageEncoder, TextEncoder
 from lumavec.models.linear import PatchProjection, WordAverage
 from lumavec.models.onnx import OnnxImageEncoder, OnnxTextEncoder
 from lumavec.models.tokenizer import Tokenizer
+from lumavec.sources.filesystem import Location
 from lumavec.sources.tables import read_as
 
 ModelSpec = Mapping[str, Any]
 
+# The usual name of the file in which an image model publishes its preprocessing, and its codes for resampling.
+SETTINGS_FILE = "preprocessor_config.json"
+_RESAMPLING = {0: "nearest", 3: "bicubic"}
+
 
 def _word_average(spark: SparkSession, path: str, dimension: int = 512) -> TextEncoder:
     return WordAverage(read_as(spark, "word_weights", path), dimension)
@@ -35,11 +41,34 @@ def _onnx_text(
 
 
 def _onnx_image(
-    spark: SparkSession, path: str, dimension: int = 512, output: str | None = None, **preprocessing: Any
+    spark: SparkSession,
+    path: str,
+    dimension: int = 512,
+    output: str | None = None,
+    settings: str | None = None,
+    **preprocessing: Any,
 ) -> ImageEncoder:
+    """Preprocessing comes from the model's ``settings`` file, by default the one beside it, or from the arguments."""
+    file = Location(spark, settings or posixpath.join(posixpath.dirname(path), SETTINGS_FILE))
+    preprocessing = (_published_preprocessing(file.read_json()) if file.exists() else {}) | preprocessing
+    missing = [name for name in ("mean", "deviation", "resample") if name not in preprocessing]
+    if missing:
+        raise ValueError(f"the image model needs {', '.join(missing)}, as arguments or in {file.path}")
     return OnnxImageEncoder(spark, path, dimension, Preprocessing(**preprocessing), output)
 
 
+def _published_preprocessing(settings: Mapping[str, Any]) -> dict[str, Any]:
+    size, resample = settings.get("crop_size", settings.get("size")), settings.get("resample")
+    normalizes = settings.get("do_normalize", True)
+    found = {
+        "size": min(size.values()) if isinstance(size, Mapping) else size,
+        "mean": settings.get("image_mean") if normalizes else 0,
+        "deviation": settings.get("image_std") if normalizes else 1,
+        "resample": _RESAMPLING.get(resample, resample),
+    }
+    return {name: value for name, value in found.items() if value is not None}
+
+
 # Add an entry to make a kind of your own known.
 LOADERS: dict[str, Callable[..., TextEncoder | ImageEncoder]] = {
     "word_average": _word_average,

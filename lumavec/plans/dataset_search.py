@@ -14,7 +14,7 @@ from lumavec.operators.joins import attach_records
 from lumavec.operators.search import DEFAULT_RESULTS
 from lumavec.plans.ingest import ingest_unverified
 from lumavec.plans.vector_tables import embed_image_table
-from lumavec.sources.catalog import overwrite_table
+from lumavec.sources.catalog import open_table, overwrite_table
 from lumavec.sources.filesystem import Location
 
 logger = logging.getLogger(__name__)
@@ -49,17 +49,17 @@ class DatasetSearch:
             return embed_image_table(spark, images, vectors, self.image_encoder, element="double").written.count()
 
         def store_index() -> int:
-            index.build(Corpus(spark.table(vectors), ("index",), dimension=self.image_encoder.dimension), FLAT)
+            index.build(Corpus(open_table(spark, vectors), ("index",), dimension=self.image_encoder.dimension), FLAT)
             return index.describe()["rows"]
 
         def store_hits() -> int:
             found = index.open().search(text_queries(prompts, self.text_encoder), self.k)
-            pictured = attach_records(found.withColumnRenamed("index", "id"), spark.table(images))
+            pictured = attach_records(found.withColumnRenamed("index", "id"), open_table(spark, images))
             return overwrite_table(pictured, hits).count()
 
         stages = {"images": store_images, "vectors": store_vectors, "index": store_index, "hits": store_hits}
         counts = {name: self._once(spark, name, stage) for name, stage in stages.items()}
-        return spark.table(hits), counts
+        return open_table(spark, hits), counts
 
     def _once(self, spark: SparkSession, name: str, stage: Callable[[], int]) -> int:
         models = [self.image_encoder.model_id, self.text_encoder.model_id]

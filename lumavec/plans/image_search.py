@@ -1,5 +1,6 @@
 """Jobs that end with the images that match a query."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -24,18 +25,25 @@ def find_images(
     k: int = DEFAULT_RESULTS,
     **options: Any,
 ) -> DataFrame:
-    """The best ``k`` hits for a prompt in a stored index or a vector table, with all columns of their images.
+    """``find_images_by_vector`` for the embedding of a prompt."""
+    return find_images_by_vector(embed_prompt(prompt, encoder), vectors, images, k, **options)
 
-    ``options``, such as ``filters``, go to ``search_vector``. Images are fetched only after ranking.
-    A hit whose image is gone is dropped, and its rank stays empty.
+
+def find_images_by_vector(
+    query: Sequence[float], vectors: VectorIndex | Corpus, images: DataFrame, k: int = DEFAULT_RESULTS, **options: Any
+) -> DataFrame:
+    """The best ``k`` hits in a stored index or a vector table, with all further columns of their images.
+
+    ``options``, such as ``filters`` and ``columns``, go to ``search_vector``. Images are fetched only after
+    ranking. A hit whose image is gone is dropped, and its rank stays empty.
     """
-    query = embed_prompt(prompt, encoder)
     if isinstance(vectors, VectorIndex):
         index = vectors.open()
         hits, key = index.search_vector(query, k, **options), index.version.key
     else:
         hits, key = search_vector(vectors, query, k, **options), vectors.key
-    return attach_records(hits.withColumnRenamed(*key, "id"), images)
+    hits = hits.withColumnRenamed(*key, "id")
+    return attach_records(hits, images.drop(*hits.drop("id").columns))
 
 
 def search_sample(

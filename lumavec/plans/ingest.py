@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lumavec.operators.datasets import distinct_records, select_split, verification_report, verify_records
 from lumavec.operators.library import label_files
 from lumavec.operators.numbering import positions
-from lumavec.operators.sizing import broadcast_if_small
+from lumavec.operators.sizing import broadcast_if_small, is_small
 from lumavec.plans.outcome import Outcome
-from lumavec.sources.catalog import append_table, overwrite_table, quarantine
+from lumavec.sources.catalog import append_table, open_table, overwrite_table, quarantine
 from lumavec.workspace import materialize
 
 
@@ -34,9 +34,9 @@ def append_split(records: DataFrame, edition: str, split: str, table: str) -> Da
     The table remembers each appended ``record_no``, so a repeated load adds nothing.
     """
     spark = records.sparkSession
-    if "record_no" not in spark.table(table).columns:
+    if "record_no" not in open_table(spark, table).columns:
         spark.sql("ALTER TABLE IDENTIFIER(:table) ADD COLUMNS (record_no bigint)", {"table": table})
-    stored = spark.table(table)
+    stored = open_table(spark, table)
     chosen = select_split(records, edition, split).where("image IS NOT NULL")
     loaded = stored.select("record_no").where("record_no IS NOT NULL")
     fresh = chosen.select("record_no").distinct().join(loaded, "record_no", "left_anti")
@@ -45,10 +45,19 @@ def append_split(records: DataFrame, edition: str, split: str, table: str) -> Da
 
 
 def _numbered(records: DataFrame, accepted: DataFrame, start: int = 0) -> DataFrame:
-    """The accepted records, once each, with ids in ``record_no`` order."""
-    ids = positions(accepted, "record_no", "id", start)
-    # Both steps partition by record_no, so the images are shuffled once.
-    return distinct_records(records.select("record_no", "image", "label")).join(ids, "record_no")
+    """The accepted records, once each, with ids in ``record_no`` order.
+
+    While the ids can be broadcast, only the images of records that were delivered twice are shuffled.
+    """
+    deliveries = records.groupBy("record_no").agg((F.count("*") > 1).alias("repeated"))
+    keys = deliveries.join(accepted, "record_no", "left_semi").select(F.struct("record_no", "repeated").alias("key"))
+    ids = materialize(positions(keys, "key", "id", start).select("key.*", "id"))
+    records = records.select("record_no", "image", "label")
+    if not is_small(ids):
+        # Both steps partition by record_no, so the images are shuffled once.
+        return distinct_records(records).join(ids.drop("repeated"), "record_no")
+    once, again = (records.join(F.broadcast(ids.where(kind)), "record_no") for kind in ("NOT repeated", "repeated"))
+    return once.unionByName(distinct_records(again)).drop("repeated")
 
 
 def check_dataset(records: DataFrame, manifest: DataFrame, report_table: str) -> tuple[DataFrame, bool]:

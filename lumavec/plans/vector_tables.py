@@ -10,7 +10,7 @@ from lumavec.operators.embedding import BATCH_SIZE, embed_images, embed_texts
 from lumavec.operators.joins import attach_records, semi_join
 from lumavec.operators.sizing import spread
 from lumavec.plans.outcome import Outcome
-from lumavec.sources.catalog import overwrite_table, overwrite_tracked_table, quarantine
+from lumavec.sources.catalog import open_table, overwrite_table, overwrite_tracked_table, quarantine
 from lumavec.sources.tables import read_as
 from lumavec.sources.versioned import VersionedTable
 from lumavec.workspace import materialize
@@ -35,7 +35,7 @@ def embed_image_table(
 
     Each vector carries its image's id as ``index``, so the two tables agree however they are stored.
     """
-    images = spread(spark.table(source).select(F.col("id").alias("index"), "image"), "index")
+    images = spread(open_table(spark, source).select(F.col("id").alias("index"), "image"), "index")
     vectors, failures = _vectors_and_failures(embed_images(images, encoder, batch_size=batch_size, element=element))
     return Outcome(overwrite_tracked_table(vectors, target, ["index"]), quarantine(failures, target))
 
@@ -81,5 +81,5 @@ def import_vector_files(
 
 def publish_vectors(spark: SparkSession, vector_table: str, image_table: str, target: str) -> DataFrame:
     """Overwrite the tracked table ``target`` (index, image_embeddings) with the vectors that have an image."""
-    vectors = semi_join(spark.table(vector_table), spark.table(image_table), ["id"])
+    vectors = semi_join(open_table(spark, vector_table), open_table(spark, image_table), ["id"])
     return overwrite_tracked_table(vectors.select(F.col("id").alias("index"), "image_embeddings"), target, ["index"])

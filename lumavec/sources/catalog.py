@@ -1,6 +1,11 @@
-"""Named tables in the session's catalog."""
+"""Named tables in the session's catalog.
 
-from collections.abc import Sequence
+Each overwrite goes to a new folder and then adds a numbered JSON note that describes the table. So a
+failed write loses nothing, and a process whose catalog does not know the table yet can open it.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +29,39 @@ def register_table(spark: SparkSession, table: str, path: str, like: str) -> str
     return table
 
 
-def overwrite_table(frame: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Create or replace a table in the session's default format, and read it back."""
-    frame.write.saveAsTable(table, mode="overwrite", partitionBy=partition_by)
-    return frame.sparkSession.table(table)
+def overwrite_table(
+    frame: DataFrame,
+    table: str,
+    partition_by: Sequence[str] | None = None,
+    *,
+    file_format: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Create or replace a table, by default in the session's format, and read it back."""
+    spark = frame.sparkSession
+    home, file_format = _home(spark, table), file_format or spark.conf.get("spark.sql.sources.default")
+    note = {"folder": f"data-{uuid.uuid4().hex}", "format": file_format, "partition_by": list(partition_by or ())}
+    frame.write.saveAsTable(table, file_format, "overwrite", partition_by, path=f"{home}/{note['folder']}")
+    _set_properties(spark, table, properties or {})
+    written = spark.table(table)
+    _add_note(spark, home, note | {"schema": written.schema.toDDL(), "properties": dict(properties or {})})
+    return written
+
+
+def open_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table by its name, also if another process wrote it to the same warehouse without a shared catalog."""
+    _register_from_note(spark, table)
+    return spark.table(table)
 
 
 def append_table(frame: DataFrame, table: str) -> DataFrame:
     """Add rows to a table as new files, taking the table's columns by name, and read it back."""
     spark = frame.sparkSession
-    frame.to(spark.table(table).schema).write.insertInto(table)
+    schema, home = open_table(spark, table).schema, _home(spark, table)
+    note = _latest_note(spark, home)
+    if note and note["schema"] != schema.toDDL():
+        _add_note(spark, home, note | {"schema": schema.toDDL()})
+    frame.to(schema).write.insertInto(table)
     return spark.table(table)
 
 
@@ -49,25 +77,66 @@ def overwrite_tracked_table(frame: DataFrame, table: str, key: Sequence[str]) ->
     again, which does a follower no harm.
     """
     spark = frame.sparkSession
-    if spark.catalog.tableExists(table) and dict(spark.table(table).dtypes) == dict(frame.dtypes):
+    feed = f"{_home(spark, table)}.changes"
+    if _register_from_note(spark, table) and dict(spark.table(table).dtypes) == dict(frame.dtypes):
         frame = materialize(frame)
-        ChangeFeed(spark, _feed_path(spark, table), frame.schema).append_difference(spark.table(table), frame, key)
+        ChangeFeed(spark, feed, frame.schema).append_difference(spark.table(table), frame, key)
     elif change_feed(spark, table):
         raise ValueError(f"indexes may follow {table}, so its columns cannot change; write another table")
-    overwrite_table(frame, table)
-    statement = f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ('{TRACKED}' = 'true', '{FEED}' = :feed)"
-    spark.sql(statement, {"table": table, "feed": _feed_path(spark, table)})
-    return spark.table(table)
-
-
-def _feed_path(spark: SparkSession, table: str) -> str:
-    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table)", {"table": table}).select("col_name", "data_type")
-    return dict(details.collect())["Location"] + ".changes"
+    return overwrite_table(frame, table, properties={TRACKED: "true", FEED: feed})
 
 
 def change_feed(spark: SparkSession, table: str) -> ChangeFeed | None:
     """The feed of a tracked table; None if the table is absent or not tracked."""
-    if not spark.catalog.tableExists(table):
+    if not _register_from_note(spark, table):
         return None
     properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table}).collect())
     return ChangeFeed(spark, properties[FEED], spark.table(table).schema) if properties.get(TRACKED) == "true" else None
+
+
+def _database_and_name(spark: SparkSession, table: str) -> tuple[str, str]:
+    database, _, name = table.replace("`", "").lower().rpartition(".")
+    return database or spark.catalog.currentDatabase(), name
+
+
+def _home(spark: SparkSession, table: str) -> str:
+    """The folder of a table's data folders and notes."""
+    database, name = _database_and_name(spark, table)
+    if spark.catalog.databaseExists(database):
+        return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.rpartition('.')[2]}.db/{name}"
+
+
+def _latest_note(spark: SparkSession, home: str) -> dict | None:
+    name = Location(spark, f"{home}/versions/*.json").last_match()
+    return Location(spark, f"{home}/versions/{name}").read_json() if name else None
+
+
+def _add_note(spark: SparkSession, home: str, note: dict) -> None:
+    number = (_latest_note(spark, home) or {"number": 0})["number"] + 1
+    Location(spark, f"{home}/versions/{number:012d}.json").create_json(note | {"number": number})
+
+
+def _register_from_note(spark: SparkSession, table: str) -> bool:
+    """Make a table known to the catalog if need be, and say whether it exists."""
+    if spark.catalog.tableExists(table):
+        return True
+    home = _home(spark, table)
+    note = _latest_note(spark, home)
+    if note is None:
+        return False
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": _database_and_name(spark, table)[0]})
+    partitions = ", ".join(f"`{name}`" for name in note["partition_by"])
+    layout = f"USING {note['format']}" + (f" PARTITIONED BY ({partitions})" if partitions else "")
+    statement = f"CREATE TABLE IDENTIFIER(:table) ({note['schema']}) {layout} LOCATION :path"
+    spark.sql(statement, {"table": table, "path": f"{home}/{note['folder']}"})
+    if partitions:
+        spark.catalog.recoverPartitions(table)
+    _set_properties(spark, table, note["properties"])
+    return True
+
+
+def _set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    for name, value in properties.items():
+        statement = "ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES (:name = :value)"
+        spark.sql(statement, {"table": table, "name": name, "value": value})

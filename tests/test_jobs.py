@@ -10,18 +10,20 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lumavec.limits import LIST_ROWS
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.messages import BY_VECTOR
+from lumavec.operators.messages import BY_VECTOR, encode_responses
 from lumavec.plans import dataset_search, image_search, ingest, requests, saved_searches, training, vector_tables
 from lumavec.plans.indexing import store_balanced_cells
 from lumavec.queries.inputs import image_model, text_model
-from lumavec.sources.catalog import change_feed, overwrite_table, overwrite_tracked_table, register_table
+from lumavec.sources.catalog import change_feed, open_table, overwrite_table, overwrite_tracked_table, register_table
 from lumavec.sources.folders import read_folder, write_files
 from lumavec.sources.splits import load_split, store_splits
 from lumavec.sources.tables import SCHEMAS
 from lumavec.sources.versioned import VersionedTable
 from tests.support.compare import plan_of, tuples_of
 from tests.support.image_files import png_file, random_pixels
+from tests.support.settings import applied
 from tests.support.vectors import ROW, clustered_rows, corpus_of, frame
 
 PNG, OTHER_PNG = png_file(random_pixels(0)), png_file(random_pixels(1))
@@ -200,6 +202,38 @@ def test_refused_saved_searches_are_reported(spark, patches, database):
     assert tuples_of(spark.table(table)) == [(2, "not_an_image")]
 
 
+def test_any_count_is_answered_and_long_lists_are_ranked_in_ranges(spark, database, either_path):
+    bodies = [json.dumps({"query_vector": [1, 0], "num_results": count}) for count in (3, 150, 2**31, 10**25)]
+    log = frame(spark, list(enumerate(bodies)), "request_id bigint, request_body string")
+    corpus = corpus_of(spark, [(key, [50, key // 2], 0) for key in range(200)])
+    with applied(spark, {LIST_ROWS.setting: 10}):
+        hits = requests.answer_requests(log, corpus, f"{database}.responses")
+    expected = [(request, key + 1, key) for request, count in enumerate((3, 150, 200, 200)) for key in range(count)]
+    assert tuples_of(hits.select("request_id", "rank", "id")) == expected
+
+    parts = encode_responses(log.where("request_id = 2"), hits, part_hits=64).orderBy("part").collect()
+    lists = [json.loads(part.response_body)["result"]["data_array"] for part in parts]
+    assert list(map(len, lists)) == [64, 64, 64, 8] and [hit[0] for hit in sum(lists, [])] == list(range(200))
+
+
+def test_a_repeated_member_name_does_not_discard_a_response(spark, database):
+    body = '{"note": 1, "note": 2, "result": {"data_array": [[4, 0.5]]}}'
+    log = frame(spark, [(1, 200, body)], "request_id bigint, status_code int, response_body string")
+    assert tuples_of(requests.parse_responses(log, f"{database}.hits").written) == [(1, 1, 4, 0.5)]
+
+
+def test_a_table_that_the_catalog_has_forgotten_is_opened_again(spark, database):
+    rows = frame(spark, [(1, "a"), (2, "b")], "id bigint, part string")
+    overwrite_table(rows.limit(1), f"{database}.rows")
+    overwrite_table(rows, f"{database}.rows", ["part"], file_format="orc")
+    overwrite_tracked_table(rows, f"{database}.tracked", ["id"])
+    for name in ("rows", "tracked"):
+        spark.sql(f"DROP TABLE {database}.{name}")
+    assert tuples_of(open_table(spark, f"{database}.rows")) == tuples_of(rows)
+    overwrite_tracked_table(rows.where("id = 1"), f"{database}.tracked", ["id"])
+    assert tuples_of(change_feed(spark, f"{database}.tracked").read().select("id", "change_type")) == [(2, "delete")]
+
+
 def test_responses_read_back_as_the_hits(spark, database):
     bodies = [{"query_vector": [2, 0], "columns": ["id"]}, {"query_vector": [2, 0], "filters_json": '{"id": 0}'}, {}]
     log = frame(spark, list(enumerate(map(json.dumps, bodies))), "request_id bigint, request_body string")

@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -89,6 +91,12 @@ def test_onnx_image_encoder_uses_its_own_preprocessing(spark, tmp_path):
     images = frame(spark, [(png_file(np.tile([255, 51, 102], (5, 20, 1))),), (b"junk",)], "image binary")
     assert first_column(embed_images(images, encoder)) == [pytest.approx([2, 0, 0.8], abs=1e-5), None]
 
+    with pytest.raises(ValueError, match="needs mean, deviation"):
+        load_model(spark, spec | dict(resample="bicubic"))
+    published = dict(crop_size=dict(height=8, width=8), image_mean=[0.9, 0.1, 0], image_std=[0.1, 2, 4], resample=3)
+    (tmp_path / "preprocessor_config.json").write_text(json.dumps(published))
+    assert first_column(embed_images(images, load_model(spark, spec)))[0] == pytest.approx([1, 0.05, 0.1], abs=1e-5)
+
 
 def test_onnx_text_encoder_reads_all_of_a_long_text(spark, tmp_path):
     pytest.importorskip("onnxruntime")
