@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lumavec.limits import Limit
 from lumavec.llm.arrays import CHUNK_BYTES, run_offsets, to_bytes, whole_groups
 from lumavec.operators.joins import join_many_to_one
+from lumavec.operators.sizing import broadcast_if_small
 from lumavec.workspace import materialize
 
 # A graph is contracted until it has no more links than this; one task then finishes it.
@@ -132,7 +133,8 @@ def _forests(tiles: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataF
             yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), names=["a", "b"])
 
     seats = tiles.groupBy("node", "component").agg(F.collect_list(F.struct("tile", "side")).alias("seats"))
-    seated = seats.join(payloads, "node").select("component", "payload", F.inline("seats"))
+    seated = payloads.join(broadcast_if_small(materialize(seats)), "node")
+    seated = seated.select("component", "payload", F.inline("seats"))
     return seated.repartition("tile").sortWithinPartitions("tile", "component").mapInArrow(link, "a long, b long")
 
 

@@ -3,6 +3,7 @@
 A signature is a binary value of 16-bit symbols. The distance of two is the number of symbols that differ.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumavec.limits import Limit
-from lumavec.llm.arrays import map_column, to_bytes
+from lumavec.llm.arrays import chunks, map_column, run_offsets, run_sums, to_bytes
 from lumavec.llm.components import LinkTest, components_within_groups
-from lumavec.llm.words import mix
+from lumavec.llm.packets import Batches, Shard, reduce_records
+from lumavec.llm.words import GOLDEN, mix
 from lumavec.operators.batches import to_lists
 from lumavec.operators.joins import join_many_to_one
 from lumavec.workspace import materialize
@@ -23,6 +25,10 @@ SYMBOL_BITS = 16
 # The signatures of one block; a larger bucket is split into several.
 BLOCK_SIGNATURES = Limit("spark.lumavec.blockSignatures", 1024)
 
+# The nodes that have a key: within one chunk, which has fewer than 65,536, and in all.
+_TALLY = np.dtype([("key", "<i8"), ("roster", "<i8"), ("size", "<u2")])
+_TOTAL = np.dtype([("key", "<i8"), ("roster", "<i8"), ("size", "<i8")])
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -73,11 +79,42 @@ def hamming_clusters(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     signatures = signatures.select("node", "signature")
     keys = map_column(signatures, "signature", lambda chunk: [to_lists(index.keys(chunk))], "keys array<long>")
     entries = keys.select("node", F.explode("keys").alias("group"))
-    buckets = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
-    shared = buckets.where(F.col("size") > 1).groupBy("size", "roster").agg(F.min("group").alias("group"))
-
     weight = F.lit(1 / BLOCK_SIGNATURES.of(signatures.sparkSession))
-    loads = materialize(shared.select("group", (F.col("size") * weight).alias("load")))
-    members = materialize(join_many_to_one(entries, loads, ["group"], "inner", salt=F.col("node")))
-    payloads = signatures.withColumnRenamed("signature", "payload")
-    return components_within_groups(members.withColumn("weight", weight), payloads, index.comparer)
+    buckets = materialize(_shared_buckets(signatures, index))
+    members = materialize(join_many_to_one(entries, buckets, ["group"], "inner", salt=F.col("node"), counts="size"))
+    members = members.withColumns({"weight": weight, "load": F.col("size") * weight})
+    return components_within_groups(members, signatures.withColumnRenamed("signature", "payload"), index.comparer)
+
+
+def _shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
+    """The key, as ``group``, and the ``size`` of one bucket for each set of two or more nodes that share a key."""
+
+    def tally(batches: Batches) -> Iterator[np.ndarray]:
+        for chunk in chunks(batches, "signature"):
+            keys = index.keys(chunk["signature"])
+            order = np.argsort(keys, axis=None)
+            columns = [keys.ravel()[order], chunk["node"].to_numpy()[order // keys.shape[1]], np.ones(keys.size)]
+            yield _merged(np.rec.fromarrays(columns, _TALLY), run_offsets(columns[0]), _TALLY)
+
+    def shared(shards: Iterator[Shard]) -> Batches:
+        for tallies, cuts in shards:
+            totals = _merged(tallies, cuts, _TOTAL)
+            yield pa.record_batch({name: totals[name][totals["size"] > 1] for name in _TOTAL.names})
+
+    buckets = reduce_records(
+        signatures,
+        tally,
+        shared,
+        "key long, roster long, size long",
+        dtype=_TALLY,
+        key=lambda tallies: tallies["key"].view(np.uint64),
+        expected=signatures.count() * len(index.probes()),
+    )
+    return buckets.groupBy("size", "roster").agg(F.min("key").alias("group")).drop("roster")
+
+
+def _merged(tallies: np.ndarray, cuts: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """One tally for each run. A roster is the sum of its nodes' hashes; a lone node, which packs better, is itself."""
+    rosters, sizes = tallies["roster"], run_sums(tallies["size"], cuts, np.int64)
+    sums = run_sums(np.where(tallies["size"] > 1, rosters, mix(rosters.view(np.uint64) + GOLDEN).view(np.int64)), cuts)
+    return np.rec.fromarrays([tallies["key"][cuts[:-1]], np.where(sizes > 1, sums, rosters[cuts[:-1]]), sizes], dtype)

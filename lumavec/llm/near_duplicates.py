@@ -86,9 +86,11 @@ def _with_leaders(documents: DataFrame, minhash: MinHash) -> DataFrame:
 def _confirmed(clusters: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Split clusters of similar signatures into the components of truly similar sets."""
     wanted = materialize(clusters.select("row_key", "node", F.col("component").alias("group")))
-    fetched = texts.join(broadcast_if_small(wanted), "row_key").groupBy("group", "node")
-    weight = (F.octet_length("payload") + _TEXT_OVERHEAD_BYTES) / BLOCK_TEXT_BYTES.of(texts.sparkSession)
-    payloads = stored(fetched.agg(F.first("text").alias("payload")).withColumn("weight", weight))
+    weight = (F.octet_length("text") + _TEXT_OVERHEAD_BYTES) / BLOCK_TEXT_BYTES.of(texts.sparkSession)
+    fetched = texts.join(broadcast_if_small(wanted), "row_key")
+    payloads = stored(fetched.select("group", "node", weight.alias("weight"), F.col("text").alias("payload")))
+    if payloads.count() > wanted.count():
+        payloads = stored(payloads.dropDuplicates(["node"]))
 
     loads = materialize(payloads.groupBy("group").agg(F.sum("weight").alias("load")))
     members = join_many_to_one(payloads.drop("payload"), loads, ["group"], "inner", salt=F.col("node"))

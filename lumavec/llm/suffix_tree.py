@@ -13,7 +13,6 @@ each token's longest retained context. Words and contexts are known by 64-bit ha
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,16 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumavec.limits import BROADCAST_BYTES, MIB, Limit
-from lumavec.llm.arrays import chunks, map_column, run_offsets, run_sums, to_binaries, to_bytes, whole_groups
+from lumavec.limits import BROADCAST_BYTES, MIB
+from lumavec.llm.arrays import chunks, map_column, run_sums
+from lumavec.llm.packets import Batches, Shard, reduce_records
 from lumavec.llm.words import GOLDEN, hashed_words, mix
 from lumavec.operators.batches import ragged_lists
 from lumavec.operators.sizing import spread
 from lumavec.workspace import materialize, stored
 
-# The training tokens whose partial counts one task adds up at a time.
-SHARD_TOKENS = Limit("spark.lumavec.shardTokens", 500_000)
-
 # The hash of the empty context, and that of the token which ends a text and stands before its first word.
 ROOT, BOUNDARY = 0, 1
 
@@ -232,7 +229,7 @@ def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[pa.Ta
     """
     slack = settings.min_share / 2
 
-    def excesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def excesses(batches: Batches) -> Batches:
         names = ["context", "parent", "length", "excess"]
         for chunk in chunks(batches, "text", _COUNTING_BYTES):
             tokens, _ = _tokenize(chunk["text"])
@@ -257,49 +254,35 @@ def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[pa.Ta
 
 
 def _count_followers(texts: DataFrame, candidates: pa.Table, tokens: int, settings: TreeSettings) -> DataFrame:
-    """The ``count`` of each ``word`` with a share of its own in a ``context``. Rows without a word sum to its total.
-
-    Chunks count their own pairs first, so a hot pair is one record per chunk. Records travel packed,
-    one binary value per chunk and shard, which costs a fraction of a row for each.
-    """
-    spark = texts.sparkSession
-    shards = 1 + tokens // SHARD_TOKENS.of(spark)
-    contexts = spark.sparkContext.broadcast(pd.Index(_hashes(candidates["context"])))
+    """The ``count`` of each ``word`` with a share of its own in a ``context``. Rows without one sum to its total."""
+    contexts = texts.sparkSession.sparkContext.broadcast(pd.Index(_hashes(candidates["context"])))
 
-    def pair_hashes(records: np.ndarray) -> np.ndarray:
-        return _extend(records["word"], records["node"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in chunks(batches, "text", _COUNTING_BYTES):
             chunk_tokens, _ = _tokenize(chunk["text"])
             codes, words = pd.factorize(chunk_tokens)
             steps = _walk(chunk_tokens, contexts.value, settings.depth)
             pairs = np.concatenate([codes, *(nodes * len(words) + codes[places] for places, nodes in steps)])
             pairs, counts = np.unique(pairs, return_counts=True)
-            records = np.rec.fromarrays([words[pairs % len(words)], pairs // len(words), counts], _PARTIAL_COUNT)
-            shard = (pair_hashes(records) % shards).view(np.int64)
-            order = np.argsort(shard)
-            cuts = run_offsets(shard[order])
-            yield pa.record_batch({"shard": shard[order[cuts[:-1]]], "records": to_binaries(records.take(order), cuts)})
+            yield np.rec.fromarrays([words[pairs % len(words)], pairs // len(words), counts], _PARTIAL_COUNT)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(shards: Iterator[Shard]) -> Batches:
         names, hashes = ["context", "word", "count"], contexts.value.values.view(np.int64)
         totals = np.zeros(len(hashes), np.int64)
-        for packed in whole_groups(batches, "shard"):
-            for start, end in pairwise(run_offsets(packed["shard"].to_numpy())):
-                records = to_bytes(packed["records"][start:end])[0].view(_PARTIAL_COUNT)
-                records = records.take(np.argsort(pair_hashes(records)))
-                cuts = run_offsets(pair_hashes(records))
-                pairs, counts = records.take(cuts[:-1]), run_sums(records["count"], cuts, np.int64)
-                np.add.at(totals, pairs["node"], counts)
-                own = (pairs["node"] == 0) | (counts >= settings.min_count)
-                columns = [hashes[pairs["node"][own]], pairs["word"][own].view(np.int64), counts[own]]
-                yield pa.record_batch(columns, names=names)
+        for records, cuts in shards:
+            pairs, counts = records.take(cuts[:-1]), run_sums(records["count"], cuts, np.int64)
+            np.add.at(totals, pairs["node"], counts)
+            own = (pairs["node"] == 0) | (counts >= settings.min_count)
+            columns = [hashes[pairs["node"][own]], pairs["word"][own].view(np.int64), counts[own]]
+            yield pa.record_batch(columns, names=names)
         met = totals > 0
         yield pa.record_batch([hashes[met], pa.nulls(met.sum(), pa.int64()), totals[met]], names=names)
 
-    packets = texts.mapInArrow(count, "shard long, records binary").repartition("shard").sortWithinPartitions("shard")
-    return packets.mapInArrow(add_up, "context long, word long, count long")
+    def pair_hashes(records: np.ndarray) -> np.ndarray:
+        return _extend(records["word"], records["node"])
+
+    schema = "context long, word long, count long"
+    return reduce_records(texts, count, add_up, schema, dtype=_PARTIAL_COUNT, key=pair_hashes, expected=tokens)
 
 
 def _divergence_tests(entries: DataFrame, settings: TreeSettings) -> DataFrame:

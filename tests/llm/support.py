@@ -3,14 +3,14 @@
 import random
 import re
 
-from lumavec.llm import components, hamming, near_duplicates, suffix_tree, tree_search
+from lumavec.llm import components, hamming, near_duplicates, packets, tree_search
 from tests.support.settings import NOTHING_IS_SMALL
 
 LARGE_DATA_PATHS = NOTHING_IS_SMALL | {
     components.TASK_LINKS.setting: 150,
     hamming.BLOCK_SIGNATURES.setting: 8,
     near_duplicates.BLOCK_TEXT_BYTES.setting: 20_000,
-    suffix_tree.SHARD_TOKENS.setting: 1000,
+    packets.SHARD_RECORDS.setting: 1000,
     tree_search.SHARD_ROWS.setting: 16,
 }
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vé", "no", "pri", "del")
