@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from lumavec.functions.filters import one_of
 from lumavec.limits import HOT_KEY_ROWS
@@ -52,7 +53,8 @@ def lookup(wanted: DataFrame, records: DataFrame, key: str, how: str = "inner")
     if busiest.num_rows <= LISTED_KEYS and pa.types.is_integer(busiest[key].type):
         records = only_keys(records, key, busiest[key])
     else:
-        records = records.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+        if isinstance(wanted.schema[key].dataType, IntegralType | StringType):
+            records = records.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
         if is_small(demand.select(key)):
             records = records.join(F.broadcast(demand.select(key)), key, "left_semi")
 
