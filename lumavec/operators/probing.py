@@ -18,7 +18,6 @@ from lumavec.functions.vectors import is_well_formed
 from lumavec.operators.batches import to_matrix
 from lumavec.operators.cells import learn_centroids, square_root_cells, with_cells
 from lumavec.operators.corpus import Corpus
-from lumavec.operators.filtered import filtered_top_k
 from lumavec.operators.joins import semi_join
 from lumavec.operators.nearest import Anchors, numbered_anchors, with_nearest
 from lumavec.operators.search import DEFAULT_RESULTS, SCORE, best_of_lists, broadcast_queries, top_k, with_options
