@@ -28,7 +28,7 @@ def sql(folder):
         connection.create_function("checksum", lambda text: zlib.crc32(text.encode()), [str], int)
         for name in SCHEMAS:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        yield lambda statement: connection.execute(statement).to_arrow_table().to_pylist()
+        yield lambda statement: connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def test_duplicate_groups(spark, folder, sql):
