@@ -30,6 +30,8 @@ from lumavec.workspace import materialize, stored
 
 # The hash of the empty context, and that of the token which ends a text and stands before its first word.
 ROOT, BOUNDARY = 0, 1
+# A word with this share of the tokens could be a hot key. Corpora of every size thus divide their work alike.
+FREQUENT_SHARE = 1e-6
 
 _COUNTING_BYTES = 4 * MIB
 _PARTIAL_COUNT = np.dtype([("word", "<u8"), ("node", "<u4"), ("count", "<u4")])
@@ -109,8 +111,9 @@ class SuffixTree:
         )
 
     def _least_broadcast_count(self) -> int:
-        """The least count such that the entries of all words that reach it are within the broadcast limit."""
+        """The least count of a frequent word, raised until the entries of all that reach it can be broadcast."""
         entries = self.vocabulary.select("count").union(self.lifts.select("word_count"))
+        entries = entries.where(F.col("count") >= FREQUENT_SHARE * self.tokens)
         # N tokens have fewer than sqrt(2N) different counts.
         sizes = entries.groupBy("count").agg((F.count("*") * _ENTRY_BYTES).alias("bytes"))
         sizes = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(F.desc("count"))))
