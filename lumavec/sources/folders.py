@@ -62,6 +62,8 @@ def stream_folder(spark: SparkSession, root: str, ledger: str) -> DataFrame:
     notes.make_folder()
     base = Location(spark, root).qualified()
     spark.dataSource.register(_Arrivals)
+    # Without this, a source written in Python stops catching up after the one batch that a restart replays.
+    spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
     arrivals = spark.readStream.load(format=_Arrivals.name(), root=base, ledger=notes.qualified())
     return _as_library(_with_content(arrivals, base), root)
 
