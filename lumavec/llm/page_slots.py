@@ -10,6 +10,8 @@ from lumavec.llm.page_tokens import ARTICLE, CONTAINER, FURNITURE, HEADING, HEAD
 
 # The article's slot holds at least this share of the prose.
 MAIN_SHARE = 0.6
+# A smaller share will do for a slot that has the page's headline and paragraphs below it.
+HEADLINED_SHARE = 0.25
 # Prose in repeated records, such as comments and teasers, counts this many times less.
 RECORD_DISCOUNT = 4
 # A text amid variable ones of its role belongs to the template only if so many pages show it.
@@ -78,14 +80,8 @@ class Page:
 
     def main_blocks(self) -> tuple[list[bool], bool]:
         """Which text blocks make up the article, and whether the template showed where it is."""
-        prose = self.prose_under()
         slot = self._innermost(0, lambda place: self.template.shares.get(self.hashes[place], 0) >= MAIN_SHARE)
-        # Elements that the template does not know are judged by this page alone.
-        known, least = self.template.classes, max(MAIN_SHARE * prose[slot], 1)
-        region = self._innermost(slot, lambda place: self.hashes[place] not in known and prose[place] >= least)
-        region = next((place for place in self._ancestors(region) if self.flags[place] & ARTICLE), region)
-
-        inside = self._inside(region)
+        inside = self._inside(self._article(slot))
         kept = {place for place in self._variable_texts() if self.parents[place] in inside}
         # A heading goes with the text below it, even if the template has it or the slot starts after it.
         for heading, below in zip(self._candidates[-2::-1], self._candidates[::-1]):
@@ -94,6 +90,24 @@ class Page:
                 kept.add(heading)
         return [place in kept for place in self.texts], slot > 0
 
+    def _article(self, slot: int) -> int:
+        """The article's element. Elements that the template does not know are judged by this page alone."""
+        prose, texts, shares = self.prose_under(), self._variable_texts(), self.template.shares
+        least = max(MAIN_SHARE * prose[slot], 1)
+        region = self._innermost(slot, lambda place: self.hashes[place] not in shares and prose[place] >= least)
+
+        def holds_enough(place: int) -> bool:
+            share = shares.get(self.hashes[place], prose[place] / max(prose[0], 1))
+            return bool(self.flags[place] & CONTAINER) and share >= HEADLINED_SHARE and not self._repeats(place)
+
+        headlines = [place for place in texts if self.flags[place] & HEADLINE]
+        if len(headlines) == 1:
+            headlined = next(filter(holds_enough, self._ancestors(headlines[0])), 0)
+            inside = self._inside(headlined)
+            if region not in inside and sum(self.parents[place] in inside for place in texts) > 2:
+                region = headlined
+        return next((place for place in self._ancestors(region) if self.flags[place] & ARTICLE), region)
+
     def _variable_texts(self) -> list[int]:
         """The texts that the template does not explain. If none is left, it has learned copies of one article."""
         classes, hashes = self.template.classes, self.hashes

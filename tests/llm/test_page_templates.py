@@ -34,6 +34,8 @@ LAYOUTS = {
         "<div class=d><h2>What readers say</h2>{comments}</div><div class=e><p>{advert}</p></div></div>"
         "<div class=f>{legal}</div>"
     ),
+    # Here the readers write more than the author.
+    "talkative": "<div class=a><h1>{title}</h1>{body}</div><div class=b><p>{remarks}</div><div class=c>{legal}</div>",
     "plain": "<div><ul>{menu}</ul></div><div><h1>{title}</h1>{body}</div><div><p>{advert}</div><div>{legal}</div>",
     "table": "<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<td><p>{advert}<tr><td>{legal}</table>",
 }
@@ -45,6 +47,7 @@ def page_and_article(layout, number):
     comments = [f"<div class=g><b>reader</b><p>{prose(f'{seed}c{n}', 2)}</p></div>" for n in range(number % 4)]
     fields = {"title": title, "body": "".join(f"<p>{html.escape(line)}</p>" for line in lines), "number": number}
     fields |= {"menu": MENU, "legal": LEGAL, "advert": sentence(f"{seed}ad"), "comments": "".join(comments)}
+    fields["remarks"] = prose(f"{seed}r", 10).replace("\n", "<p>")
     return LAYOUTS[layout].format(**fields), "\n".join([title, *lines])
 
 
