@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumavec.limits import Limit
@@ -17,6 +17,9 @@ from lumavec.workspace import materialize
 # A graph is contracted until it has no more links than this; one task then finishes it.
 TASK_LINKS = Limit("spark.lumavec.taskLinks", 1_000_000)
 
+_FIRST_GROUPS = 3
+_MUCH_OF_COMPONENT = 1 / 8
+
 # Given the payloads of some rows, a function that tells which of the ``others`` (row numbers) ``one`` is linked to.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 Comparer = Callable[[pa.ChunkedArray], LinkTest]
@@ -45,26 +48,28 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def components_within_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer) -> DataFrame:
-    """The components of the graph that links two nodes if they share a group and their payloads pass a test.
+    """Components of nodes whose payloads pass a test. Every such link between two members of a group is in them.
 
     ``members`` has ``group``, ``node``, the ``weight`` of the node as a share of what a task may hold,
     and the group's total weight as ``load``. ``payloads`` has ``node`` and ``payload``.
 
-    No pair becomes a row: tasks return spanning forests. A group too heavy for one task is first
-    dealt into overlapping blocks, which connects a mass of similar members in linear time. The
-    members left outside its largest component are then compared with all others, block by block,
-    so no link is lost.
+    No pair becomes a row: tasks return spanning forests. First, each node is compared only within its
+    heaviest groups, and a group too heavy for one task is dealt into overlapping blocks. That connects
+    a mass of similar nodes in linear time. Then the strays of each group, those outside its largest
+    component, are compared with all its members, block by block.
     """
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("load"), "group"))
+    members = materialize(members.withColumn("first", turn <= _FIRST_GROUPS))
     blocks = F.when(F.col("load") > 1, F.ceil(2 * F.col("load"))).otherwise(1)
     deals = F.array_distinct(F.array(*(F.xxhash64("group", _block(blocks, deal)) for deal in range(2))))
-    dealt = members.select("node", F.col("node").alias("component"), F.explode(deals).alias("tile"))
+    dealt = members.where("first").select("node", F.col("node").alias("component"), F.explode(deals).alias("tile"))
     labels = connected_components(_forests(dealt.withColumn("side", F.lit(0)), payloads, comparer))
 
-    heavy = members.where(F.col("load") > 1)
-    if heavy.isEmpty():
+    members = members.withColumn("unfinished", ~F.col("first") | (F.col("load") > 1))
+    if members.where("unfinished").isEmpty():
         return labels
-    heavy = heavy.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = _forests(_stray_tiles(materialize(heavy)), payloads, comparer)
+    members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    further = _forests(_stray_tiles(_open_groups(materialize(members))), payloads, comparer)
     return connected_components(labels.toDF("a", "b").union(further))
 
 
@@ -97,6 +102,25 @@ def _block(blocks: Column, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(deal)), blocks)
 
 
+def _open_groups(members: DataFrame) -> DataFrame:
+    """The members of the groups that may still hide a link.
+
+    Groups that mostly hold much of one and the same component become a single group, so that this
+    component travels once and not for each of them.
+    """
+    weight, unfinished = F.sum("weight").alias("weight"), F.bool_or("unfinished").alias("unfinished")
+    parts = members.groupBy("group", "component").agg(weight, unfinished)
+    groups = parts.groupBy("group").agg(F.max(F.struct("weight", "component")).alias("main"), weight, unfinished)
+    groups = groups.where(F.col("unfinished") & (F.col("weight") > F.col("main.weight")))
+
+    wholes = members.dropDuplicates(["node"]).groupBy("component").agg(F.sum("weight").alias("whole"))
+    dominated = F.col("main.weight") >= F.greatest(F.col("weight") / 2, F.col("whole") * _MUCH_OF_COMPONENT)
+    merged = F.when(dominated, F.xxhash64("component")).otherwise(F.col("group")).alias("merged")
+    names = materialize(groups.join(wholes, F.col("main.component") == F.col("component")).select("group", merged))
+    named = join_many_to_one(members, names, ["group"], "inner", salt=F.col("node"))
+    return materialize(named.select(F.col("merged").alias("group"), "node", "component", "weight").distinct())
+
+
 def _stray_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which each block of a group's strays meets itself and every other block of the group."""
     parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
