@@ -2,6 +2,7 @@
 
 import heapq
 import math
+from collections import deque
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,16 +10,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lumavec.limits import MODEL_BYTES
 from lumavec.llm.arrays import run_offsets
 from lumavec.llm.words import GOLDEN, mix
-from lumavec.operators.batches import to_lists, to_matrix, unit_rows
+from lumavec.operators.batches import to_matrix, unit_rows
 from lumavec.operators.sizing import fetch_at_most, model_rows
 
 _LLOYD_STEPS = 12
-_CHILDREN = "parent long, place long, centre array<double>, share double"
+# A node of which a sample holds fewer rows than this for each centre waits for a sample of its own.
+_ROWS_PER_CENTRE = 8
+# The nodes grown below a ``leaf``. Their ``parent`` is the ``place`` of another of them, or -1 for that leaf.
+_SUBTREE = pa.schema({"leaf": pa.int64(), "place": pa.int64(), "parent": pa.int64(), "centre": pa.list_(pa.float64())})
 
 
 class KMeansTree(NamedTuple):
@@ -69,40 +73,94 @@ def directions_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def grow_tree(vectors: DataFrame, dimension: int, *, branching: int, node_sample: int) -> KMeansTree:
     """Grow a tree over rows ``(id, vector)`` until its leaves hold no more than about the square root of them.
 
-    Each level is one job: rows are routed to their leaves, and every leaf that is too large is split by
-    k-means in a task, on a sample of about ``node_sample`` of its rows. A leaf whose rows all point
-    one way stays as it is.
+    In each pass, every leaf that is too large sends a sample of about ``node_sample`` of its rows to
+    a task, which grows as many levels below it as that sample can support. The new leaves are then
+    counted over all rows. A leaf whose rows all point one way stays as it is.
     """
-    spark, sizes = vectors.sparkSession, np.array([vectors.count()], float)
+    spark, sizes = vectors.sparkSession, np.array([vectors.count()])
     leaf_rows = max(math.sqrt(sizes[0]), branching)
     tree = KMeansTree(np.zeros((1, dimension)), np.zeros(1, np.int64), np.zeros(1, np.int64))
 
     def split(sample: pa.Table) -> pa.Table:
-        centres, shares = _spherical_kmeans(directions_of(sample.sort_by("id")["vector"]), branching)
-        parents = np.full(len(centres), sample["leaf"][0].as_py())
-        return pa.table({"parent": parents, "place": range(len(centres)), "centre": to_lists(centres), "share": shares})
+        return _subtree(sample.sort_by("id"), leaf_rows, branching)
 
     while (sizes > leaf_rows).any():
-        sampled = _sample_leaves(vectors, tree, (sizes > leaf_rows) * node_sample / np.maximum(sizes, 1))
-        children = sampled.groupBy("leaf").applyInArrow(split, _CHILDREN)
-        children = fetch_at_most(children.where(F.col("share") < 1), model_rows(spark, dimension) - len(sizes))
-        if children is None:
+        rates = (sizes > leaf_rows) * node_sample / np.maximum(sizes, node_sample)
+        grown = _sample_leaves(vectors, tree, rates).groupBy("leaf").applyInArrow(split, from_arrow_schema(_SUBTREE))
+        grown = fetch_at_most(grown, model_rows(spark, dimension) - len(sizes))
+        if grown is None:
             raise ValueError(f"the tree is larger than {MODEL_BYTES.setting} allows")
-        if not children:
+        if not grown:
             break
-        children = children.sort_by([("parent", "ascending"), ("place", "ascending")])
-        parents = children["parent"].to_numpy()
-        tree = _with_children(tree, parents, to_matrix(children["centre"]))
-        sizes = np.concatenate([np.zeros(len(sizes)), sizes[parents] * children["share"].to_numpy()])
+        tree = _grafted(tree, grown.sort_by([("leaf", "ascending"), ("place", "ascending")]))
+        if sizes.max() <= node_sample:
+            break
+        sizes = np.concatenate([np.zeros_like(sizes), _leaf_sizes(vectors, tree)[len(sizes) :]])
     return tree
 
 
-def _with_children(tree: KMeansTree, parents: np.ndarray, centres: np.ndarray) -> KMeansTree:
+def rows_by_leaf(routed: DataFrame, tree: KMeansTree) -> np.ndarray:
+    """For each node of the tree, how many rows have it as their ``leaf``."""
+    counts, sizes = routed.groupBy("leaf").count().toArrow(), np.zeros(len(tree.centres), np.int64)
+    sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+    return sizes
+
+
+def spherical_kmeans(directions: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit centres from k-means++ seeds, and the number of each row's centre. No centre is without rows."""
+    random, seeds = np.random.default_rng(0), directions[:1]
+    while len(seeds) < clusters:
+        distances = (1 - (directions @ seeds.T).max(axis=1) - 1e-12).clip(0)
+        if not distances.any():
+            break
+        seeds = np.vstack([seeds, directions[random.choice(len(directions), p=distances / distances.sum())]])
+    # Noisy copies are all nearer to their original than to each other, so by distance one seed would
+    # take them all. The first assignment goes by the direction from the mean instead.
+    mean = directions.mean(axis=0)
+    nearest = ((directions - mean) @ unit_rows(seeds - mean).T).argmax(axis=1)
+    for _ in range(_LLOYD_STEPS):
+        centres = unit_rows((np.unique(nearest)[:, None] == nearest) @ directions)
+        nearest = (directions @ centres.T).argmax(axis=1)
+    used, nearest = np.unique(nearest, return_inverse=True)
+    return centres[used], nearest
+
+
+def _subtree(sample: pa.Table, leaf_rows: float, branching: int) -> pa.Table:
+    """The nodes below one leaf, level by level, from rows that were drawn from it at a known ``rate``."""
+    leaf, rate = sample["leaf"][0].as_py(), sample["rate"][0].as_py()
+    splittable = leaf_rows if rate == 1 else max(rate * leaf_rows, _ROWS_PER_CENTRE * branching)
+    nodes, waiting = [], deque([(-1, directions_of(sample["vector"]))])
+    while waiting:
+        parent, directions = waiting.popleft()
+        centres, nearest = spherical_kmeans(directions, branching)
+        if len(centres) == 1:
+            continue
+        for number, centre in enumerate(centres):
+            if len(members := directions[nearest == number]) > splittable:
+                waiting.append((len(nodes), members))
+            nodes.append((leaf, len(nodes), parent, centre))
+    return pa.Table.from_struct_array(pa.array(nodes, pa.struct(list(_SUBTREE))))
+
+
+def _grafted(tree: KMeansTree, subtrees: pa.Table) -> KMeansTree:
+    leaves, places, parents = (subtrees[name].to_numpy() for name in ("leaf", "place", "parent"))
+    nodes = len(tree.centres) + np.arange(len(subtrees))
+    parents = np.where(parents < 0, leaves, nodes - places + parents)
     families = run_offsets(parents)
-    first_children, child_counts = (np.pad(column, (0, len(parents))) for column in tree[1:])
-    first_children[parents[families[:-1]]] = len(tree.centres) + families[:-1]
+    first_children, child_counts = (np.pad(column, (0, len(nodes))) for column in tree[1:])
+    first_children[parents[families[:-1]]] = nodes[families[:-1]]
     child_counts[parents[families[:-1]]] = np.diff(families)
-    return KMeansTree(np.vstack([tree.centres, centres]), first_children, child_counts)
+    return KMeansTree(np.vstack([tree.centres, to_matrix(subtrees["centre"])]), first_children, child_counts)
+
+
+def _leaf_sizes(vectors: DataFrame, tree: KMeansTree) -> np.ndarray:
+    nodes = vectors.sparkSession.sparkContext.broadcast(tuple(tree))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"leaf": KMeansTree(*nodes.value).leaves_of(directions_of(batch["vector"]))})
+
+    return rows_by_leaf(vectors.select("vector").mapInArrow(route, "leaf long"), tree)
 
 
 def _sample_leaves(vectors: DataFrame, tree: KMeansTree, rates: np.ndarray) -> DataFrame:
@@ -113,21 +171,7 @@ def _sample_leaves(vectors: DataFrame, tree: KMeansTree, rates: np.ndarray) -> D
         for batch in batches:
             leaves = KMeansTree(*nodes).leaves_of(directions_of(batch["vector"]))
             draws = mix(batch["id"].to_numpy().view(np.uint64) * GOLDEN + len(leaf_rates)) / 2.0**64
-            yield batch.append_column("leaf", pa.array(leaves)).filter(draws < leaf_rates[leaves])
-
-    return vectors.mapInArrow(sample, "id long, vector array<double>, leaf long")
-
+            routed = batch.append_column("leaf", pa.array(leaves)).append_column("rate", pa.array(leaf_rates[leaves]))
+            yield routed.filter(draws < leaf_rates[leaves])
 
-def _spherical_kmeans(directions: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centres from a k-means++ start, and the share of the rows that each has. None is empty."""
-    random, centres = np.random.default_rng(0), directions[:1]
-    while len(centres) < clusters:
-        distances = (1 - (directions @ centres.T).max(axis=1) - 1e-12).clip(0)
-        if not distances.any():
-            break
-        centres = np.vstack([centres, directions[random.choice(len(directions), p=distances / distances.sum())]])
-    for _ in range(_LLOYD_STEPS):
-        nearest = (directions @ centres.T).argmax(axis=1)
-        centres = unit_rows((np.unique(nearest)[:, None] == nearest) @ directions)
-    used, counts = np.unique((directions @ centres.T).argmax(axis=1), return_counts=True)
-    return centres[used], counts / len(directions)
+    return vectors.mapInArrow(sample, "id long, vector array<double>, leaf long, rate double")

@@ -18,10 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lumavec.limits import Limit
 from lumavec.llm.arrays import offsets_of, ranges, run_offsets
-from lumavec.llm.kmeans_tree import KMeansTree, directions_of, grow_tree, scaled_rows
+from lumavec.llm.kmeans_tree import KMeansTree, directions_of, grow_tree, rows_by_leaf, scaled_rows
 from lumavec.operators.batches import contiguous, derive_columns, ragged_lists, unit_rows
 from lumavec.operators.sizing import broadcast_if_small, spread
-from lumavec.workspace import materialize
+from lumavec.workspace import stored
 
 # About so many vectors of a shard, and so many of its visitors, meet in memory at a time.
 SHARD_ROWS = Limit("spark.lumavec.shardRows", 4096)
@@ -72,10 +72,10 @@ class TreeIndex:
         residents = self.entries.join(F.broadcast(queries.sparkSession.createDataFrame(layout)), "leaf")
         residents = residents.withColumn("shard", F.col("first") + F.pmod(F.xxhash64("id"), F.col("count")))
 
-        visitors = materialize(self._visits(queries, k, visits, shard_rows))
+        visitors = stored(self._visits(queries, k, visits, shard_rows))
         # A shard with many visitors meets them in several blocks.
         crowds = visitors.groupBy("shard").agg(F.ceil(F.count("*") / shard_rows).alias("blocks"))
-        crowds = broadcast_if_small(materialize(crowds))
+        crowds = broadcast_if_small(stored(crowds))
         one_block, all_blocks = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         left = visitors.join(crowds, "shard").select("shard", one_block.alias("block"), "id", "vector", "leaves")
         right = residents.join(crowds, "shard").select("shard", all_blocks.alias("block"), "id", "vector", "leaf")
@@ -122,10 +122,8 @@ def index_vectors(vectors: DataFrame, dimension: int, *, branching: int, node_sa
     def route(batch: pa.RecordBatch) -> list[np.ndarray]:
         return [KMeansTree(*nodes.value).leaves_of(directions_of(batch["vector"]))]
 
-    entries = materialize(derive_columns(vectors, lambda: route, "leaf long", batch_size=8192))
-    counts, leaf_sizes = entries.groupBy("leaf").count().toArrow(), np.zeros(len(tree.centres), np.int64)
-    leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-    return TreeIndex(entries, context.broadcast((tuple(tree), leaf_sizes)))
+    entries = stored(derive_columns(vectors, lambda: route, "leaf long", batch_size=8192))
+    return TreeIndex(entries, context.broadcast((tuple(tree), rows_by_leaf(entries, tree))))
 
 
 def nearest_neighbours(
@@ -158,9 +156,9 @@ def nearest_neighbours(
 
     # Copies of a vector tie in every list, so their first k + 1 ids stand for all of them.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = materialize(distinct_rows(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    candidates = stored(distinct_rows(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
     index = index_vectors(candidates, dimension, branching=branching, node_sample=node_sample)
-    queries = materialize(distinct_rows(queries))
+    queries = stored(distinct_rows(queries))
     hits = index.search(queries, k, index.calibrate(queries, k, recall, sample_queries))
     return hits.withColumnRenamed("id", "vec_id")
 

@@ -2,10 +2,11 @@ import math
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lumavec.llm.kmeans_tree import KMeansTree
+from lumavec.llm.kmeans_tree import KMeansTree, directions_of, grow_tree, spherical_kmeans
 from lumavec.llm.tree_search import index_vectors, nearest_neighbours
 from tests.support.brute_force import grouped
 from tests.support.compare import rows_of
@@ -61,6 +62,33 @@ def test_full_recall_is_exact_with_ties_copies_and_unusable_rows(spark, either_s
     assert found == {key: [(other, pytest.approx(score, abs=1e-12)) for other, score in true[key]] for key in true}
 
 
+def noisy_copies(count, dimension=64):
+    """An original, followed by copies that are each nearer to it than to any other."""
+    random = np.random.default_rng(2)
+    original = random.normal(size=dimension)
+    return np.vstack([original, original + 0.01 * random.normal(size=(count - 1, dimension))])
+
+
+def test_noisy_copies_are_split_evenly():
+    centres, nearest = spherical_kmeans(directions_of(pa.array(noisy_copies(1000).tolist())), 16)
+    assert len(centres) == 16
+    assert np.bincount(nearest).max() <= 125
+
+
+@pytest.mark.parametrize("node_sample", [300, 8192], ids=["sampled", "whole"])
+def test_a_hot_group_of_noisy_copies_gives_a_shallow_tree_of_small_leaves(spark, node_sample):
+    matrix = np.vstack([noisy_copies(1200), np.random.default_rng(3).normal(size=(2400, 64))])
+    vectors = spark.createDataFrame(pa.table({"id": range(3600), "vector": matrix.tolist()}))
+    tree = grow_tree(vectors, 64, branching=8, node_sample=node_sample)
+
+    depths = np.zeros(len(tree.centres), int)
+    for node, (first, count) in enumerate(zip(tree.first_children, tree.child_counts)):
+        depths[first : first + count] = depths[node] + 1
+    assert depths[1:].min() == 1 and depths.max() <= 7
+    assert np.bincount(tree.leaves_of(directions_of(pa.array(matrix.tolist())))).max() <= 60
+    assert sorted(tree.best_bins_first(matrix[0])) == np.flatnonzero(tree.child_counts == 0).tolist()
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_fewer_candidates_than_wanted(spark, count):
     frame = spark.createDataFrame([(key, [1e200, key * 1e200]) for key in range(count)], VECTORS)
