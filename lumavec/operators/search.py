@@ -73,7 +73,7 @@ def top_k(
     carried = [name for name in shown if name not in late]
     schema = _hit_schema(queries.select("query_id", "num_results"), corpus, carried, [SCORE])
     work = partial(_local_best, key=corpus.key, shown=carried, per=per)
-    job = BlockJob(corpus, carried + _filtered_columns(queries, corpus), work, schema, within, per)
+    job = BlockJob(corpus, carried + filtered_columns(queries, corpus), work, schema, within, per)
     ranked = partial(best_of_lists, key=corpus.key, lists=_distinct("query_id", per))
 
     few = None if many_queries else job.fetch_queries(queries)
@@ -182,14 +182,14 @@ def score_pairs(
 
     def work(pairs: BlockPairs) -> Iterator[pa.Table]:
         for asked, offered in pairs:
-            matrices = [_allowed_scores(asked, offered, metric) for metric in metrics.values()]
+            matrices = [allowed_scores(asked, offered, metric) for metric in metrics.values()]
             keep = matrices[0] > EXCLUDED if at_least is None else rounded(matrices[0]) >= at_least
             rows, places = np.nonzero(keep)
             found = offered.rows.select(shown).take(places).columns
             values = [asked.rows["query_id"].take(rows), *found, *(matrix[keep] for matrix in matrices)]
             yield pa.table(values, names=schema.names)
 
-    return BlockJob(corpus, shown + _filtered_columns(queries, corpus), work, schema).run(queries)
+    return BlockJob(corpus, shown + filtered_columns(queries, corpus), work, schema).run(queries)
 
 
 def _distinct(*names: str | None) -> list[str]:
@@ -205,11 +205,13 @@ def _hit_schema(of_query: DataFrame, corpus: Corpus, shown: list[str], scores: l
     return StructType([StructField(*column) for column in (types | dict.fromkeys(scores, DoubleType())).items()])
 
 
-def _filtered_columns(queries: DataFrame, corpus: Corpus) -> list[str]:
+def filtered_columns(queries: DataFrame, corpus: Corpus) -> list[str]:
+    """The corpus columns that the queries' filters may name."""
     return list(corpus.filterable) if "conditions" in queries.columns else []
 
 
-def _allowed_scores(queries: Block, candidates: Block, metric: str) -> np.ndarray:
+def allowed_scores(queries: Block, candidates: Block, metric: str) -> np.ndarray:
+    """The scores of a block, with ``EXCLUDED`` for the pairs that a query's filter rules out."""
     scores = score_block(queries, candidates, metric)
     if "conditions" in queries.rows.column_names:
         exclude_unmatched(scores, queries.rows["conditions"], candidates.rows)
@@ -225,7 +227,7 @@ def _local_best(pairs: BlockPairs, key: Sequence[str], shown: list[str], per: st
         held -= best.bytes
         for metric, places in places_by_value(queries.rows["metric"]).items():
             asked = queries if len(places) == len(queries) else queries.take(places)
-            best.add(asked, offered, _allowed_scores(asked, offered, metric))
+            best.add(asked, offered, allowed_scores(asked, offered, metric))
         held += best.bytes
         if held > BUFFERED_BYTES:
             yield from (hits for ranking in rankings.values() for hits in ranking.drain())

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lumavec.operators.cells import label_centroids
 from lumavec.operators.classification import classify, prompt_prototypes
-from lumavec.operators.evaluation import label_precision, recall_curve, score_quantiles
+from lumavec.operators.evaluation import label_precision, recall_curve
+from lumavec.operators.quantiles import score_quantiles
 from lumavec.plans.training import train_classifier
 from lumavec.queries.inputs import (
     image_corpus,
