@@ -211,10 +211,16 @@ def filtered_columns(queries: DataFrame, corpus: Corpus) -> list[str]:
 
 
 def allowed_scores(queries: Block, candidates: Block, metric: str) -> np.ndarray:
-    """The scores of a block, with ``EXCLUDED`` for the pairs that a query's filter rules out."""
-    scores = score_block(queries, candidates, metric)
-    if "conditions" in queries.rows.column_names:
-        exclude_unmatched(scores, queries.rows["conditions"], candidates.rows)
+    """The scores of a block, with ``EXCLUDED`` for the pairs that a query's filter rules out.
+
+    A query whose filter rules out the whole block is not scored against it.
+    """
+    if "conditions" not in queries.rows.column_names:
+        return score_block(queries, candidates, metric)
+    scores = np.full((len(queries), len(candidates)), np.inf)
+    exclude_unmatched(scores, queries.rows["conditions"], candidates.rows)
+    interested = np.flatnonzero((scores > EXCLUDED).any(axis=1))
+    scores[interested] = np.minimum(scores[interested], score_block(queries.take(interested), candidates, metric))
     return scores
 
 
