@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumavec.functions.binding import ColumnOrName, as_column
 from lumavec.llm.url_templates import TemplateSettings, learn_templates, path_shape
 from lumavec.operators.joins import join_many_to_one
+from lumavec.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -32,7 +33,7 @@ def mentions(url: ColumnOrName, words: Iterable[str]) -> Column:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Mapping[str, str],
+    rules: Mapping[str, str] | DataFrame,
     bad: Column | None = None,
     settings: TemplateSettings = TemplateSettings(),
 ) -> DataFrame:
@@ -42,17 +43,21 @@ def judge_urls(
     fits its host and all subdomains, and the longest that fits decides; of two equally long, the
     one with the longer host. Any other URL is blocked if its template is rejected.
 
+    A mapping becomes one expression, which suits up to hundreds of rules. Give longer lists, of any
+    size, as a table ``(rule, verdict)``. Its null rules are ignored, and one with both verdicts blocks.
+
     The templates learn from the verdicts of the rules and, where no rule fits, from ``bad``: an
     expression over ``pages`` that is true, false or null, and may be noisy.
 
     A null URL, or one without ``://``, has an empty host and path. Repeated rows count each time and
     are judged alike. Further columns are ignored, and no rows give no rows.
     """
-    if not set(rules.values()) <= {ALLOW, BLOCK}:
+    if not _has_known_verdicts(rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
     label = (F.lit(None) if bad is None else bad).cast("boolean")
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), label.alias("bad"))
-    urls = urls.withColumns({"ruling": _longest_rule(rules), "shape": path_shape(F.col("path"), settings)})
+    urls = _join_rules(urls, rules) if isinstance(rules, DataFrame) else urls.withColumn("ruling", _longest_rule(rules))
+    urls = urls.withColumn("shape", path_shape(F.col("path"), settings))
     urls = urls.withColumn("bad", F.coalesce(F.col("ruling.verdict") == BLOCK, "bad"))
 
     judged = join_many_to_one(urls, learn_templates(urls, settings), ["host", "shape"], "inner", salt=F.col("page_id"))
@@ -64,6 +69,42 @@ def _url_part(url: ColumnOrName, group: int) -> Column:
     return F.regexp_extract(F.coalesce(as_column(url), F.lit("")), _HOST_AND_PATH, group)
 
 
+def _has_known_verdicts(rules: Mapping[str, str] | DataFrame) -> bool:
+    if isinstance(rules, DataFrame):
+        return rules.where(F.isnull("verdict") | ~F.col("verdict").isin(ALLOW, BLOCK)).isEmpty()
+    return set(rules.values()) <= {ALLOW, BLOCK}
+
+
+def _join_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``ruling`` of a table of rules, by equality joins alone.
+
+    A path is cut only at the lengths that the rules of its host's domains have, so it never meets
+    all rules of a domain, however many those are.
+    """
+    domain = F.lower(F.substring_index("rule", "/", 1))
+    ruling = F.struct(F.length("rule").alias("length"), F.length(domain).alias("host_length"), "verdict", "rule")
+    keyed = rules.dropna(subset="rule").groupBy(
+        domain.alias("domain"), F.regexp_extract("rule", "(?s)/.*", 0).alias("prefix")
+    )
+    rulings = materialize(keyed.agg(F.max(ruling).alias("ruling")))
+    cuts = materialize(rulings.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("cuts")))
+    most_labels = cuts.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
+    place = ["host", "path"]
+    domains = F.transform(F.sequence(F.lit(1), F.lit(most_labels)), lambda count: _last_labels("host", count))
+    places = urls.select(*place).distinct().select("*", F.explode(F.array_distinct(domains)).alias("domain"))
+    listed = join_many_to_one(places, cuts, ["domain"], "inner", salt=F.struct(*place))
+    cut = listed.select(*place, "domain", F.explode("cuts").alias("cut")).where(F.col("cut") <= F.length("path"))
+    prefixes = cut.select(*place, "domain", F.left("path", "cut").alias("prefix"))
+    fitting = join_many_to_one(prefixes, rulings, ["domain", "prefix"], "inner", salt=F.struct(*place))
+    longest = materialize(fitting.groupBy(*place).agg(F.max("ruling").alias("ruling")))
+    return join_many_to_one(urls, longest, place, "left", salt=F.col("page_id"))
+
+
+def _last_labels(host: ColumnOrName, count: Column) -> Column:
+    return F.call_function("substring_index", as_column(host), F.lit("."), -count)
+
+
 def _longest_rule(rules: Mapping[str, str]) -> Column:
     rulings = []
     for rule in sorted(rules, key=lambda one: (-len(one), -len(one.partition("/")[0]))):

@@ -37,6 +37,24 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert {url: (row["host"], row["path"], row["rule"], row["verdict"]) for url, row in found.items()} == expected
 
 
+def test_a_table_of_rules_decides_like_a_scan_of_all_rules(spark, either_size):
+    rules = RULES | {"ads.example": BLOCK, "a.example.org/e": ALLOW, "example.org/é😀": BLOCK}
+    rules |= {f"example.org/en/{number}": BLOCK if number % 3 else ALLOW for number in range(5000)}
+    extra = [("example.org/es/", ALLOW), ("org/", ALLOW), (None, BLOCK)]
+    table = spark.createDataFrame([*rules.items(), *extra], "rule string, verdict string")
+    hosts = ["example.org", "b.a.example.org", "notexample.org", "x.ads.example", "org", ""]
+    paths = ["", "/", "/es/", "/es/opening", "/en/7", "/en/49999", "/en/x", "/é😀!"]
+    urls = [(f"http://{host}{path}", None) for host in hosts for path in paths] * 2 + [(None, None)]
+    for row in judged(spark, urls, table.withColumn("domain", F.lit("clash")), depth=1).values():
+        fitting = [
+            (len(rule), len(host), rule)
+            for rule, (host, slash, path) in ((rule, rule.partition("/")) for rule in rules)
+            if f".{row['host']}".endswith(f".{host}") and row["path"].startswith(slash + path)
+        ]
+        assert row["rule"] == max(fitting, default=[None])[-1]
+        assert row["rule"] is None or row["verdict"] == rules[row["rule"]]
+
+
 def test_templates_generalise_merge_and_are_rejected_by_purity(spark, either_size):
     names, shop = sorted(set(made_up_words(0, 90)))[:60], "http://shop.example"
     urls = [(f"{shop}/go/{name}/offer", True if number % 2 else None) for number, name in enumerate(names)]
@@ -71,3 +89,7 @@ def test_no_pages_and_bad_rules(spark):
     assert judge_urls(nothing, RULES).count() == 0
     with pytest.raises(ValueError, match="verdict"):
         judge_urls(nothing, {"org/": "maybe"})
+    unknown = spark.createDataFrame([("org/", None)], "rule string, verdict string")
+    assert judge_urls(nothing, unknown.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="verdict"):
+        judge_urls(nothing, unknown)
