@@ -4,14 +4,15 @@ Each paragraph, a line that is not blank, is hashed to a wide vector, and a fing
 those vectors with every lane taken modulo a power of two. So the order of paragraphs does not
 matter, and they can be inserted or deleted without reading the rest of the text again.
 
-Eight lanes modulo 2^64 are uniformly random and tell multisets apart. In 256 lanes modulo 2^16 a
-paragraph counts as +1 or -1, which makes inner products estimate how many paragraphs two texts
-share (Alon, Matias and Szegedy, 1996). The fingerprint guards against accidents, not forgers.
+Eight lanes modulo 2^64 are uniformly random and tell multisets apart. The other 256, modulo 2^16, are
+a count sketch (Charikar, Chen and Farach-Colton, 2002) of the paragraph's phrases: each word with the
+two before it. Their inner products estimate how much wording two texts share, also within paragraphs
+that were edited. The fingerprint guards against accidents, not forgers.
 """
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 
 from lumavec.functions.binding import ColumnOrName, as_column
 from lumavec.llm.arrays import chunks, offsets_of, owners, run_offsets, run_sums, to_binaries, to_bytes
+from lumavec.llm.words import GOLDEN, NEWLINE, hash_spans, mix, terminated_bytes, word_spans
 
-WIDE_LANES, SIGN_LANES = 8, 256
-LANES = np.dtype([("wide", "<u8", WIDE_LANES), ("signs", "<i2", SIGN_LANES)])
+PHRASE_WORDS = 3
+WIDE_LANES, SKETCH_ROWS, ROW_LANES = 8, 4, 64
+LANES = np.dtype([("wide", "<u8", WIDE_LANES), ("signs", "<i2", SKETCH_ROWS * ROW_LANES)])
 
-_DIGEST = np.dtype([("wide", "<u8", WIDE_LANES), ("bits", "u1", SIGN_LANES // 8)])
 _EMPTY = bytes(LANES.itemsize)
-_PARAGRAPHS_AT_ONCE = 1 << 14
 # A group's fingerprints are summed in a tree in which each task takes about this many partial sums.
 _FAN_IN = 1024
 
@@ -62,9 +63,10 @@ def revise(known: ColumnOrName, *, deleted: ColumnOrName, inserted: ColumnOrName
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """From two fingerprints alone, an estimate from 0 to 1 of the Jaccard similarity of their paragraphs.
+    """From two fingerprints alone, an estimate from 0 to 1 of the Tanimoto similarity of their phrase counts.
 
-    Its standard error is about 0.03. Equal fingerprints, also two empty ones, give exactly 1.
+    Where no phrase repeats, that is the Jaccard similarity. The standard error is about 0.03.
+    Equal fingerprints, also two empty ones, give exactly 1.
     """
 
     @F.arrow_udf("double")
@@ -107,20 +109,37 @@ def _to_column(lanes: np.ndarray) -> pa.Array:
 def _sums(texts: pa.Array) -> np.ndarray:
     lanes, done = np.zeros(len(texts), LANES), 0
     for chunk in chunks([pa.record_batch({"text": texts.cast(pa.large_binary())})], "text"):
-        lines = [(text or b"").split(b"\n") for text in chunk["text"].to_pylist()]
-        paragraphs = [line.strip() for text in lines for line in text]
-        rows = done + owners(offsets_of([len(text) for text in lines]))[list(map(bool, paragraphs))]
-        digests = b"".join(hashlib.shake_128(one).digest(_DIGEST.itemsize) for one in paragraphs if one)
-        digests = np.frombuffer(digests, _DIGEST)
-        for start, end in pairwise([*range(0, len(rows), _PARAGRAPHS_AT_ONCE), len(rows)]):
-            runs, some = run_offsets(rows[start:end]), digests[start:end]
-            signs = 2 * np.unpackbits(some["bits"], axis=1).astype(np.int16) - 1
-            lanes["wide"][rows[start + runs[:-1]]] += run_sums(some["wide"], runs)
-            lanes["signs"][rows[start + runs[:-1]]] += run_sums(signs, runs)
+        rows = lanes[done : done + len(chunk)]
+        rows["wide"], rows["signs"] = _digest_sums(chunk["text"]), _phrase_sketches(chunk["text"])
         done += len(chunk)
     return lanes
 
 
+def _digest_sums(texts: pa.Array) -> np.ndarray:
+    paragraphs = [list(filter(None, map(bytes.strip, (text or b"").split(b"\n")))) for text in texts.to_pylist()]
+    digests = b"".join(hashlib.shake_128(one).digest(8 * WIDE_LANES) for one in chain.from_iterable(paragraphs))
+    return run_sums(np.frombuffer(digests, "<u8").reshape(-1, WIDE_LANES), offsets_of(list(map(len, paragraphs))))
+
+
+def _phrase_sketches(texts: pa.Array) -> np.ndarray:
+    """No phrase reaches across a line break, so the sketch of a text is the sum of those of its paragraphs."""
+    data, offsets = terminated_bytes(texts)
+    starts, ends = word_spans(data)
+    words, lines = hash_spans(data, starts, ends), np.searchsorted(np.flatnonzero(data == NEWLINE), starts)
+    phrases = words.copy()
+    for back in range(1, PHRASE_WORDS):
+        phrases *= GOLDEN
+        phrases[back:] += words[:-back] * (lines[back:] == lines[:-back])
+
+    # In each row of the sketch, one byte of a phrase's hash picks a lane and a sign.
+    slots, rows = 2 * ROW_LANES, []
+    first_slots = slots * owners(np.searchsorted(starts, offsets))
+    for draws in mix(phrases).view(np.uint8).reshape(-1, 8).T[:SKETCH_ROWS]:
+        counts = np.bincount(first_slots + draws % slots, minlength=slots * len(texts)).reshape(-1, ROW_LANES, 2)
+        rows.append((counts[..., 1] - counts[..., 0]).astype(np.int16))
+    return np.hstack(rows)
+
+
 def _sum_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the fingerprints of neighbouring rows of the same name. The last sum of a batch joins the next batch."""
     held: list[pa.RecordBatch] = []

@@ -1,5 +1,7 @@
 import hashlib
 import struct
+from collections import Counter
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,15 +9,44 @@ from pyspark.sql import functions as F
 from lumavec.llm.fingerprints import fingerprint, fingerprint_documents, fingerprint_groups, likeness, revise
 from tests.llm.support import prose, sentence
 
+# The increment and the two multipliers of the SplitMix64 generator.
+INCREMENT, MULTIPLIERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
+
+def scrambled(value):
+    value %= 2**64
+    for shift, multiplier in zip((30, 27), MULTIPLIERS):
+        value = (value ^ value >> shift) * multiplier % 2**64
+    return value ^ value >> 31
+
+
+@cache
+def word_hash(word):
+    blocks = ((int.from_bytes(word[at : at + 8], "little"), len(word) - at) for at in range(0, len(word), 8))
+    return sum(scrambled(scrambled(block) + left * INCREMENT) for block, left in blocks)
+
+
+def phrases_of(text):
+    lines = ([b"", b"", *line.split()] for line in (text or "").encode().split(b"\n"))
+    return Counter(phrase for words in lines for phrase in zip(words, words[1:], words[2:]))
+
+
+def true_likeness(*texts):
+    a, b = map(phrases_of, texts)
+    shared, own, other = (sum(x[phrase] * y[phrase] for phrase in x) for x, y in ((a, b), (a, a), (b, b)))
+    return shared / (own + other - shared) if own or other else 1
+
 
 def plain_fingerprint(text):
     wide, signs = [0] * 8, [0] * 256
     for paragraph in filter(None, (line.strip() for line in (text or "").encode().split(b"\n"))):
-        digest = hashlib.shake_128(paragraph).digest(96)
-        bits = format(int.from_bytes(digest[64:]), "0256b")
-        wide = [(total + lane) % 2**64 for total, lane in zip(wide, struct.unpack_from("<8Q", digest))]
-        signs = [(total + (1 if bit == "1" else -1)) % 2**16 for total, bit in zip(signs, bits)]
-    return struct.pack("<8Q256H", *wide, *signs)
+        lanes = struct.unpack("<8Q", hashlib.shake_128(paragraph).digest(64))
+        wide = [(total + lane) % 2**64 for total, lane in zip(wide, lanes)]
+    for phrase, count in phrases_of(text).items():
+        digest = scrambled(sum(word_hash(word) * INCREMENT**place for place, word in enumerate(phrase)))
+        for row, byte in enumerate(digest.to_bytes(8, "little")[:4]):
+            signs[64 * row + byte % 128 // 2] += count if byte % 2 else -count
+    return struct.pack("<8Q256H", *wide, *(total % 2**16 for total in signs))
 
 
 def test_fingerprints_are_the_sums_of_their_paragraphs(spark):
@@ -47,6 +78,15 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert found[1:4] == pytest.approx([36 / 44, 20 / 60, 0], abs=0.1) and [found[0], *found[4:]] == [1, 1, 0]
 
 
+def test_likeness_follows_an_edit_within_a_single_paragraph(spark):
+    words, others = sentence(1, 200).split(), sentence(2, 200).split()
+    pairs = [(" ".join(words), " ".join(words[:kept] + others[kept:])) for kept in (199, 150, 75, 0)]
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    found = [row[0] for row in frame.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    assert found == pytest.approx([true_likeness(*pair) for pair in pairs], abs=0.1)
+    assert 1 > found[0] > 0.9 and found == sorted(found, reverse=True)
+
+
 def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark, either_size):
     rows = [("hot", sentence(number % 70)) for number in range(200)] + [(None, "a\nb"), (None, None), ("one", "a")]
     documents = fingerprint_documents(spark.createDataFrame(rows, "name string, text string"))
