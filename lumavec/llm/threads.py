@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lumavec.llm.quotes import own_text, passages
 from lumavec.operators.joins import join_many_to_one
 from lumavec.operators.numbering import positions
-from lumavec.operators.sizing import broadcast_if_small
 from lumavec.workspace import materialize, stored
 
 # A message in the ChatML format: the role, then the text.
@@ -38,13 +37,14 @@ def thread_messages(messages: DataFrame, min_quote_chars: int = 8) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     key = F.struct("conv_id", F.isnull("turn"), "turn", F.xxhash64(F.isnull("role"), "role", text))
-    keyed = messages.select(key.alias("key"), "role", text.alias("text"))
-    numbers = materialize(positions(keyed.select("key").distinct(), "key", "message"))
-    numbered = keyed.join(broadcast_if_small(numbers), "key").dropDuplicates(["message"])
-
-    parents = materialize(_parents(numbers, _quotations(numbered, min_quote_chars)))
-    placed = materialize(parents.join(_reading_order(parents), "message").drop("parent"))
-    threaded = numbered.join(placed, "message").withColumn("text", own_text(F.col("text")))
+    parts = own_text(text).alias("text"), passages(text).alias("passages")
+    # The messages are read once. From here on, quoted text travels only as hashes.
+    parsed = stored(messages.select(key.alias("key"), "role", *parts)).dropDuplicates(["key"])
+    numbers = materialize(positions(parsed, "key", "message"))
+
+    parents = materialize(_parents(numbers, _quotations(parsed.join(numbers, "key"), min_quote_chars)))
+    placed = materialize(parents.join(_reading_order(parents), "message").join(numbers, "message").drop("parent"))
+    threaded = parsed.join(placed, "key")
     return threaded.select("key.conv_id", "position", "key.turn", "role", "text", "reply_to", "link", "depth")
 
 
@@ -73,15 +73,16 @@ def render_chats(threaded: DataFrame, template: str = CHAT_ML, part_messages: in
 
 def _quotations(numbered: DataFrame, min_quote_chars: int) -> DataFrame:
     """For each ``message`` and quote ``level``, the ``source`` that it quotes there."""
-    found = numbered.select("message", "key.conv_id", F.inline(passages(F.col("text"))))
-    found = stored(found.select("message", "level", "length", F.struct("conv_id", "hash").alias("passage")))
-    quoted = found.where(F.col("level") > 0)
+    # The hash of a null id is not null, so messages without one meet too.
+    passage = ["conversation", "hash"]
+    found = stored(numbered.select("message", F.xxhash64("key.conv_id").alias("conversation"), F.inline("passages")))
+    quoted = F.col("level") > 0
 
-    writers = found.groupBy("passage").agg(
-        F.min(F.when(F.col("level") == 0, F.col("message"))).alias("source"), F.max("level").alias("deepest")
+    writers = found.groupBy(*passage).agg(
+        F.min(F.when(~quoted, F.col("message"))).alias("source"), F.count_if(quoted).alias("quotes")
     )
-    originals = materialize(writers.where(F.col("deepest") > 0).select("passage", "source").dropna())
-    matches = join_many_to_one(quoted, originals, ["passage"], "inner", salt=F.col("message"))
+    originals = stored(writers.where((F.col("quotes") > 0) & F.isnotnull("source")))
+    matches = join_many_to_one(found.where(quoted), originals, passage, "inner", salt=F.col("message"), counts="quotes")
     evidence = matches.where(F.col("source") < F.col("message")).groupBy("message", "level", "source")
     evidence = evidence.agg(F.sum("length").alias("length")).where(F.col("length") >= min_quote_chars)
     best = F.max(F.struct("length", "source"))["source"]
