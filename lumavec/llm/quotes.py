@@ -10,8 +10,11 @@ from lumavec.functions.binding import let
 
 _MARKS = r"^(?: {0,3}>[> \t]*+)?"
 _QUOTED_LINE = r"(?md)^ {0,3}>.*+\n?"
-# A line like "On Monday, someone wrote:" that introduces a quotation.
-_ATTRIBUTION = r"(?md)^.*\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?:[ \t\r]*+\n(?=\s*+>)"
+# A line like "On Monday, someone wrote:" that introduces a quotation. The verbs are only tried at a colon.
+_ATTRIBUTION = r"(?md)^.*:(?<=\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?:)[ \t\r]*+\n(?=\s*+>)"
+# What lies between two words, unless it is a single space already.
+_UNUSUAL_GAP = r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]++|(?<! ))"
+_SENTENCE_END = r"[.!?。](?:\s|$)|\n\s*\n"
 _CODE_FENCE = r"(?md)^```"
 
 
@@ -49,8 +52,8 @@ def passages(text: Column) -> Column:
 def _passages_at(lines: Column, level: Column) -> Column:
     # A line of another level ends a sentence, as an empty line does.
     text = F.array_join(F.transform(lines, lambda line: F.when(line["level"] == level, line["body"])), "\n", "")
-    pieces = let(text, lambda value: F.array_union(F.split(value, "\n"), F.split(value, r"[.!?。](?:\s|$)|\n\s*\n")))
-    normal = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", " ")))
+    pieces = let(F.lower(text), lambda value: F.array_union(F.split(value, "\n"), F.split(value, _SENTENCE_END)))
+    normal = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(piece, _UNUSUAL_GAP, " ")))
 
     def describe(passage: Column) -> Column:
         return F.struct(level.alias("level"), F.xxhash64(passage).alias("hash"), F.length(passage).alias("length"))
