@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumavec.operators.datasets import distinct_records
-from lumavec.sources.catalog import overwrite_table
+from lumavec.sources.catalog import open_table, overwrite_table
 
 _FOLDERS = {"edition": "edition_folder", "split": "split_folder"}
 _FOLDER_NAME_LENGTH = 64
@@ -23,7 +23,7 @@ def store_splits(records: DataFrame, table: str) -> DataFrame:
 
 def load_split(spark: SparkSession, table: str, edition: str, split: str | None) -> DataFrame:
     """One edition and split of a stored dataset. No other folder is read."""
-    records = spark.table(table)
+    records = open_table(spark, table)
     for name, value in {"edition": edition, "split": split}.items():
         text = F.lit(value).cast("string")
         records = records.where((F.col(_FOLDERS[name]) == _folder_name(text)) & F.col(name).eqNullSafe(text))

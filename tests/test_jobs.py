@@ -73,8 +73,11 @@ def test_a_dataset_passes_only_as_a_whole(records, manifest, database):
     assert not ingest.check_dataset(records.where("record_no = 9"), manifest, f"{database}.report")[1]
 
 
-def test_one_split_is_loaded_alone(spark, records, database):
+@pytest.mark.parametrize("forgotten", [False, True], ids=["same catalog", "new catalog"])
+def test_one_split_is_loaded_alone(spark, records, database, forgotten):
     store_splits(records, f"{database}.dataset")
+    if forgotten:
+        spark.sql(f"DROP TABLE {database}.dataset")
     for split, numbers in (("test", [7, 8]), ("", [1]), (None, [2]), ("Test", [])):
         loaded = load_split(spark, f"{database}.dataset", "full", split)
         assert [row[0] for row in tuples_of(loaded)] == numbers
