@@ -1,65 +1,68 @@
 """A word-level probabilistic suffix tree (Ron, Singer and Tishby, 1996), learned and applied as Spark jobs.
 
 A text's tokens are its words, with A-Z lower-cased, and one end token. A node of the tree is a
-context, the last few tokens; its parent lacks the oldest of them. Learning reads the texts twice:
-
-1. It finds the contexts that are frequent enough to be tested. They are bounded in number.
-2. It counts every token after each of them. These counts, with the whole vocabulary, stay a table.
+context, the last few tokens; its parent lacks the oldest of them. A gram is a context and the token
+after it, and so is itself a context of the next level. The tree grows level by level: each reads the
+texts once and keeps, as a table, every gram of its length that reaches a fixed count.
 
 A context is retained if its next-token distribution diverges from its parent's. Scoring follows
-each token's longest retained context. Words and contexts are known by 64-bit hashes.
+each token's longest retained context. Grams and contexts are known by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumavec.limits import BROADCAST_BYTES, MIB
 from lumavec.llm.arrays import chunks, map_column, run_sums
+from lumavec.llm.bloom import BloomFilter
 from lumavec.llm.packets import Batches, Shard, reduce_records
 from lumavec.llm.words import GOLDEN, hashed_words, mix
 from lumavec.operators.batches import ragged_lists
 from lumavec.operators.sizing import spread
-from lumavec.workspace import materialize, stored
+from lumavec.workspace import stored
 
-# The hash of the empty context, and that of the token which ends a text and stands before its first word.
-ROOT, BOUNDARY = 0, 1
-# A word with this share of the tokens could be a hot key. Corpora of every size thus divide their work alike.
+# The hash of the token which ends a text and stands before its first word.
+BOUNDARY = 1
+# A gram with this share of the tokens could be a hot key. Corpora of every size thus divide their work alike.
 FREQUENT_SHARE = 1e-6
 
 _COUNTING_BYTES = 4 * MIB
-_PARTIAL_COUNT = np.dtype([("word", "<u8"), ("node", "<u4"), ("count", "<u4")])
+# A gram is told by its ``context``, which lacks its last token, and its ``suffix``, which lacks the first.
+_PARTIAL_COUNT = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("count", "<u4")])
 _ENTRY_BYTES = 24
-_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Which contexts are tested and retained, and how their distributions are smoothed.
 
-    A context has at most ``depth`` tokens. It is tested if it precedes at least ``min_share`` of
-    all tokens, and at least ``min_count``. A token that follows it ``min_count`` times or more gets
-    its count less ``discount`` as its share; all others divide the rest as they do in the parent.
+    A context has at most ``depth`` tokens. It is tested if it occurs ``min_count`` times, however
+    large the corpus is; a caller who wants a smaller model can also ask for a ``min_share`` of all
+    tokens. A token that follows it ``min_count`` times or more gets its count less ``discount`` as
+    its share; all others divide the rest as they do in the parent.
     The context is retained if the Kullback-Leibler divergence from the parent is at least
     ``min_divergence`` nats and pays for its parameters by the Bayesian information criterion, or
     if a longer context that ends in it is retained. The root is smoothed by adding one.
     """
 
     depth: int = 4
-    min_share: float = 2e-5
+    min_share: float = 0.0
     min_count: int = 5
     discount: float = 0.75
     min_divergence: float = 0.02
 
     def __post_init__(self):
-        if self.depth < 1 or self.min_count < 1 or not 0 < self.min_share <= 1 or not 0 < self.discount < 1:
-            raise ValueError(f"{self} needs a depth and a count of at least 1, and a share and a discount in (0, 1)")
+        if self.depth < 1 or self.min_count < 1 or not 0 <= self.min_share <= 1 or not 0 < self.discount < 1:
+            raise ValueError(f"{self} needs a depth and a count of at least 1, a share in [0, 1], a discount in (0, 1)")
 
     def least_occurrences(self, tokens: int) -> float:
         return max(self.min_count, self.min_share * tokens)
@@ -67,17 +70,17 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A learned tree, as three tables.
+    """A learned tree, as two tables.
 
-    ``vocabulary`` has each ``word`` and its ``count``. ``states`` has each retained ``context``, its
-    ``suffixes`` from itself to the shortest, and the logarithm of the weight with which it backs
-    off all the way to the root, as ``backoff``. ``lifts`` has, for a ``word`` with a share of its own
-    in a ``context``, what must be added to that backoff and to its root log-probability.
+    ``states`` has each retained ``context``, its ``suffixes`` from itself to the shortest, and the
+    logarithm of the weight with which it backs off to its parent, as ``backoff``. ``grams`` has each
+    ``gram`` that bears on a score, its ``count``, whether it ``is_word``, and the ``gain`` over the root
+    that each occurrence brings a text. Over the grams that end at or just before a token, the steps
+    from parent to child add up to its log-probability in its longest retained context.
     """
 
-    vocabulary: DataFrame
     states: DataFrame
-    lifts: DataFrame
+    grams: DataFrame
     depth: int
     tokens: int
     distinct_tokens: int
@@ -90,16 +93,20 @@ class SuffixTree:
         end token. Repeated rows are scored alike, other columns pass through unless a result has
         their name, and no rows give no rows.
 
-        The most frequent words, which would be a join's hot keys, are broadcast as far as the limit
-        allows and scored in the scan. All other tokens are joined to the tables.
+        The most frequent grams, which would be a join's hot keys, are broadcast as far as the limit
+        allows and scored in the scan. All others are joined to the table.
         """
         results = ["n_tokens", "n_known", "base_score", "score"]
         others = documents.drop("text", *results).columns
         carried = [F.struct(*(f"`{name}`" for name in others)).alias("row")] if others else []
-        partial = self._score_frequent_words(spread(documents.select(*carried, "text"), "text"))
-        partial = stored(partial.withColumn("serial", F.monotonically_increasing_id()))
-
-        scored = partial.drop("rare").join(self._score_rare_words(partial), "serial", "left")
+        texts = spread(documents.select(*carried, "text"), "text")
+        # Texts are far smaller than the hashes of their grams, so they are stored and hashed twice.
+        texts = stored(texts.withColumn("serial", F.monotonically_increasing_id()))
+        is_frequent = F.col("count") >= self._least_broadcast_count()
+        model = _broadcast_grams(self.grams.where(is_frequent))
+
+        rare = self._score_rare_grams(texts.select("serial", "text"), self.grams.where(~is_frequent), model)
+        scored = self._score_frequent_grams(texts, model).join(rare, "serial", "left")
         normalizer = math.log10(self.tokens + self.distinct_tokens + 1)
         base = F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * normalizer
         return scored.select(
@@ -111,59 +118,47 @@ class SuffixTree:
         )
 
     def _least_broadcast_count(self) -> int:
-        """The least count of a frequent word, raised until the entries of all that reach it can be broadcast."""
-        entries = self.vocabulary.select("count").union(self.lifts.select("word_count"))
-        entries = entries.where(F.col("count") >= FREQUENT_SHARE * self.tokens)
-        # N tokens have fewer than sqrt(2N) different counts.
+        """The least count of a frequent gram, raised until all that reach it can be broadcast."""
+        entries = self.grams.where(F.col("count") >= FREQUENT_SHARE * self.tokens)
+        # N occurrences have fewer than sqrt(2N) different counts.
         sizes = entries.groupBy("count").agg((F.count("*") * _ENTRY_BYTES).alias("bytes"))
         sizes = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(F.desc("count"))))
         fitting = sizes.where(F.col("bytes") <= BROADCAST_BYTES.of(sizes.sparkSession))
         return fitting.agg(F.min("count")).first()[0] or self.tokens + 1
 
-    def _score_frequent_words(self, texts: DataFrame) -> DataFrame:
-        least, depth = self._least_broadcast_count(), self.depth
-        states = self.states.drop("suffixes").toArrow().sort_by("state")
-        words = self.vocabulary.where(F.col("count") >= least).toArrow()
-        lifts = self.lifts.where(F.col("word_count") >= least).drop("word_count").toArrow()
-        pairs = _extend(_hashes(lifts["context"]), _hashes(lifts["word"]))
-        keys = [pd.Index(hashes) for hashes in (_hashes(states["context"]), _hashes(words["word"]), pairs)]
-        logarithms = states["backoff"], np.log10(words["count"].to_numpy() + 1), lifts["lift"]
-        # A failed lookup gives -1, and so reads the zero appended here.
-        model = texts.sparkSession.sparkContext.broadcast((keys, [np.append(values, 0.0) for values in logarithms]))
-
-        def score(chunk: pa.Array) -> list[pa.Array | np.ndarray]:
-            (contexts, vocabulary, lifted), (backoffs, log_counts, pair_lifts) = model.value
+    def _score_frequent_grams(self, texts: DataFrame, model: Broadcast) -> DataFrame:
+        longest = self.depth + 1
+
+        def score(chunk: pa.Array) -> list[np.ndarray]:
+            frequent, log_counts, gains = model.value
             tokens, offsets = _tokenize(chunk)
-            word = vocabulary.get_indexer(tokens)
-            state, pair = np.full((2, len(tokens)), -1, np.int32)
-            for places, nodes in _walk(tokens, contexts, depth):
-                state[places] = nodes
-                found = lifted.get_indexer(_extend(contexts.values[nodes], tokens[places]))
-                pair[places[found >= 0]] = found[found >= 0]
-            rare = word < 0
-            rare_counts = run_sums(rare, offsets, np.int64)
-            rare_tokens = pa.StructArray.from_arrays([tokens[rare].view(np.int64), state[rare]], ["word", "state"])
+            found = [np.where(whole, frequent.get_indexer(grams), -1) for grams, whole in _grams(tokens, longest)]
             return [
                 np.diff(offsets),
-                np.diff(offsets) - rare_counts,
-                run_sums(log_counts[word], offsets),
-                run_sums(backoffs[state] + pair_lifts[pair], offsets),
-                ragged_lists(rare_tokens, rare_counts),
+                run_sums(found[0] >= 0, offsets, np.int64),
+                run_sums(log_counts[found[0]], offsets),
+                run_sums(sum(gains[entries] for entries in found), offsets),
             ]
 
-        sums = "n_tokens long, n_known long, log_counts double, gain double"
-        return map_column(texts, "text", score, f"{sums}, rare array<struct<word long, state int>>")
-
-    def _score_rare_words(self, partial: DataFrame) -> DataFrame:
-        by_context = F.map_from_entries(F.collect_list(F.struct("context", "lift")))
-        words = self.vocabulary.join(self.lifts.groupBy("word").agg(by_context.alias("lifts")), "word", "left")
-        tokens = partial.select("serial", F.inline("rare")).join(words, "word")
-        tokens = tokens.join(F.broadcast(self.states.select("state", "suffixes")), "state", "left")
-        lift = F.coalesce(*(F.try_element_at("lifts", F.get("suffixes", step)) for step in range(self.depth)))
-        return tokens.groupBy("serial").agg(
-            F.count("*").alias("rare_known"),
-            F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
-            F.sum(lift).alias("rare_gain"),
+        return map_column(texts, "text", score, "n_tokens long, n_known long, log_counts double, gain double")
+
+    def _score_rare_grams(self, texts: DataFrame, table: DataFrame, model: Broadcast) -> DataFrame:
+        in_table, longest = texts.sparkSession.sparkContext.broadcast(BloomFilter.of(table, "gram")), self.depth + 1
+
+        def list_rare(chunk: pa.Array) -> list[pa.Array]:
+            frequent, _, _ = model.value
+            tokens, offsets = _tokenize(chunk)
+            grams, whole = map(np.column_stack, zip(*_grams(tokens, longest)))
+            rare = whole & in_table.value.passes(grams)
+            rare[np.nonzero(rare)] = frequent.get_indexer(grams[rare]) < 0
+            return [ragged_lists(pa.array(grams[rare].view(np.int64)), run_sums(rare.sum(axis=1), offsets))]
+
+        grams = map_column(texts, "text", list_rare, "rare array<long>")
+        grams = grams.select("serial", F.explode("rare").alias("gram")).join(table, "gram")
+        return grams.groupBy("serial").agg(
+            F.count_if("is_word").alias("rare_known"),
+            F.sum(F.when(F.col("is_word"), F.log10(F.col("count") + 1))).alias("rare_log_counts"),
+            F.sum("gain").alias("rare_gain"),
         )
 
 
@@ -174,35 +169,33 @@ def learn_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSetting
     knows no token and gives each the probability 1.
     """
     texts = spread(documents.select("text"), "text")
-    candidates, tokens = _candidate_contexts(texts, settings)
-    counts = stored(_count_followers(texts, candidates, tokens, settings))
-    vocabulary = counts.where((F.col("context") == ROOT) & F.isnotnull("word")).drop("context")
-    distinct_tokens = vocabulary.count()
+    words = stored(_count_words(texts))
+    tokens, distinct_tokens = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
-    totals = counts.where(F.isnull("word")).groupBy("context").agg(F.sum("count").alias("total"))
-    tested = totals.join(F.broadcast(texts.sparkSession.createDataFrame(candidates)), "context")
-    tested = tested.where((F.col("length") > 0) & (F.col("total") >= settings.least_occurrences(tokens)))
-    entries = counts.where(F.isnotnull("word")).join(F.broadcast(tested), "context")
-    entries = entries.join(vocabulary.withColumnRenamed("count", "word_count"), "word").withColumns(
-        {
-            "share": (F.col("count") - settings.discount) / F.col("total"),
-            "root_share": (F.col("word_count") + 1) / (tokens + distinct_tokens + 1),
-        }
-    )
-    entries = stored(entries)
+    root_share = (F.col("count") + 1) / (tokens + distinct_tokens + 1)
+    levels = [words.withColumns({"share": root_share, "suffixes": F.array("gram")})]
+    for length in range(1, settings.depth + 1):
+        counts = _count_followers(texts, levels[-1], length, tokens, settings)
+        levels.append(stored(_with_shares(counts, levels[-1], settings)))
 
-    states = texts.sparkSession.createDataFrame(_retained_states(_divergence_tests(entries, settings).toArrow()))
-    lift = F.log10(F.col("share") / F.col("root_share")) - F.col("backoff")
-    lifts = entries.join(F.broadcast(states), "context").select("word", "word_count", "context", lift.alias("lift"))
-    return SuffixTree(vocabulary, states, lifts, settings.depth, tokens, distinct_tokens)
+    entries = reduce(DataFrame.union, levels[1:]).where(F.col("total") >= settings.least_occurrences(tokens))
+    contexts = reduce(DataFrame.union, (level.selectExpr("gram AS context", "suffixes") for level in levels[:-1]))
+    tests = stored(_divergence_tests(entries, settings).join(contexts, "context"))
+    retained = tests.where("diverges").select(F.explode("suffixes").alias("context")).distinct()
+    states = stored(tests.join(retained, "context", "left_semi").drop("diverges"))
+    return SuffixTree(states, stored(_gains(words, entries, states)), settings.depth, tokens, distinct_tokens)
 
 
-def _hashes(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().view(np.uint64)
+def _broadcast_grams(grams: DataFrame) -> Broadcast:
+    """An index of the grams, with their log-counts and gains."""
+    table = grams.toArrow()
+    # A failed lookup gives -1, and so reads the zero appended here.
+    values = [np.append(one, 0.0) for one in (np.log10(table["count"].to_numpy() + 1), table["gain"])]
+    return grams.sparkSession.sparkContext.broadcast((pd.Index(table["gram"].to_numpy().view(np.uint64)), *values))
 
 
-def _extend(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(contexts * GOLDEN + tokens)
+def _gram_hashes(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(contexts * GOLDEN + suffixes)
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -211,113 +204,88 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], BOUNDARY), offsets + np.arange(len(offsets))
 
 
-def _walk(tokens: np.ndarray, contexts: pd.Index, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the places of the tokens that follow one of the contexts, and that context's number."""
-    places, hashes = np.arange(len(tokens)), np.full(len(tokens), ROOT, np.uint64)
-    for length in range(1, depth + 1):
-        oldest = tokens[places - length]
-        hashes = _extend(hashes, oldest)
-        nodes = contexts.get_indexer(hashes)
-        yield places[nodes >= 0], nodes[nodes >= 0]
-        growing = (nodes >= 0) & (oldest != BOUNDARY)
-        places, hashes = places[growing], hashes[growing]
+def _grams(tokens: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 on, the gram that ends at each token, and whether it lies within one text."""
+    grams, whole = tokens, np.ones(len(tokens), bool)
+    yield grams, whole
+    for length in range(2, longest + 1):
+        grams = _gram_hashes(np.roll(grams, 1), grams)
+        if length > 2:
+            whole = whole & np.roll(tokens != BOUNDARY, length - 2)
+        yield grams, whole
 
 
-def _candidate_contexts(texts: DataFrame, settings: TreeSettings) -> tuple[pa.Table, int]:
-    """All contexts that may be frequent enough, the root first, and the number of tokens.
+def _count_words(texts: DataFrame) -> DataFrame:
+    def count(batches: Batches) -> Batches:
+        for chunk in chunks(batches, "text", _COUNTING_BYTES):
+            codes, words = pd.factorize(_tokenize(chunk["text"])[0])
+            yield pa.record_batch({"gram": words.view(np.int64), "count": np.bincount(codes)})
 
-    Each chunk reports by how much a context's count exceeds half its due share. Summed up, that
-    falls short of the true count by no more than half the threshold. So no frequent context is
-    missed, and no more than ``2 / min_share`` of each length come through.
-    """
-    slack = settings.min_share / 2
+    return texts.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
-    def excesses(batches: Batches) -> Batches:
-        names = ["context", "parent", "length", "excess"]
-        for chunk in chunks(batches, "text", _COUNTING_BYTES):
-            tokens, _ = _tokenize(chunk["text"])
-            yield pa.record_batch([[ROOT], [ROOT], [0], [float(len(tokens))]], names=names)
-            places, hashes = np.arange(len(tokens)), np.full(len(tokens), ROOT, np.uint64)
-            for length in range(1, settings.depth + 1):
-                oldest = tokens[places - length]
-                codes, contexts = pd.factorize(_extend(hashes, oldest))
-                parents = np.empty(len(contexts), np.int64)
-                parents[codes] = hashes.view(np.int64)
-                excess = np.bincount(codes) - slack * len(tokens)
-                columns = [contexts.view(np.int64), parents, np.full(len(contexts), length), excess]
-                yield pa.record_batch([column[excess > 0] for column in columns], names=names)
-                growing = (excess[codes] > 0) & (oldest != BOUNDARY)
-                places, hashes = places[growing], contexts[codes[growing]]
-
-    found = texts.mapInArrow(excesses, "context long, parent long, length long, excess double")
-    found = materialize(found.groupBy("context", "parent", "length").agg(F.sum("excess").alias("excess")))
-    tokens = round(found.where(F.col("length") == 0).agg(F.sum("excess")).first()[0] or 0)
-    least_excess = (settings.least_occurrences(tokens) - slack * tokens) * (1 - _ROUNDING)
-    return found.where(F.col("excess") >= least_excess).drop("excess").toArrow().sort_by("length"), tokens
-
-
-def _count_followers(texts: DataFrame, candidates: pa.Table, tokens: int, settings: TreeSettings) -> DataFrame:
-    """The ``count`` of each ``word`` with a share of its own in a ``context``. Rows without one sum to its total."""
-    contexts = texts.sparkSession.sparkContext.broadcast(pd.Index(_hashes(candidates["context"])))
+
+def _count_followers(texts: DataFrame, level: DataFrame, length: int, tokens: int, settings: TreeSettings) -> DataFrame:
+    """The ``count`` of every gram that reaches ``min_count`` and is one token longer than the ``length`` of ``level``.
+
+    No gram occurs more often than its context or its suffix, so both must be in that level.
+    """
+    frequent = BloomFilter.of(level.where(F.col("count") >= settings.min_count), "gram")
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in chunks(batches, "text", _COUNTING_BYTES):
-            chunk_tokens, _ = _tokenize(chunk["text"])
-            codes, words = pd.factorize(chunk_tokens)
-            steps = _walk(chunk_tokens, contexts.value, settings.depth)
-            pairs = np.concatenate([codes, *(nodes * len(words) + codes[places] for places, nodes in steps)])
-            pairs, counts = np.unique(pairs, return_counts=True)
-            yield np.rec.fromarrays([words[pairs % len(words)], pairs // len(words), counts], _PARTIAL_COUNT)
+            (shorter, _), (grams, whole) = list(_grams(_tokenize(chunk["text"])[0], length + 1))[-2:]
+            passed = frequent.value.passes(shorter)
+            places = np.flatnonzero(whole & passed & np.roll(passed, 1))
+            codes, distinct = pd.factorize(grams[places])
+            ends = np.empty(len(distinct), np.int64)
+            ends[codes] = places
+            yield np.rec.fromarrays([shorter[ends - 1], shorter[ends], np.bincount(codes)], _PARTIAL_COUNT)
+
+    def hashes(records: np.ndarray) -> np.ndarray:
+        return _gram_hashes(records["context"], records["suffix"])
 
     def add_up(shards: Iterator[Shard]) -> Batches:
-        names, hashes = ["context", "word", "count"], contexts.value.values.view(np.int64)
-        totals = np.zeros(len(hashes), np.int64)
         for records, cuts in shards:
-            pairs, counts = records.take(cuts[:-1]), run_sums(records["count"], cuts, np.int64)
-            np.add.at(totals, pairs["node"], counts)
-            own = (pairs["node"] == 0) | (counts >= settings.min_count)
-            columns = [hashes[pairs["node"][own]], pairs["word"][own].view(np.int64), counts[own]]
-            yield pa.record_batch(columns, names=names)
-        met = totals > 0
-        yield pa.record_batch([hashes[met], pa.nulls(met.sum(), pa.int64()), totals[met]], names=names)
+            counts = run_sums(records["count"], cuts, np.int64)
+            own = counts >= settings.min_count
+            grams = records.take(cuts[:-1][own])
+            keys = [column.astype(np.int64) for column in (hashes(grams), grams["context"], grams["suffix"])]
+            yield pa.record_batch([*keys, counts[own]], names=["gram", "context", "suffix", "count"])
+
+    schema = "gram long, context long, suffix long, count long"
+    return reduce_records(texts, count, add_up, schema, dtype=_PARTIAL_COUNT, key=hashes, expected=tokens)
 
-    def pair_hashes(records: np.ndarray) -> np.ndarray:
-        return _extend(records["word"], records["node"])
 
-    schema = "context long, word long, count long"
-    return reduce_records(texts, count, add_up, schema, dtype=_PARTIAL_COUNT, key=pair_hashes, expected=tokens)
+def _with_shares(counts: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Give each gram its context's ``total``, and its last token's ``share`` there and in the parent."""
+    grams = counts.join(shorter.selectExpr("gram AS context", "count AS total"), "context")
+    grams = grams.join(shorter.selectExpr("gram AS suffix", "share AS parent_share", "suffixes"), "suffix")
+    share = (F.col("count") - settings.discount) / F.col("total")
+    return grams.withColumns({"share": share, "suffixes": F.array_prepend("suffixes", F.col("gram"))}).drop("suffix")
 
 
 def _divergence_tests(entries: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each context, the ``weight`` of its parent's distribution in its own, and whether it ``diverges``."""
-    inherited = entries.select(F.col("context").alias("parent"), "word", F.col("share").alias("parent_share"))
-    share, parent_share = F.col("share"), F.coalesce("parent_share", "root_share")
+    """For each context, the log-weight of its parent's distribution in its own, and whether it ``diverges``.
+
+    A context without entries has its parent's distribution, as have all longer ones that end in it.
+    """
+    share, parent_share = F.col("share"), F.col("parent_share")
     rest = (F.col("total") - F.sum("count") + F.count("*") * settings.discount) / F.col("total")
     weight = rest / (1 - F.sum(parent_share))
     divergence = F.sum(share * F.log(share / parent_share)) + rest * F.log(weight)
     price = F.count("*") * F.log("total") / (2 * F.col("total"))
-    contexts = entries.join(inherited, ["parent", "word"], "left").groupBy("context", "parent", "length", "total")
     diverges = divergence >= F.greatest(price, F.lit(settings.min_divergence))
-    return contexts.agg(weight.alias("weight"), diverges.alias("diverges"))
-
-
-def _retained_states(tests: pa.Table) -> pa.Table:
-    """The diverging contexts and their ancestors. There are at most ``depth / min_share``."""
-    nodes = tests.sort_by([("length", "ascending"), ("context", "ascending")]).to_pylist()
-    retained = {node["context"] for node in nodes if node["diverges"]}
-    for node in reversed(nodes):
-        if node["context"] in retained:
-            retained.add(node["parent"])
-
-    states = {ROOT: {"suffixes": [], "backoff": 0.0}}
-    for node in nodes:
-        if node["context"] in retained:
-            parent = states[node["parent"]]
-            states[node["context"]] = {
-                "state": len(states) - 1,
-                "context": node["context"],
-                "suffixes": [node["context"], *parent["suffixes"]],
-                "backoff": parent["backoff"] + math.log10(node["weight"]),
-            }
-    schema = {"state": pa.int32(), "context": pa.int64(), "suffixes": pa.list_(pa.int64()), "backoff": pa.float64()}
-    return pa.Table.from_pylist(list(states.values())[1:], pa.schema(schema))
+    return entries.groupBy("context", "total").agg(F.log10(weight).alias("backoff"), diverges.alias("diverges"))
+
+
+def _gains(words: DataFrame, entries: DataFrame, states: DataFrame) -> DataFrame:
+    """A gram gains its backoff if it is a state, and what its own share adds to backing off if its context is one."""
+    lift = F.log10(F.col("share") / F.col("parent_share")) - F.col("backoff")
+    parts = [
+        words.select("gram", "count", F.lit(True).alias("is_word"), F.lit(0.0).alias("gain")),
+        states.select("context", "total", F.lit(False), "backoff"),
+        entries.join(states.select("context", "backoff"), "context").select("gram", "count", F.lit(False), lift),
+    ]
+    grams = reduce(DataFrame.union, parts).groupBy("gram", "count")
+    return grams.agg(F.bool_or("is_word").alias("is_word"), F.sum("gain").alias("gain"))

@@ -98,6 +98,17 @@ def test_scores_equal_those_of_a_plain_implementation(spark, trees, broadcast_by
     assert scored[0]["score"] > 0.6 * scored[0]["base_score"]
 
 
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark, either_size):
+    telling = ["north bank of the river", "south bank of the lake"]
+    texts = [*telling * 5, *["filler " * 1000] * 600]
+    tree = learn_suffix_tree(spark.createDataFrame(zip(texts), "text string"))
+    probes = spark.createDataFrame(list(enumerate([telling[0], "north bank of the lake"])), "serial long, text string")
+    scores = {row["serial"]: row["score"] for row in rows_of(tree.score(probes))}
+    # Only the context of four words tells the two apart. Both endings have 4.25 / 10 in its parent.
+    river, lake = 4.25 / 5, (0.75 / 5) * 0.425 / (1 - 0.425)
+    assert scores[0] - scores[1] == pytest.approx(math.log10(river / lake))
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "text string")
     tree = learn_suffix_tree(nothing)
