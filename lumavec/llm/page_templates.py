@@ -14,6 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cache
 from itertools import compress
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lumavec.llm.arrays import chunks, map_column, owners, to_bytes
-from lumavec.llm.page_slots import Page, Template, TokenClass
+from lumavec.llm.page_slots import SURE_PAGES, Page, Template, TokenClass
 from lumavec.llm.page_tokens import TEXT, TOKEN, tokenize_page
 from lumavec.llm.urls import url_host
 from lumavec.llm.words import GOLDEN, mix
@@ -36,14 +37,15 @@ _VOTES = pa.schema(dict.fromkeys(("host", "vector", "order", "token", "pages", "
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """A class is frequent on ``min_pages`` pages and ``min_share`` of its host's, and valid on ``min_valid`` of those.
+    """A class is frequent on ``sure_pages`` pages of any host, or on ``min_pages`` that are ``min_share`` of theirs.
 
-    The share bounds a template to ``1 / min_share`` times the tokens of the host's average page.
+    It is valid if it is ordered and nested on ``min_valid`` of its pages.
     """
 
     min_pages: int = 2
     min_share: float = 0.1
     min_valid: float = 0.9
+    sure_pages: int = SURE_PAGES
 
 
 def extract_main_text(pages: DataFrame, settings: ClassSettings = ClassSettings()) -> DataFrame:
@@ -64,7 +66,9 @@ def extract_main_text(pages: DataFrame, settings: ClassSettings = ClassSettings(
     tokenized = stored(map_column(raw, "html", _tokenize, "tokens binary, blocks string"))
 
     classes = materialize(_frequent_classes(tokenized, settings))
-    templates = _valid_classes(_with_templates(tokenized.drop("blocks", "url"), classes), classes, settings)
+    holders = stored(_minority_pages(tokenized, classes))
+    voters = _with_templates(tokenized.drop("blocks", "url"), classes, holders)
+    templates = materialize(_valid_classes(voters, classes, settings))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "blocks"):
@@ -77,7 +81,7 @@ def extract_main_text(pages: DataFrame, settings: ClassSettings = ClassSettings(
             yield pa.record_batch(columns, names=["page_id", "url", "text", "by_template"])
 
     schema = raw.select("page_id", "url").schema.add("text", "string").add("by_template", "boolean")
-    return _with_templates(tokenized, templates).mapInArrow(extract, schema)
+    return _with_templates(tokenized, templates, holders).mapInArrow(extract, schema)
 
 
 def _tokenize(markups: pa.Array) -> list[pa.Array]:
@@ -90,7 +94,8 @@ def _frequent_classes(tokenized: DataFrame, settings: ClassSettings) -> DataFram
     """The classes of two or more tokens, one of them a tag, that are frequent on their host.
 
     An occurrence vector is never built. Its ``vector`` hash is the sum, over pages, of a hash of the
-    page and the token's count there.
+    page and the token's count there. A class is ``common`` if it reaches ``min_share`` of its host's
+    pages. Its ``anchor`` is one of its tags.
     """
     sums = "host long, token long, tag boolean, vector long, pages long, occurrences long, least long, most long"
     tokens = tokenized.select("host", "page", "tokens").mapInArrow(_occurrence_sums, sums)
@@ -104,11 +109,13 @@ def _frequent_classes(tokenized: DataFrame, settings: ClassSettings) -> DataFram
 
     hosts = tokens.groupBy("host").agg(F.max("pages").alias("host_pages"))
     tokens = join_many_to_one(tokens, materialize(hosts), ["host"], "inner", salt=F.col("token"))
-    classes = tokens.where(F.col("pages") >= settings.min_share * F.col("host_pages"))
-    classes = classes.groupBy("host", "vector", "pages", "repeats")
-    classes = classes.agg(F.collect_list("token").alias("members"), F.bool_or("tag").alias("has_tag"))
+    tokens = tokens.withColumn("common", F.col("pages") >= settings.min_share * F.col("host_pages"))
+    classes = tokens.where(F.col("common") | (F.col("pages") >= settings.sure_pages))
+    classes = classes.groupBy("host", "vector", "pages", "repeats", "common")
+    anchor = F.min(F.when(F.col("tag"), F.col("token"))).alias("anchor")
+    classes = classes.agg(F.collect_list("token").alias("members"), anchor)
     no_shares = F.array().cast("array<double>")
-    return classes.where(F.col("has_tag") & (F.size("members") > 1)).withColumn("shares", no_shares)
+    return classes.where(F.isnotnull("anchor") & (F.size("members") > 1)).withColumn("shares", no_shares)
 
 
 def _occurrence_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,17 +132,45 @@ def _occurrence_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from groups.aggregate(sums).to_batches()
 
 
-def _with_templates(tokenized: DataFrame, classes: DataFrame) -> DataFrame:
-    template = F.to_json(F.sort_array(F.collect_list(F.struct(*TokenClass._fields)))).alias("template")
-    templates = materialize(classes.groupBy("host").agg(template))
-    return join_many_to_one(tokenized, templates, ["host"], "left", salt=F.struct("page", "page_id"))
+def _minority_pages(tokenized: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pages of each class that is not common. Its members occur together, so its anchor finds them all."""
+    tags = tokenized.select("host", "page", "tokens").mapInArrow(_page_tags, "host long, page long, anchor long")
+    anchors = classes.where("NOT common").select("host", "anchor", "vector")
+    return join_many_to_one(tags, anchors, ["host", "anchor"], "inner", salt=F.col("page")).drop("anchor").distinct()
+
+
+def _page_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "tokens"):
+        data, offsets = to_bytes(chunk["tokens"])
+        tokens, rows = data.view(TOKEN), owners(offsets // TOKEN.itemsize)
+        is_tag = tokens["kind"] != TEXT
+        keys = {name: chunk[name].take(rows[is_tag]) for name in ("host", "page")} | {"anchor": tokens["hash"][is_tag]}
+        yield from pa.table(keys).group_by(keys, use_threads=False).aggregate([]).to_batches()
+
+
+def _with_templates(tokenized: DataFrame, classes: DataFrame, holders: DataFrame) -> DataFrame:
+    """Give each page its host's common classes as ``template``, and the others that it has itself as ``minority``.
+
+    Neither grows with the host: they hold at most ``1 / min_share`` average pages' tokens, and one page's.
+    """
+    listed = F.to_json(F.sort_array(F.collect_list(F.struct(*TokenClass._fields))))
+    templates = materialize(classes.where("common").groupBy("host").agg(listed.alias("template")))
+    held = join_many_to_one(holders, classes.where("NOT common"), ["host", "vector"], "inner", salt=F.col("page"))
+    held = stored(held.groupBy("host", "page").agg(listed.alias("minority")))
+    pages = join_many_to_one(tokenized, held, ["host", "page"], "left", salt=F.col("page_id"))
+    return join_many_to_one(pages, templates, ["host"], "left", salt=F.struct("page", "page_id"))
 
 
 def _pages(chunk: pa.RecordBatch) -> Iterator[Page]:
-    encoded = chunk["template"].fill_null("[]").dictionary_encode()
-    templates = [Template([TokenClass(**one) for one in json.loads(text)]) for text in encoded.dictionary.to_pylist()]
-    for tokens, template in zip(chunk["tokens"].to_pylist(), encoded.indices.to_pylist()):
-        yield Page(np.frombuffer(tokens, TOKEN), templates[template])
+    parts = [chunk[name].fill_null("[]").dictionary_encode() for name in ("template", "minority")]
+
+    @cache
+    def template(*codes: int) -> Template:
+        lists = (json.loads(part.dictionary[code].as_py()) for part, code in zip(parts, codes))
+        return Template([TokenClass(**one) for classes in lists for one in classes])
+
+    for tokens, *codes in zip(chunk["tokens"].to_pylist(), *(part.indices.to_pylist() for part in parts)):
+        yield Page(np.frombuffer(tokens, TOKEN), template(*codes))
 
 
 def _valid_classes(pages: DataFrame, classes: DataFrame, settings: ClassSettings) -> DataFrame:

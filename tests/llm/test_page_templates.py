@@ -72,6 +72,13 @@ def test_articles_are_found_in_every_layout_and_odd_pages_have_defined_results(s
     assert found == [(url, text, by_template) for url, _, text, by_template in cases]
 
 
+def test_a_minority_layout_of_a_large_host_gets_its_own_template(spark, either_size):
+    cases = [page_and_article(name, n) for name, count in (("meaningless", 8), ("semantic", 120)) for n in range(count)]
+    pages = spark.createDataFrame([(n, f"http://mixed.example/{n}", page) for n, (page, _) in enumerate(cases)], PAGES)
+    found = sorted(rows_of(extract_main_text(pages)), key=lambda row: row["page_id"])
+    assert [(row["text"], row["by_template"]) for row in found] == [(article, True) for _, article in cases]
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
