@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lumavec.indexes.text_index import ModelMismatch, TextIndex
+from lumavec.indexes.vector_index import OpenIndex
 from lumavec.operators.batches import no_rows
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.embedding import embed_texts
@@ -24,6 +25,7 @@ class RequestAnswering(StreamingJob):
     def __init__(self, requests: DataFrame, index: TextIndex, folder: str):
         super().__init__(requests, folder)
         self._index = index
+        self._opened: OpenIndex | None = None
         self._hits = BatchOutput(self.spark, f"{self.folder}/hits")
         self._quarantine = BatchOutput(self.spark, f"{self.folder}/quarantine")
 
@@ -47,8 +49,15 @@ class RequestAnswering(StreamingJob):
         reason = F.coalesce("reason", F.when(F.isnull("query_vector"), "no_embedding"))
         return embedded.withColumn("reason", reason).writeStream.foreachBatch(partial(self._answer, encoder.model_id))
 
+    def _newest_index(self) -> OpenIndex:
+        """A version stays open until there is a newer one, so that its batches share what a search stores."""
+        newest = self._index.vectors.open()
+        if self._opened is None or self._opened.version != newest.version:
+            self._opened = newest
+        return self._opened
+
     def _answer(self, model_id: str, requests: DataFrame, batch_id: int) -> None:
-        index = self._index.vectors.open()
+        index = self._newest_index()
         if index.settings["model_id"] != model_id:
             raise ModelMismatch("the index was rebuilt with another model; start this job again")
         requests = materialize(requests)
