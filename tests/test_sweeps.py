@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lumavec.functions.filters import filter_conditions
 from lumavec.limits import BROADCAST_BYTES, TILE_BYTES
+from lumavec.operators import filtered
 from lumavec.operators.search import top_k
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import applied
@@ -35,3 +37,18 @@ def test_searches_of_a_fixed_corpus_store_it_once(spark, monkeypatch):
         assert len(written) == 1
         narrowed = corpus.with_rows(corpus.rows.where("id >= 20"))
         assert top_k(queries, narrowed).agg(F.min("id")).first()[0] == 20
+
+
+def test_a_filtered_query_is_shuffled_once_however_many_zones_it_visits(spark, monkeypatch):
+    monkeypatch.setattr(filtered, "ZONE_ROWS", 50)
+    monkeypatch.setattr(filtered, "FEWEST_QUERIES", 1)
+    rows = [(key, vector, label or None) for key, vector, label in clustered_rows(400)]
+    filters = F.lit(["{}", '{"label >": 2}', '{"id >": 30, "label <": 9}', '{"id": 17}', '{"id <": 0}'])
+    conditions = filter_conditions(F.get(filters, (F.col("query_id") % 5).cast("int")), ["id", "label"])
+    queries = queries_of(spark, [row[1] for row in rows]).withColumn("conditions", conditions)
+    corpus = corpus_of(spark, rows, 16)
+    expected = rows_of(top_k(queries, corpus))
+    with applied(spark, SMALL_BLOCKS):
+        hits = filtered.filtered_top_k(queries, corpus)
+        assert shuffled_rows(hits, "vector") == len(rows)
+        assert_same_rows(rows_of(hits), expected)
