@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lumavec.functions.filters import filter_conditions
 from lumavec.limits import BROADCAST_BYTES, TILE_BYTES
 from lumavec.operators import filtered
+from lumavec.operators.probing import CellSearch, with_probes
 from lumavec.operators.search import top_k
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import applied
@@ -52,3 +53,14 @@ def test_a_filtered_query_is_shuffled_once_however_many_zones_it_visits(spark, m
         hits = filtered.filtered_top_k(queries, corpus)
         assert shuffled_rows(hits, "vector") == len(rows)
         assert_same_rows(rows_of(hits), expected)
+
+
+def test_a_query_is_shuffled_once_however_many_cells_it_probes(spark):
+    rows = clustered_rows(400)
+    index = CellSearch(corpus_of(spark, rows, 16))
+    queries = with_probes(queries_of(spark, [row[1] for row in rows]), index.centroids, 5, 16)
+    expected = rows_of(top_k(queries, index.cells, within="cell"))
+    with applied(spark, SMALL_BLOCKS):
+        hits = top_k(queries, index.cells, within="cell")
+        assert shuffled_rows(hits, "vector") == len(rows)
+        assert_same_rows(rows_of(hits), expected)
