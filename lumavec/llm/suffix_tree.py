@@ -28,7 +28,7 @@ from lumavec.llm.packets import Batches, Shard, reduce_records
 from lumavec.llm.words import GOLDEN, hashed_words, mix
 from lumavec.operators.batches import ragged_lists
 from lumavec.operators.sizing import spread
-from lumavec.workspace import stored
+from lumavec.workspace import stored, stored_step
 
 # The hash of the token which ends a text and stands before its first word.
 BOUNDARY = 1
@@ -39,6 +39,10 @@ _COUNTING_BYTES = 4 * MIB
 # A gram is told by its ``context``, which lacks its last token, and its ``suffix``, which lacks the first.
 _PARTIAL_COUNT = np.dtype([("context", "<u8"), ("suffix", "<u8"), ("count", "<u4")])
 _ENTRY_BYTES = 24
+# Rare grams take more room than their texts, so those of one such part of the texts are shuffled at a time.
+_SCORING_PARTS = 3
+# A task looks grams up in a hash table, which spares sorting them, while its share of the table is at most this.
+_HASHED_GRAMS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -153,13 +157,20 @@ class SuffixTree:
             rare[np.nonzero(rare)] = frequent.get_indexer(grams[rare]) < 0
             return [ragged_lists(pa.array(grams[rare].view(np.int64)), run_sums(rare.sum(axis=1), offsets))]
 
-        grams = map_column(texts, "text", list_rare, "rare array<long>")
-        grams = grams.select("serial", F.explode("rare").alias("gram")).join(table, "gram")
-        return grams.groupBy("serial").agg(
-            F.count_if("is_word").alias("rare_known"),
-            F.sum(F.when(F.col("is_word"), F.log10(F.col("count") + 1))).alias("rare_log_counts"),
-            F.sum("gain").alias("rare_gain"),
-        )
+        if table.count() <= _HASHED_GRAMS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            table = table.hint("shuffle_hash")
+
+        def score_part(part: int) -> DataFrame:
+            some = texts.where(F.pmod(F.xxhash64("serial"), F.lit(_SCORING_PARTS)) == part)
+            grams = map_column(some, "text", list_rare, "rare array<long>")
+            grams = grams.select("serial", F.explode("rare").alias("gram")).join(table, "gram")
+            return grams.groupBy("serial").agg(
+                F.count_if("is_word").alias("rare_known"),
+                F.sum(F.when(F.col("is_word"), F.log10(F.col("count") + 1))).alias("rare_log_counts"),
+                F.sum("gain").alias("rare_gain"),
+            )
+
+        return reduce(DataFrame.union, (stored_step(score_part(part)) for part in range(_SCORING_PARTS)))
 
 
 def learn_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
@@ -169,21 +180,21 @@ def learn_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSetting
     knows no token and gives each the probability 1.
     """
     texts = spread(documents.select("text"), "text")
-    words = stored(_count_words(texts))
+    words = stored_step(_count_words(texts))
     tokens, distinct_tokens = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     root_share = (F.col("count") + 1) / (tokens + distinct_tokens + 1)
     levels = [words.withColumns({"share": root_share, "suffixes": F.array("gram")})]
     for length in range(1, settings.depth + 1):
-        counts = _count_followers(texts, levels[-1], length, tokens, settings)
-        levels.append(stored(_with_shares(counts, levels[-1], settings)))
+        counts = stored_step(_count_followers(texts, levels[-1], length, tokens, settings))
+        levels.append(stored_step(_with_shares(counts, levels[-1], settings)))
 
     entries = reduce(DataFrame.union, levels[1:]).where(F.col("total") >= settings.least_occurrences(tokens))
     contexts = reduce(DataFrame.union, (level.selectExpr("gram AS context", "suffixes") for level in levels[:-1]))
-    tests = stored(_divergence_tests(entries, settings).join(contexts, "context"))
+    tests = stored_step(_divergence_tests(entries, settings).join(contexts, "context"))
     retained = tests.where("diverges").select(F.explode("suffixes").alias("context")).distinct()
-    states = stored(tests.join(retained, "context", "left_semi").drop("diverges"))
-    return SuffixTree(states, stored(_gains(words, entries, states)), settings.depth, tokens, distinct_tokens)
+    states = stored_step(tests.join(retained, "context", "left_semi").drop("diverges"))
+    return SuffixTree(states, stored_step(_gains(words, entries, states)), settings.depth, tokens, distinct_tokens)
 
 
 def _broadcast_grams(grams: DataFrame) -> Broadcast:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lumavec.limits import BROADCAST_BYTES
 from lumavec.llm.suffix_tree import TreeSettings, learn_suffix_tree
 from tests.llm.support import LARGE_DATA_PATHS, made_up_words, words_of
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.settings import applied
 
 END = ""
@@ -115,3 +115,10 @@ def test_empty_tables(spark):
     assert tree.score(nothing).count() == 0
     scored = rows_of(tree.score(spark.createDataFrame([("two words",)], "text string")))
     assert scored == [{"n_tokens": 3, "n_known": 0, "base_score": 0, "score": 0}]
+
+
+def test_scores_do_not_rest_on_one_shuffle_of_all_rare_grams(spark, trees):
+    with applied(spark, {BROADCAST_BYTES.setting: 0}):
+        scored = trees[0].score(spark.createDataFrame([(phrases(7),)], "text string"))
+        assert "gram#" not in plan_of(scored)
+        assert rows_of(scored) == [pytest.approx(trees[1].scores(phrases(7)))]
