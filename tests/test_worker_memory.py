@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lumavec.limits import MIB
 from lumavec.operators import clustering
+from lumavec.operators.cells import with_cells
 from lumavec.operators.corpus import Corpus
+from lumavec.operators.nearest import numbered_anchors
 
 
 @pytest.fixture
@@ -38,3 +40,12 @@ def test_clustering_a_cell_copies_its_vectors_only_once():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 1.5 * weighted.nbytes
+
+
+def test_rows_are_placed_in_cells_in_small_batches(corpus):
+    assert largest_batch(with_cells(corpus, numbered_anchors(np.eye(2, 512))).rows) < 5 * MIB
+
+
+def test_a_batch_size_that_the_session_names_is_kept(corpus):
+    corpus.source.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
+    assert largest_batch(with_cells(corpus, numbered_anchors(np.eye(2, 512))).rows) > 11 * MIB
