@@ -12,6 +12,7 @@ from lumavec.operators import clustering
 from lumavec.operators.cells import with_cells
 from lumavec.operators.corpus import Corpus
 from lumavec.operators.nearest import numbered_anchors
+from lumavec.operators.search import search_vector
 
 
 @pytest.fixture
@@ -49,3 +50,8 @@ def test_rows_are_placed_in_cells_in_small_batches(corpus):
 def test_a_batch_size_that_the_session_names_is_kept(corpus):
     corpus.source.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "32m")
     assert largest_batch(with_cells(corpus, numbered_anchors(np.eye(2, 512))).rows) > 11 * MIB
+
+
+def test_a_search_scans_small_batches(corpus):
+    assert search_vector(corpus, [1.0] * 512, 1).first()["id"] == 1
+    assert largest_batch(corpus.rows) < 5 * MIB
