@@ -119,3 +119,9 @@ def test_seeds_are_distinct_and_ignore_how_rows_are_stored(spark):
         assert len(np.unique(seeds, axis=0)) == 20
         assert np.array_equal(seeds, second.seeds({0: 20})[0])
         assert len(first.seeds({0: 50})[0]) == 30
+
+
+def test_a_scan_finds_the_rows_of_a_cell_together(spark):
+    rows = probing.CellSearch(corpus_of(spark, clustered_rows(400), 16)).cells.rows
+    places = rows.select(F.spark_partition_id(), "cell").collect()
+    assert len(places) == 400 and places == sorted(places)

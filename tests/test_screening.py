@@ -52,3 +52,11 @@ def test_scores_that_single_precision_cannot_tell_apart_keep_their_order(length)
     random = np.random.default_rng(1)
     asked, offered = blocks_of(length * random.normal(size=(100, 32)), 1 + random.normal(0, 1e-7, (5000, 32)))
     assert best_ids(asked, offered) == exhaustive_ids(score_block(asked, offered, "projection"))
+
+
+def test_a_narrow_filter_spares_the_other_rows_of_a_block_their_scores(scored):
+    random, narrow = np.random.default_rng(2), [{"column": "id", "low": 1500, "high": 1509}]
+    asked, offered = blocks_of(random.normal(size=(100, 8)), random.normal(size=(3000, 8)), conditions=[narrow] * 100)
+    expected = exhaustive_ids(score_block(asked, offered, "projection")[:, 1500:1510])
+    assert best_ids(asked, offered) == [1500 + place for place in expected]
+    assert sum(scored) == 100 * 10
