@@ -32,7 +32,9 @@ def blocks_of(queries, candidates, metric="projection", **more):
 def best_ids(asked, offered):
     """The candidates come with their lowest ids last, so that late ties must displace earlier hits."""
     pairs = ((asked, block) for block in reversed(list(offered.slices(1000))))
-    return pa.concat_tables(search._local_best(pairs, ["id"], ["id"], None))["id"].to_pylist()
+    hits = pa.concat_tables(search._local_best(pairs, ["id"], ["id"], None))
+    ids, scores = hits["id"].to_numpy(), rounded(hits[search.SCORE].to_numpy())
+    return ids[np.lexsort((ids, -scores, hits["query_id"].to_numpy()))].tolist()
 
 
 def exhaustive_ids(scores):
