@@ -1,5 +1,8 @@
 """Searches with so many queries and candidates that tiles would copy both sides many times."""
 
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from lumavec.limits import BROADCAST_BYTES, TILE_BYTES
 from lumavec.operators import filtered
 from lumavec.operators.probing import CellSearch, with_probes
 from lumavec.operators.search import top_k
+from lumavec.operators.sweeps import StoredCandidates, dealt_queries
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.settings import applied
 from tests.support.vectors import clustered_rows, corpus_of, queries_of
@@ -64,3 +68,36 @@ def test_a_query_is_shuffled_once_however_many_cells_it_probes(spark):
         hits = top_k(queries, index.cells, within="cell")
         assert shuffled_rows(hits, "vector") == len(rows)
         assert_same_rows(rows_of(hits), expected)
+
+
+def with_filters(queries, filters):
+    own = F.get(F.lit(filters), (F.col("query_id") % len(filters)).cast("int"))
+    return queries.withColumn("conditions", filter_conditions(own, ["id", "label"]))
+
+
+@pytest.mark.parametrize(
+    ("filters", "copies"),
+    [
+        (["{}", "{}", "{}", "{}", '{"label >": 2}', '{"id": 17}', "invalid"], 1),
+        (['{"id <": 190}', '{"id <": 140, "label <": 9}', "invalid", "invalid"], 3),
+    ],
+    ids=["mostly wide", "narrow"],
+)
+def test_candidates_are_copied_into_zones_only_where_filters_rule_out_many(spark, monkeypatch, filters, copies):
+    monkeypatch.setattr(filtered, "ZONE_ROWS", 50)
+    monkeypatch.setattr(filtered, "FEWEST_QUERIES", 1)
+    rows, written, writer = clustered_rows(400), [], type(spark.range(0).write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda *given, **named: written.append(given) or write(*given, **named))
+    corpus, queries = corpus_of(spark, rows, 16), with_filters(queries_of(spark, [row[1] for row in rows]), filters)
+    expected = rows_of(top_k(queries, corpus))
+    with applied(spark, SMALL_BLOCKS):
+        assert_same_rows(rows_of(filtered.filtered_top_k(queries, corpus)), expected)
+    assert [spark.read.parquet(path).count() for _, path in written] == [copies * len(rows)]
+
+
+def test_like_filters_stay_together_and_a_common_one_is_spread_over_tasks(spark):
+    queries = with_filters(queries_of(spark, [[1.0]] * 400), ["{}", '{"label": 1}', "{}", '{"id <": 9}', "{}"])
+    dealt = dealt_queries(queries, 400, 50, grouped=False).withColumn("task", F.spark_partition_id()).collect()
+    assert sum(left.conditions != right.conditions for left, right in pairwise(dealt)) == 2
+    assert max(Counter(row.task for row in dealt).values()) <= 50
